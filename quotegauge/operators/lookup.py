@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from quotegauge.session import BROADCAST_BYTES, shuffle_partitions
 
 _SALT = "_salt"
-_MAX_SALTS = 256
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 8
+_MAX_SALTS = 1_024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,7 +25,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    salts = min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(salts)))
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_rows.join(salted_table, [key, _SALT], how).drop(_SALT)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -107,12 +108,12 @@ class Store:
     def batch_writer(self) -> BatchWriter:
         """A ``foreachBatch`` function whose writes win over all that is stored so far.
 
-        A stream numbers its batches from zero, which alone would lose to an earlier run's.
+        It continues the store's numbering, since a stream's own starts at zero and would lose.
         """
-        first = self.next_batch_id()
+        batch_ids = count(self.next_batch_id())
 
-        def write(rows: DataFrame, batch_id: int) -> None:
-            self.upsert(rows, first + batch_id)
+        def write(rows: DataFrame, _: int) -> None:
+            self.upsert(rows, next(batch_ids))
 
         return write
 
