@@ -63,6 +63,7 @@ def merge_records(
 
 def merge_outcomes(store: Store, batch_id: int) -> DataFrame:
     """The points as of a batch, each marked as ``inserted``, ``replaced`` or ``kept`` by it."""
+    winners = [F.max_by(metric, "batch_id").alias(metric) for metric in METRICS]
     outcome = (
         F.when(F.max("batch_id") < batch_id, "kept")
         .when(F.min("batch_id") < batch_id, "replaced")
@@ -72,8 +73,7 @@ def merge_outcomes(store: Store, batch_id: int) -> DataFrame:
         store.versions()
         .where(F.col("batch_id") <= batch_id)
         .groupBy(*POINT_KEY)
-        .agg(F.max_by(F.struct(*METRICS), "batch_id").alias("point"), outcome.alias("outcome"))
-        .select(*POINT_KEY, "point.*", "outcome")
+        .agg(*winners, outcome.alias("outcome"))
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotegauge.functions.clock import micros_between, timestamp_of_nanos
-from quotegauge.functions.numbers import finite
 from quotegauge.functions.prices import is_tradable, mid_price, spread_level
 from quotegauge.operators.lookup import lookup_join
 from quotegauge.operators.ordering import event_order, previous
@@ -42,35 +41,43 @@ def _traits(quotes: DataFrame) -> DataFrame:
         "pause": F.log1p(micros_between("before.time", "time") / 1_000),
         "delay": F.asinh(micros_between("time", "received_at") / 1_000),
     }
-    return rows.select("quote_id", "symbol", "ts_ns", *[finite(traits[name]).alias(name) for name in TRAITS])
+    return rows.withColumns(traits).select("quote_id", "symbol", "ts_ns", *TRAITS)
 
 
 def _profiles(traits: DataFrame, min_quotes: int) -> DataFrame:
-    ranges = [F.percentile_approx(name, _SHARES, _ACCURACY).alias(name) for name in TRAITS]
-    profiles = traits.groupBy("symbol").agg(
-        F.struct(*ranges).alias("profile"), F.count("*").alias("n_quotes")
-    )
-    return profiles.where(F.col("symbol").isNotNull() & (F.col("n_quotes") >= min_quotes))
+    """Per symbol and trait: the median, and the robust deviation below and above it."""
+
+    def deviation(reach: Column) -> Column:
+        return F.greatest(reach / _SDS_TO_95TH_PERCENTILE, F.lit(_MIN_SD))
+
+    figures = []
+    for name in TRAITS:
+        percentiles = F.percentile_approx(name, _SHARES, _ACCURACY)
+        low, median, high = (percentiles[at] for at in range(len(_SHARES)))
+        figures += [
+            median.alias(f"{name}_median"),
+            deviation(median - low).alias(f"{name}_below"),
+            deviation(high - median).alias(f"{name}_above"),
+        ]
+    symbols = traits.where(F.col("symbol").isNotNull()).groupBy("symbol")
+    profiles = symbols.agg(*figures, F.count("*").alias("n_quotes"))
+    return profiles.where(F.col("n_quotes") >= min_quotes).drop("n_quotes")
 
 
-def _typical_profile(profiles: DataFrame) -> Column:
-    """The median of all profiles as a literal, for symbols that have none of their own."""
-    ranges = [
-        F.array(*[F.percentile_approx(F.col("profile")[name][at], 0.5) for at in range(len(_SHARES))])
-        for name in TRAITS
-    ]
-    typical = zip(TRAITS, profiles.agg(*ranges).first())
-    return F.struct(*[F.lit(values).cast("array<double>").alias(name) for name, values in typical])
+def _with_profiles(traits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each quote beside its symbol's profile, or else the median of all profiles."""
+    figures = [name for name in profiles.columns if name != "symbol"]
+    typical = profiles.agg(*[F.percentile_approx(name, 0.5) for name in figures]).first()
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in zip(figures, typical)}
+    return lookup_join(traits, profiles, "symbol", "left").withColumns(filled)
 
 
 def _deviation(name: str) -> Column:
-    low, median, high = (F.col("profile")[name][at] for at in range(len(_SHARES)))
-    reach = F.when(F.col(name) < median, median - low).otherwise(high - median)
-    sd = F.greatest(reach / _SDS_TO_95TH_PERCENTILE, F.lit(_MIN_SD))
+    offset = F.col(name) - F.col(f"{name}_median")
+    measured = F.greatest(-offset / F.col(f"{name}_below"), offset / F.col(f"{name}_above"))
     # A symbol's first quote has no move and no pause, through no fault of its own.
     if_missing = 0.0 if name in ("price_move", "pause") else BROKEN_DEVIATION
-    measured = F.coalesce(F.abs(F.col(name) - median) / sd, F.lit(0.0))
-    return F.when(F.col(name).isNull(), if_missing).otherwise(measured)
+    return F.when(F.col(name).isNull(), if_missing).otherwise(F.coalesce(measured, F.lit(0.0)))
 
 
 def anomaly_scores(quotes: DataFrame, review_above: float = 6, min_quotes: int = 30) -> DataFrame:
@@ -80,18 +87,16 @@ def anomaly_scores(quotes: DataFrame, review_above: float = 6, min_quotes: int =
     """
     traits = cut_lineage(_traits(quotes))
     profiles = cut_lineage(_profiles(traits, min_quotes))
-    deviations = (
-        lookup_join(traits, profiles, "symbol", "left")
-        .withColumn("profile", F.coalesce("profile", _typical_profile(profiles)))
-        .withColumns({name: _deviation(name) for name in TRAITS})
+    deviations = _with_profiles(traits, profiles).withColumns(
+        {name: _deviation(name) for name in TRAITS}
     )
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in TRAITS))
-    main_trait = F.coalesce(*[F.when(F.col(name) == F.greatest(*TRAITS), name) for name in TRAITS])
+    largest = F.array_position(F.array(*TRAITS), F.greatest(*TRAITS)).cast("int")
     return deviations.select(
         "quote_id",
         "symbol",
         "ts_ns",
         score.alias("anomaly_score"),
-        main_trait.alias("main_trait"),
+        F.element_at(F.lit(list(TRAITS)), largest).alias("main_trait"),
         (score > review_above).alias("needs_review"),
     )

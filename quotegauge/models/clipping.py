@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from quotegauge.functions.numbers import is_finite
 from quotegauge.functions.prices import spread
 from quotegauge.operators.lookup import lookup_join
 from quotegauge.operators.quotes import identified
-from quotegauge.session import TASK_GROUP_ROWS, cut_lineage
+from quotegauge.session import TASK_GROUP_ROWS, cut_lineage, shuffle_partitions
 
 _KEYS = ["symbol", "quote_date"]
 _RESULT = (
@@ -30,18 +30,30 @@ _SLACK = 1e-9
 
 
 def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    def clip(key: tuple, day: pd.DataFrame) -> pd.DataFrame:
+    def clip(day: pa.Table) -> pa.Table:
         spreads, weights = day["spread"].to_numpy(), day["n"].to_numpy()
-        for passes in count():
-            mean = np.average(spreads, weights=weights)
-            deviation = np.sqrt(np.average((spreads - mean) ** 2, weights=weights))
+        n_quotes, passes = weights.sum(), 0
+        while True:
+            mean = weights @ spreads / weights.sum()
+            deviation = np.sqrt(weights @ (spreads - mean) ** 2 / weights.sum())
             outlying = np.abs(spreads - mean) > sigmas * deviation + _SLACK
             if not outlying.any():
-                sizes = (day["n"].sum(), weights.sum(), passes)
-                return pd.DataFrame([(*key, *sizes, spreads.min(), spreads.max(), mean)])
-            spreads, weights = spreads[~outlying], weights[~outlying]
+                break
+            spreads, weights, passes = spreads[~outlying], weights[~outlying], passes + 1
+        return pa.table(
+            {
+                **{key: day[key][:1] for key in _KEYS},
+                "n_quotes": [n_quotes],
+                "n_kept": [weights.sum()],
+                "n_rounds": [np.int32(passes)],
+                "min_spread": [spreads.min()],
+                "max_spread": [spreads.max()],
+                "avg_spread": [mean],
+            }
+        )
 
-    return counts.groupBy(*_KEYS).applyInPandas(clip, _RESULT)
+    days = counts.repartition(shuffle_partitions(counts.sparkSession), *_KEYS).groupBy(*_KEYS)
+    return days.applyInArrow(clip, _RESULT)
 
 
 def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:

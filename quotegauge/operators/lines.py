@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotegauge.functions import line_protocol
 from quotegauge.functions.clock import timestamp_of_nanos
-from quotegauge.operators.payloads import with_computed
+from quotegauge.operators.computed import with_computed
 from quotegauge.operators.versions import latest_versions
 from quotegauge.schemas import METRICS, POINT_KEY, SPREAD_METRICS
 
@@ -20,31 +20,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_time``, ``repeated_field``, ``bad_value`` and ``no_known_field``.
     """
     text = F.btrim("line_text", F.lit(" \r"))
-    rows = lines.where((text != "") & ~text.startswith("#"))
-    rows = with_computed(rows, "parts", line_protocol.line_parts(text))
     name, fields, time = (F.get("parts", index) for index in range(3))
-    given = [line_protocol.field_texts(fields, metric).alias(metric) for metric in METRICS]
-    rows = with_computed(rows, "given", F.struct(*given))
-
-    first = {metric: F.get(F.col("given")[metric], 0) for metric in METRICS}
-    rows = rows.withColumns(
-        {
-            "measurement": line_protocol.unescaped(name),
-            "point_time": timestamp_of_nanos(line_protocol.parse_integer(time)),
-            **{metric: line_protocol.parse_decimal(first[metric]) for metric in SPREAD_METRICS},
-            "sample_size": line_protocol.parse_count(first["sample_size"]),
-        }
+    given = {metric: F.col(f"{metric}_texts") for metric in METRICS}
+    rows = (
+        lines.where((text != "") & ~text.startswith("#"))
+        .withColumn("parts", line_protocol.line_parts(text))
+        .withColumns({f"{key}_texts": line_protocol.field_texts(fields, key) for key in METRICS})
     )
-    mentions = F.greatest(*[F.size(F.col("given")[metric]) for metric in METRICS])
+    first = {metric: F.get(texts, 0) for metric, texts in given.items()}
+    point = {
+        "measurement": line_protocol.unescaped(name),
+        "time_ns": line_protocol.parse_integer(time),
+        **{metric: line_protocol.parse_decimal(first[metric]) for metric in SPREAD_METRICS},
+        "sample_size": line_protocol.parse_count(first["sample_size"]),
+    }
+    mentions = F.greatest(*map(F.size, given.values()))
     unreadable = [first[metric].isNotNull() & F.col(metric).isNull() for metric in METRICS]
     reason = (
         F.when((F.size("parts") != 3) | ~line_protocol.is_field_list(fields), "bad_shape")
-        .when(F.col("point_time").isNull(), "bad_time")
+        .when(F.col("time_ns").isNull(), "bad_time")
         .when(mentions > 1, "repeated_field")
         .when(reduce(operator.or_, unreadable), "bad_value")
         .when(mentions == 0, "no_known_field")
     )
-    return rows.select("line_id", "line_text", *POINT_KEY, *METRICS, reason.alias("reason"))
+    return (
+        with_computed(rows, point)
+        .withColumns({"point_time": timestamp_of_nanos("time_ns"), "reason": reason})
+        .select("line_id", "line_text", *POINT_KEY, *METRICS, "reason")
+    )
 
 
 def accepted_points(parsed: DataFrame) -> DataFrame:

@@ -3,17 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotegauge.functions.clock import (
-    MINUTE,
-    NANOS_PER_SECOND,
-    period_of_nanos,
-    period_start,
-)
+from quotegauge.functions.clock import MINUTE, NANOS_PER_SECOND, period_of_nanos, period_start
 from quotegauge.functions.prices import is_price, spread
-from quotegauge.operators.chunks import chunk_window, in_chunks, is_own_row
+from quotegauge.operators.chunks import CHUNK, chunk_window, in_chunks, is_own_row
+from quotegauge.operators.lookup import lookup_join
 from quotegauge.operators.ordering import Ordering, following, total_before
 from quotegauge.operators.quotes import identified, tradable
-from quotegauge.session import cut_lineage
+from quotegauge.session import cut_lineage, shuffle_partitions
 
 _SNAPSHOTS_PER_PAGE = 1_000
 _MINUTE_NANOS = MINUTE * NANOS_PER_SECOND
@@ -39,17 +35,17 @@ def minute_snapshots(quotes: DataFrame) -> DataFrame:
         closing.join(minutes, "minute"), replaced_at=following("number")
     )
     last = F.coalesce("replaced_at", F.lit(minutes.count())) - 1
-    # A long-lived quote is expanded page by page, so that no array grows with the history.
+    # A long-lived quote is expanded page by page, so that no task's share grows with history.
     pages = F.sequence(F.col("number"), last, F.lit(_SNAPSHOTS_PER_PAGE))
     page = F.sequence(F.col("page"), F.least(F.col("page") + _SNAPSHOTS_PER_PAGE - 1, last))
     repeated = (
         spans.withColumn("page", F.explode(pages))
+        .repartition(shuffle_partitions(quotes.sparkSession), "symbol", "page")
         .select("symbol", "quote.*", F.explode(page).alias("number"))
-        .join(minutes, "number")
     )
     minutes_old = F.col("minute") + 1 - period_of_nanos("ts_ns", MINUTE)
     age = F.try_multiply(minutes_old, F.lit(_MINUTE_NANOS)) - F.pmod("ts_ns", F.lit(_MINUTE_NANOS))
-    return repeated.select(
+    return lookup_join(repeated, minutes, "number").select(
         period_start(F.col("minute") + 1, MINUTE).alias("snapshot_time"),
         "symbol",
         "quote_id",
@@ -79,20 +75,22 @@ def best_prices(quotes: DataFrame, lifetime_seconds: int = 15) -> DataFrame:
     venue = ("symbol", "side", "exchange")
     latest = (
         identified(quotes)
-        .select("symbol", "ts_ns", "quote_id", F.inline(F.array(_offer("bid", -1), _offer("ask", 1))))
+        .select("*", F.inline(F.array(_offer("bid", -1), _offer("ask", 1))))
         .groupBy(period_of_nanos("ts_ns").alias("second"), *venue)
         .agg(F.max_by("cost", F.struct("ts_ns", "quote_id")).alias("cost"))
         .withColumn("window_start", period_start(second))
     )
     ends = F.least(F.lead(second).over(chunk_window(venue)), second + lifetime_seconds)
+    # Offers are spread over the seconds that they stand for only after the last shuffle.
     standing = (
-        in_chunks(latest, ahead_seconds=lifetime_seconds, time="window_start")
+        in_chunks(latest, back_seconds=lifetime_seconds, time="window_start")
+        .repartition(shuffle_partitions(quotes.sparkSession), "symbol", CHUNK)
         .withColumn("ends", ends)
-        .where(is_own_row())
     )
     # An offer that shows nothing still marks its own second as one with a quote.
     shows = F.col("exchange").isNotNull() & F.col("cost").isNotNull()
     covered = F.sequence(second, F.when(shows, F.col("ends") - 1).otherwise(second))
+    is_new = is_own_row() & (F.col("at") == second)
 
     def best(side: str) -> Column:
         offer = F.when(shows & (F.col("side") == side), F.struct("cost", "exchange"))
@@ -100,8 +98,8 @@ def best_prices(quotes: DataFrame, lifetime_seconds: int = 15) -> DataFrame:
 
     return (
         standing.withColumn("at", F.explode(covered))
-        .groupBy("at", "symbol")
-        .agg(best("bid"), best("ask"), F.max(F.col("at") == second).alias("has_quote"))
+        .groupBy("at", "symbol", CHUNK)
+        .agg(best("bid"), best("ask"), F.bool_or(is_new).alias("has_quote"))
         .where("has_quote")
         .select(
             "symbol",

@@ -6,7 +6,6 @@ of about equal size, wherever the rows happen to crowd. Windows run inside a sli
 table of carries tells each slice what came before and after it.
 """
 
-import json
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -14,16 +13,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from quotegauge.functions.numbers import as_column
-from quotegauge.session import SLICE_ROWS, shuffle_partitions
+from quotegauge.session import SLICE_ROWS, cut_lineage, shuffle_partitions
 
 _SLICE = "_slice"
 _MAX_SLICES = 32_768
 _SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 16
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -75,35 +72,43 @@ def _one_side(fold: Fold, group: Sequence[str], order: Sequence[str]) -> WindowS
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_number(positions: DataFrame) -> Column | None:
-    """An expression that numbers slices in sort order, or None if one slice holds everything.
-
-    A bounded number of random probes places the cuts. They steer only the balance of the work:
-    results are the same wherever the cuts fall. The cuts become a literal, so a retried task
-    assigns every row as the first attempt did.
-    """
-    spark = positions.sparkSession
-    n_rows = positions.count()
-    n_slices = min(
-        n_rows // SLICE_ROWS.of(spark), _SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES
-    )
-    if n_slices < 2:
-        return None
-    position = F.struct(*positions.columns)
-    stride = min(_PROBES_PER_SLICE, n_rows // n_slices)
-    probes = positions.sample(stride * n_slices / n_rows, seed=0)
-    ranked = F.sort_array(F.collect_list(position))
-    spaced = F.filter(ranked, lambda _, rank: rank % stride == stride - 1)
-    text = probes.agg(F.to_json(spaced, _EXACT_TIMES)).first()[0]
-    cuts = F.from_json(F.lit(text), ArrayType(positions.schema), _EXACT_TIMES)
-    steps = [2**bit for bit in reversed(range(len(json.loads(text)).bit_length()))]
-    if not steps:
-        return None
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(cuts, passed + step - 1) < position, step).otherwise(0)
-
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+@dataclass(frozen=True)
+class _Cuts:
+    """An array of up to ``2**depth - 1`` ascending positions at which slices end."""
+
+    position: Column
+    ends: Column
+    depth: int
+
+    @classmethod
+    def place(cls, positions: DataFrame) -> "_Cuts | None":
+        """Cuts that divide ``positions`` evenly, or None if one slice holds them all.
+
+        A bounded number of random probes places them. They steer only the balance of the work,
+        and results are the same wherever they fall. They are saved, so that every attempt of a
+        task puts a row in the same slice.
+        """
+        spark = positions.sparkSession
+        n_rows = positions.count()
+        n_slices = min(
+            n_rows // SLICE_ROWS.of(spark), _SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES
+        )
+        if n_slices < 2:
+            return None
+        position = F.struct(*positions.columns)
+        stride = min(_PROBES_PER_SLICE, n_rows // n_slices)
+        probes = positions.sample(stride * n_slices / n_rows, seed=0)
+        ranked = F.sort_array(F.collect_list(position))
+        spaced = F.filter(ranked, lambda _, rank: rank % stride == stride - 1)
+        return cls(position, cut_lineage(probes.agg(spaced)).scalar(), (n_slices - 1).bit_length())
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice by binary search, unrolled to stay in generated code."""
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for step in (2**bit for bit in reversed(range(self.depth))):
+            is_past = F.get(self.ends, F.col(_SLICE) + (step - 1)) < self.position
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_past, step).otherwise(0))
+        return rows
 
 
 @dataclass(frozen=True)
@@ -112,7 +117,7 @@ class Ordering:
 
     keys: tuple[str, ...]
     by: tuple[str, ...]
-    slice_number: Column | None
+    cuts: _Cuts | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> "Ordering":
@@ -121,7 +126,7 @@ class Ordering:
         The ordering also serves any filtered or deduplicated form of ``rows``, so pass the form
         that is cheapest to scan.
         """
-        return cls(tuple(keys), tuple(by), _slice_number(rows.select(*keys, *by)))
+        return cls(tuple(keys), tuple(by), _Cuts.place(rows.select(*keys, *by)))
 
     def within(self, key: str) -> "Ordering":
         """Divide each sequence by a further key that has few values, without another shuffle."""
@@ -129,10 +134,10 @@ class Ordering:
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, at the price of one shuffle that repeated calls share."""
-        sliced = self.slice_number is not None
+        sliced = self.cuts is not None
         group = (*self.keys, _SLICE) if sliced else self.keys
         if sliced and _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self.slice_number)
+            rows = self.cuts.assign(rows)
         annotated = rows.withColumns(
             {
                 name: fold.aggregate(fold.value).over(_one_side(fold, group, self.by))

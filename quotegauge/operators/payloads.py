@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from quotegauge.functions import json_text
+from quotegauge.operators.computed import with_computed
 from quotegauge.schemas import QUOTE, WIRE_QUOTE
 
 PRICE_COLUMNS = ("bid_price", "ask_price")
@@ -28,15 +29,6 @@ def encode_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.select(quote_json().cast("binary").alias("msg_value"))
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
-
-    Catalyst would push later filters below a plain projection and repeat the expression in each
-    of them. It doesn't do so below a generator.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def _last_occurrence(quote: Column, members: Column, field: StructField) -> Column:
     """The field, or null if its key was last given with a wrong type.
 
@@ -66,23 +58,26 @@ def inspect_records(records: DataFrame, columns: Sequence[str] = QUOTE.names) ->
     text = json_text.utf8_text(F.col("msg_value"))
     parsed = json_text.parse_enclosed(text, StructType(list(fields.values())))
     flawed = F.col("_parsed.flaw").isNotNull()
-    rows = with_computed(records, "_parsed", parsed)
-    rows = with_computed(rows, "_closer", F.when(flawed, json_text.parse_members(text)))
-
     quote = json_text.enclosed_value(F.col("_parsed"))
-    members = json_text.member_list(F.col("_closer"))
+    members = F.col("_members")
     is_object = quote.isNotNull() & (~flawed | members.isNotNull())
+    rows = (
+        records.withColumn("_parsed", parsed)
+        .withColumn("_closer", F.when(flawed, json_text.parse_members(text)))
+        .withColumn("_members", json_text.member_list(F.col("_closer")))
+    )
     values = {
         name: F.when(is_object, _last_occurrence(quote, members, field))
         for name, field in fields.items()
     }
     reason = (
         F.when(F.col("ts_ns").isNotNull(), F.lit(None))
-        .when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
-        .when(is_object, "no_time")
-        .otherwise("malformed")
+        .when(F.col("_is_object"), "no_time")
+        .when(F.octet_length("msg_value") > 0, "malformed")
+        .otherwise("empty")
     )
-    return rows.withColumns(values).withColumn("reason", reason).drop("_parsed", "_closer")
+    decoded = with_computed(rows, {**values, "_is_object": is_object})
+    return decoded.select(*records.columns, *fields, reason.alias("reason"))
 
 
 def decode_quotes(records: DataFrame, columns: Sequence[str] = QUOTE.names) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotegauge.operators.ordering import Ordering, total_after, total_before
+from quotegauge.session import cut_lineage
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -17,8 +18,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     ``n_equal`` rows of the group have that value, ``n_below`` a smaller one, ``n_group`` any.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
-    ranked = Ordering.of(rows, keys, [value]).annotate(
+    counts = cut_lineage(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
+    ranked = Ordering.of(counts, keys, [value]).annotate(
         counts, n_below=total_before("n_equal"), n_above=total_after("n_equal")
     )
     n_group = F.col("n_below") + F.col("n_equal") + F.col("n_above")

@@ -99,8 +99,10 @@ def ewma(points: DataFrame, half_life_seconds: int = defaults.SMOOTHING_SECONDS)
     kept = F.coalesce(decay(time - F.lag(time).over(chunk_window())), F.lit(0.0))
     smoothed = (
         mean_spreads(points)
-        .withColumn(MICROS, F.unix_micros("point_time"))
+        .select("measurement", "avg_spread", F.unix_micros("point_time").alias(MICROS))
         .withColumn(CHUNK, floor_div(time, length))
+        # The join below would add this filter on one side only, and so read the points twice.
+        .where(F.col(CHUNK).isNotNull())
         .withColumn("weight", decay(length - F.pmod(time, F.lit(length))))
         .withColumn("share", (1 - kept) * value * F.col("weight"))
         .withColumn("local", F.sum("share").over(so_far) / F.col("weight"))
@@ -118,4 +120,5 @@ def ewma(points: DataFrame, half_life_seconds: int = defaults.SMOOTHING_SECONDS)
     )
     level = continued(F.col("before"), F.col("first"), F.col("local"), time)
     joined = smoothed.join(carries, ["measurement", CHUNK])
-    return joined.select(*POINT_KEY, "avg_spread", level.alias("ewma_spread"))
+    point_time = F.timestamp_micros(time).alias("point_time")
+    return joined.select("measurement", point_time, "avg_spread", level.alias("ewma_spread"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quotegauge.functions import json_text
 from quotegauge.functions.clock import utc_date
 from quotegauge.functions.prices import spread
+from quotegauge.operators.computed import with_computed
 from quotegauge.operators.ordering import Ordering, greatest_before, total_before
-from quotegauge.operators.payloads import PRICE_COLUMNS, inspect_records, with_computed
+from quotegauge.operators.payloads import PRICE_COLUMNS, inspect_records
 from quotegauge.schemas import WIRE_QUOTE
 from quotegauge.session import cut_lineage
 
@@ -60,8 +61,8 @@ def _last_members(members: Column) -> Column:
 def field_profile(records: DataFrame) -> DataFrame:
     """Per day, how many JSON objects have each top-level key with each type of value."""
     parsed = json_text.parse_members(json_text.utf8_text(F.col("msg_value")))
-    rows = with_computed(records, "parsed", parsed)
-    rows = with_computed(rows, "members", json_text.member_list(F.col("parsed")))
+    listed = {"members": json_text.member_list(F.col("parsed"))}
+    rows = with_computed(records.withColumn("parsed", parsed), listed)
     members = rows.where(F.col("members").isNotNull()).select(
         utc_date("msg_time").alias("msg_date"),
         F.posexplode_outer(_last_members(F.col("members"))).alias("position", "member"),

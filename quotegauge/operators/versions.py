@@ -16,10 +16,10 @@ def latest_versions(
     """The write with the greatest ``version`` per key, whole, even where it holds nulls.
 
     As an aggregate it shrinks a much-rewritten key before the shuffle, which a window would not.
+    Choosing column by column, rather than one struct, needs no sort and reads no unused column.
     """
-    values = [name for name in writes.columns if name not in key]
-    winners = writes.groupBy(*key).agg(F.max_by(F.struct(*values), version).alias("winner"))
-    return winners.select(*key, "winner.*").select(*writes.columns)
+    winners = [F.max_by(name, version).alias(name) for name in writes.columns if name not in key]
+    return writes.groupBy(*key).agg(*winners).select(*writes.columns)
 
 
 def in_time_range(

@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Unlike Spark's default encoding of timestamps, this one lets time filters skip row groups.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -36,24 +39,35 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "quotegauge",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # Unlike the default encoding, this one lets time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording a Python call site for every expression would slow down each micro-batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **PARQUET_SETTINGS,
         **(settings or {}),
     }
     return SparkSession.builder.config(map=chosen).getOrCreate()
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the duration of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for the duration of a block, those settings that the session leaves unset."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return overridden_settings(spark, unset)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

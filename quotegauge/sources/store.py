@@ -3,15 +3,17 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotegauge.functions.clock import as_utc, utc_date
 from quotegauge.operators.versions import in_time_range, latest_versions
 from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, POINT_WRITE, conform
+from quotegauge.session import PARQUET_SETTINGS, default_settings
 from quotegauge.sources import filesystem
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.tables import no_rows
@@ -82,17 +84,19 @@ class Store:
             return 0
         return self._scan().agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
 
-    def _writer(self, versions: DataFrame) -> DataFrameWriter:
-        rows = conform(versions, self.schema)
-        if not self.layout.time:
-            return rows.write
+    def _write(self, versions: DataFrame, folder: str) -> None:
+        rows, partitions = conform(versions, self.schema), []
+        if self.layout.time:
+            rows, partitions = rows.withColumn(_DATE, utc_date(self.layout.time)), [_DATE]
         # Rebalancing merges small dates into few files and splits a busy date over many tasks.
-        dated = rows.withColumn(_DATE, utc_date(self.layout.time)).hint("rebalance", _DATE)
-        return dated.sortWithinPartitions(_DATE, *self.layout.key).write.partitionBy(_DATE)
+        arranged = rows.hint("rebalance", *partitions)
+        arranged = arranged.sortWithinPartitions(*partitions, *self.layout.key)
+        with default_settings(versions.sparkSession, PARQUET_SETTINGS):
+            arranged.write.parquet(folder, mode="append", partitionBy=partitions)
 
     def append(self, versions: DataFrame) -> None:
         """Add rows that carry their own ``batch_id``, in any order."""
-        self._writer(versions).mode("append").parquet(self.generations.current())
+        self._write(versions, self.generations.current())
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Write one row per key as a batch, by default the next one, and return its id."""
@@ -103,7 +107,7 @@ class Store:
 
     def replace(self, versions: DataFrame) -> None:
         """Make ``versions`` the whole store. Until they are all written, readers see the old."""
-        self.generations.publish(self._writer(versions).parquet)
+        self.generations.publish(partial(self._write, versions))
 
     def batch_writer(self) -> BatchWriter:
         """A ``foreachBatch`` function whose writes win over all that is stored so far.

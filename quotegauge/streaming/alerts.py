@@ -1,8 +1,8 @@
 """Raise an alert when a symbol's spread turns wide, and clear it when it is narrow again."""
 
-from functools import partial
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,8 +10,10 @@ from quotegauge.functions.numbers import rounded
 from quotegauge.functions.prices import spread_bps
 from quotegauge.operators.ordering import Ordering, greatest_before, previous
 from quotegauge.operators.quotes import tradable
+from quotegauge.session import cached
 from quotegauge.sources.store import Layout, Store
-from quotegauge.streaming.carried_state import launch_with_state
+from quotegauge.streaming.carried_state import CarriedState
+from quotegauge.streaming.launch import launch_batches
 
 ALERTS = Layout(
     "quote_id bigint, symbol string, received_at timestamp, bps double, alert string",
@@ -23,29 +25,29 @@ _STATE = "symbol string, ts_ns bigint, is_wide boolean"
 _ARRIVAL = ("received_at", "quote_id")
 
 
-def _step(
-    quotes: DataFrame, state: DataFrame, raise_above: float, clear_below: float
-) -> tuple[DataFrame, DataFrame]:
-    # Between the thresholds a quote decides nothing, so a symbol is as its last decisive quote.
-    verdict = F.when(F.col("bps") > raise_above, True).when(F.col("bps") < clear_below, False)
-    # State rows have no arrival time, which sorts them before the symbol's quotes.
-    rows = quotes.withColumn("is_wide", verdict).unionByName(state, allowMissingColumns=True)
+def _changes(quotes: DataFrame, state: DataFrame, verdict: Column) -> DataFrame:
+    """The quotes whose ``verdict`` differs from that of the symbol's last quote that had one.
 
+    A symbol that begins the batch wide shows as a first change without a ``quote_id``.
+    """
+    # A symbol's state enters as a quote that lies beyond either threshold and, having no arrival
+    # time, sorts before the real ones.
+    extreme = F.when(F.col("is_wide"), math.inf).otherwise(-math.inf).alias("bps")
+    rows = quotes.unionByName(state.select("symbol", "ts_ns", extreme), allowMissingColumns=True)
     order = Ordering.of(quotes, ["symbol"], _ARRIVAL)
     seen = order.annotate(rows, newest_ns=greatest_before("ts_ns"))
     fresh = seen.where(F.col("newest_ns").isNull() | (F.col("ts_ns") >= F.col("newest_ns")))
-    decisive = fresh.where(F.col("is_wide").isNotNull())
-    judged = order.annotate(decisive, was_wide=previous("is_wide"))
-
+    judged = order.annotate(fresh.withColumn("is_wide", verdict), was_wide=previous("is_wide"))
     changed = F.col("is_wide") != F.coalesce("was_wide", F.lit(False))
-    alerts = judged.where(F.col("quote_id").isNotNull() & changed).withColumn(
-        "alert", F.when(F.col("is_wide"), "raised").otherwise("cleared")
-    )
-    last_verdict = F.max_by("is_wide", F.when(F.col("is_wide").isNotNull(), F.struct(*_ARRIVAL)))
-    new_state = fresh.groupBy("symbol").agg(
-        F.max("ts_ns").alias("ts_ns"), last_verdict.alias("is_wide")
-    )
-    return alerts, new_state
+    return judged.where(changed).select(*quotes.columns, "is_wide")
+
+
+def _state_after(quotes: DataFrame, state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each symbol's newest event time, and whether its last change left it wide."""
+    times = quotes.select("symbol", "ts_ns").union(state.select("symbol", "ts_ns"))
+    newest = times.groupBy("symbol").agg(F.max("ts_ns").alias("ts_ns"))
+    last = changes.groupBy("symbol").agg(F.max_by("is_wide", F.struct(*_ARRIVAL)).alias("is_wide"))
+    return newest.join(last, "symbol", "left")
 
 
 def start_wide_spread_alerts(
@@ -63,7 +65,17 @@ def start_wide_spread_alerts(
     """
     if clear_below_bps > raise_above_bps:
         raise ValueError("clear_below_bps must not exceed raise_above_bps")
-    bps = rounded(spread_bps(), 6).alias("bps")
-    quotes = tradable(feed).select("symbol", *_ARRIVAL, "ts_ns", bps)
-    step = partial(_step, raise_above=raise_above_bps, clear_below=clear_below_bps)
-    return launch_with_state(quotes, step, _STATE, log, progress, every)
+    bps = F.col("bps")
+    verdict = F.when(bps > raise_above_bps, True).when(bps < clear_below_bps, False)
+    priced = tradable(feed).withColumn("bps", rounded(spread_bps(), 6))
+    quotes = priced.select("symbol", *_ARRIVAL, "ts_ns", "bps")
+    alert = F.when(F.col("is_wide"), "raised").otherwise("cleared")
+    carried, write = CarriedState(progress, _STATE), log.batch_writer()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        state = carried.before(batch.sparkSession, batch_id)
+        with cached(batch), cached(_changes(batch, state, verdict)) as changes:
+            write(changes.where(F.col("quote_id").isNotNull()).withColumn("alert", alert), batch_id)
+            carried.save(_state_after(batch, state, changes), batch_id)
+
+    return launch_batches(quotes, process, progress, every)

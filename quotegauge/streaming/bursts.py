@@ -16,7 +16,7 @@ from quotegauge.functions.numbers import finite
 from quotegauge.functions.prices import spread
 from quotegauge.operators.quotes import identified, with_event_time
 from quotegauge.sources.store import Layout, Store
-from quotegauge.streaming.launch import launch
+from quotegauge.streaming.launch import launch_batches
 
 # The runs that each batch saw, of any length. None crosses a full hour.
 QUOTE_RUNS = Layout(
@@ -73,7 +73,7 @@ def start_burst_detector(
     def record(batch: DataFrame, batch_id: int) -> None:
         log.upsert(_merge_within_hours(batch), batch_id)
 
-    return launch(feed.sparkSession, singles.writeStream.foreachBatch(record), progress, every)
+    return launch_batches(singles, record, progress, every)
 
 
 def read_bursts(log: Store, min_quotes: int = 10) -> DataFrame:

@@ -5,45 +5,32 @@ would set the pace of the whole job. A step written as DataFrame operations on t
 table of state spreads over the cluster like any other query.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from quotegauge.session import cached
 from quotegauge.sources.generations import Generations
-from quotegauge.sources.store import Store
 from quotegauge.sources.tables import no_rows
-from quotegauge.streaming.launch import launch
 
-# From a batch and the state before it, to the rows to publish and the state after it.
-Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
+@dataclass(frozen=True)
+class CarriedState:
+    """The state that each batch leaves behind, kept with the stream's ``progress``.
 
-def launch_with_state(
-    rows: DataFrame,
-    step: Step,
-    state_columns: str,
-    store: Store,
-    progress: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Run ``step`` on every batch, upsert its output and save its state under ``progress``.
-
-    Each batch starts from the state that the one before it saved. A batch that is replayed after
-    a failure therefore gives the same output again, and the store absorbs the repeat.
+    A batch starts from what the one before it saved. So a batch that is replayed after a failure
+    gives the same output again, whether or not its first attempt got as far as saving.
     """
-    write = store.batch_writer()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = no_rows(spark, state_columns)
-        if batch_id > 0:
-            saved = Generations(spark, f"{progress}/carried/{batch_id - 1}").current()
-            state = spark.read.schema(state_columns).parquet(saved)
-        with cached(batch):
-            output, new_state = step(batch, state)
-            write(output, batch_id)
-            Generations(spark, f"{progress}/carried/{batch_id}").publish(new_state.write.parquet)
-
-    return launch(rows.sparkSession, rows.writeStream.foreachBatch(process), progress, every)
+
+    progress: str
+    columns: str
+
+    def _after(self, spark: SparkSession, batch_id: int) -> Generations:
+        return Generations(spark, f"{self.progress}/carried/{batch_id}")
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return no_rows(spark, self.columns)
+        return spark.read.schema(self.columns).parquet(self._after(spark, batch_id - 1).current())
+
+    def save(self, state: DataFrame, batch_id: int) -> None:
+        self._after(state.sparkSession, batch_id).publish(state.hint("rebalance").write.parquet)

@@ -9,7 +9,7 @@ from quotegauge.operators.payloads import PRICE_COLUMNS
 from quotegauge.operators.quotes import QUOTE_IDENTITY, identified, with_event_time
 from quotegauge.operators.spread_stats import merged_metrics, partial_metrics
 from quotegauge.sources.store import Layout, Store
-from quotegauge.streaming.launch import launch
+from quotegauge.streaming.launch import launch_batches
 
 # What each batch adds to a second. With the batch in the key, a replay replaces its own share.
 SECOND_SHARES = Layout(
@@ -52,8 +52,7 @@ def start_distinct_stats(
         seconds = quotes.groupBy("symbol", truncate_nanos("ts_ns").alias("window_start"))
         store.upsert(seconds.agg(*partial_metrics()), batch_id)
 
-    writer = _new_quotes(feed, lateness_seconds).writeStream.outputMode("update").foreachBatch(add)
-    return launch(feed.sparkSession, writer, progress, every)
+    return launch_batches(_new_quotes(feed, lateness_seconds), add, progress, every)
 
 
 def read_distinct_stats(store: Store) -> DataFrame:

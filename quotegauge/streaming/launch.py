@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotegauge.session import default_settings
+from quotegauge.session import PARQUET_SETTINGS, default_settings, overridden_settings
 from quotegauge.sources.store import BatchWriter
 
 # Keeping late quotes means keeping every window, so state lives on disk rather than on the heap,
@@ -34,10 +34,29 @@ def launch(
     the input that is there now and ends.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS | PARQUET_SETTINGS):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+def launch_batches(
+    rows: DataFrame,
+    process: BatchWriter,
+    progress: str,
+    every: str | None = None,
+    output_mode: str = "update",
+) -> StreamingQuery:
+    """Hand each micro-batch of ``rows`` to ``process``, which must tolerate a repeat."""
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off, but its own part of the batch is planned
+        # by now. With it, a small batch is written as one file rather than one per partition.
+        with overridden_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            process(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(adaptively)
+    return launch(rows.sparkSession, writer, progress, every)
+
+
 def launch_upserts(
     rows: DataFrame,
     sink: Sink,
@@ -46,8 +65,7 @@ def launch_upserts(
     output_mode: str = "update",
 ) -> StreamingQuery:
     """Keep ``sink`` current with a streaming aggregate."""
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(sink.batch_writer())
-    return launch(rows.sparkSession, writer, progress, every)
+    return launch_batches(rows, sink.batch_writer(), progress, every, output_mode)
 
 
 def launch_appends(

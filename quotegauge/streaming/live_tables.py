@@ -141,8 +141,7 @@ def start_feed_comparison(
 def usual_spreads(points: DataFrame, until: datetime) -> DataFrame:
     """Each measurement's exact median of the finite mean spreads stored before ``until``."""
     history = in_time_range(points, None, until).where(is_finite("avg_spread"))
-    spreads = cut_lineage(history.select("measurement", "avg_spread"))
-    return medians(spreads, ["measurement"], "avg_spread", "usual_spread")
+    return medians(history, ["measurement"], "avg_spread", "usual_spread")
 
 
 def start_spread_ratios(
@@ -158,7 +157,6 @@ def start_spread_ratios(
 
     ``usual`` is computed once, at the start, and not again for every batch.
     """
-    followed = cut_lineage(subscriptions.join(usual, "measurement", "left"))
     quotes = tradable(feed).select("symbol", "ts_ns", *PRICE_COLUMNS)
     minutes = (
         with_event_time(route_to_subscriptions(quotes, subscriptions), lateness_seconds)
@@ -166,7 +164,6 @@ def start_spread_ratios(
         .agg(F.count("*").alias("n_quotes"), F.avg(spread()).alias("live_spread"))
         .withColumn("minute_start", F.col("window.start"))
     )
-    baselines = followed.select("measurement", "usual_spread")
+    compared = lookup_join(minutes, cut_lineage(usual), "measurement", "left")
     ratio = F.when(F.col("usual_spread") > 0, F.col("live_spread") / F.col("usual_spread"))
-    rows = lookup_join(minutes, baselines, "measurement", "left").withColumn("spread_ratio", ratio)
-    return launch_upserts(rows, store, progress, every)
+    return launch_upserts(compared.withColumn("spread_ratio", ratio), store, progress, every)

@@ -1,15 +1,15 @@
 """Report when a symbol's quotes stop arriving, and when they resume."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotegauge.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, period_of
 from quotegauge.operators.ordering import Ordering, following
+from quotegauge.session import cached
 from quotegauge.sources.store import Layout, Store
-from quotegauge.streaming.carried_state import launch_with_state
+from quotegauge.streaming.carried_state import CarriedState
+from quotegauge.streaming.launch import launch_batches
 
 SILENCES = Layout(
     "symbol string, silent_since timestamp, resumed_at timestamp",
@@ -20,26 +20,32 @@ SILENCES = Layout(
 _STATE = "symbol string, received_at timestamp, is_reported boolean"
 
 
-def _step(arrivals: DataFrame, state: DataFrame, limit_seconds: int) -> tuple[DataFrame, DataFrame]:
-    known = arrivals.withColumn("is_reported", F.lit(False)).unionByName(state)
-    now = known.agg(F.max(F.unix_micros("received_at"))).first()[0]
+def _periods(arrivals: DataFrame, state: DataFrame, limit_seconds: int) -> DataFrame:
+    """The outer arrivals of each period as long as the limit, since no silence fits inside one."""
+    return (
+        arrivals.withColumn("is_reported", F.lit(False))
+        .unionByName(state)
+        .groupBy("symbol", period_of("received_at", limit_seconds).alias("period"))
+        .agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("silent_since"),
+            F.bool_and("is_reported").alias("is_reported"),
+        )
+    )
+
+
+def _step(periods: DataFrame, limit_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The silences that a batch opens or ends, and the state after it."""
+    now = periods.agg(F.max(F.unix_micros("silent_since"))).first()[0]
     clock = F.timestamp_micros(F.lit(now).cast("long"))
     limit = limit_seconds * MICROS_PER_SECOND
 
-    # No silence fits inside a period as long as the limit, so its two outer arrivals suffice.
-    known = known.withColumn("period", period_of("received_at", limit_seconds))
-    periods = known.groupBy("symbol", "period").agg(
-        F.min("received_at").alias("first_at"),
-        F.max("received_at").alias("silent_since"),
-        F.min("is_reported").alias("is_reported"),
-    )
-    gaps = Ordering.of(known, ["symbol"], ["period"]).annotate(
-        periods, resumed_at=following("first_at")
-    )
+    order = Ordering.of(periods, ["symbol"], ["period"])
+    gaps = order.annotate(periods, resumed_at=following("first_at"))
     is_long = micros_between("silent_since", F.coalesce("resumed_at", clock)) > limit
     is_news = F.col("resumed_at").isNotNull() | ~F.col("is_reported")
 
-    last_seen = known.groupBy("symbol").agg(F.max("received_at").alias("received_at"))
+    last_seen = periods.groupBy("symbol").agg(F.max("silent_since").alias("received_at"))
     new_state = last_seen.withColumn("is_reported", micros_between("received_at", clock) > limit)
     return gaps.where(is_long & is_news), new_state
 
@@ -58,5 +64,13 @@ def start_silence_monitor(
     filled in when the symbol is quoted again.
     """
     arrivals = feed.where(F.col("symbol").isNotNull()).select("symbol", "received_at")
-    step = partial(_step, limit_seconds=limit_seconds)
-    return launch_with_state(arrivals, step, _STATE, store, progress, every)
+    carried, write = CarriedState(progress, _STATE), store.batch_writer()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        state = carried.before(batch.sparkSession, batch_id)
+        with cached(_periods(batch, state, limit_seconds)) as periods:
+            found, new_state = _step(periods, limit_seconds)
+            write(found, batch_id)
+            carried.save(new_state, batch_id)
+
+    return launch_batches(arrivals, process, progress, every)

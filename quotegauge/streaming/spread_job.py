@@ -17,7 +17,7 @@ from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.store import Layout, Store
 from quotegauge.sources.topics import Topic
-from quotegauge.streaming.launch import Sink, launch, launch_appends, launch_upserts
+from quotegauge.streaming.launch import Sink, launch_appends, launch_batches, launch_upserts
 
 SUBSCRIPTION_POINTS = Layout(
     f"measurement string, point_time timestamp, symbol string, {METRIC_COLUMNS}",
@@ -136,7 +136,7 @@ def start_write_path(
     def apply(batch: DataFrame, _: int) -> None:
         store.append(store.resolve(batch))
 
-    return launch(writes.sparkSession, writes.writeStream.foreachBatch(apply), progress, every)
+    return launch_batches(writes, apply, progress, every)
 
 
 def start_closed_windows(

@@ -1,8 +1,15 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from quotegauge.session import BROADCAST_BYTES, CHECKPOINT_DIR, SLICE_ROWS, build_session
+from quotegauge.session import (
+    BROADCAST_BYTES,
+    CHECKPOINT_DIR,
+    SLICE_ROWS,
+    build_session,
+    overridden_settings,
+)
 from tests.awkward import write_awkward_recording
 
 
@@ -27,18 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as applied:
+        yield lambda key, value: applied.enter_context(overridden_settings(spark, {key: str(value)}))
 
 
 @pytest.fixture
