@@ -111,9 +111,8 @@ def compact(
     retention_days: int = defaults.RETENTION.days,
 ) -> None:
     """Rewrite a store without old versions and expired points."""
-    target = Store(spark, store)
-    upkeep.compact(target, as_of or datetime.now(timezone.utc), timedelta(days=retention_days))
-    for folder in target.generations.superseded():
+    now, retention = as_of or datetime.now(timezone.utc), timedelta(days=retention_days)
+    for folder in upkeep.compact_and_expire(Store(spark, store), now, retention):
         print(f"no longer read: {folder}")
 
 

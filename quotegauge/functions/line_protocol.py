@@ -20,7 +20,7 @@ _COUNT = r"\A([+-]?\d++)i\z"
 def _number_text(value: Column, decimals: int | None) -> Column:
     if decimals is None:
         return value.cast("string")
-    # The decimal cast rounds half away from zero and has no negative zero, but holds 38 digits.
+    # A decimal is rounded half away from zero and has no negative zero, but holds only 38 digits.
     fixed = value.try_cast(f"decimal(38, {decimals})").cast("string")
     return F.coalesce(fixed, F.format_string(f"%.{decimals}f", value))
 

@@ -30,3 +30,8 @@ def finite(value: Column | str) -> Column:
 def rounded(value: Column | str, decimals: int) -> Column:
     """Round in floating point, which unlike ``round`` allocates no decimal for every row."""
     return F.rint(as_column(value) * 10**decimals) / 10**decimals
+
+
+def clamped(value: Column, limit: float) -> Column:
+    """The value, held between ``-limit`` and ``limit``."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotegauge import defaults
+from quotegauge.functions.clock import as_utc
 from quotegauge.operators.series import metric_values
 from quotegauge.operators.smoothing import smoothed_metrics
 from quotegauge.operators.versions import latest_versions
@@ -48,5 +49,5 @@ def smoothed_view(
     retention: timedelta = defaults.RETENTION,
 ) -> DataFrame:
     """The chosen metrics raw and smoothed. Expired points are hidden even before a compaction."""
-    points = _read_series(spark, store, measurement, as_of - retention, None)
+    points = _read_series(spark, store, measurement, as_utc(as_of) - retention, None)
     return smoothed_metrics(points, metrics, period_seconds).drop("measurement")

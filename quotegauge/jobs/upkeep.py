@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotegauge import defaults
-from quotegauge.functions.clock import HOUR, truncate, utc_date
-from quotegauge.operators.payloads import PRICE_COLUMNS, decode_quotes
-from quotegauge.operators.quotes import identified, route_to_subscriptions, select_symbols
+from quotegauge.functions.clock import HOUR, as_utc, truncate, utc_date
+from quotegauge.operators.payloads import decode_quotes
+from quotegauge.operators.quotes import identified, select_symbols
 from quotegauge.operators.series import hourly_summary
-from quotegauge.operators.spread_stats import spread_stats, to_points
+from quotegauge.operators.spread_stats import spread_stats, subscription_points, to_points
 from quotegauge.operators.versions import in_time_range
-from quotegauge.schemas import METRIC_COLUMNS, METRICS, POINT_KEY, QUOTE, conform
+from quotegauge.schemas import METRIC_COLUMNS, METRICS, POINT_KEY, PRICE_COLUMNS, QUOTE, conform
 from quotegauge.session import cut_lineage
 from quotegauge.sources.store import Layout, Store
 
@@ -27,19 +27,23 @@ HOURLY_ROLLUP = Layout(
 )
 
 
-def compact(
-    store: Store, as_of: datetime | None = None, retention: timedelta = defaults.RETENTION
-) -> None:
-    """Rewrite a store with only the last write of each key.
+def compact_and_expire(
+    store: Store, as_of: datetime, retention: timedelta = defaults.RETENTION
+) -> list[str]:
+    """Rewrite a store with the last write of each point, and return the folders now out of use.
 
-    With ``as_of``, rows older than ``retention`` at that moment expire without being read. The
-    old contents stay current until the new ones are complete.
+    Points older than ``retention`` at ``as_of`` expire without being read. The old contents stay
+    current until the new ones are complete.
     """
-    store.replace(store.read(since=None if as_of is None else as_of - retention))
+    store.compact(since=as_utc(as_of) - retention)
+    return store.generations.superseded()
 
 
 def backfill(
-    spark: SparkSession, quotes_path: str, store: Store, window_seconds: int = defaults.WINDOW_SECONDS
+    spark: SparkSession,
+    quotes_path: str,
+    store: Store,
+    window_seconds: int = defaults.WINDOW_SECONDS,
 ) -> None:
     """Rebuild a store of ``SYMBOL_POINTS`` from a Parquet table of quotes, replacing all it held.
 
@@ -82,18 +86,12 @@ def _dates_of(rows: DataFrame, time: str) -> list[date]:
     return rows.agg(F.collect_set(utc_date(time))).first()[0]
 
 
-def expected_points(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The points that the subscriptions should have written for these quotes."""
-    routed = route_to_subscriptions(quotes.select("symbol", "ts_ns", *PRICE_COLUMNS), subscriptions)
-    return to_points(spread_stats(routed, ["measurement"]))
-
-
 def repair(store: Store, quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Add the expected points that the store lacks, and return them as read back.
 
     A stored point is never touched, even if it disagrees with the quotes.
     """
-    expected = cut_lineage(expected_points(quotes, subscriptions))
+    expected = cut_lineage(subscription_points(quotes, subscriptions))
     stored = store.versions_on(_dates_of(expected, "point_time")).select(*POINT_KEY).distinct()
     batch_id = store.upsert(expected.join(stored, list(POINT_KEY), "left_anti"))
     return store.versions().where(F.col("batch_id") == batch_id).drop("batch_id")

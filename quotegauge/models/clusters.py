@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotegauge.functions.numbers import clamped
 from quotegauge.functions.prices import spread_level
 from quotegauge.operators.quotes import tradable
 from quotegauge.session import cut_lineage
@@ -40,10 +41,7 @@ def _centroid() -> Column:
 
 def _starting_centres(symbols: DataFrame, k: int) -> list[list[float]]:
     """The best of several k-means++ runs on the grid cells, weighted by their symbols."""
-    cell = F.transform(
-        "position",
-        lambda z: F.greatest(F.least(F.floor(z * _CELLS_PER_SD), F.lit(_LAST_CELL)), F.lit(-_LAST_CELL)),
-    )
+    cell = F.transform("position", lambda z: clamped(F.floor(z * _CELLS_PER_SD), _LAST_CELL))
     cells = sorted(symbols.groupBy(cell).agg(_centroid(), F.count("*").alias("n")).collect())
     if len(cells) <= k:
         return [row.centroid for row in cells]

@@ -15,7 +15,7 @@ from quotegauge.session import cut_lineage
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        # Passes in the order of the names, which collapse stars at once, alternate with random ones.
+        # Passes in name order, which collapse stars at once, alternate with random ones.
         draw = F.xxhash64(end, F.lit(step)) if step % 2 else F.lit(0)
         return F.struct(draw.alias("draw"), F.col(end).alias("name"))
 

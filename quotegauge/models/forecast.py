@@ -37,7 +37,8 @@ def _histories(quotes: DataFrame) -> DataFrame:
         known[name] = F.avg("level").over(window.rangeBetween(1 - length * minute, 0))
     timed = totals.withColumn("time", period_start("minute", MINUTE))
     chunks = in_chunks(timed, max(_RECENT_MINUTES.values()) * MINUTE, MINUTE, "time")
-    rows = cut_lineage(chunks.withColumns(known).where(is_own_row()).select(*levels.columns, *known))
+    framed = chunks.withColumns(known).where(is_own_row())
+    rows = cut_lineage(framed.select(*levels.columns, *known))
     market = rows.groupBy("minute").agg(F.avg(F.col("level") - F.col("usual")).alias("market"))
     return rows.where(F.col("next_level").isNotNull()).join(market, "minute")
 

@@ -151,10 +151,10 @@ def label_regimes(runs: DataFrame, model: RegimeModel) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = batch["points"].flatten()
+            points, run = batch["points"].flatten(), batch["points"].value_parent_indices()
             yield pa.record_batch(
                 {
-                    "measurement": batch["measurement"].take(batch["points"].value_parent_indices()),
+                    "measurement": batch["measurement"].take(run),
                     "point_time": points.field("point_time"),
                     "avg_spread": points.field("avg_spread"),
                     "stressed_probability": _expectations(model, batch["levels"])[0][1].clip(0, 1),

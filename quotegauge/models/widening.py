@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotegauge.functions.clock import utc_date_of_nanos
-from quotegauge.functions.numbers import rounded
+from quotegauge.functions.numbers import clamped, rounded
 from quotegauge.functions.prices import spread_ticks
 from quotegauge.models.linear import feature_vector, linear_score
 from quotegauge.operators.ordering import Ordering, following, previous, total_before
@@ -60,7 +60,7 @@ class WideningTest:
 
 
 def _on_grid(log_ratio: Column) -> Column:
-    return rounded(F.greatest(F.least(log_ratio, F.lit(_MAX_LOG_RATIO)), F.lit(-_MAX_LOG_RATIO)), 1)
+    return rounded(clamped(log_ratio, _MAX_LOG_RATIO), 1)
 
 
 def _examples(quotes: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
 """The state of the market at a moment: prevailing quotes, and the best prices across exchanges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotegauge.functions.clock import MINUTE, NANOS_PER_SECOND, period_of_nanos, period_start
+from quotegauge.functions.clock import (
+    MINUTE,
+    NANOS_PER_SECOND,
+    period_of_nanos,
+    period_start,
+    utc_date,
+)
 from quotegauge.functions.prices import is_price, spread
 from quotegauge.operators.chunks import CHUNK, chunk_window, in_chunks, is_own_row
 from quotegauge.operators.lookup import lookup_join
@@ -111,3 +117,21 @@ def best_prices(quotes: DataFrame, lifetime_seconds: int = 15) -> DataFrame:
             (F.col("ask.cost") + F.col("bid.cost")).alias("spread"),
         )
     )
+
+
+def best_price_shares(best: DataFrame) -> DataFrame:
+    """From :func:`best_prices`: how many of a day's quoted seconds each exchange led, per side."""
+    sides = [
+        F.struct(F.lit(side).alias("side"), F.col(f"best_{side}_exchange").alias("exchange"))
+        for side in ("bid", "ask")
+    ]
+    contest = ("symbol", "quote_date", "side")
+    leads = (
+        best.withColumns({"quote_date": utc_date("window_start"), "sides": F.array(*sides)})
+        .select("symbol", "quote_date", F.inline("sides"))
+        .where(F.col("exchange").isNotNull())
+        .groupBy(*contest, "exchange")
+        .agg(F.count("*").alias("n_seconds"))
+    )
+    quoted_seconds = F.sum("n_seconds").over(Window.partitionBy(*contest))
+    return leads.withColumn("share", F.col("n_seconds") / quoted_seconds)

@@ -90,9 +90,8 @@ class _Cuts:
         """
         spark = positions.sparkSession
         n_rows = positions.count()
-        n_slices = min(
-            n_rows // SLICE_ROWS.of(spark), _SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES
-        )
+        useful = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+        n_slices = min(n_rows // SLICE_ROWS.of(spark), useful)
         if n_slices < 2:
             return None
         position = F.struct(*positions.columns)
@@ -146,7 +145,8 @@ class Ordering:
         )
         carried = dict.fromkeys(folds, F.lit(None))
         if sliced:
-            # Only a sequence that straddles a cut has carries, so there are two per slice at most.
+            # Only a sequence that straddles a cut has carries. That bounds them at two rows per
+            # slice (and per value of a key added by ``within``), whatever the size of the input.
             carries = F.broadcast(self._carries(rows, folds))
             annotated = annotated.join(carries, F.struct(*group) == F.col("_group"), "left")
             carried = {name: F.col("_carry")[name] for name in folds}

@@ -10,8 +10,6 @@ from quotegauge.functions import json_text
 from quotegauge.operators.computed import with_computed
 from quotegauge.schemas import QUOTE, WIRE_QUOTE
 
-PRICE_COLUMNS = ("bid_price", "ask_price")
-
 _WIRE_FIELDS = dict(zip(QUOTE.names, WIRE_QUOTE.fields))
 
 # A price token is a number, or NaN or an infinity, quoted or bare.

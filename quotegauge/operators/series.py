@@ -95,7 +95,7 @@ def extreme_points(points: DataFrame, bucket_seconds: int = 5 * MINUTE) -> DataF
         .agg(*[choice.alias(role) for role, choice in roles.items()])
     )
     chosen = buckets.select("*", F.inline(F.array_distinct(F.array(*roles))))
-    flags = [(F.col(role)["point_time"] == F.col("point_time")).alias(f"is_{role}") for role in roles]
+    flags = [(F.col(role) == point).alias(f"is_{role}") for role in roles]
     return chosen.select(*POINT_KEY, "bucket_start", "avg_spread", *flags)
 
 

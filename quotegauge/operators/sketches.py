@@ -44,7 +44,7 @@ def estimated_price_pairs(quotes: DataFrame) -> DataFrame:
 
 
 def busiest_symbols(quotes: DataFrame, min_share: float = 0.025) -> DataFrame:
-    """Per hour of arrival, the symbols whose estimated share of the quotes reaches ``min_share``."""
+    """Per hour of arrival, the symbols whose estimated share of quotes reaches ``min_share``."""
     # No more than 1 / min_share symbols can reach the share; twice that allows for the error.
     candidates = F.lit(int(2 / min_share))
     leaders = F.call_function("approx_top_k", F.col("symbol"), candidates, F.lit(_TRACKED_SYMBOLS))

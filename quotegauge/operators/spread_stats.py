@@ -17,8 +17,8 @@ from quotegauge.functions.clock import (
     truncate_nanos,
 )
 from quotegauge.functions.prices import spread
-from quotegauge.operators.quotes import identified, with_event_time
-from quotegauge.schemas import METRICS
+from quotegauge.operators.quotes import identified, route_to_subscriptions, with_event_time
+from quotegauge.schemas import METRICS, PRICE_COLUMNS
 
 TIMEFRAMES = (15, MINUTE, 15 * MINUTE, HOUR, DAY)
 
@@ -73,6 +73,15 @@ def to_points(stats: DataFrame, measurement: str | None = None) -> DataFrame:
     return points.select(F.lit(measurement).alias("measurement"), "*")
 
 
+def subscription_points(
+    quotes: DataFrame, subscriptions: DataFrame, lateness_seconds: int | None = None
+) -> DataFrame:
+    """The per-second points of every subscription, with the ``symbol`` that it follows."""
+    routed = route_to_subscriptions(quotes.select("symbol", "ts_ns", *PRICE_COLUMNS), subscriptions)
+    keys = ("measurement", "symbol")
+    return to_points(spread_stats(routed, keys, lateness_seconds=lateness_seconds))
+
+
 def partial_metrics() -> list[Column]:
     """Aggregates of quotes that :func:`merged_metrics` can combine without a mean of means."""
     return [

@@ -1,11 +1,15 @@
 """What a store's log of writes says about its writers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotegauge.functions.clock import utc_date
 from quotegauge.operators.ordering import Ordering, previous, total_before
-from quotegauge.schemas import METRICS, POINT_KEY
+from quotegauge.schemas import METRICS, POINT_KEY, SPREAD_METRICS
+
+_VERDICTS = ("agreeing", "differing", "undercounted", "overcounted", "missing", "unexpected")
+# Means of the same quotes may differ this much through the order of addition alone.
+_TOLERANCE = 1e-9
 
 
 def revision_audit(writes: DataFrame) -> DataFrame:
@@ -27,3 +31,37 @@ def revision_audit(writes: DataFrame) -> DataFrame:
         F.count_if(F.col("sample_size") < F.col("older.sample_size")).alias("n_shrunk"),
         (F.max("n_older") + 1).alias("max_versions"),
     )
+
+
+def reconciliation(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per measurement and day, how the stored points compare with those that the quotes call for.
+
+    An expected point is ``missing``, ``undercounted`` or ``overcounted`` by its ``sample_size``,
+    ``differing`` in a spread, or else ``agreeing``. A stored one without quotes is ``unexpected``.
+    Only days with expected points are listed, as the quotes say nothing about the others.
+    """
+    want, have = F.col("want"), F.col("have")
+
+    def differs(metric: str) -> Column:
+        is_close = F.coalesce(F.abs(want[metric] - have[metric]) <= _TOLERANCE, F.lit(False))
+        return ~(want[metric].eqNullSafe(have[metric]) | is_close)
+
+    verdict = (
+        F.when(want.isNull(), "unexpected")
+        .when(have.isNull(), "missing")
+        .when(have["sample_size"] < want["sample_size"], "undercounted")
+        .when(have["sample_size"] > want["sample_size"], "overcounted")
+        .when(F.greatest(*map(differs, SPREAD_METRICS)), "differing")
+        .otherwise("agreeing")
+    )
+    days = (
+        expected.select(*POINT_KEY, F.struct(*METRICS).alias("want"))
+        .join(stored.select(*POINT_KEY, F.struct(*METRICS).alias("have")), list(POINT_KEY), "full")
+        .withColumn("verdict", verdict)
+        .groupBy("measurement", utc_date("point_time").alias("point_date"))
+        .agg(
+            F.count(want).alias("n_expected"),
+            *[F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in _VERDICTS],
+        )
+    )
+    return days.where(F.col("n_expected") > 0)

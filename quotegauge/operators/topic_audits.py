@@ -1,18 +1,22 @@
-"""What producers really send: unusable payloads, lost offsets and drifting fields."""
+"""What producers really send: unusable payloads, lost offsets, uneven load and drifting fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotegauge.functions import json_text
-from quotegauge.functions.clock import utc_date
+from quotegauge.functions.clock import HOUR, truncate, utc_date
 from quotegauge.functions.prices import spread
 from quotegauge.operators.computed import with_computed
 from quotegauge.operators.ordering import Ordering, greatest_before, total_before
-from quotegauge.operators.payloads import PRICE_COLUMNS, inspect_records
-from quotegauge.schemas import WIRE_QUOTE
+from quotegauge.operators.payloads import inspect_records
+from quotegauge.schemas import PRICE_COLUMNS, WIRE_QUOTE
 from quotegauge.session import cut_lineage
 
 
+def _payload_bytes() -> Column:
+    return F.coalesce(F.octet_length("msg_value"), F.lit(0))
+
+
 def validation_report(records: DataFrame) -> DataFrame:
     """Records and bytes per topic, day and verdict.
 
@@ -25,7 +29,7 @@ def validation_report(records: DataFrame) -> DataFrame:
         .groupBy("topic", utc_date("msg_time").alias("msg_date"), verdict.alias("verdict"))
         .agg(
             F.count("*").alias("n_records"),
-            F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("n_bytes"),
+            F.sum(_payload_bytes()).alias("n_bytes"),
         )
     )
 
@@ -49,6 +53,26 @@ def offset_runs(records: DataFrame) -> DataFrame:
     return runs.drop("run")
 
 
+def hourly_load(records: DataFrame) -> DataFrame:
+    """Per partition and hour: records, bytes, the busiest second, and the share of the topic."""
+    hour = ("topic", "hour_start")
+    second = truncate("msg_time", 1).alias("second")
+    seconds = records.groupBy("topic", "topic_partition", second).agg(
+        F.count("*").alias("n_records"), F.sum(_payload_bytes()).alias("n_bytes")
+    )
+    partitions = (
+        seconds.withColumn("hour_start", truncate("second", HOUR))
+        .groupBy(*hour, "topic_partition")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.max("n_records").alias("peak_per_second"),
+        )
+    )
+    topic_records = F.sum("n_records").over(Window.partitionBy(*hour))
+    return partitions.withColumn("share", F.col("n_records") / topic_records)
+
+
 def _last_members(members: Column) -> Column:
     """The members without the earlier occurrences of a repeated key."""
     keys = members["key"]

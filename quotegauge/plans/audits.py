@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotegauge import defaults
-from quotegauge.operators import feed_audits, store_audits, topic_audits
+from quotegauge.operators import feed_audits, spread_stats, store_audits, topic_audits
 from quotegauge.plans import shared_sql as sql
 from quotegauge.schemas import WIRE_QUOTE
-from quotegauge.sources.tables import FEED_QUOTES, POINT_WRITES, TOPIC_RECORDS
+from quotegauge.sources.tables import (
+    FEED_QUOTES,
+    POINT_WRITES,
+    SUBSCRIPTIONS,
+    TOPIC_RECORDS,
+    recorded_points,
+)
 from quotegauge.sources.topics import FolderTopic
 
 RECORD_VERDICTS_SQL = f"""
@@ -44,6 +50,23 @@ def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return topic_audits.offset_runs(TOPIC_RECORDS.read(spark, folder))
 
 
+HOURLY_LOAD_SQL = f"""
+WITH records AS (
+    SELECT *, {sql.bucket("msg_time", 3600)} AS hour_start,
+           count(*) OVER (PARTITION BY topic, topic_partition, {sql.bucket("msg_time", 1)}) AS rate
+    FROM topic_records)
+SELECT topic, hour_start, topic_partition, count(*) AS n_records,
+       sum(coalesce(octet_length(msg_value), 0))::BIGINT AS n_bytes, max(rate) AS peak_per_second,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic, hour_start) AS share
+FROM records GROUP BY 1, 2, 3
+"""
+
+
+def topic_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partition's hourly traffic and peak rate, to size batches and find a busy partition."""
+    return topic_audits.hourly_load(TOPIC_RECORDS.read(spark, folder))
+
+
 FIELD_PROFILE_SQL = f"""
 WITH objects AS (
     SELECT doc, msg_time::DATE AS msg_date, count(*) OVER (PARTITION BY msg_time::DATE) AS n_objects
@@ -89,6 +112,37 @@ def store_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     return store_audits.revision_audit(POINT_WRITES.read(spark, folder))
 
 
+def _same_sql(metric: str) -> str:
+    return f"""(e.{metric} IS NOT DISTINCT FROM s.{metric}
+                OR coalesce(abs(e.{metric} - s.{metric}) <= 1e-9, false))"""
+
+
+RECONCILIATION_SQL = f"""
+WITH expected AS (
+    SELECT measurement, window_start AS point_time, {sql.FOUR_METRICS}
+    FROM {sql.ROUTED} GROUP BY 1, 2),
+compared AS (
+    SELECT measurement, point_time, e.sample_size AS want, s.sample_size AS have,
+           {_same_sql("min_spread")} AND {_same_sql("max_spread")} AND {_same_sql("avg_spread")}
+               AS is_same
+    FROM expected e FULL JOIN {sql.POINTS} s USING (measurement, point_time))
+SELECT measurement, point_time::DATE AS point_date, count(want) AS n_expected,
+       count(*) FILTER (have = want AND is_same) AS n_agreeing,
+       count(*) FILTER (have = want AND NOT is_same) AS n_differing,
+       count(*) FILTER (have < want) AS n_undercounted,
+       count(*) FILTER (have > want) AS n_overcounted,
+       count(*) - count(have) AS n_missing, count(*) - count(want) AS n_unexpected
+FROM compared GROUP BY 1, 2 HAVING count(want) > 0
+"""
+
+
+def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each subscription's stored points agree with the recorded quotes, day by day."""
+    quotes, subscriptions = FEED_QUOTES.read(spark, folder), SUBSCRIPTIONS.read(spark, folder)
+    expected = spread_stats.subscription_points(quotes, subscriptions)
+    return store_audits.reconciliation(expected, recorded_points(spark, folder))
+
+
 DAILY_QUALITY_SQL = f"""
 WITH classed AS (
     SELECT *, CASE WHEN bid_price IS NULL OR ask_price IS NULL THEN 1

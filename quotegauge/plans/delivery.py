@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from quotegauge import defaults
 from quotegauge.operators.lines import accepted_points, parse_lines
-from quotegauge.operators.payloads import PRICE_COLUMNS, encode_quotes, inspect_records
+from quotegauge.operators.payloads import encode_quotes, inspect_records
 from quotegauge.operators.quotes import select_symbols
 from quotegauge.plans import shared_sql as sql
 from quotegauge.plans.parameters import DELIVERIES, INCIDENT, SYMBOL
+from quotegauge.schemas import PRICE_COLUMNS
 from quotegauge.session import work_folder
 from quotegauge.sources.feeds import Feed
 from quotegauge.sources.playback import instalments, play_back

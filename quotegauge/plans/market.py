@@ -130,3 +130,19 @@ LEFT JOIN {_best_side_sql("ask", "ASC")} USING (symbol, window_start)
 def consolidated_spread(spark: SparkSession, folder: str) -> DataFrame:
     """The spread between the best bid and ask across exchanges, per symbol and second."""
     return market_state.best_prices(FEED_QUOTES.read(spark, folder))
+
+
+BEST_PRICE_SHARES_SQL = f"""
+WITH leads AS (
+    SELECT symbol, window_start::DATE AS quote_date, unnest(['bid', 'ask']) AS side,
+           unnest([best_bid_exchange, best_ask_exchange]) AS exchange
+    FROM ({BEST_PRICES_SQL}))
+SELECT symbol, quote_date, side, exchange, count(*) AS n_seconds,
+       count(*) / sum(count(*)) OVER (PARTITION BY symbol, quote_date, side) AS share
+FROM leads WHERE exchange IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def venue_best_price_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each exchange sets the best price, and so how much a one-exchange feed misses."""
+    return market_state.best_price_shares(market_state.best_prices(FEED_QUOTES.read(spark, folder)))

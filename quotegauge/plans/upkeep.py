@@ -39,7 +39,7 @@ FROM {sql.POINTS} WHERE point_time >= {sql.moment(AS_OF)} - INTERVAL 30 DAYS
 def store_compact_and_expire(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store with each point's last write, less the points over 30 days old."""
     store = _recorded_store(spark, folder)
-    upkeep.compact(store, AS_OF)
+    upkeep.compact_and_expire(store, AS_OF)
     return store.versions().withColumn("point_date", utc_date("point_time"))
 
 

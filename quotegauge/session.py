@@ -84,8 +84,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="quotegauge-")
-        spark.conf.set(CHECKPOINT_DIR, folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotegauge-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 from quotegauge.sources import filesystem
 
 _NAME = re.compile(r"generation-(\d+)")
-_MARKER = "_PUBLISHED"
+
+# Marker files. A published generation replaces all earlier ones; an opened one adds to them.
+_PUBLISHED = "_PUBLISHED"
+_OPENED = "_OPENED"
 
 
 @dataclass(frozen=True)
@@ -31,28 +34,41 @@ class Generations:
         matches = map(_NAME.fullmatch, filesystem.child_names(self.spark, self.root))
         return sorted(int(match.group(1)) for match in matches if match)
 
-    def _current_number(self) -> int:
+    def live(self) -> list[str]:
+        """The folders to read, oldest first. Generation 0 needs no marker."""
+        folders = []
         for number in reversed(self._numbers()):
-            if filesystem.exists(self.spark, f"{self._folder(number)}/{_MARKER}"):
-                return number
-        return 0
+            folder = self._folder(number)
+            if number == 0 or filesystem.exists(self.spark, f"{folder}/{_PUBLISHED}"):
+                return [folder, *folders]
+            if filesystem.exists(self.spark, f"{folder}/{_OPENED}"):
+                folders.insert(0, folder)
+        return folders
 
     def exist(self) -> bool:
         """Whether anything can be read yet."""
-        return filesystem.exists(self.spark, self.current())
+        return bool(self.live())
 
     def current(self) -> str:
-        """The folder to read and append to. Before the first rewrite it is generation 0."""
-        return self._folder(self._current_number())
+        """The newest live folder, which is the one to append to."""
+        return (self.live() or [self._folder(0)])[-1]
+
+    def publish(self, write: Callable[[str], None], divert_appends: bool = False) -> str:
+        """Have ``write`` fill a new folder that then replaces all earlier ones, and return it.
 
-    def publish(self, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill a new folder, make that the current one and return it."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        With ``divert_appends``, a later folder is opened first, so that whatever is appended
+        in the meantime outlives the replacement.
+        """
+        number = max(self._numbers(), default=0) + 1
+        if divert_appends:
+            filesystem.create_marker(self.spark, f"{self._folder(number + 1)}/{_OPENED}")
+        folder = self._folder(number)
         write(folder)
-        filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
+        filesystem.create_marker(self.spark, f"{folder}/{_PUBLISHED}")
         return folder
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use, which their owner may remove."""
-        current = self._current_number()
-        return [self._folder(number) for number in self._numbers() if number < current]
+        live = self.live()
+        folders = [self._folder(number) for number in self._numbers()]
+        return folders[: folders.index(live[0])] if live else []

@@ -22,7 +22,8 @@ def instalments(rows: DataFrame, arrival: Column | str, parts: int) -> list[Data
         return [rows]
     arrival = as_column(arrival)
     shares = [part / parts for part in range(1, parts)]
-    found = rows.agg(F.percentile_approx(arrival, shares, _CUT_ACCURACY)).first()[0]
+    # Through Arrow, times keep their zone and so their order when clocks go back.
+    [found] = rows.agg(F.percentile_approx(arrival, shares, _CUT_ACCURACY)).toArrow()[0].to_pylist()
     cuts = sorted(set(found or ()))
     if not cuts:
         return [rows]

@@ -1,21 +1,24 @@
 """Deliver points to an outside time-series store as lines of text."""
 
 import gzip
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
-from itertools import islice
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotegauge.functions.line_protocol import point_line
 from quotegauge.sources.store import BatchWriter
 
+log = logging.getLogger(__name__)
+
 _TIMEOUT_SECONDS = 30
 
 
@@ -70,16 +73,24 @@ class RemoteStore:
                     raise
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
 
-    def _post_partition(self, rows: Iterator[Row]) -> None:
-        while lines := [row[0] for row in islice(rows, self.lines_per_request)]:
-            self.post(lines)
+    def _post_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), self.lines_per_request):
+                self.post(batch["line"].slice(start, self.lines_per_request).to_pylist())
+            yield pa.record_batch({"n_lines": [len(batch)]})
 
-    def write(self, points: DataFrame) -> None:
-        """Deliver points with every digit of their spreads."""
-        points.select(point_line()).foreachPartition(self._post_partition)
+    def write(self, points: DataFrame) -> int:
+        """Deliver points with every digit of their spreads, and return how many there were."""
+        lines = points.select(point_line().alias("line"))
+        posted = lines.mapInArrow(self._post_batches, "n_lines bigint")
+        return posted.agg(F.sum("n_lines")).first()[0] or 0
 
     def batch_writer(self) -> BatchWriter:
-        return lambda points, batch_id: self.write(points)
+        def write(points: DataFrame, batch_id: int) -> None:
+            n_points = self.write(points)
+            log.info("batch %d: delivered %d points to %s", batch_id, n_points, self.bucket)
+
+        return write
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from quotegauge.functions.clock import as_utc, utc_date
 from quotegauge.operators.versions import in_time_range, latest_versions
 from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, POINT_WRITE, conform
 from quotegauge.session import PARQUET_SETTINGS, default_settings
-from quotegauge.sources import filesystem
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.tables import no_rows
 
@@ -41,7 +40,7 @@ class Store:
     """A keyed table in which the row with the greatest ``batch_id`` replaces the others whole.
 
     A write costs as much as its own rows, however large the store is, and writing a batch twice
-    changes nothing that :meth:`read` shows. A store takes one writer at a time.
+    changes nothing that :meth:`read` shows. A store takes one writer and one compaction at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = POINTS):
@@ -51,11 +50,9 @@ class Store:
         self.schema = StructType.fromDDL(f"{layout.columns}, batch_id bigint")
 
     def _scan(self) -> DataFrame:
-        folder = self.generations.current()
         columns = self.schema.toDDL() + (f", {_DATE} date" if self.layout.time else "")
-        if not filesystem.exists(self.spark, folder):
-            return no_rows(self.spark, columns)
-        return self.spark.read.schema(columns).parquet(folder)
+        parts = [self.spark.read.schema(columns).parquet(path) for path in self.generations.live()]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, columns)
 
     def versions(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """Every write with a time in ``[since, until)``. Other dates' files are not opened."""
@@ -96,7 +93,11 @@ class Store:
 
     def append(self, versions: DataFrame) -> None:
         """Add rows that carry their own ``batch_id``, in any order."""
-        self._write(versions, self.generations.current())
+        written = None
+        # A compaction that began during the write may have missed it, so then it is repeated.
+        while (folder := self.generations.current()) != written:
+            self._write(versions, folder)
+            written = folder
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Write one row per key as a batch, by default the next one, and return its id."""
@@ -109,6 +110,14 @@ class Store:
         """Make ``versions`` the whole store. Until they are all written, readers see the old."""
         self.generations.publish(partial(self._write, versions))
 
+    def compact(self, since: datetime | None = None) -> None:
+        """Keep only the current row of each key from ``since`` on. The writer may keep running."""
+
+        def rewrite(folder: str) -> None:
+            self._write(self.read(since), folder)
+
+        self.generations.publish(rewrite, divert_appends=True)
+
     def batch_writer(self) -> BatchWriter:
         """A ``foreachBatch`` function whose writes win over all that is stored so far.
 

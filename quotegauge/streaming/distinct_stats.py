@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotegauge.functions.clock import truncate_nanos
-from quotegauge.operators.payloads import PRICE_COLUMNS
 from quotegauge.operators.quotes import QUOTE_IDENTITY, identified, with_event_time
 from quotegauge.operators.spread_stats import merged_metrics, partial_metrics
+from quotegauge.schemas import PRICE_COLUMNS
 from quotegauge.sources.store import Layout, Store
 from quotegauge.streaming.launch import launch_batches
 

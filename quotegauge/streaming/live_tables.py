@@ -17,7 +17,7 @@ from quotegauge.functions.clock import period_of_nanos
 from quotegauge.functions.numbers import finite, is_finite
 from quotegauge.functions.prices import spread
 from quotegauge.operators.lookup import lookup_join
-from quotegauge.operators.payloads import PRICE_COLUMNS, decode_quotes
+from quotegauge.operators.payloads import decode_quotes
 from quotegauge.operators.quantiles import medians
 from quotegauge.operators.quotes import (
     identified,
@@ -27,6 +27,7 @@ from quotegauge.operators.quotes import (
     with_event_time,
 )
 from quotegauge.operators.versions import in_time_range
+from quotegauge.schemas import PRICE_COLUMNS
 from quotegauge.session import cut_lineage
 from quotegauge.sources.store import Layout, Store
 from quotegauge.sources.topics import Topic
@@ -93,7 +94,8 @@ def start_sliding_average(
         spread().alias("spread"),
         F.pmod(period_of_nanos("ts_ns"), F.lit(period_seconds)).alias("slot"),
     )
-    means = [F.avg(F.when(F.col("slot") == slot, F.col("spread"))) for slot in range(period_seconds)]
+    slots = range(period_seconds)
+    means = [F.avg(F.when(F.col("slot") == slot, F.col("spread"))) for slot in slots]
     total = reduce(operator.add, [F.coalesce(mean, F.lit(0.0)) for mean in means])
     n_seconds = reduce(operator.add, [mean.isNotNull().cast("long") for mean in means])
     window = F.window("event_time", f"{period_seconds} seconds", f"{slide_seconds} seconds")

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quotegauge import defaults
 from quotegauge.functions.clock import as_utc, utc_date
 from quotegauge.operators.lookup import lookup_join
-from quotegauge.operators.payloads import PRICE_COLUMNS, decode_quotes
-from quotegauge.operators.quotes import identified, route_to_subscriptions
-from quotegauge.operators.spread_stats import spread_stats, to_points
-from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY
+from quotegauge.operators.payloads import decode_quotes
+from quotegauge.operators.quotes import identified
+from quotegauge.operators.spread_stats import spread_stats, subscription_points, to_points
+from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, PRICE_COLUMNS
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.store import Layout, Store
 from quotegauge.sources.topics import Topic
@@ -123,9 +123,8 @@ def start_subscription_job(
     every: str | None = None,
 ) -> StreamingQuery:
     """Serve every subscription from one stream, into a store of ``SUBSCRIPTION_POINTS``."""
-    routed = route_to_subscriptions(feed.select("symbol", "ts_ns", *PRICE_COLUMNS), subscriptions)
-    stats = spread_stats(routed, ("measurement", "symbol"), lateness_seconds=lateness_seconds)
-    return launch_upserts(to_points(stats), store, progress, every)
+    points = subscription_points(feed, subscriptions, lateness_seconds)
+    return launch_upserts(points, store, progress, every)
 
 
 def start_write_path(

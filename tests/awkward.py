@@ -38,7 +38,8 @@ BROKEN_PAYLOADS = [
     b'{"Timestamp": 5, "a/b~": [1], "": true}',
     b'{"timestamp": 5, "conditions": ["R", tru], "bid_price": 1}',
     b'{"timestamp": -5, "bid_price": "1.5", "ask_price": {"timestamp": 9}, "conditions": "R"}',
-    b'{"timestamp": 7, "bid_price": 1, "ask_price": "NaN", "bid_size": 1.0, "ask_size": 3000000000}',
+    b'{"timestamp": 7, "bid_price": 1, "ask_price": "NaN", "bid_size": 1.0}',
+    b'{"timestamp": 7, "ask_size": 3000000000}',
 ]
 BROKEN_LINES = [
     None,
@@ -64,7 +65,9 @@ BROKEN_LINES = [
 def _moment(rng: random.Random, anchors: list[datetime]) -> datetime:
     reach = rng.choice([3, 40, 1_500])
     fraction = rng.choice([0, 0, 999_999, 500_000, rng.randrange(1_000_000)])
-    return rng.choice(anchors) + timedelta(seconds=rng.randint(-reach, reach), microseconds=fraction)
+    anchor = rng.choice(anchors)
+    shift = timedelta(seconds=rng.randint(-reach, reach), microseconds=fraction)
+    return anchor + shift
 
 
 def _quote(rng: random.Random) -> dict:
@@ -109,7 +112,8 @@ def _topic_records(rng: random.Random) -> list[dict]:
         offset = next_offset.get((topic, partition), partition * 2**33)
         next_offset[topic, partition] = offset + rng.choice([1] * 9 + [2, 50])
         stamp = INCIDENT + timedelta(seconds=rng.randint(-60, -1 if partition == 7 else 1))
-        records.append(record(value, offset, topic=topic, topic_partition=partition, msg_time=stamp))
+        place = {"topic": topic, "topic_partition": partition, "msg_time": stamp}
+        records.append(record(value, offset, **place))
     return records
 
 

@@ -35,7 +35,11 @@ def spark(tmp_path_factory):
 def configure(spark):
     """Change session settings for one test."""
     with ExitStack() as applied:
-        yield lambda key, value: applied.enter_context(overridden_settings(spark, {key: str(value)}))
+
+        def apply(key: str, value: object) -> None:
+            applied.enter_context(overridden_settings(spark, {key: str(value)}))
+
+        yield apply
 
 
 @pytest.fixture

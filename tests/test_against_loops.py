@@ -43,8 +43,8 @@ def looped_ewma(points: list[tuple]) -> list[tuple]:
 
 def test_exponential_smoothing(spark, folder):
     columns = "measurement, point_time, avg_spread"
-    points = run_sql(f"SELECT {columns} FROM {shared_sql.POINTS} WHERE isfinite(avg_spread)", folder)
-    assert_same_rows(charts.spread_ewma(spark, folder), looped_ewma(rows_of(points)))
+    kept = run_sql(f"SELECT {columns} FROM {shared_sql.POINTS} WHERE isfinite(avg_spread)", folder)
+    assert_same_rows(charts.spread_ewma(spark, folder), looped_ewma(rows_of(kept)))
 
 
 def test_exponential_smoothing_remembers_a_huge_value_for_hours(spark):
@@ -170,9 +170,9 @@ def test_estimated_percentiles_are_within_their_rank_error(spark, folder):
 
 
 def test_estimated_price_pairs_are_within_five_percent(spark, folder):
-    columns = "symbol, quote_date, bid_price, ask_price"
-    days = table(f"SELECT {columns} FROM {shared_sql.TRADABLE}", folder).groupby(columns.split(", ")[:2])
-    found = {row[:2]: row[2:] for row in rows_of(spreads.approx_distinct_price_pairs(spark, folder))}
+    days = table(f"SELECT * FROM {shared_sql.TRADABLE}", folder).groupby(["symbol", "quote_date"])
+    result = spreads.approx_distinct_price_pairs(spark, folder)
+    found = {row[:2]: row[2:] for row in rows_of(result)}
     seen = {}
     for (symbol, date), day in days:
         pairs = set(zip(day["bid_price"], day["ask_price"]))

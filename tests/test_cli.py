@@ -15,15 +15,15 @@ SETTINGS = Path(__file__).parent.parent / "examples" / "folders.toml"
 def test_run_compact_chart_and_export(spark, tmp_path, capsys):
     settings, store = tmp_path / "settings.toml", str(tmp_path / "store")
     settings.write_text(SETTINGS.read_text().replace("data/", f"{tmp_path}/"))
-    quotes = [quote(-1, symbol="ZQVX"), quote(0, symbol="ZQVX"), quote(1, ask=100.75, symbol="ZQVX")]
-    drop_file(tmp_path / "feed", quotes)
+    quotes = [quote(-1), quote(0), quote(1, ask=100.75)]
+    drop_file(tmp_path / "feed", [{**row, "symbol": "ZQVX"} for row in quotes])
 
     main(["run", str(settings)], spark)
     main(["compact", store, "--as-of", "2024-01-02", "--retention-days", "1"], spark)
     assert "no longer read" in capsys.readouterr().out
 
     chart = str(tmp_path / "chart")
-    main(["chart", store, "--metrics", "avg_spread", "--as-of", "2024-01-02", "--output", chart], spark)
+    main(["chart", store, "--metrics=avg_spread", "--as-of=2024-01-02", "--output", chart], spark)
     smoothed = spark.read.parquet(chart).select("point_time", "moving_avg")
     assert_same_rows(smoothed, [(at(0), 0.25), (at(1), 0.5)])
 

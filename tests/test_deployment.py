@@ -71,7 +71,8 @@ def test_a_failing_job_takes_the_other_down_with_it(spark, tmp_path):
 
 def test_executors_post_every_point_in_bounded_requests(spark, tmp_path):
     def note(request):
-        sent = [request.full_url, dict(request.header_items()), gzip.decompress(request.data).decode()]
+        body = gzip.decompress(request.data).decode()
+        sent = [request.full_url, dict(request.header_items()), body]
         (tmp_path / f"{uuid.uuid4().hex}.json").write_text(json.dumps(sent))
 
     drop_file(tmp_path / "feed", [quote(second, ask=100.02) for second in range(40)])

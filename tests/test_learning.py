@@ -25,8 +25,8 @@ def folder(request):
 
 
 def with_another_future(quotes):
-    later = F.col("ts_ns") >= nanos(MID_TEST)
-    return quotes.withColumn("ask_price", F.col("ask_price") + later.cast("int") * F.col("bid_size"))
+    change = F.when(F.col("ts_ns") >= nanos(MID_TEST), F.col("bid_size")).otherwise(0)
+    return quotes.withColumn("ask_price", F.col("ask_price") + change)
 
 
 @both_recordings
@@ -93,7 +93,8 @@ def test_the_classifier_beats_a_constant_without_seeing_the_future(spark, record
 
     early = quotes.where(F.col("ts_ns") < nanos(MID_TEST)).select("quote_id")
     altered = widening.predict_widenings(with_another_future(quotes), TEST_START.date())
-    assert_same_rows(*(run.scored.join(early, "quote_id").drop("widened") for run in (altered, test)))
+    got, expected = (run.scored.join(early, "quote_id").drop("widened") for run in (altered, test))
+    assert_same_rows(got, expected)
 
 
 @both_recordings

@@ -33,8 +33,10 @@ STATED = [
     (charts.spread_autocorrelation, charts.AUTOCORRELATION_SQL),
     (audits.topic_validation_report, audits.RECORD_VERDICTS_SQL),
     (audits.topic_offset_audit, audits.OFFSET_RUNS_SQL),
+    (audits.topic_partition_load, audits.HOURLY_LOAD_SQL),
     (audits.topic_schema_drift, audits.FIELD_PROFILE_SQL),
     (audits.store_revision_audit, audits.REVISION_COUNTS_SQL),
+    (audits.store_reconciliation, audits.RECONCILIATION_SQL),
     (audits.quote_quality_daily, audits.DAILY_QUALITY_SQL),
     (audits.feed_latency_by_minute, audits.MINUTE_LATENCY_SQL),
     (audits.watermark_loss_by_delay, audits.WATERMARK_LOSSES_SQL),
@@ -56,6 +58,7 @@ STATED = [
     (market.spread_recovery_times, market.SHOCK_RECOVERIES_SQL),
     (market.prevailing_quote_snapshots, market.MINUTE_SNAPSHOTS_SQL),
     (market.consolidated_spread, market.BEST_PRICES_SQL),
+    (market.venue_best_price_share, market.BEST_PRICE_SHARES_SQL),
     (monitors.stream_dedup_spread_stats, monitors.DISTINCT_STATS_SQL),
     (monitors.stream_sliding_average_15s, monitors.SLIDING_AVERAGES_SQL),
     (monitors.stream_latest_quote, monitors.LATEST_QUOTES_SQL),

@@ -1,5 +1,6 @@
 """Upserts, rewrites and upkeep of stores."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotegauge.jobs import dashboard, upkeep
 from quotegauge.schemas import POINT_WRITE, SUBSCRIPTION, TOPIC_RECORD, SchemaMismatch
+from quotegauge.sources.generations import Generations
 from quotegauge.sources.store import Store
 from quotegauge.sources.tables import stream_parquet
 from quotegauge.streaming.spread_job import start_write_path
@@ -79,9 +81,46 @@ def test_a_time_range_opens_only_its_own_dates(store, tmp_path):
 def test_compaction_keeps_the_edge_of_retention_and_is_repeatable(store):
     write(store, point(-1), point(0, 0.1), point(0, 0.2, batch=1), point(40 * DAY), point(40 * DAY))
     for _ in range(2):
-        upkeep.compact(store, T0 + timedelta(days=30))
+        upkeep.compact_and_expire(store, T0 + timedelta(days=30))
         assert_holds(store.versions(), point(0, 0.2, batch=1), point(40 * DAY))
-    assert len(store.generations.superseded()) == 2
+
+
+def test_superseded_folders_are_not_needed(store):
+    write(store, point(0))
+    store.compact()
+    write(store, point(1))
+    for folder in upkeep.compact_and_expire(store, T0):
+        shutil.rmtree(folder)
+    assert_holds(store.versions(), point(0), point(1))
+    assert store.generations.superseded() == []
+
+
+def test_a_write_during_a_compaction_survives_it(store, monkeypatch):
+    write(store, point(0), point(1))
+    read = store.read
+
+    def read_then_write(since=None):
+        snapshot = read(since)
+        write(store, point(1, 0.9, batch=1))
+        return snapshot
+
+    monkeypatch.setattr(store, "read", read_then_write)
+    store.compact()
+    assert_holds(read(), point(0), point(1, 0.9, batch=1))
+
+
+def test_a_write_that_a_compaction_overtakes_survives_it(store, monkeypatch):
+    write(store, point(0))
+
+    def choose_folder_then_compact(generations):
+        monkeypatch.undo()
+        folder = generations.current()
+        store.compact()
+        return folder
+
+    monkeypatch.setattr(Generations, "current", choose_folder_then_compact)
+    write(store, point(1))
+    assert_holds(store.versions(), point(0), point(1))
 
 
 def test_an_interrupted_rewrite_leaves_the_old_store_readable(store):
@@ -95,7 +134,7 @@ def test_an_interrupted_rewrite_leaves_the_old_store_readable(store):
         store.generations.publish(dies_after_writing)
     write(store, point(2))
     assert_holds(store.read(), point(0), point(1), point(2))
-    upkeep.compact(store)
+    store.compact()
     assert_holds(store.versions(), point(0), point(1), point(2))
 
 
@@ -110,7 +149,7 @@ def test_a_second_backfill_replaces_the_first(spark, tmp_path):
 def test_backfill_names_what_is_wrong_with_its_input(spark, store, tmp_path):
     wrong = frame(spark, [quote(0)]).drop("tape").withColumn("ts_ns", F.lit("noon"))
     wrong.write.parquet(str(tmp_path / "quotes"))
-    with pytest.raises(SchemaMismatch, match="tape .* missing; ts_ns should be bigint but is string"):
+    with pytest.raises(SchemaMismatch, match="tape .* missing; ts_ns .* bigint but is string"):
         upkeep.backfill(spark, str(tmp_path / "quotes"), store)
     assert not store.generations.exist()
 
@@ -129,7 +168,8 @@ def test_merging_again_changes_no_value(spark, store):
 def test_repair_adds_only_what_is_missing_and_then_finds_nothing(spark, store):
     write(store, point(0, None))
     quotes = frame(spark, [quote(0), quote(1)])
-    followed = frame(spark, [{"measurement": "desk", "symbol": "AAA", "started_at": T0}], SUBSCRIPTION)
+    subscription = {"measurement": "desk", "symbol": "AAA", "started_at": T0}
+    followed = frame(spark, [subscription], SUBSCRIPTION)
     assert rows_of(upkeep.repair(store, quotes, followed)) == [("desk", at(1), 0.25, 0.25, 0.25, 1)]
     assert upkeep.repair(store, quotes, followed).isEmpty()
     assert_holds(store.read(), point(0, None), point(1, 0.25, batch=1))
@@ -139,7 +179,7 @@ def test_the_rollup_rewrites_touched_hours_and_outlives_retention(spark, store,
     rollup = Store(spark, str(tmp_path / "hourly"), upkeep.HOURLY_ROLLUP)
     first = [point(0, 1.0), point(1, 2.0), point(DAY, 9.0), point(DAY + 1, 3.0), point(DAY + 3_600)]
     upkeep.refresh_rollup(store, rollup, write(store, *first))
-    upkeep.compact(store, at(31 * DAY))
+    upkeep.compact_and_expire(store, at(31 * DAY))
     later = write(store, point(DAY, 1.0, batch=1), point(2, 7.0, batch=1))
     upkeep.refresh_rollup(store, rollup, later, frozen_before=at(DAY))
     assert_same_rows(
