@@ -3,15 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import signal
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import datetime, timedelta, timezone
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotegauge import defaults
 from quotegauge.jobs import dashboard, transfer, upkeep
 from quotegauge.plans.catalog import all_plans
-from quotegauge.schemas import METRICS, POINT_LINE, QUOTE, SUBSCRIPTION, conform
+from quotegauge.schemas import METRICS, POINT_LINE, POINT_WRITE, QUOTE, SUBSCRIPTION, conform
 from quotegauge.session import build_session
 from quotegauge.sources.store import Store
 from quotegauge.streaming.archive import start_archive
@@ -112,13 +115,14 @@ def compact(
 ) -> None:
     """Rewrite a store without old versions and expired points."""
     now, retention = as_of or datetime.now(timezone.utc), timedelta(days=retention_days)
-    for folder in upkeep.compact_and_expire(Store(spark, store), now, retention):
+    for folder in upkeep.compact_and_expire(Store.open(spark, store), now, retention):
         print(f"no longer read: {folder}")
 
 
 def export_lines(spark: SparkSession, store: str, export: str) -> None:
     """Write a store's points as lines of text."""
-    print(f"lines: {transfer.export_lines(Store(spark, store).read(), export)}")
+    points = conform(Store.open(spark, store).read(), POINT_WRITE)
+    print(f"lines: {transfer.export_lines(points, export)}")
 
 
 def import_lines(spark: SparkSession, lines: str, store: str, quarantine: str) -> None:
@@ -183,6 +187,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _stopping_on_signal(spark: SparkSession) -> Iterator[None]:
+    """Let Ctrl-C or a termination signal stop the running streams, so the command just returns."""
+
+    def stop_streams() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    def handle(*_: object) -> None:
+        # The interrupted thread is in the middle of a call to the JVM, and can't make another.
+        Thread(target=stop_streams).start()
+
+    before = {number: signal.signal(number, handle) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Parse the arguments and run the command, in a new session unless one is given."""
     parser = _parser()
@@ -196,4 +220,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"there is no plan named {arguments['name']}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("quotegauge").setLevel(logging.INFO)
-    command(spark or build_session(), **arguments)
+    spark = spark or build_session()
+    try:
+        with _stopping_on_signal(spark) if arguments.get("every") else nullcontext():
+            command(spark, **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"quotegauge: {error}\n")

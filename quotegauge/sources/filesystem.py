@@ -1,5 +1,7 @@
 """A few operations on any file system that the Spark session can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,7 +28,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and fail if it exists."""
     filesystem, location = _resolve(spark, path)
-    filesystem.create(location, False).close()
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())

@@ -61,10 +61,10 @@ class Generations:
         """
         number = max(self._numbers(), default=0) + 1
         if divert_appends:
-            filesystem.create_marker(self.spark, f"{self._folder(number + 1)}/{_OPENED}")
+            filesystem.write_text(self.spark, f"{self._folder(number + 1)}/{_OPENED}", "")
         folder = self._folder(number)
         write(folder)
-        filesystem.create_marker(self.spark, f"{folder}/{_PUBLISHED}")
+        filesystem.write_text(self.spark, f"{folder}/{_PUBLISHED}", "")
         return folder
 
     def superseded(self) -> list[str]:

@@ -1,7 +1,8 @@
 """Upserts on plain Parquet: append every version of a row, and let the last one win on reading."""
 
+import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import partial, reduce
 from itertools import count
@@ -12,14 +13,16 @@ from pyspark.sql.types import StructType
 
 from quotegauge.functions.clock import as_utc, utc_date
 from quotegauge.operators.versions import in_time_range, latest_versions
-from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, POINT_WRITE, conform
+from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, POINT_WRITE, SchemaMismatch, conform
 from quotegauge.session import PARQUET_SETTINGS, default_settings
+from quotegauge.sources import filesystem
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.tables import no_rows
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 _DATE = "date"
+_LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,13 @@ POINTS = Layout(
 )
 
 
+def _recorded_layout(spark: SparkSession, path: str) -> Layout | None:
+    if not filesystem.exists(spark, f"{path}/{_LAYOUT_FILE}"):
+        return None
+    fields = json.loads(filesystem.read_text(spark, f"{path}/{_LAYOUT_FILE}"))
+    return Layout(fields["columns"], tuple(fields["key"]), fields["time"])
+
+
 class Store:
     """A keyed table in which the row with the greatest ``batch_id`` replaces the others whole.
 
@@ -44,11 +54,24 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = POINTS):
+        """The store at ``path``, which is created by the first write if there is none."""
+        recorded = _recorded_layout(spark, path)
+        if recorded not in (None, layout):
+            raise SchemaMismatch(f"the store at {path} holds {recorded}, not {layout}")
         self.spark = spark
+        self.path = path
         self.layout = layout
         self.generations = Generations(spark, path)
         self.schema = StructType.fromDDL(f"{layout.columns}, batch_id bigint")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Store":
+        """An existing store, whatever it holds."""
+        layout = _recorded_layout(spark, path)
+        if layout is None:
+            raise FileNotFoundError(f"there is no store at {path}")
+        return cls(spark, path, layout)
+
     def _scan(self) -> DataFrame:
         columns = self.schema.toDDL() + (f", {_DATE} date" if self.layout.time else "")
         parts = [self.spark.read.schema(columns).parquet(path) for path in self.generations.live()]
@@ -83,6 +106,9 @@ class Store:
 
     def _write(self, versions: DataFrame, folder: str) -> None:
         rows, partitions = conform(versions, self.schema), []
+        layout_file = f"{self.path}/{_LAYOUT_FILE}"
+        if not filesystem.exists(self.spark, layout_file):
+            filesystem.write_text(self.spark, layout_file, json.dumps(asdict(self.layout)))
         if self.layout.time:
             rows, partitions = rows.withColumn(_DATE, utc_date(self.layout.time)), [_DATE]
         # Rebalancing merges small dates into few files and splits a busy date over many tasks.

@@ -77,12 +77,16 @@ def _sink(spark: SparkSession, settings: Mapping[str, Any]) -> Sink:
 def load_deployment(spark: SparkSession, settings_file: str) -> Deployment:
     """Read a deployment from a TOML file like those in ``examples/``."""
     settings = _with_secrets(tomllib.loads(Path(settings_file).read_text(encoding="utf-8")))
-    topic = settings["topic"]
-    return Deployment(
-        symbol=settings["symbol"],
-        feed=Feed(**settings["feed"]),
-        topic=KafkaTopic(**topic) if "servers" in topic else FolderTopic(**topic),
-        store=_sink(spark, settings["store"]),
-        progress=settings["progress"],
-        job=SpreadJob(**settings.get("job", {})),
-    )
+    try:
+        topic = settings["topic"]
+        parts = {
+            "feed": Feed(**settings["feed"]),
+            "topic": KafkaTopic(**topic) if "servers" in topic else FolderTopic(**topic),
+            "store": _sink(spark, settings["store"]),
+            "job": SpreadJob(**settings.get("job", {})),
+        }
+        return Deployment(**(settings | parts))
+    except KeyError as error:
+        raise ValueError(f"{settings_file} lacks the section {error}") from error
+    except TypeError as error:
+        raise ValueError(f"{settings_file} has an unknown or missing setting: {error}") from error

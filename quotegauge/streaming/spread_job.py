@@ -104,13 +104,14 @@ def start_replay(
     offsets = Generations(spark, f"{progress}/starting-offsets")
     if not offsets.exist():
         if store.generations.exist():
-            raise ValueError(f"a replay needs a new store, but {store.generations.root} is in use")
+            raise ValueError(f"a replay needs a new store, but {store.path} is in use")
         offsets.publish(starting_offsets(topic.read(spark, since), since).write.parquet)
     starts = recorded_offsets(spark, progress)
-    if not starts.where(F.col("start_offset").isNull()).isEmpty():
-        raise ValueError("a replay needs a topic whose records have offsets")
     records = lookup_join(topic.subscribe(spark, since), starts, "topic_partition", "left")
-    wanted = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
+    reached = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
+    # Records published to a folder have no offsets, but are stamped in the order of their batches.
+    stamped_since = F.col("msg_time") >= as_utc(since)
+    wanted = F.when(F.col("msg_offset").isNull(), stamped_since).otherwise(reached)
     return job.start(records.where(wanted), store, progress, every)
 
 

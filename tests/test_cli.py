@@ -6,6 +6,7 @@ import pytest
 
 from quotegauge.cli import main
 from quotegauge.plans.catalog import all_plans
+from quotegauge.sources.store import Store
 from tests.builders import at, drop_file, quote
 from tests.comparison import assert_same_rows
 
@@ -31,6 +32,20 @@ def test_run_compact_chart_and_export(spark, tmp_path, capsys):
     assert spark.read.text(capsys.readouterr().out.split()[-1]).count() == 2
 
 
+def test_a_store_is_compacted_by_its_own_key(spark, tmp_path):
+    quotes = drop_file(tmp_path / "quotes", [quote(0), quote(0, symbol="BBB")])
+    store = str(tmp_path / "store")
+    main(["backfill", quotes, store], spark)
+    main(["compact", store, "--as-of=2024-01-02"], spark)
+    assert_same_rows(Store.open(spark, store).read().select("symbol"), [("AAA",), ("BBB",)])
+
+
+def test_a_mistyped_store_is_an_error(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["compact", str(tmp_path / "nowhere")], spark)
+    assert "there is no store" in capsys.readouterr().err
+
+
 def test_plans_are_listed_and_run_by_name(spark, awkward, capsys):
     main(["plans"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())

@@ -179,6 +179,17 @@ def test_a_replay_starts_each_partition_at_a_recorded_offset(spark, tmp_path):
         start_replay(spark, topic, at(100), store, str(tmp_path / "other"))
 
 
+def test_a_topic_without_offsets_is_replayed_by_its_stamps(spark, tmp_path):
+    records = [
+        record(payload(quote(second)), None, topic_partition=None, msg_time=at(second))
+        for second in range(3)
+    ]
+    topic = FolderTopic(drop_file(tmp_path / "topic", records, TOPIC_RECORD))
+    store = Store(spark, str(tmp_path / "store"))
+    start_replay(spark, topic, at(1), store, str(tmp_path / "progress")).awaitTermination()
+    assert sizes(store.read()) == {1: 1, 2: 1}
+
+
 def test_subscriptions_get_their_own_stretch_of_a_symbol_across_restarts(spark, tmp_path):
     rows = [
         {"measurement": "always", "symbol": "AAA", "started_at": T0},

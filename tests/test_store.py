@@ -48,6 +48,12 @@ def test_a_new_store_is_empty(store):
     assert store.read().isEmpty()
 
 
+def test_a_store_is_not_opened_as_one_of_another_kind(spark, store):
+    write(store, point(0))
+    with pytest.raises(SchemaMismatch, match="holds"):
+        Store(spark, store.path, upkeep.SYMBOL_POINTS)
+
+
 def test_the_greatest_batch_replaces_a_point_whole(store):
     write(store, point(0, None, size=1, batch=3), point(1))
     write(store, point(0, 0.5, size=9, batch=2), point(0, None, size=1, batch=3))
