@@ -30,8 +30,8 @@ def timestamp_of_nanos(nanos: Column | str) -> Column:
 
 
 def nanos_of(time: Column | str) -> Column:
-    """A timestamp in epoch nanoseconds."""
-    return F.unix_micros(time) * NANOS_PER_MICRO
+    """A timestamp in epoch nanoseconds, or null beyond their range of 1677 to 2262."""
+    return F.try_multiply(F.unix_micros(time), F.lit(NANOS_PER_MICRO))
 
 
 def period_of_nanos(nanos: Column | str, seconds: int = 1) -> Column:

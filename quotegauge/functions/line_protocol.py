@@ -26,7 +26,7 @@ def _number_text(value: Column, decimals: int | None) -> Column:
 
 
 def point_line(decimals: int | None = None) -> Column:
-    """A point's line, without its null and non-finite spreads.
+    """A point's line, without its null and non-finite spreads, or null if its time won't fit.
 
     Spreads keep every digit, or are written with exactly ``decimals`` (at most six) places.
     """
@@ -35,12 +35,9 @@ def point_line(decimals: int | None = None) -> Column:
         for name in SPREAD_METRICS
     ]
     count = F.concat(F.lit("sample_size="), F.col("sample_size").cast("string"), F.lit("i"))
-    return F.concat_ws(
-        " ",
-        F.regexp_replace("measurement", _NEEDS_ESCAPE, r"\\$1"),
-        F.concat_ws(",", *spreads, count),
-        nanos_of("point_time").cast("string"),
-    )
+    name = F.regexp_replace("measurement", _NEEDS_ESCAPE, r"\\$1")
+    time = nanos_of("point_time").cast("string")
+    return F.concat(name, F.lit(" "), F.concat_ws(",", *spreads, count), F.lit(" "), time)
 
 
 def line_parts(line: Column) -> Column:

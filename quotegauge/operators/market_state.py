@@ -49,8 +49,9 @@ def minute_snapshots(quotes: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(quotes.sparkSession), "symbol", "page")
         .select("symbol", "quote.*", F.explode(page).alias("number"))
     )
-    minutes_old = F.col("minute") + 1 - period_of_nanos("ts_ns", MINUTE)
-    age = F.try_multiply(minutes_old, F.lit(_MINUTE_NANOS)) - F.pmod("ts_ns", F.lit(_MINUTE_NANOS))
+    whole_minutes = F.col("minute") - period_of_nanos("ts_ns", MINUTE)
+    rest = _MINUTE_NANOS - F.pmod("ts_ns", F.lit(_MINUTE_NANOS))
+    age = F.try_add(F.try_multiply(whole_minutes, F.lit(_MINUTE_NANOS)), rest)
     return lookup_join(repeated, minutes, "number").select(
         period_start(F.col("minute") + 1, MINUTE).alias("snapshot_time"),
         "symbol",

@@ -90,12 +90,12 @@ def feed_to_store_with_restart(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().drop("batch_id")
 
 
-# A line has no way to say NaN or infinity, so those values arrive as absent.
+# A line has no way to say NaN, infinity or a time beyond 64-bit nanoseconds.
 DELIVERED_POINTS_SQL = f"""
 SELECT measurement, point_time, {sql.finite("min_spread")} AS min_spread,
        {sql.finite("max_spread")} AS max_spread, {sql.finite("avg_spread")} AS avg_spread,
        sample_size
-FROM ({SYMBOL_POINTS_SQL})
+FROM ({SYMBOL_POINTS_SQL}) WHERE try(epoch_us(point_time) * 1000) IS NOT NULL
 """
 
 

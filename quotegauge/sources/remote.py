@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotegauge.functions.clock import nanos_of
 from quotegauge.functions.line_protocol import point_line
 from quotegauge.sources.store import BatchWriter
 
@@ -26,11 +27,15 @@ def _send(request: Request) -> None:
     urlopen(request, timeout=_TIMEOUT_SECONDS).close()
 
 
-def _may_pass(error: OSError) -> bool:
-    if not isinstance(error, HTTPError):
-        return True
-    busy = error.code == HTTPStatus.TOO_MANY_REQUESTS
-    return busy or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR
+def _may_pass(status: int | None) -> bool:
+    """Whether a failure with this status, or with no answer at all, is worth another try."""
+    busy = status in (None, HTTPStatus.TOO_MANY_REQUESTS)
+    return busy or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+
+
+def _lines(points: DataFrame) -> DataFrame:
+    """The points that a line can express, with every digit of their spreads."""
+    return points.where(nanos_of("point_time").isNotNull()).select(point_line().alias("line"))
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,13 @@ class RemoteStore:
                 self.send(request)
                 return
             except OSError as error:
-                if attempt == self.attempts or not _may_pass(error):
+                status = error.code if isinstance(error, HTTPError) else None
+                if status == HTTPStatus.UNPROCESSABLE_ENTITY:
+                    # The store kept what it could. A wrong clock puts points outside retention,
+                    # and failing on those would block the stream for good.
+                    log.warning("%s turned down some of %d points", self.bucket, len(lines))
+                    return
+                if attempt == self.attempts or not _may_pass(status):
                     raise
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
 
@@ -80,9 +91,8 @@ class RemoteStore:
             yield pa.record_batch({"n_lines": [len(batch)]})
 
     def write(self, points: DataFrame) -> int:
-        """Deliver points with every digit of their spreads, and return how many there were."""
-        lines = points.select(point_line().alias("line"))
-        posted = lines.mapInArrow(self._post_batches, "n_lines bigint")
+        """Deliver the points, and return how many were sent."""
+        posted = _lines(points).mapInArrow(self._post_batches, "n_lines bigint")
         return posted.agg(F.sum("n_lines")).first()[0] or 0
 
     def batch_writer(self) -> BatchWriter:
@@ -105,8 +115,7 @@ class Outbox:
 
     def batch_writer(self) -> BatchWriter:
         def write(points: DataFrame, batch_id: int) -> None:
-            lines = points.select(point_line())
-            lines.write.mode("append").text(f"{self.path}/batch_id={batch_id}")
+            _lines(points).write.mode("append").text(f"{self.path}/batch_id={batch_id}")
 
         return write
 

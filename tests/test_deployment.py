@@ -100,6 +100,7 @@ def status(code: int) -> HTTPError:
         ([URLError("down"), status(429)], 3, True),
         ([status(503)] * 3, 3, False),
         ([status(401)], 1, False),
+        ([status(422)], 1, True),
     ],
 )
 def test_only_passing_failures_are_tried_again(errors, calls, succeeds):
