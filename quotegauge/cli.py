@@ -16,7 +16,9 @@ from quotegauge.jobs import dashboard, transfer, upkeep
 from quotegauge.plans.catalog import all_plans
 from quotegauge.schemas import METRICS, POINT_LINE, POINT_WRITE, QUOTE, SUBSCRIPTION, conform
 from quotegauge.session import build_session
+from quotegauge.sources.feeds import Feed
 from quotegauge.sources.store import Store
+from quotegauge.streaming import alerts, live_tables, silences
 from quotegauge.streaming.archive import start_archive
 from quotegauge.streaming.deployment import load_deployment
 from quotegauge.streaming.ingestion import start_capture_loader
@@ -24,6 +26,13 @@ from quotegauge.streaming.spread_job import start_replay
 
 _SHOWN_ROWS = 40
 
+_MONITORS = {
+    "latest-quotes": (live_tables.start_latest_quotes, live_tables.LATEST_QUOTES),
+    "sliding-average": (live_tables.start_sliding_average, live_tables.SLIDING_AVERAGES),
+    "alerts": (alerts.start_wide_spread_alerts, alerts.ALERTS),
+    "silences": (silences.start_silence_monitor, silences.SILENCES),
+}
+
 # Every command is a function below. Its parameters after ``spark`` become arguments, positional
 # unless they have a default, and are described here by name.
 _ARGUMENTS = {
@@ -33,6 +42,8 @@ _ARGUMENTS = {
     "every": {"help": "keep running, with a batch at this interval, such as '1 second'"},
     "export": {"help": "folder of the export"},
     "folder": {"help": "folder of the recorded tables"},
+    "hourly": {"help": "folder of the hourly table"},
+    "kind": {"choices": list(_MONITORS)},
     "lines": {"help": "Parquet table of line_id and line_text"},
     "measurement": {"help": "name of the series"},
     "metrics": {"nargs": "+", "choices": METRICS},
@@ -93,6 +104,20 @@ def load_captures(
     start_capture_loader(spark, captures, quotes, progress, every).awaitTermination()
 
 
+def monitor(
+    spark: SparkSession,
+    kind: str,
+    quotes: str,
+    store: str,
+    progress: str,
+    every: str | None = None,
+) -> None:
+    """Keep a live table over a growing Parquet folder of feed quotes."""
+    start, layout = _MONITORS[kind]
+    feed = Feed(quotes).stream(spark)
+    start(feed, Store(spark, store, layout), progress, every=every).awaitTermination()
+
+
 def backfill(
     spark: SparkSession, quotes: str, store: str, window_seconds: int = defaults.WINDOW_SECONDS
 ) -> None:
@@ -119,6 +144,20 @@ def compact(
         print(f"no longer read: {folder}")
 
 
+def rollup(spark: SparkSession, store: str, hourly: str, since: datetime) -> None:
+    """Refresh the hourly table for the hours that begin at or after a moment within retention."""
+    points = Store.open(spark, store)
+    table = Store(spark, hourly, upkeep.HOURLY_ROLLUP)
+    upkeep.refresh_rollup(points, table, points.versions(since), frozen_before=since)
+
+
+def show(
+    spark: SparkSession, store: str, since: datetime | None = None, output: str | None = None
+) -> None:
+    """Show the current rows of a store of any kind."""
+    _deliver(Store.open(spark, store).read(since), output)
+
+
 def export_lines(spark: SparkSession, store: str, export: str) -> None:
     """Write a store's points as lines of text."""
     points = conform(Store.open(spark, store).read(), POINT_WRITE)
@@ -156,9 +195,12 @@ _COMMANDS = (
     replay,
     archive_topic,
     load_captures,
+    monitor,
     backfill,
     repair,
     compact,
+    rollup,
+    show,
     export_lines,
     import_lines,
     chart,

@@ -69,7 +69,7 @@ def _with_profiles(traits: DataFrame, profiles: DataFrame) -> DataFrame:
     figures = [name for name in profiles.columns if name != "symbol"]
     typical = profiles.agg(*[F.percentile_approx(name, 0.5) for name in figures]).first()
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in zip(figures, typical)}
-    return lookup_join(traits, profiles, "symbol", "left").withColumns(filled)
+    return lookup_join(traits, profiles, "symbol", "left", salt_by="quote_id").withColumns(filled)
 
 
 def _deviation(name: str) -> Column:

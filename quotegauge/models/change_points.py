@@ -74,14 +74,16 @@ def steady_periods(quotes: DataFrame, min_minutes: int = 5, min_gain: float = 2)
         if long.isEmpty():
             break
         long = cut_lineage(long)
-        sized, is_long = lookup_join(levels, long, "segment", "left"), F.col("first").isNotNull()
+        sized = lookup_join(levels, long, "segment", "left", salt_by="minute")
+        is_long = F.col("n_minutes").isNotNull()
         cuts = cut_lineage(_best_cuts(sized.where(is_long), min_minutes, min_gain))
         uncut = long.join(cuts, "segment", "left_anti")
         finished.append(uncut.select("segment.symbol", "*").drop("segment"))
         finished.append(_finish_in_tasks(sized.where(~is_long), min_minutes, min_gain))
         later = F.struct("segment.symbol", F.col("cut").alias("begins"))
         part = F.when(F.col("minute") >= F.col("cut"), later).otherwise(F.col("segment"))
-        levels = lookup_join(levels, cuts, "segment").withColumn("segment", part).drop("cut")
+        divided = lookup_join(levels, cuts, "segment", salt_by="minute")
+        levels = divided.withColumn("segment", part).drop("cut")
 
     finished.append(_finish_in_tasks(levels, min_minutes, min_gain))
     return reduce(DataFrame.unionByName, finished).select(

@@ -68,7 +68,7 @@ def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     for passes in count():
         means = remaining.groupBy("day").agg(weighted_mean(F.col("spread")).alias("mean"))
         days = cut_lineage(
-            lookup_join(remaining, cut_lineage(means), "day")
+            lookup_join(remaining, cut_lineage(means), "day", salt_by="spread")
             .groupBy("day", "n_quotes")
             .agg(
                 F.sum("n").alias("n_kept"),
@@ -84,7 +84,7 @@ def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
         bounds = days.where(has_outliers).select("day", "avg_spread", "deviation")
         if bounds.isEmpty():
             return reduce(DataFrame.union, finished)
-        kept = lookup_join(remaining, bounds, "day").where(~is_outlying("spread"))
+        kept = lookup_join(remaining, bounds, "day", salt_by="spread").where(~is_outlying("spread"))
         remaining = cut_lineage(kept.select(*remaining.columns))
 
 
@@ -107,6 +107,7 @@ def clipped_spreads(quotes: DataFrame, sigmas: float = 3) -> DataFrame:
     )
     if large.isEmpty():
         return _clip_in_tasks(counts, sigmas)
-    sized, is_large = lookup_join(keyed, large, "day", "left"), F.col("n_distinct").isNotNull()
+    sized = lookup_join(keyed, large, "day", "left", salt_by="spread")
+    is_large = F.col("n_distinct").isNotNull()
     small_days = _clip_in_tasks(sized.where(~is_large).select(*counts.columns), sigmas)
     return small_days.unionByName(_clip_across_tasks(sized.where(is_large), sigmas))

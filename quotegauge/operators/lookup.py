@@ -17,15 +17,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, salt_by: str
+) -> DataFrame:
     """An inner or left join of ``rows``, which may be a stream, to the static ``table``.
 
     A table that fits is broadcast. A larger one is repeated under several salts, over which each
     key's rows are spread; streams get no adaptive skew handling that would do this for them.
+    ``salt_by`` names a column that varies within a key and is the same in a retried task.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     salts = min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(salts)))
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_rows.join(salted_table, [key, _SALT], how).drop(_SALT)

@@ -52,7 +52,7 @@ def minute_snapshots(quotes: DataFrame) -> DataFrame:
     whole_minutes = F.col("minute") - period_of_nanos("ts_ns", MINUTE)
     rest = _MINUTE_NANOS - F.pmod("ts_ns", F.lit(_MINUTE_NANOS))
     age = F.try_add(F.try_multiply(whole_minutes, F.lit(_MINUTE_NANOS)), rest)
-    return lookup_join(repeated, minutes, "number").select(
+    return lookup_join(repeated, minutes, "number", salt_by="symbol").select(
         period_start(F.col("minute") + 1, MINUTE).alias("snapshot_time"),
         "symbol",
         "quote_id",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotegauge.functions.numbers import as_column
+from quotegauge.operators.computed import with_computed
 from quotegauge.session import SLICE_ROWS, cut_lineage, shuffle_partitions
 
 _SLICE = "_slice"
@@ -74,7 +75,7 @@ def _one_side(fold: Fold, group: Sequence[str], order: Sequence[str]) -> WindowS
 
 @dataclass(frozen=True)
 class _Cuts:
-    """An array of up to ``2**depth - 1`` ascending positions at which slices end."""
+    """The array ``ends`` of ascending positions at which slices end, searched ``depth`` deep."""
 
     position: Column
     ends: Column
@@ -94,20 +95,21 @@ class _Cuts:
         n_slices = min(n_rows // SLICE_ROWS.of(spark), useful)
         if n_slices < 2:
             return None
-        position = F.struct(*positions.columns)
         stride = min(_PROBES_PER_SLICE, n_rows // n_slices)
+        position = F.struct(*positions.columns)
         probes = positions.sample(stride * n_slices / n_rows, seed=0)
         ranked = F.sort_array(F.collect_list(position))
         spaced = F.filter(ranked, lambda _, rank: rank % stride == stride - 1)
         return cls(position, cut_lineage(probes.agg(spaced)).scalar(), (n_slices - 1).bit_length())
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by binary search, unrolled to stay in generated code."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
+        """Find each row's slice bit by bit: a binary search, unrolled to stay in generated code."""
+        passed = F.col("_passed")
+        rows = rows.withColumns({"_position": self.position, "_passed": F.lit(0)})
         for step in (2**bit for bit in reversed(range(self.depth))):
-            is_past = F.get(self.ends, F.col(_SLICE) + (step - 1)) < self.position
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_past, step).otherwise(0))
-        return rows
+            is_past = F.get(self.ends, passed.bitwiseOR(step - 1)) < F.col("_position")
+            rows = rows.withColumn("_passed", passed.bitwiseOR(F.when(is_past, step).otherwise(0)))
+        return with_computed(rows, {_SLICE: passed}).drop("_position", "_passed")
 
 
 @dataclass(frozen=True)
@@ -131,28 +133,37 @@ class Ordering:
         """Divide each sequence by a further key that has few values, without another shuffle."""
         return replace(self, keys=(*self.keys, key))
 
-    def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold, at the price of one shuffle that repeated calls share."""
-        sliced = self.cuts is not None
-        group = (*self.keys, _SLICE) if sliced else self.keys
-        if sliced and _SLICE not in rows.columns:
-            rows = self.cuts.assign(rows)
-        annotated = rows.withColumns(
+    def annotate_slices(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add one column per fold over the row's own slice only: null where that has no value.
+
+        It needs no carries, which makes it a cheap way to thin rows out before :meth:`annotate`.
+        """
+        group = self.keys if self.cuts is None else (*self.keys, _SLICE)
+        return self._sliced(rows).withColumns(
             {
                 name: fold.aggregate(fold.value).over(_one_side(fold, group, self.by))
                 for name, fold in folds.items()
             }
         )
+
+    def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add one column per fold, at the price of one shuffle that repeated calls share."""
+        rows = self._sliced(rows)
+        annotated = self.annotate_slices(rows, **folds)
         carried = dict.fromkeys(folds, F.lit(None))
-        if sliced:
-            # Only a sequence that straddles a cut has carries. That bounds them at two rows per
+        if self.cuts is not None:
+            # Only a sequence that a cut divides has carries. That bounds them at two rows per
             # slice (and per value of a key added by ``within``), whatever the size of the input.
             carries = F.broadcast(self._carries(rows, folds))
-            annotated = annotated.join(carries, F.struct(*group) == F.col("_group"), "left")
+            same_group = F.struct(*self.keys, _SLICE) == F.col("_group")
+            annotated = annotated.join(carries, same_group, "left")
             carried = {name: F.col("_carry")[name] for name in folds}
         merged = {name: fold.merge(F.col(name), carried[name]) for name, fold in folds.items()}
         return annotated.withColumns(merged).drop("_group", "_carry")
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows if self.cuts is None or _SLICE in rows.columns else self.cuts.assign(rows)
+
     def _summary(self, fold: Fold) -> Column:
         if fold.aggregate is not _nearest:
             return fold.aggregate(fold.value)

@@ -47,7 +47,7 @@ def route_to_subscriptions(quotes: DataFrame, subscriptions: DataFrame) -> DataF
     """Each quote once per subscription that followed its symbol then, with the ``measurement``."""
     time = timestamp_of_nanos("ts_ns")
     running = F.col("stopped_at").isNull() | (time < F.col("stopped_at"))
-    routed = lookup_join(quotes, subscriptions, "symbol")
+    routed = lookup_join(quotes, subscriptions, "symbol", salt_by="ts_ns")
     return routed.where((F.col("started_at") <= time) & running).drop("started_at", "stopped_at")
 
 

@@ -79,6 +79,8 @@ class Store:
 
     def versions(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """Every write with a time in ``[since, until)``. Other dates' files are not opened."""
+        if self.layout.time is None and (since or until):
+            raise ValueError(f"the rows of the store at {self.path} have no time")
         rows = self._scan()
         if since is not None:
             rows = rows.where(F.col(_DATE) >= as_utc(since).date())

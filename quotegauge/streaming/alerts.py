@@ -25,29 +25,35 @@ _STATE = "symbol string, ts_ns bigint, is_wide boolean"
 _ARRIVAL = ("received_at", "quote_id")
 
 
-def _changes(quotes: DataFrame, state: DataFrame, verdict: Column) -> DataFrame:
-    """The quotes whose ``verdict`` differs from that of the symbol's last quote that had one.
+def _candidates(quotes: DataFrame, state: DataFrame, order: Ordering, verdict: Column) -> DataFrame:
+    """The quotes that may change a symbol's state, with their ``verdict`` as ``is_wide``.
 
-    A symbol that begins the batch wide shows as a first change without a ``quote_id``.
+    These aren't stale, lie beyond a threshold, and don't repeat their slice's last verdict.
     """
     # A symbol's state enters as a quote that lies beyond either threshold and, having no arrival
-    # time, sorts before the real ones.
+    # time or id, sorts before the real ones.
     extreme = F.when(F.col("is_wide"), math.inf).otherwise(-math.inf).alias("bps")
     rows = quotes.unionByName(state.select("symbol", "ts_ns", extreme), allowMissingColumns=True)
-    order = Ordering.of(quotes, ["symbol"], _ARRIVAL)
-    seen = order.annotate(rows, newest_ns=greatest_before("ts_ns"))
-    fresh = seen.where(F.col("newest_ns").isNull() | (F.col("ts_ns") >= F.col("newest_ns")))
-    judged = order.annotate(fresh.withColumn("is_wide", verdict), was_wide=previous("is_wide"))
+    seen = order.annotate(rows, newest_ns=greatest_before("ts_ns")).withColumn("is_wide", verdict)
+    is_fresh = F.col("newest_ns").isNull() | (F.col("ts_ns") >= F.col("newest_ns"))
+    decisive = seen.where(is_fresh & F.col("is_wide").isNotNull())
+    compared = order.annotate_slices(decisive, repeated=previous("is_wide"))
+    return compared.where(~F.col("is_wide").eqNullSafe(F.col("repeated")))
+
+
+def _alerts(candidates: DataFrame, order: Ordering) -> DataFrame:
+    judged = order.annotate(candidates, was_wide=previous("is_wide"))
     changed = F.col("is_wide") != F.coalesce("was_wide", F.lit(False))
-    return judged.where(changed).select(*quotes.columns, "is_wide")
+    alert = F.when(F.col("is_wide"), "raised").otherwise("cleared")
+    return judged.where(F.col("quote_id").isNotNull() & changed).withColumn("alert", alert)
 
 
-def _state_after(quotes: DataFrame, state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each symbol's newest event time, and whether its last change left it wide."""
-    times = quotes.select("symbol", "ts_ns").union(state.select("symbol", "ts_ns"))
+def _state_after(quotes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each symbol's newest event time and last verdict."""
+    times = quotes.select("symbol", "ts_ns").union(candidates.select("symbol", "ts_ns"))
     newest = times.groupBy("symbol").agg(F.max("ts_ns").alias("ts_ns"))
-    last = changes.groupBy("symbol").agg(F.max_by("is_wide", F.struct(*_ARRIVAL)).alias("is_wide"))
-    return newest.join(last, "symbol", "left")
+    last_verdict = F.max_by("is_wide", F.struct(*_ARRIVAL)).alias("is_wide")
+    return newest.join(candidates.groupBy("symbol").agg(last_verdict), "symbol", "left")
 
 
 def start_wide_spread_alerts(
@@ -69,13 +75,14 @@ def start_wide_spread_alerts(
     verdict = F.when(bps > raise_above_bps, True).when(bps < clear_below_bps, False)
     priced = tradable(feed).withColumn("bps", rounded(spread_bps(), 6))
     quotes = priced.select("symbol", *_ARRIVAL, "ts_ns", "bps")
-    alert = F.when(F.col("is_wide"), "raised").otherwise("cleared")
     carried, write = CarriedState(progress, _STATE), log.batch_writer()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = carried.before(batch.sparkSession, batch_id)
-        with cached(batch), cached(_changes(batch, state, verdict)) as changes:
-            write(changes.where(F.col("quote_id").isNotNull()).withColumn("alert", alert), batch_id)
-            carried.save(_state_after(batch, state, changes), batch_id)
+        with cached(batch):
+            order = Ordering.of(batch, ["symbol"], _ARRIVAL)
+            with cached(_candidates(batch, state, order, verdict)) as candidates:
+                write(_alerts(candidates, order), batch_id)
+                carried.save(_state_after(batch, candidates), batch_id)
 
     return launch_batches(quotes, process, progress, every)

@@ -8,6 +8,7 @@ from quotegauge.functions.clock import truncate_nanos
 from quotegauge.operators.quotes import QUOTE_IDENTITY, identified, with_event_time
 from quotegauge.operators.spread_stats import merged_metrics, partial_metrics
 from quotegauge.schemas import PRICE_COLUMNS
+from quotegauge.session import default_settings
 from quotegauge.sources.store import Layout, Store
 from quotegauge.streaming.launch import launch_batches
 
@@ -19,6 +20,9 @@ SECOND_SHARES = Layout(
     "window_start",
 )
 
+# Counting the rows in state, for monitoring alone, would cost another lookup for every quote.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def _new_quotes(feed: DataFrame, lateness_seconds: int | None) -> DataFrame:
     """Each distinct quote, in the batch that first delivers it.
@@ -52,7 +56,8 @@ def start_distinct_stats(
         seconds = quotes.groupBy("symbol", truncate_nanos("ts_ns").alias("window_start"))
         store.upsert(seconds.agg(*partial_metrics()), batch_id)
 
-    return launch_batches(_new_quotes(feed, lateness_seconds), add, progress, every)
+    with default_settings(feed.sparkSession, _UNCOUNTED_STATE):
+        return launch_batches(_new_quotes(feed, lateness_seconds), add, progress, every)
 
 
 def read_distinct_stats(store: Store) -> DataFrame:

@@ -166,6 +166,6 @@ def start_spread_ratios(
         .agg(F.count("*").alias("n_quotes"), F.avg(spread()).alias("live_spread"))
         .withColumn("minute_start", F.col("window.start"))
     )
-    compared = lookup_join(minutes, cut_lineage(usual), "measurement", "left")
+    compared = lookup_join(minutes, cut_lineage(usual), "measurement", "left", salt_by="window")
     ratio = F.when(F.col("usual_spread") > 0, F.col("live_spread") / F.col("usual_spread"))
     return launch_upserts(compared.withColumn("spread_ratio", ratio), store, progress, every)

@@ -107,7 +107,8 @@ def start_replay(
             raise ValueError(f"a replay needs a new store, but {store.path} is in use")
         offsets.publish(starting_offsets(topic.read(spark, since), since).write.parquet)
     starts = recorded_offsets(spark, progress)
-    records = lookup_join(topic.subscribe(spark, since), starts, "topic_partition", "left")
+    records = topic.subscribe(spark, since)
+    records = lookup_join(records, starts, "topic_partition", "left", salt_by="msg_offset")
     reached = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
     # Records published to a folder have no offsets, but are stamped in the order of their batches.
     stamped_since = F.col("msg_time") >= as_utc(since)

@@ -6,8 +6,9 @@ import pytest
 
 from quotegauge.cli import main
 from quotegauge.plans.catalog import all_plans
+from quotegauge.schemas import POINT_LINE, SUBSCRIPTION
 from quotegauge.sources.store import Store
-from tests.builders import at, drop_file, quote
+from tests.builders import T0, at, drop_file, nanos, quote
 from tests.comparison import assert_same_rows
 
 SETTINGS = Path(__file__).parent.parent / "examples" / "folders.toml"
@@ -40,6 +41,29 @@ def test_a_store_is_compacted_by_its_own_key(spark, tmp_path):
     assert_same_rows(Store.open(spark, store).read().select("symbol"), [("AAA",), ("BBB",)])
 
 
+def test_import_repair_and_roll_up(spark, tmp_path, capsys):
+    line = {"line_id": 0, "line_text": f"desk sample_size=4i {nanos(T0)}"}
+    subscription = {"measurement": "desk", "symbol": "AAA", "started_at": T0}
+    lines = drop_file(tmp_path / "lines", [line], POINT_LINE)
+    quotes = drop_file(tmp_path / "quotes", [quote(0), quote(1)])
+    subscriptions = drop_file(tmp_path / "subscriptions", [subscription], SUBSCRIPTION)
+    store, hourly, shown = (str(tmp_path / name) for name in ("store", "hourly", "shown"))
+
+    main(["import-lines", lines, store, str(tmp_path / "rejects")], spark)
+    main(["repair", quotes, subscriptions, store], spark)
+    assert "added 1 points" in capsys.readouterr().out
+    main(["rollup", store, hourly, "2024-01-01"], spark)
+    main(["show", hourly, "--output", shown], spark)
+    assert_same_rows(spark.read.parquet(shown).select("n_points", "sample_size"), [(2, 5)])
+
+
+def test_a_monitor_fills_a_store_that_can_be_shown(spark, tmp_path, capsys):
+    quotes, store = drop_file(tmp_path / "quotes", [quote(0, ask=101.0)]), str(tmp_path / "store")
+    main(["monitor", "alerts", quotes, store, str(tmp_path / "progress")], spark)
+    main(["show", store], spark)
+    assert "raised" in capsys.readouterr().out
+
+
 def test_a_mistyped_store_is_an_error(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["compact", str(tmp_path / "nowhere")], spark)

@@ -12,7 +12,7 @@ from quotegauge.sources.store import Store
 from quotegauge.sources.tables import FEED_QUOTES
 from quotegauge.streaming import alerts, bursts, distinct_stats, live_tables, silences
 from quotegauge.streaming.spread_job import read_closed_windows, start_closed_windows
-from tests.builders import NAN, at, drop_file, forget_last_commit, nanos, quote
+from tests.builders import EPOCH, NAN, at, drop_file, forget_last_commit, nanos, quote
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -55,6 +55,12 @@ def test_a_closed_second_is_written_once_and_forgotten(spark, monitor):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_first_quote_with_a_zero_time_is_not_late(spark, monitor):
+    table, deliver = monitor(start_closed_windows)
+    deliver([quote(0, ts_ns=0), quote(1)])
+    assert rows_of(read_closed_windows(spark, table).select("window_start")) == [(EPOCH,)]
+
+
 @pytest.mark.parametrize("tables", ["recording", "awkward"])
 def test_closed_windows_lose_nothing_but_late_quotes(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -89,7 +95,8 @@ def test_copies_count_once_across_batches_restarts_and_replays(monitor):
     )
 
 
-def test_lateness_bounds_the_memory_of_copies(monitor):
+def test_lateness_bounds_the_memory_of_copies(monitor, configure):
+    configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
     start, layout = distinct_stats.start_distinct_stats, distinct_stats.SECOND_SHARES
     store, deliver = monitor(start, layout, lateness_seconds=10)
     deliver([quote(0), quote(100)])

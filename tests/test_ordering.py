@@ -58,7 +58,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_busy_key(spark, as_if_large,
     configure("spark.sql.adaptive.enabled", False)
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") > 0, "hot").otherwise("other"))
     table = spark.createDataFrame([("hot", 1)], "key string, value int")
-    joined = lookup_join(rows, table, "key", "left")
+    joined = lookup_join(rows, table, "key", "left", salt_by="id")
     assert_same_rows(joined.groupBy("value").count(), [(1, 19_999), (None, 1)])
     assert largest_task_share(joined) < 0.3
 
