@@ -70,6 +70,16 @@ def test_models_survive_training_data_that_never_varies(spark):
     assert widening.predict_widenings(quotes, T0.date()).quality()["mse"] == 0
 
 
+def test_models_survive_inputs_that_cannot_tell_the_outcomes_apart(spark):
+    def history(symbol, ask):
+        return [quote(-180, symbol=symbol), quote(-120, ask=ask, symbol=symbol)]
+
+    quotes = frame(spark, [*history("UP", 101.0), *history("DOWN", 100.1), quote(0), quote(60)])
+    assert forecast.forecast_quality(forecast.next_minute_forecasts(quotes, T0))["mse"] < 1
+    [row] = widening.predict_widenings(quotes, T0.date()).scored.collect()
+    assert row.probability == pytest.approx(0.5)
+
+
 @both_recordings
 def test_every_test_quote_with_a_successor_is_scored(spark, folder):
     expected = f"""

@@ -7,12 +7,26 @@ import pytest
 from quotegauge.operators.quotes import identified
 from quotegauge.operators.spread_stats import spread_stats
 from quotegauge.plans.monitors import stream_spread_closed_windows
+from quotegauge.schemas import POINT_WRITE, SUBSCRIPTION, TOPIC_RECORD
 from quotegauge.sources.feeds import Feed
 from quotegauge.sources.store import Store
 from quotegauge.sources.tables import FEED_QUOTES
+from quotegauge.sources.topics import FolderTopic
 from quotegauge.streaming import alerts, bursts, distinct_stats, live_tables, silences
 from quotegauge.streaming.spread_job import read_closed_windows, start_closed_windows
-from tests.builders import EPOCH, NAN, at, drop_file, forget_last_commit, nanos, quote
+from tests.builders import (
+    EPOCH,
+    NAN,
+    at,
+    drop_file,
+    forget_last_commit,
+    frame,
+    nanos,
+    payload,
+    point,
+    quote,
+    record,
+)
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -114,6 +128,48 @@ def test_a_late_quote_revises_the_sliding_mean_of_seconds(monitor):
     assert_same_rows(store.read().drop("batch_id"), expected)
 
 
+def test_lateness_closes_sliding_windows(monitor):
+    start, layout = live_tables.start_sliding_average, live_tables.SLIDING_AVERAGES
+    store, deliver = monitor(start, layout, lateness_seconds=1)
+    deliver([quote(0), quote(100)])
+    query = deliver([quote(1)])
+    assert rows_of(store.read().select("n_quotes")) == [(1,)] * 6
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
+@pytest.mark.parametrize(("lateness", "expected"), [(None, "both"), (1, "topic")])
+def test_a_second_is_compared_again_when_the_other_side_catches_up(
+    monitor, tmp_path, lateness, expected
+):
+    records = [record(payload(quote(second))) for second in (0, 100)]
+    topic = FolderTopic(drop_file(tmp_path / "topic", records, TOPIC_RECORD))
+
+    def start(feed, store, progress):
+        return live_tables.start_feed_comparison(feed, topic, "AAA", store, progress, lateness)
+
+    store, deliver = monitor(start, live_tables.FEED_COMPARISON)
+    deliver([quote(50)])
+    deliver([quote(0)])
+    seen = store.read().select("window_start", "seen_in")
+    assert_same_rows(seen, [(at(0), expected), (at(50), "feed"), (at(100), "topic")])
+
+
+@pytest.mark.parametrize(("lateness", "expected"), [(None, 2.0), (1, 1.0)])
+def test_a_minute_is_held_against_the_usual_spread(spark, monitor, lateness, expected):
+    subscription = {"measurement": "desk", "symbol": "AAA", "started_at": EPOCH}
+    followed = frame(spark, [subscription], SUBSCRIPTION)
+    history = [point(-3, 0.125), point(-2, NAN), point(-1, 0.375), point(0, 9.0)]
+    usual = live_tables.usual_spreads(frame(spark, history, POINT_WRITE), at(0))
+
+    def start(feed, store, progress):
+        return live_tables.start_spread_ratios(feed, followed, usual, store, progress, lateness)
+
+    store, deliver = monitor(start, live_tables.SPREAD_RATIOS)
+    deliver([quote(0), quote(120)])
+    deliver([quote(1, ask=100.75)])
+    assert rows_of(store.read(until=at(60)).select("spread_ratio")) == [(expected,)]
+
+
 def test_a_late_quote_never_sets_the_latest_quote_back(monitor):
     store, deliver = monitor(live_tables.start_latest_quotes, live_tables.LATEST_QUOTES)
     deliver([quote(5, quote_id=2, bid_size=None), quote(5, quote_id=1)])
