@@ -214,6 +214,9 @@ def _summary(function: Callable) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotegauge", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(metavar="command", required=True)
     for command in _COMMANDS:
         title = command.__name__.replace("_", "-")
@@ -254,6 +257,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
+    settings = {key: value for key, _, value in (s.partition("=") for s in arguments.pop("conf"))}
     if command is None:
         for name, function in all_plans().items():
             print(f"{name:32}{_summary(function)}")
@@ -262,7 +266,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"there is no plan named {arguments['name']}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("quotegauge").setLevel(logging.INFO)
-    spark = spark or build_session()
+    spark = spark or build_session(settings)
     try:
         with _stopping_on_signal(spark) if arguments.get("every") else nullcontext():
             command(spark, **arguments)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotegauge.schemas import CAPTURED_QUOTE, FEED_QUOTE
-from quotegauge.sources.tables import stream_parquet
+from quotegauge.sources.file_streams import stream_files
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Feed:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         if self.format == "parquet":
-            return stream_parquet(spark, self.path, FEED_QUOTE, **self.options)
+            return stream_files(spark, self.path, FEED_QUOTE, self.format, self.options)
         schema = StructType(list(CAPTURED_QUOTE)).add("capture_date", "date")
-        lines = spark.readStream.schema(schema).options(**self.options).json(self.path)
+        lines = stream_files(spark, self.path, schema, self.format, self.options)
         return lines.withColumnRenamed("timestamp", "ts_ns")

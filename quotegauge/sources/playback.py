@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotegauge.functions.numbers import as_column
-from quotegauge.sources.tables import stream_parquet
 
 _CUT_ACCURACY = 100
 
@@ -37,9 +36,10 @@ def play_back(
 ) -> None:
     """Put each delivery in ``inbox`` and let the job that ``start`` launches drain it.
 
-    The job is down while files land, so it never sees part of a delivery, and it resumes from
-    its saved progress for each one.
+    The files of a delivery are in no order, so each delivery is one batch, and the job is down
+    while they land. It resumes from its saved progress every time.
     """
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        start(stream_parquet(delivery.sparkSession, inbox, delivery.schema)).awaitTermination()
+        arrivals = delivery.sparkSession.readStream.schema(delivery.schema).parquet(inbox)
+        start(arrivals).awaitTermination()

@@ -1,6 +1,5 @@
 """The recorded Parquet tables, read whole or as streams."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,7 @@ from pyspark.sql.types import StructType
 
 from quotegauge import schemas
 from quotegauge.operators.versions import latest_versions
-from quotegauge.sources import filesystem
-
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
+from quotegauge.sources.file_streams import stream_files
 
 
 def no_rows(spark: SparkSession, columns: str) -> DataFrame:
@@ -21,18 +18,6 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Stream a folder of Parquet files, or a single file.
-
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
-    """
-    if filesystem.is_file(spark, path):
-        # The file source takes a folder or a pattern, so name the file by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = folder + slash + "{" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) + "}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table that a recording's folder holds as ``<name>.parquet``."""
@@ -47,7 +32,7 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path(folder))
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        return stream_parquet(spark, self.path(folder), self.schema)
+        return stream_files(spark, self.path(folder), self.schema)
 
 
 FEED_QUOTES = Table("feed_quotes", schemas.FEED_QUOTE)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotegauge import defaults
 from quotegauge.functions.clock import as_utc
 from quotegauge.schemas import TOPIC_RECORD
-from quotegauge.sources.tables import stream_parquet
+from quotegauge.sources.file_streams import stream_files
 
 
 class Topic(Protocol):
@@ -48,7 +48,7 @@ class FolderTopic:
         return spark.read.schema(TOPIC_RECORD).parquet(self.path).where(F.col("topic") == self.name)
 
     def subscribe(self, spark: SparkSession, skip_to: datetime | None = None) -> DataFrame:
-        records = stream_parquet(spark, self.path, TOPIC_RECORD, **self.options)
+        records = stream_files(spark, self.path, TOPIC_RECORD, options=self.options)
         return records.where(F.col("topic") == self.name)
 
     def publisher(self, payloads: DataFrame) -> DataStreamWriter:

@@ -1,5 +1,6 @@
 """Bringing quotes in exactly once. Broken lines and payloads are made up for the tests."""
 
+import os
 from unittest.mock import MagicMock
 
 import pytest
@@ -32,6 +33,25 @@ def test_ingestion_resumes_without_losing_or_doubling_records(spark, tmp_path):
     assert_same_rows(times, [(nanos(at(second)),) for second in (0, 0, 2)])
 
 
+def test_a_backlog_goes_in_batches_and_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    folder, topic = tmp_path / "feed", FolderTopic(str(tmp_path / "topic"))
+
+    def batches() -> int:
+        feed = Feed(str(folder), options={"maxBytesPerTrigger": "1"}).stream(spark)
+        query = start_ingestion(feed, "AAA", topic, str(tmp_path / "progress"))
+        query.awaitTermination()
+        return len(query.recentProgress)
+
+    for second in range(2):
+        drop_file(folder, [quote(second)])
+    assert batches() == 2
+    drop_file(folder, [quote(2)])
+    for file in folder.iterdir():
+        os.utime(file, (T0.timestamp(), T0.timestamp()))
+    assert batches() == 1
+    assert topic.read(spark).count() == 3
+
+
 def test_each_capture_file_is_loaded_once(spark, tmp_path):
     captures, table = tmp_path / "captures", str(tmp_path / "quotes")
     for day, content in {"2024-01-01": payload(quote(0)), "2024-01-02": b'{"symbol": "A'}.items():

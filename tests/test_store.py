@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from quotegauge.jobs import dashboard, upkeep
 from quotegauge.schemas import POINT_WRITE, SUBSCRIPTION, TOPIC_RECORD, SchemaMismatch
+from quotegauge.sources.file_streams import stream_files
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.store import Store
-from quotegauge.sources.tables import stream_parquet
 from quotegauge.streaming.spread_job import start_write_path
 from tests.builders import (
     T0,
@@ -62,7 +62,7 @@ def test_the_greatest_batch_replaces_a_point_whole(store):
 
 def test_the_write_path_shows_one_version_after_every_batch(spark, store, tmp_path):
     def run():
-        writes = stream_parquet(spark, str(tmp_path / "in"), POINT_WRITE)
+        writes = stream_files(spark, str(tmp_path / "in"), POINT_WRITE)
         start_write_path(writes, store, str(tmp_path / "progress")).awaitTermination()
 
     drop_file(tmp_path / "in", [point(0, 0.1, batch=5), point(1, 0.1, batch=5)], POINT_WRITE)
