@@ -22,7 +22,11 @@ from quotegauge.streaming import alerts, live_tables, silences
 from quotegauge.streaming.archive import start_archive
 from quotegauge.streaming.deployment import load_deployment
 from quotegauge.streaming.ingestion import start_capture_loader
-from quotegauge.streaming.spread_job import start_replay
+from quotegauge.streaming.spread_job import (
+    SUBSCRIPTION_POINTS,
+    start_replay,
+    start_subscription_job,
+)
 
 _SHOWN_ROWS = 40
 
@@ -74,6 +78,20 @@ def run(spark: SparkSession, settings: str, every: str | None = None) -> None:
     load_deployment(spark, settings).run(spark, every)
 
 
+def follow(
+    spark: SparkSession,
+    quotes: str,
+    subscriptions: str,
+    store: str,
+    progress: str,
+    every: str | None = None,
+) -> None:
+    """Keep the points of many subscriptions from one growing Parquet folder of feed quotes."""
+    followed = conform(spark.read.parquet(subscriptions), SUBSCRIPTION)
+    feed, points = Feed(quotes).stream(spark), Store(spark, store, SUBSCRIPTION_POINTS)
+    start_subscription_job(feed, followed, points, progress, every=every).awaitTermination()
+
+
 def replay(
     spark: SparkSession,
     settings: str,
@@ -129,7 +147,7 @@ def repair(spark: SparkSession, quotes: str, subscriptions: str, store: str) ->
     """Add the points that recorded quotes call for and the store lacks."""
     recorded = conform(spark.read.parquet(quotes), QUOTE)
     followed = conform(spark.read.parquet(subscriptions), SUBSCRIPTION)
-    print(f"added {upkeep.repair(Store(spark, store), recorded, followed).count()} points")
+    print(f"added {upkeep.repair(Store.open(spark, store), recorded, followed).count()} points")
 
 
 def compact(
@@ -192,6 +210,7 @@ def plan(spark: SparkSession, name: str, folder: str, output: str | None = None)
 
 _COMMANDS = (
     run,
+    follow,
     replay,
     archive_topic,
     load_captures,

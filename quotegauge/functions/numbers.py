@@ -28,7 +28,7 @@ def finite(value: Column | str) -> Column:
 
 
 def rounded(value: Column | str, decimals: int) -> Column:
-    """Round in floating point, which unlike ``round`` allocates no decimal for every row."""
+    """Round in floating point, ties to even. Unlike ``round`` it builds no decimal per row."""
     return F.rint(as_column(value) * 10**decimals) / 10**decimals
 
 

@@ -57,33 +57,37 @@ def _best_cuts(levels: DataFrame, min_minutes: int, min_gain: float) -> DataFram
     return worthwhile.groupBy("segment").agg(best.alias("cut"))
 
 
+def _long_segments(levels: DataFrame) -> DataFrame:
+    segments = levels.groupBy("segment").agg(
+        F.min("minute").alias("first"),
+        F.max("minute").alias("last"),
+        F.count("*").alias("n_minutes"),
+        F.avg("level").alias("mean_level"),
+    )
+    return segments.where(F.col("n_minutes") > TASK_GROUP_ROWS.of(levels.sparkSession))
+
+
+def _divided(levels: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The levels of the segments that have a cut, those from the cut on in a new segment."""
+    later = F.struct("segment.symbol", F.col("cut").alias("begins"))
+    part = F.when(F.col("minute") >= F.col("cut"), later).otherwise(F.col("segment"))
+    joined = lookup_join(levels, cuts, "segment", salt_by="minute")
+    return joined.withColumn("segment", part).drop("cut")
+
+
 def steady_periods(quotes: DataFrame, min_minutes: int = 5, min_gain: float = 2) -> DataFrame:
     """Each symbol's final segments: no cut with ``min_minutes`` a side gains over ``min_gain``."""
     whole = F.struct("symbol", F.lit(None).cast("long").alias("begins"))
-    levels = minute_levels(quotes).select(whole.alias("segment"), "minute", "level")
+    levels = cut_lineage(minute_levels(quotes).select(whole.alias("segment"), "minute", "level"))
     finished = []
-    while True:
-        levels = cut_lineage(levels)
-        segments = levels.groupBy("segment").agg(
-            F.min("minute").alias("first"),
-            F.max("minute").alias("last"),
-            F.count("*").alias("n_minutes"),
-            F.avg("level").alias("mean_level"),
-        )
-        long = segments.where(F.col("n_minutes") > TASK_GROUP_ROWS.of(quotes.sparkSession))
-        if long.isEmpty():
-            break
-        long = cut_lineage(long)
+    while not (long := _long_segments(levels)).isEmpty():
         sized = lookup_join(levels, long, "segment", "left", salt_by="minute")
         is_long = F.col("n_minutes").isNotNull()
         cuts = cut_lineage(_best_cuts(sized.where(is_long), min_minutes, min_gain))
         uncut = long.join(cuts, "segment", "left_anti")
         finished.append(uncut.select("segment.symbol", "*").drop("segment"))
         finished.append(_finish_in_tasks(sized.where(~is_long), min_minutes, min_gain))
-        later = F.struct("segment.symbol", F.col("cut").alias("begins"))
-        part = F.when(F.col("minute") >= F.col("cut"), later).otherwise(F.col("segment"))
-        divided = lookup_join(levels, cuts, "segment", salt_by="minute")
-        levels = divided.withColumn("segment", part).drop("cut")
+        levels = cut_lineage(_divided(levels, cuts))
 
     finished.append(_finish_in_tasks(levels, min_minutes, min_gain))
     return reduce(DataFrame.unionByName, finished).select(

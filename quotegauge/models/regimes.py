@@ -2,10 +2,11 @@
 
 The observation at a point is its log mean spread relative to the series' own average, which lets
 all series share one model. Each hour of a series is one run of the chain, so runs are short and
-independent. An expectation-maximisation step is then one pass over the runs in which every task
+independent. An expectation-maximisation step is then one pass over the runs in which every batch
 returns a dozen sums.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +24,9 @@ REGIMES = ("calm", "stressed")
 # Limits the say of a placeholder price.
 _MAX_LOG_RATIO = 2.5
 _MIN_DEVIATION = 0.05
-# Sums per step: points, log-likelihood, squares; per regime weight, level and starts; switches.
-_SUM_SIZES = (1, 1, 1, 2, 2, 2, 4)
+
+# Expected counts and totals by name. They add up over runs, and are all that a step needs.
+_Sums = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ def _running_products(steps: np.ndarray, reach: int) -> np.ndarray:
     return products
 
 
-def _expectations(model: RegimeModel, runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over a batch of runs: each point's regime probabilities, and the sums."""
+def _expectations(model: RegimeModel, runs: pa.ListArray) -> tuple[np.ndarray, _Sums]:
+    """Forward-backward over a batch of runs: each point's regime probabilities, and their sums."""
     lengths = runs.value_lengths().to_numpy()
     levels = runs.flatten().to_numpy(zero_copy_only=False).clip(-_MAX_LOG_RATIO, _MAX_LOG_RATIO)
     seen = np.isfinite(levels)
@@ -71,6 +73,8 @@ def _expectations(model: RegimeModel, runs: pa.ListArray) -> tuple[np.ndarray, n
     moves = np.where(begins, model.start[None, :, None], model.transitions[..., None])
     steps = moves * np.exp(log_density - scale)
 
+    # ``before`` holds the odds of each regime at the previous point, given the points up to it.
+    # ``after`` holds the likelihood of the points to come, given each regime at this one.
     forward = _running_products(steps, lengths.max()).sum(axis=0)
     before = np.roll(forward / forward.sum(axis=0), 1, axis=1)
     reverse = np.roll(steps, -1, axis=2).transpose(1, 0, 2)[..., ::-1]
@@ -79,45 +83,44 @@ def _expectations(model: RegimeModel, runs: pa.ListArray) -> tuple[np.ndarray, n
     pairs = arrivals * after
     pairs /= pairs.sum(axis=(0, 1))
     regimes = pairs.sum(axis=0)
-    sums = [
-        [seen.sum(), (np.log(arrivals.sum(axis=(0, 1))) + scale).sum(), levels @ levels],
-        regimes @ seen,
-        regimes @ levels,
-        regimes @ begins,
-        (pairs @ ~begins).ravel(),
-    ]
-    return regimes, np.concatenate(sums)
-
+    return regimes, {
+        "log_likelihood": (np.log(arrivals.sum(axis=(0, 1))) + scale).sum(),
+        "points": regimes @ seen,
+        "levels": regimes @ levels,
+        "squares": regimes @ levels**2,
+        "starts": regimes @ begins,
+        "switches": pairs @ ~begins,
+    }
 
-def _improve(model: RegimeModel, runs: DataFrame) -> tuple[RegimeModel, float]:
-    """One step: the better model, and the given one's log-likelihood per point."""
 
+def _total_sums(model: RegimeModel, runs: DataFrame) -> _Sums:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(sum(_SUM_SIZES))
         for batch in batches:
-            total += _expectations(model, batch["levels"])[1]
-        yield pa.record_batch({"sums": [total]})
+            _, sums = _expectations(model, batch["levels"])
+            yield pa.record_batch({"name": list(sums), "sums": list(map(np.ravel, sums.values()))})
 
-    partials = runs.select("levels").mapInArrow(add_up, "sums array<double>")
-    totals = partials.agg(*[F.sum(F.col("sums")[at]) for at in range(sum(_SUM_SIZES))]).first()
-    parts = np.split(np.array([total or 0.0 for total in totals]), np.cumsum(_SUM_SIZES)[:-1])
-    (n,), (log_likelihood,), (squares,), weights, levels, starts, switches = parts
-    if n == 0:
-        return model, 0.0
+    partials = runs.select("levels").mapInArrow(add_up, "name string, sums array<double>")
+    cells = partials.select("name", F.posexplode("sums")).groupBy("name", "pos").sum("col")
+    totals = defaultdict(list)
+    for name, _, total in sorted(cells.collect()):
+        totals[name].append(total)
+    return {name: np.array(values) for name, values in totals.items()}
 
+
+def _likeliest_model(sums: _Sums) -> RegimeModel:
     # One imagined point per regime and per switch keeps a regime that is never seen defined.
-    means = (levels + _FIRST_GUESS.means) / (weights + 1)
-    variance = (squares - 2 * means @ levels + weights @ means**2) / n
-    switches = switches.reshape(2, 2) + _FIRST_GUESS.transitions
-    starts = starts + _FIRST_GUESS.start
+    means = (sums["levels"] + _FIRST_GUESS.means) / (sums["points"] + 1)
+    switches = sums["switches"].reshape(2, 2) + _FIRST_GUESS.transitions
+    starts = sums["starts"] + _FIRST_GUESS.start
+    squared_errors = sums["squares"] - 2 * means * sums["levels"] + means**2 * sums["points"]
+    variance = squared_errors.sum() / sums["points"].sum()
     order = np.argsort(means)
-    better = RegimeModel(
+    return RegimeModel(
         (starts / starts.sum())[order],
         (switches / switches.sum(axis=1, keepdims=True))[np.ix_(order, order)],
         means[order],
         float(np.sqrt(max(variance, _MIN_DEVIATION**2))),
     )
-    return better, log_likelihood / n
 
 
 def hourly_runs(points: DataFrame) -> DataFrame:
@@ -139,7 +142,11 @@ def fit_regimes(runs: DataFrame, tolerance: float = 1e-4, max_steps: int = 50) -
     """Learn from :func:`hourly_runs` until a step gains under ``tolerance`` per point."""
     model, best = _FIRST_GUESS, -np.inf
     for _ in range(max_steps):
-        model, fit = _improve(model, runs)
+        sums = _total_sums(model, runs)
+        n_points = np.sum(sums.get("points", 0))
+        if n_points == 0:
+            break
+        model, fit = _likeliest_model(sums), sums["log_likelihood"].item() / n_points
         if fit - best < tolerance:
             break
         best = fit

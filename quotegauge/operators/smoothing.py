@@ -2,21 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotegauge import defaults
 from quotegauge.functions.clock import MICROS_PER_SECOND, period_of, truncate
-from quotegauge.functions.numbers import finite, floor_div
-from quotegauge.operators.chunks import CHUNK, MICROS, chunk_window, in_chunks, is_own_row
-from quotegauge.operators.series import checked_metrics, mean_spreads
+from quotegauge.functions.numbers import finite
+from quotegauge.operators.chunks import CHUNK, chunk_window, in_chunks, is_own_row
+from quotegauge.operators.series import checked_metrics
 from quotegauge.schemas import METRICS, POINT_KEY
 
-# Weights within a chunk span 2**120, far inside the range of a double. Over 18 chunks they span
-# more than that whole range, so whatever lies further back is exactly zero in floating point.
-_HALF_LIVES_PER_CHUNK = 120
-_CHUNKS_THAT_COUNT = 19
-
 
 def _trailing(period_seconds: int) -> WindowSpec:
     return chunk_window().rangeBetween(1 - period_seconds * MICROS_PER_SECOND, Window.currentRow)
@@ -69,56 +64,3 @@ def smoothed_metrics(
         .where(F.col("raw_value").isNotNull())
         .select("measurement", "metric", "point_time", "raw_value", "moving_avg", "bucket_avg")
     )
-
-
-def ewma(points: DataFrame, half_life_seconds: int = defaults.SMOOTHING_SECONDS) -> DataFrame:
-    """The mean spread smoothed exponentially over each series' whole history, by elapsed time.
-
-    The recurrence is linear, so it needs no loop over points. Each chunk of time is smoothed as
-    if the series began there, by a running sum of weighted values. What the earlier history would
-    have changed decays like everything else, and is added from one summary row per chunk.
-    """
-    half_life = half_life_seconds * MICROS_PER_SECOND
-    time, value = F.col(MICROS), F.col("avg_spread")
-
-    def decay(elapsed: Column) -> Column:
-        # Whole half-lives apart from the rest, so that a large exponent costs no precision.
-        rest = F.pmod(elapsed, F.lit(half_life)) / half_life
-        return F.pow(0.5, floor_div(elapsed, half_life)) * F.pow(0.5, rest)
-
-    def continued(before: Column, first: Column, local: Column, at: Column) -> Column:
-        correction = (before["level"] - first) * decay(at - before["at"])
-        return local + F.coalesce(correction, F.lit(0.0))
-
-    def advance(before: Column, chunk: Column) -> Column:
-        level = continued(before, chunk["first"], chunk["local"], chunk["at"])
-        return F.struct(level.alias("level"), chunk["at"].alias("at"))
-
-    length = half_life * _HALF_LIVES_PER_CHUNK
-    so_far = chunk_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kept = F.coalesce(decay(time - F.lag(time).over(chunk_window())), F.lit(0.0))
-    smoothed = (
-        mean_spreads(points)
-        .select("measurement", "avg_spread", F.unix_micros("point_time").alias(MICROS))
-        .withColumn(CHUNK, floor_div(time, length))
-        # The join below would add this filter on one side only, and so read the points twice.
-        .where(F.col(CHUNK).isNotNull())
-        .withColumn("weight", decay(length - F.pmod(time, F.lit(length))))
-        .withColumn("share", (1 - kept) * value * F.col("weight"))
-        .withColumn("local", F.sum("share").over(so_far) / F.col("weight"))
-    )
-    summaries = smoothed.groupBy("measurement", CHUNK).agg(
-        F.min_by(value, time).alias("first"),
-        F.max_by("local", time).alias("local"),
-        F.max(time).alias("at"),
-    )
-    recent = Window.partitionBy("measurement").orderBy(CHUNK).rowsBetween(-_CHUNKS_THAT_COUNT, -1)
-    history = F.collect_list(F.struct("first", "local", "at")).over(recent)
-    nothing = F.lit(None).cast("struct<level: double, at: bigint>")
-    carries = summaries.withColumn("history", history).select(
-        "measurement", CHUNK, "first", F.aggregate("history", nothing, advance).alias("before")
-    )
-    level = continued(F.col("before"), F.col("first"), F.col("local"), time)
-    joined = smoothed.join(carries, ["measurement", CHUNK])
-    point_time = F.timestamp_micros(time).alias("point_time")
-    return joined.select("measurement", point_time, "avg_spread", level.alias("ewma_spread"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotegauge import defaults
 from quotegauge.jobs import dashboard
-from quotegauge.operators import series, smoothing
+from quotegauge.operators import exponential, series, smoothing
 from quotegauge.plans import shared_sql as sql
 from quotegauge.plans.parameters import AS_OF, INCIDENT, RECORDING_START
 from quotegauge.sources.tables import POINT_WRITES, recorded_points
@@ -151,4 +151,4 @@ def spread_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
 
 def spread_ewma(spark: SparkSession, folder: str) -> DataFrame:
     """Every series smoothed exponentially with a half-life of 15 seconds."""
-    return smoothing.ewma(recorded_points(spark, folder))
+    return exponential.ewma(recorded_points(spark, folder))

@@ -163,7 +163,6 @@ def read_point_writes(
     spark: SparkSession, path: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
     """The writes in a store of points, or in a plain Parquet log of writes, by time range."""
-    store = Store(spark, path)
-    if store.generations.exist():
-        return store.versions(since, until)
+    if _recorded_layout(spark, path) is not None:
+        return conform(Store.open(spark, path).versions(since, until), POINT_WRITE)
     return in_time_range(spark.read.schema(POINT_WRITE).parquet(path), since, until)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotegauge.functions.numbers import rounded
 from quotegauge.functions.prices import spread_bps
 from quotegauge.operators.ordering import Ordering, greatest_before, previous
 from quotegauge.operators.quotes import tradable
@@ -73,7 +72,7 @@ def start_wide_spread_alerts(
         raise ValueError("clear_below_bps must not exceed raise_above_bps")
     bps = F.col("bps")
     verdict = F.when(bps > raise_above_bps, True).when(bps < clear_below_bps, False)
-    priced = tradable(feed).withColumn("bps", rounded(spread_bps(), 6))
+    priced = tradable(feed).withColumn("bps", F.round(spread_bps(), 6))
     quotes = priced.select("symbol", *_ARRIVAL, "ts_ns", "bps")
     carried, write = CarriedState(progress, _STATE), log.batch_writer()
 

@@ -6,6 +6,7 @@ merge in any order, so those that a late quote bridges are joined when the log i
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,9 +77,12 @@ def start_burst_detector(
     return launch_batches(singles, record, progress, every)
 
 
-def read_bursts(log: Store, min_quotes: int = 10) -> DataFrame:
-    """The runs of at least ``min_quotes`` quotes, each at most a second after the one before."""
-    runs = _merge_within_hours(log.read())
+def read_bursts(log: Store, min_quotes: int = 10, since: datetime | None = None) -> DataFrame:
+    """The runs of at least ``min_quotes`` quotes, each at most a second after the one before.
+
+    With ``since``, older files stay unread, and a burst already under way then may be missed.
+    """
+    runs = _merge_within_hours(log.read(since))
     hour = HOUR * MICROS_PER_SECOND
     may_cross = (F.pmod(F.unix_micros("burst_start"), F.lit(hour)) <= _MAX_GAP_MICROS) | (
         F.pmod(F.unix_micros("burst_end"), F.lit(hour)) >= hour - _MAX_GAP_MICROS

@@ -1,5 +1,7 @@
 """Per-second spread statistics in which a redelivered quote counts once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +62,6 @@ def start_distinct_stats(
         return launch_batches(_new_quotes(feed, lateness_seconds), add, progress, every)
 
 
-def read_distinct_stats(store: Store) -> DataFrame:
+def read_distinct_stats(store: Store, since: datetime | None = None) -> DataFrame:
     """The four metrics per symbol and second, over the distinct quotes seen so far."""
-    return store.read().groupBy("symbol", "window_start").agg(*merged_metrics())
+    return store.read(since).groupBy("symbol", "window_start").agg(*merged_metrics())

@@ -9,7 +9,7 @@ import pytest
 
 from quotegauge.models import comovement
 from quotegauge.models.components import connected_components
-from quotegauge.operators.smoothing import ewma
+from quotegauge.operators.exponential import ewma
 from quotegauge.plans import charts, research, shared_sql, spreads
 from quotegauge.schemas import POINT_WRITE
 from quotegauge.session import TASK_GROUP_ROWS

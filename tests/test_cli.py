@@ -57,6 +57,15 @@ def test_import_repair_and_roll_up(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(shown).select("n_points", "sample_size"), [(2, 5)])
 
 
+def test_the_store_of_many_subscriptions_can_be_charted(spark, tmp_path, capsys):
+    subscription = {"measurement": "desk", "symbol": "AAA", "started_at": T0}
+    subscriptions = drop_file(tmp_path / "subscriptions", [subscription], SUBSCRIPTION)
+    quotes, store = drop_file(tmp_path / "quotes", [quote(0)]), str(tmp_path / "store")
+    main(["follow", quotes, subscriptions, store, str(tmp_path / "progress")], spark)
+    main(["chart", store, "--measurement=desk", "--as-of=2024-01-02"], spark)
+    assert "0.25" in capsys.readouterr().out
+
+
 def test_a_monitor_fills_a_store_that_can_be_shown(spark, tmp_path, capsys):
     quotes, store = drop_file(tmp_path / "quotes", [quote(0, ask=101.0)]), str(tmp_path / "store")
     main(["monitor", "alerts", quotes, store, str(tmp_path / "progress")], spark)
