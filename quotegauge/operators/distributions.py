@@ -81,6 +81,7 @@ def daily_shift(quotes: DataFrame) -> DataFrame:
     )
     ranks = cut_lineage(value_ranks(ticks, _SYMBOL_DAY, "ticks"))
     median = interpolated_quantile("ticks", 0.5) / TICKS_PER_DOLLAR
+    # This window sees one row per symbol and day.
     by_date = Window.partitionBy("symbol").orderBy("quote_date")
     days = (
         ranks.groupBy(*_SYMBOL_DAY)

@@ -37,6 +37,7 @@ def daily_ranking(quotes: DataFrame) -> DataFrame:
             F.avg(lots).alias("avg_depth"),
         )
     )
+    # By now a date has one row per symbol.
     tightest_first = Window.partitionBy("quote_date").orderBy(F.round("avg_bps", 6))
     return days.withColumn("tight_rank", F.rank().over(tightest_first))
 
@@ -55,6 +56,7 @@ def intraday_profile(quotes: DataFrame, slot_minutes: int = 5) -> DataFrame:
         F.count("*").alias("n_days"),
         F.avg("avg_bps").alias("avg_bps"),
     )
+    # A symbol has no more rows than a day has slots.
     usual = F.avg("avg_bps").over(Window.partitionBy("symbol"))
     return slots.withColumn("relative_level", F.try_divide("avg_bps", usual))
 
@@ -70,6 +72,7 @@ def widest_seconds(quotes: DataFrame, top: int = 10) -> DataFrame:
         )
         .withColumn("quote_date", utc_date("window_start"))
     )
+    # Spark applies the rank's limit before the shuffle, too, so only each task's leaders move.
     day = Window.partitionBy("symbol", "quote_date")
     rank = F.row_number().over(day.orderBy(F.desc("max_spread"), "window_start"))
     ranked = seconds.select(

@@ -33,6 +33,7 @@ def estimated_price_pairs(quotes: DataFrame) -> DataFrame:
         .groupBy("symbol", utc_date_of_nanos("ts_ns").alias("quote_date"))
         .agg(F.count("*").alias("n_quotes"), pairs.alias("pairs"))
     )
+    # One sketch per symbol and day is merged, so earlier quotes are never read again.
     so_far = F.hll_union_agg("pairs").over(Window.partitionBy("symbol").orderBy("quote_date"))
     return days.select(
         "symbol",

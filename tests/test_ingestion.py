@@ -88,6 +88,12 @@ def test_instalments_hold_every_row_once_and_in_order(spark, values):
     assert [arrival for part in parts for arrival in ascending(part)] == ascending(values)
 
 
+@pytest.mark.parametrize("parts", [1, 2, 3])
+def test_instalments_are_of_similar_size(spark, parts):
+    sizes = [part.count() for part in instalments(spark.range(600), "id", parts)]
+    assert sizes == pytest.approx([600 / parts] * parts, rel=0.1)
+
+
 def test_a_kafka_subscription_is_configured_and_renamed(spark):
     # A stand-in for the connector, which needs a broker.
     columns = (

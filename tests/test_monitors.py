@@ -154,11 +154,13 @@ def test_a_second_is_compared_again_when_the_other_side_catches_up(
     assert_same_rows(seen, [(at(0), expected), (at(50), "feed"), (at(100), "topic")])
 
 
-@pytest.mark.parametrize(("lateness", "expected"), [(None, 2.0), (1, 1.0)])
-def test_a_minute_is_held_against_the_usual_spread(spark, monitor, lateness, expected):
+@pytest.mark.parametrize(
+    ("low", "lateness", "expected"), [(0.125, None, 2.0), (0.125, 1, 1.0), (-0.375, None, None)]
+)
+def test_a_minute_is_held_against_the_usual_spread(spark, monitor, low, lateness, expected):
     subscription = {"measurement": "desk", "symbol": "AAA", "started_at": EPOCH}
     followed = frame(spark, [subscription], SUBSCRIPTION)
-    history = [point(-3, 0.125), point(-2, NAN), point(-1, 0.375), point(0, 9.0)]
+    history = [point(-3, low), point(-2, NAN), point(-1, 0.375), point(0, 9.0)]
     usual = live_tables.usual_spreads(frame(spark, history, POINT_WRITE), at(0))
 
     def start(feed, store, progress):
@@ -198,6 +200,13 @@ def test_alerts_keep_their_state_across_batches_and_replays(monitor):
     )
 
 
+def test_a_spread_exactly_on_a_threshold_changes_nothing(monitor):
+    log, deliver = monitor(alerts.start_wide_spread_alerts, alerts.ALERTS)
+    halves = [0.25, 0.26, 0.125, 0.12]
+    deliver(quote(second, 100 - half, 100 + half) for second, half in enumerate(halves))
+    assert_same_rows(log.read().select("bps", "alert"), [(52.0, "raised"), (24.0, "cleared")])
+
+
 def test_a_silence_is_reported_once_while_open_and_again_when_it_ends(monitor):
     store, deliver = monitor(silences.start_silence_monitor, silences.SILENCES)
     deliver([quote(0), quote(60, symbol="BBB")])
