@@ -9,8 +9,8 @@ from quotegauge.functions.clock import HOUR, truncate, utc_date_of_nanos
 from quotegauge.functions.prices import spread_bps
 from quotegauge.operators.quotes import tradable
 
-# A rank error of 1 / 2,000.
-_QUANTILE_ACCURACY = 2_000
+# A rank error of 1 / 1,000.
+_QUANTILE_ACCURACY = 1_000
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_LOG_REGISTERS = 14
 # A count is off by at most 3.5 / 4,000 of its hour's quotes.

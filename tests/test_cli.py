@@ -11,7 +11,8 @@ from quotegauge.sources.store import Store
 from tests.builders import T0, at, drop_file, nanos, quote
 from tests.comparison import assert_same_rows
 
-SETTINGS = Path(__file__).parent.parent / "examples" / "folders.toml"
+ROOT = Path(__file__).parent.parent
+SETTINGS = ROOT / "examples" / "folders.toml"
 
 
 def test_run_compact_chart_and_export(spark, tmp_path, capsys):
@@ -79,6 +80,11 @@ def test_a_mistyped_store_is_an_error(spark, tmp_path, capsys):
     assert "there is no store" in capsys.readouterr().err
 
 
+def test_every_plan_is_documented():
+    text = (ROOT / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in all_plans() if f"| `{name}` |" not in text] == []
+
+
 def test_plans_are_listed_and_run_by_name(spark, awkward, capsys):
     main(["plans"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())

@@ -6,6 +6,10 @@ import pytest
 
 from quotegauge.plans import audits, charts, delivery, market, spreads
 from quotegauge.plans.catalog import all_plans
+from quotegauge.sources.store import Store
+from quotegauge.sources.tables import TOPIC_RECORDS
+from quotegauge.sources.topics import FolderTopic
+from quotegauge.streaming.spread_job import start_spread_job
 
 REPORT_MODULES = {module.__name__ for module in (audits, charts, market, spreads)}
 REPORTS = [plan for plan in all_plans().values() if plan.__module__ in REPORT_MODULES]
@@ -39,6 +43,17 @@ def test_the_main_query_filters_at_the_scan_and_shuffles_once(shape):
     assert shuffles(text) == 1
 
 
+def test_a_stream_reads_only_its_topic_and_the_payload(spark, awkward, tmp_path, capsys):
+    topic, store = FolderTopic(TOPIC_RECORDS.path(awkward)), Store(spark, str(tmp_path / "store"))
+    query = start_spread_job(spark, topic, store, str(tmp_path / "progress"))
+    query.awaitTermination()
+    query.explain()
+    text = capsys.readouterr().out
+    assert "EqualTo(topic,raw-data)" in text
+    assert "ReadSchema: struct<topic:string,msg_value:binary>" in text
+    assert all(len(list(day.glob("*.parquet"))) == 1 for day in tmp_path.glob("store/*/date=*"))
+
+
 def test_a_payload_is_parsed_once_and_for_three_fields_only(shape):
     typed_parse = r"from_json\(StructField\(values,ArrayType\(StructType\((.*?)\),true\),true\)"
     [fields] = re.findall(typed_parse, shape(delivery.spread_stats_1s))
