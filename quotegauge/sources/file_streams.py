@@ -1,4 +1,4 @@
-"""Folders of files as streams, in batches of bounded size."""
+"""Folders of files at either end of a stream."""
 
 import re
 from collections.abc import Mapping
@@ -34,3 +34,12 @@ def stream_files(
         batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
         chosen.setdefault("maxBytesPerTrigger", str(batch_bytes))
     return spark.readStream.format(file_format).schema(schema).options(**chosen).load(path)
+
+
+def require_own_output(spark: SparkSession, output: str, progress: str) -> None:
+    """Refuse to start a new stream on an output that recognises batches by their number.
+
+    The new stream would count from zero again, and its first batches would pass for repeats.
+    """
+    if filesystem.child_names(spark, output) and not filesystem.child_names(spark, progress):
+        raise ValueError(f"{output} was written by another run; use its progress or a new folder")

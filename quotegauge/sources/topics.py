@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotegauge import defaults
 from quotegauge.functions.clock import as_utc
 from quotegauge.schemas import TOPIC_RECORD
-from quotegauge.sources.file_streams import stream_files
+from quotegauge.sources.file_streams import require_own_output, stream_files
 
 
 class Topic(Protocol):
@@ -28,8 +28,8 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession, skip_to: datetime | None = None) -> DataFrame:
         """The records as a stream, from the beginning."""
 
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
-        """A writer that appends each ``msg_value`` as a record without a key."""
+    def publisher(self, payloads: DataFrame, progress: str) -> DataStreamWriter:
+        """A writer of each ``msg_value`` as a keyless record, for the job with this progress."""
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,8 @@ class FolderTopic:
         records = stream_files(spark, self.path, TOPIC_RECORD, options=self.options)
         return records.where(F.col("topic") == self.name)
 
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
+    def publisher(self, payloads: DataFrame, progress: str) -> DataStreamWriter:
+        require_own_output(payloads.sparkSession, self.path, progress)
         records = payloads.select(
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -110,7 +111,7 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self._source_options(skip_to))
         return from_kafka_columns(reader.load())
 
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
+    def publisher(self, payloads: DataFrame, progress: str) -> DataStreamWriter:
         address = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         values = payloads.select(F.col("msg_value").alias("value"))
         return values.writeStream.format("kafka").options(**{**address, **self.options})

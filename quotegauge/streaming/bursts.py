@@ -16,6 +16,7 @@ from quotegauge.functions.clock import HOUR, MICROS_PER_SECOND, micros_between,
 from quotegauge.functions.numbers import finite
 from quotegauge.functions.prices import spread
 from quotegauge.operators.quotes import identified, with_event_time
+from quotegauge.sources.file_streams import require_own_output
 from quotegauge.sources.store import Layout, Store
 from quotegauge.streaming.launch import launch_batches
 
@@ -62,6 +63,7 @@ def start_burst_detector(
     feed: DataFrame, log: Store, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Log each batch's runs in a store of ``QUOTE_RUNS`` that belongs to ``progress``."""
+    require_own_output(feed.sparkSession, log.path, progress)
     singles = with_event_time(identified(feed)).select(
         "symbol",
         F.col("event_time").alias("burst_start"),

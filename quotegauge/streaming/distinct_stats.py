@@ -11,6 +11,7 @@ from quotegauge.operators.quotes import QUOTE_IDENTITY, identified, with_event_t
 from quotegauge.operators.spread_stats import merged_metrics, partial_metrics
 from quotegauge.schemas import PRICE_COLUMNS
 from quotegauge.session import default_settings
+from quotegauge.sources.file_streams import require_own_output
 from quotegauge.sources.store import Layout, Store
 from quotegauge.streaming.launch import launch_batches
 
@@ -53,6 +54,7 @@ def start_distinct_stats(
     Copies are recognised however far apart they arrive, which keeps every distinct quote in
     state. ``lateness_seconds`` forgets older quotes and ignores those that arrive later still.
     """
+    require_own_output(feed.sparkSession, store.path, progress)
 
     def add(quotes: DataFrame, batch_id: int) -> None:
         seconds = quotes.groupBy("symbol", truncate_nanos("ts_ns").alias("window_start"))

@@ -22,7 +22,7 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Publish the chosen symbols' quotes from a stream as JSON records without a key."""
     payloads = encode_quotes(select_symbols(conform(feed, QUOTE), symbols))
-    return launch(feed.sparkSession, topic.publisher(payloads), progress, every)
+    return launch(feed.sparkSession, topic.publisher(payloads, progress), progress, every)
 
 
 def start_capture_loader(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotegauge.session import PARQUET_SETTINGS, default_settings, overridden_settings
+from quotegauge.sources.file_streams import require_own_output
 from quotegauge.sources.store import BatchWriter
 
 # Keeping late quotes means keeping every window, so state lives on disk rather than on the heap,
@@ -72,5 +73,6 @@ def launch_appends(
     rows: DataFrame, path: str, partition_by: list[str], progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each row exactly once to a Parquet table, through Spark's file sink."""
+    require_own_output(rows.sparkSession, path, progress)
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     return launch(rows.sparkSession, writer, progress, every)

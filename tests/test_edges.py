@@ -38,6 +38,11 @@ def test_a_baseline_has_a_deviation_from_its_second_point_on(spark):
     assert_same_rows(baselines, [(None, None), (1.0, None), (2.0, math.sqrt(2))])
 
 
+def test_autocorrelation_is_null_if_one_side_is_flat(spark):
+    points = frame(spark, [point(0), point(1), point(2), point(3, 0.9)], POINT_WRITE)
+    assert rows_of(series.autocorrelation(points)) == [("desk", 1, 3, None)]
+
+
 def test_histogram_bins_ignore_floating_point_noise(spark):
     prices = [(100.0, 100.02), (0.5001, 0.5), (1e9, 1.0), (1.0, 1e9)]
     bins = distributions.cent_histogram(frame(spark, [quote(None, *pair) for pair in prices]))

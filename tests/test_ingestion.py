@@ -33,6 +33,15 @@ def test_ingestion_resumes_without_losing_or_doubling_records(spark, tmp_path):
     assert_same_rows(times, [(nanos(at(second)),) for second in (0, 0, 2)])
 
 
+def test_a_job_without_its_progress_does_not_publish_to_its_old_folder(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    feed = Feed(drop_file(tmp_path / "feed", [quote(0)])).stream(spark)
+    start_ingestion(feed, "AAA", topic, str(tmp_path / "progress")).awaitTermination()
+    drop_file(tmp_path / "feed", [quote(1)])
+    with pytest.raises(ValueError, match="another run"):
+        start_ingestion(feed, "AAA", topic, str(tmp_path / "new-progress"))
+
+
 def test_a_backlog_goes_in_batches_and_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
     folder, topic = tmp_path / "feed", FolderTopic(str(tmp_path / "topic"))
 
@@ -119,7 +128,7 @@ def test_a_kafka_subscription_is_configured_and_renamed(spark):
 
 def test_a_kafka_publisher_sends_values_without_keys(spark):
     payloads = MagicMock()
-    KafkaTopic("broker.example.com:9092", "quotes").publisher(payloads)
+    KafkaTopic("broker.example.com:9092", "quotes").publisher(payloads, "progress")
     sent = spark.createDataFrame([], "msg_value binary").select(*payloads.select.call_args.args)
     assert sent.columns == ["value"]
     writer = payloads.select.return_value.writeStream.format
