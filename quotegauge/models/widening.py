@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotegauge.functions.clock import utc_date_of_nanos
+from quotegauge.functions.clock import DAY, NANOS_PER_SECOND, utc_date_of_nanos
 from quotegauge.functions.numbers import clamped, rounded
 from quotegauge.functions.prices import spread_ticks
 from quotegauge.models.linear import feature_vector, linear_score
@@ -79,7 +79,6 @@ def _examples(quotes: DataFrame) -> DataFrame:
     return rows.where(F.col("after").isNotNull()).select(
         "quote_id",
         "symbol",
-        "quote_date",
         (F.col("after") > ticks).alias("widened"),
         _on_grid(size - usual).alias("excess"),
         _on_grid(size - F.log1p(F.coalesce("before", ticks))).alias("move"),
@@ -92,20 +91,41 @@ def _terms() -> list[Column]:
     return [*(F.col(name).cast("double") for name in _INPUTS), F.abs("excess"), F.abs("move")]
 
 
-def predict_widenings(quotes: DataFrame, train_before: date) -> WideningTest:
-    """Learn from the UTC dates before ``train_before``, and score the quotes from then on."""
-    examples = cut_lineage(_examples(quotes))
-    in_training = F.col("quote_date") < train_before
+@dataclass(frozen=True)
+class WideningModel:
+    """What was learned. Without coefficients it predicts the training ``share`` throughout."""
+
+    share: float
+    coefficients: tuple[float, ...] = ()
+    intercept: float = 0.0
+
+    def score(self, quotes: DataFrame) -> DataFrame:
+        """Each quote that has a successor on its date, with the outcome and its probability."""
+        probability = F.lit(self.share)
+        if self.coefficients:
+            log_odds = linear_score(_terms(), self.coefficients, self.intercept)
+            probability = 1 / (1 + F.exp(-log_odds))
+        scored = _examples(quotes).withColumn("probability", probability)
+        return scored.select("quote_id", "symbol", "widened", "probability")
+
+
+def fit_widening(quotes: DataFrame) -> WideningModel:
+    """Learn from all of ``quotes``. If they don't show both outcomes, the model is a constant."""
     label = F.col("widened").cast("double").alias("label")
-    cells = cut_lineage(examples.where(in_training).groupBy(*_INPUTS, label).count())
+    cells = cut_lineage(_examples(quotes).groupBy(*_INPUTS, label).count())
     share = cells.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
+    if share is None:
+        return WideningModel(0.5)
+    if share in (0, 1):
+        return WideningModel(share)
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=_TOLERANCE)
+    fitted = learner.fit(cells.select(feature_vector(_terms()), "label", "count"))
+    return WideningModel(share, tuple(fitted.coefficients), fitted.intercept)
 
-    probability = F.lit(0.5 if share is None else share)
-    if share is not None and 0 < share < 1:
-        learner = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=_TOLERANCE)
-        model = learner.fit(cells.select(feature_vector(_terms()), "label", "count"))
-        probability = 1 / (1 + F.exp(-linear_score(_terms(), model.coefficients, model.intercept)))
-    scored = examples.where(~in_training).select(
-        "quote_id", "symbol", "widened", probability.alias("probability")
-    )
-    return WideningTest(scored, 0.5 if share is None else share)
+
+def predict_widenings(quotes: DataFrame, train_before: date) -> WideningTest:
+    """Learn from the UTC dates before ``train_before``, and score the quotes from then on."""
+    boundary = F.unix_date(F.lit(train_before)) * (DAY * NANOS_PER_SECOND)
+    model = fit_widening(quotes.where(F.col("ts_ns") < boundary))
+    scored = model.score(quotes.where(F.col("ts_ns") >= boundary))
+    return WideningTest(cut_lineage(scored), model.share)
