@@ -147,7 +147,10 @@ class Ordering:
         )
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold, at the price of one shuffle that repeated calls share."""
+        """Add one column per fold, at the price of one shuffle that repeated calls share.
+
+        ``rows`` are read a second time for the carries, so save them first if they are costly.
+        """
         rows = self._sliced(rows)
         annotated = self.annotate_slices(rows, **folds)
         carried = dict.fromkeys(folds, F.lit(None))
@@ -174,6 +177,7 @@ class Ordering:
         summaries = rows.groupBy(_SLICE, *self.keys).agg(
             *[self._summary(fold).alias(name) for name, fold in folds.items()]
         )
+        # This window spans a whole sequence, but sees only one row for each of its slices.
         beyond = [
             fold.aggregate(F.col(name)).over(_one_side(fold, self.keys, [_SLICE])).alias(name)
             for name, fold in folds.items()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotegauge.functions.clock import utc_date
 from quotegauge.operators.ordering import Ordering, previous, total_before
 from quotegauge.schemas import METRICS, POINT_KEY, SPREAD_METRICS
+from quotegauge.session import cut_lineage
 
 _VERDICTS = ("agreeing", "differing", "undercounted", "overcounted", "missing", "unexpected")
 # Means of the same quotes may differ this much through the order of addition alone.
@@ -17,7 +18,9 @@ def revision_audit(writes: DataFrame) -> DataFrame:
 
     A falling ``sample_size`` is the mark of a writer that lost its state.
     """
-    versions = writes.groupBy(*POINT_KEY, "batch_id", *METRICS).agg(F.count("*").alias("n_writes"))
+    versions = cut_lineage(
+        writes.groupBy(*POINT_KEY, "batch_id", *METRICS).agg(F.count("*").alias("n_writes"))
+    )
     fields = F.struct(*METRICS)
     rows = Ordering.of(writes, POINT_KEY, ["batch_id"]).annotate(
         versions, n_older=total_before(F.lit(1)), older=previous(fields)
