@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotegauge.sources.tables import ALL_TABLES
-
 TOLERANCE = 1e-9
 
 
@@ -54,8 +52,7 @@ def assert_same_rows(actual, expected) -> None:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a recording."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = table.path(folder)
-            files = f"{path}/*.parquet" if Path(path).is_dir() else path
-            connection.read_parquet(files).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
