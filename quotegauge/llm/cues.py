@@ -1,46 +1,59 @@
 """A noisy-OR classifier over cues: words, and beginnings of words, that mark a text.
 
-Each cue that is present is a separate chance for the text to be positive. One insult is enough
-however long the text, and harmless words neither dilute it nor add up to an alarm.
+Each cue that is present is a separate chance for the text to be positive. One plain insult is
+enough however long the text, and harmless words don't add up to an alarm. A word that also has
+innocent uses can be a cue only where it is dense.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-_STEM_LENGTHS = (4, 5, 6)
+# A stem, which ends in a space if it is a whole word, and the least share of a text's words that
+# must begin with it. Any share above zero also takes at least two such words.
+Cue = tuple[str, float]
+
+_STEM_LENGTHS = range(3, 8)
+_SHARES = (0.003, 0.01)
 # Imagined texts in which a cue did, and did not, decide the label.
 _PRIOR_HITS, _PRIOR_MISSES = 1.5, 0.5
 _TOLERANCE = 1e-4
 
 
-def cues_in(words: Column) -> Column:
-    """The distinct cues of a text of space-separated words. A whole word ends with a space."""
-    distinct = F.array_remove(F.array_distinct(F.split(words, " ")), "")
+def _cues_met(stem_counts: Counter, words: str) -> Iterator[Cue]:
+    n_words = len(words.split()) if stem_counts.total() > len(stem_counts) else 0
+    for stem, count in stem_counts.items():
+        yield stem, 0.0
+        if count > 1:
+            yield from ((stem, share) for share in _SHARES if count >= share * n_words)
 
-    def of_word(word: Column) -> Column:
-        whole = F.concat(word, F.lit(" "))
-        return F.array(whole, *[F.substring(whole, 1, length) for length in _STEM_LENGTHS])
 
-    return F.array_distinct(F.flatten(F.transform(distinct, of_word)))
+def cues_in(words: str) -> Iterator[Cue]:
+    """Every cue that a text of space-separated words meets, once each."""
+    spaced = [f"{word} " for word in words.split()]
+    counts = Counter(spaced)
+    for length in _STEM_LENGTHS:
+        counts.update([word[:length] for word in spaced if len(word) > length])
+    return _cues_met(counts, words)
 
 
 class CueFinder:
-    """Finds which of some cues a text holds, given spaces around each of its words."""
+    """Finds which of some cues a text meets, given spaces around each of its words."""
 
-    def __init__(self, cues: Sequence[str]):
+    def __init__(self, cues: Sequence[Cue]):
+        self._position = {cue: position for position, cue in enumerate(cues)}
         self._automaton = ahocorasick.Automaton()
-        for position, cue in enumerate(cues):
-            self._automaton.add_word(f" {cue}", position)
+        for stem, _ in cues:
+            self._automaton.add_word(f" {stem}", stem)
         self._automaton.make_automaton()
 
     def positions(self, words: str) -> list[int]:
-        matches = self._automaton.iter(words) if len(self._automaton) else ()
-        return sorted({position for _, position in matches})
+        matches = self._automaton.iter(words) if self._position else ()
+        met = _cues_met(Counter(stem for _, stem in matches), words)
+        return sorted(self._position[cue] for cue in met if cue in self._position)
 
 
 def _log_likelihood(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
@@ -52,12 +65,14 @@ def _log_likelihood(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Evidence:
-    """Where candidate cues occur in a sample.
+    """Where the ``candidates`` occur in a sample, each one of ``n_tried`` cues of its share.
 
-    ``texts`` and ``cues`` pair each positive text with its candidates. Negative texts matter
-    only by how many hold each candidate, and each stands for ``negative_weight`` texts.
+    ``texts`` and ``cues`` pair each positive text with the positions of its candidates. Negative
+    texts matter only by how many meet each candidate, and each stands for ``negative_weight``.
     """
 
+    candidates: Sequence[Cue]
+    n_tried: np.ndarray
     texts: np.ndarray
     cues: np.ndarray
     negatives: np.ndarray
@@ -65,24 +80,43 @@ class Evidence:
     n_negative: int
     negative_weight: float
 
-    def select(self, n_tried: int) -> np.ndarray:
+    def learn(self) -> tuple[dict[Cue, float], float]:
+        """The chance that each cue gives, and that of a text with none.
+
+        A cue that turns out weak merely keeps company with better ones, and is left out.
+        """
+        chosen = self._select()
+        chosen[np.flatnonzero(chosen)] = self._strengths(chosen)[0] > 0.5
+        strengths, base = self._strengths(chosen)
+        names = [self.candidates[at] for at in np.flatnonzero(chosen)]
+        return dict(zip(names, strengths.tolist())), base
+
+    def _select(self) -> np.ndarray:
         """A mask of the candidates to keep, of which the earlier one wins a tie.
 
-        Those stay that chance would not produce among ``n_tried`` cues. Then, while the positive
-        texts that have none of them share a telling cue, the most telling one is added.
+        Those stay that chance would not produce, but only the best of stems that begin with one
+        another. Then, while the positive texts that meet none of them share a telling cue, the
+        most telling one is added.
         """
-        chance = np.log(max(n_tried, 2))
-        unexplained = np.ones(self.n_positive, bool)
-        chosen = self._gains(unexplained) > 1.25 * chance
+        chance = np.log1p(self.n_tried)
+        chosen, unexplained = np.zeros(len(chance), bool), np.ones(self.n_positive, bool)
+        gains, stems, beginnings = self._gains(unexplained), set(), set()
+        for at in sorted(np.flatnonzero(gains > 1.25 * chance), key=lambda at: -gains[at]):
+            stem, _ = self.candidates[at]
+            own = {stem[: length + 1] for length in range(len(stem))}
+            if stem not in beginnings and stems.isdisjoint(own):
+                chosen[at] = True
+                stems.add(stem)
+                beginnings |= own
         while len(chosen):
             unexplained[self.texts[chosen[self.cues]]] = False
-            gains = self._gains(unexplained)
-            if gains.max() <= 0.75 * chance:
+            surplus = self._gains(unexplained) - 0.75 * chance
+            if surplus.max() <= 0:
                 break
-            chosen[gains.argmax()] = True
+            chosen[surplus.argmax()] = True
         return chosen
 
-    def strengths(self, chosen: np.ndarray) -> tuple[np.ndarray, float]:
+    def _strengths(self, chosen: np.ndarray) -> tuple[np.ndarray, float]:
         """By expectation maximisation, the chance that each chosen cue gives, and that of none."""
         kept = chosen[self.cues]
         texts, cues = self.texts[kept], (np.cumsum(chosen) - 1)[self.cues[kept]]

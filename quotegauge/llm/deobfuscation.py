@@ -40,8 +40,8 @@ LOOKALIKES = {
 
 # The channel, in nats: how surprising it is that a character was written for each purpose.
 _LOOKALIKE_COST = 2.0
-_DOUBLING_COST = 4.0
-_FURTHER_REPEAT_COST = 0.3
+_DOUBLING_COST = 8.0
+_STRETCHING_COST = 0.3
 _SPACER_COST = 1.0
 _DIGIT_OR_SIGN_COST = 6.0
 _PUNCTUATION_COST = 2.0
@@ -61,20 +61,22 @@ def _kind(character: str) -> int:
     return _SPACE if character.isspace() else _MARK
 
 
-def readings(earlier: str, written: str) -> Iterator[tuple[str, float]]:
-    """What a character may mean after the two before it: a letter, a word break, or nothing."""
+def readings(word: str, position: int) -> Iterator[tuple[str, float]]:
+    """What one character may mean, at what cost: a letter, a word break, or nothing."""
+    written, earlier = word[position], word[max(position - 1, 0) : position]
     kind = _kind(written)
     if kind == _LETTER:
         yield written, 0.0
     elif kind == _DIGIT_OR_SIGN:
-        yield " ", _PUNCTUATION_COST if earlier[-1:].isdigit() else _DIGIT_OR_SIGN_COST
+        yield " ", _PUNCTUATION_COST if earlier.isdigit() else _DIGIT_OR_SIGN_COST
     else:
         yield " ", _PUNCTUATION_COST if kind == _MARK else 0.0
         yield "", _SPACER_COST + (_PUNCTUATION_COST if kind == _MARK else 0.0)
     for letter in LOOKALIKES.get(written, ""):
         yield letter, _LOOKALIKE_COST
-    if earlier.endswith(written):
-        yield "", _FURTHER_REPEAT_COST if earlier == written * 2 else _DOUBLING_COST
+    if earlier == written:
+        is_stretched = written * 3 in word[max(position - 2, 0) : position + 2]
+        yield "", _STRETCHING_COST if is_stretched else _DOUBLING_COST
 
 
 def _doubtful(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -111,16 +113,16 @@ class Restorer:
         Fewer letters than a context holds mean that the word begins or ends there.
         """
         paths = {before: (0.0, None)}
-        earlier = before[-2:]
-        for written in stretch:
+        word = before + stretch
+        for position in range(len(before), len(word)):
             extended = {}
-            for meant, channel_cost in readings(earlier, written):
+            for meant, channel_cost in readings(word, position):
                 for history, (cost, trail) in paths.items():
                     state, surprise = self._follow(history, meant)
                     total = cost + channel_cost + surprise
                     if state not in extended or total < extended[state][0]:
                         extended[state] = (total, (meant, trail) if meant else trail)
-            paths, earlier = extended, earlier[-1:] + written
+            paths = extended
         ending = after if len(after) == _CONTEXT else after + " "
         best = min(paths, key=lambda history: paths[history][0] + self._follow(history, ending)[1])
         letters, trail = [], paths[best][1]

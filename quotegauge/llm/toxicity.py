@@ -1,9 +1,10 @@
 """Score texts for toxicity after undoing leetspeak, spacing and repetition."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -11,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotegauge.llm.arrays import portions
 from quotegauge.llm.char_model import CharModel, count_grams, gram_hashes
-from quotegauge.llm.cues import CueFinder, Evidence, cues_in
+from quotegauge.llm.cues import Cue, CueFinder, Evidence, cues_in
 from quotegauge.llm.deobfuscation import Restorer
 from quotegauge.llm.frames import sample_per_label
 from quotegauge.llm.simhash import shingle_hashes
-from quotegauge.llm.tasks import PerWorker, with_python_columns
+from quotegauge.llm.tasks import PORTION_BYTES, PerWorker, with_python_columns
 from quotegauge.session import cached, cut_lineage
 
 _SKETCH_WORDS = 5
@@ -57,26 +59,40 @@ def _restored_originals(sample: DataFrame, model: CharModel) -> tuple[DataFrame,
     return restored.join(F.broadcast(keys), "key", "left_semi"), Counter(originals.values())
 
 
-def _candidates(originals: DataFrame, clean_weight: float, limit: int) -> tuple[pd.DataFrame, int]:
-    """The commonest cues that are mostly in toxic texts, and how many cues were considered."""
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _count_cues(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for part in portions(frame["words"].str.len().to_numpy(), PORTION_BYTES):
+            for label, texts in frame.iloc[part].groupby("label")["words"]:
+                counts = Counter(chain.from_iterable(map(cues_in, texts)))
+                cues = pd.DataFrame(list(counts), columns=["stem", "share"])
+                yield cues.assign(label=label, n=list(counts.values()))
+
+
+def _candidates(originals: DataFrame, clean_weight: float, limit: int) -> pd.DataFrame:
+    """The commonest cues that are mostly in toxic texts; of equals, the longer stem comes first."""
+    toxic, clean, is_toxic = F.col("toxic"), F.col("clean"), F.col("label").cast("long")
     counts = (
-        originals.select("label", F.explode(cues_in(F.col("words"))).alias("cue"))
-        .groupBy("cue")
-        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-        .where(toxic + clean > 1)
+        originals.select("label", "words")
+        .mapInPandas(_count_cues, "stem string, share double, label boolean, n long")
+        .groupBy("stem", "share")
+        .agg(F.sum(F.col("n") * is_toxic).alias("toxic"), F.sum("n").alias("n"))
+        .where(F.col("n") > 1)
+        .withColumn("clean", F.col("n") - toxic)
     )
     with cached(counts):
         promising = counts.where((toxic > 1) & (toxic > clean_weight * clean))
-        ranked = promising.orderBy(toxic.desc(), F.length("cue"), "cue").limit(limit)
-        return ranked.toArrow().to_pandas(), counts.count()
+        ranked = promising.orderBy(toxic.desc(), F.length("stem").desc(), "stem", "share")
+        candidates = ranked.limit(limit).toArrow().to_pandas()
+        n_tried = dict(counts.groupBy("share").count().collect())
+    return candidates.assign(n_tried=candidates["share"].map(n_tried))
 
 
 def _learn_cues(
     originals: DataFrame, sizes: Counter, clean_weight: float, max_cues: int
-) -> tuple[dict[str, float], float]:
-    candidates, n_tried = _candidates(originals, clean_weight, max_cues)
-    finder = PerWorker(originals.sparkSession, partial(CueFinder, candidates["cue"].tolist()))
+) -> tuple[dict[Cue, float], float]:
+    candidates = _candidates(originals, clean_weight, max_cues)
+    cues = list(zip(candidates["stem"], candidates["share"]))
+    finder = PerWorker(originals.sparkSession, partial(CueFinder, cues))
 
     def compute(texts: pa.Array) -> list:
         return [[finder.get().positions(words) for words in texts.to_pylist()]]
@@ -84,6 +100,8 @@ def _learn_cues(
     toxic = with_python_columns(originals.where("label"), "held array<long>", compute, F.col("words"))
     held = toxic.select("held").toArrow()["held"].combine_chunks()
     evidence = Evidence(
+        candidates=cues,
+        n_tried=candidates["n_tried"].to_numpy(float),
         texts=held.value_parent_indices().to_numpy(),
         cues=held.flatten().to_numpy(),
         negatives=candidates["clean"].to_numpy(),
@@ -91,13 +109,11 @@ def _learn_cues(
         n_negative=sizes[False],
         negative_weight=clean_weight,
     )
-    chosen = evidence.select(n_tried)
-    strengths, base_rate = evidence.strengths(chosen)
-    return dict(zip(candidates["cue"][chosen], strengths.tolist())), base_rate
+    return evidence.learn()
 
 
-def _expecting(cues: Mapping[str, float], counts: pd.DataFrame) -> CharModel:
-    grams = [gram for cue in cues for gram in gram_hashes(cue).view(np.int64)]
+def _expecting(cues: Mapping[Cue, float], counts: pd.DataFrame) -> CharModel:
+    grams = [gram for stem, _ in cues for gram in gram_hashes(stem).view(np.int64)]
     weight = 1 + int(_CUE_SHARE * counts["n"].sum() / max(len(grams), 1))
     extra = pd.DataFrame({"gram": np.array(grams, np.int64), "n": weight})
     return CharModel.fit(pd.concat([counts[["gram", "n"]], extra]))
@@ -108,7 +124,7 @@ class ToxicityModel:
     """The language model that restores texts, and the chance of toxicity that each cue gives."""
 
     characters: CharModel
-    cues: Mapping[str, float]
+    cues: Mapping[Cue, float]
     base_rate: float
 
     @classmethod
@@ -154,6 +170,6 @@ class ToxicityModel:
         def compute(texts: pa.Array) -> list:
             found = list(map(finder.get().positions, restorer.get().restore(texts.to_pylist())))
             scores = [1 - base_miss * misses[held].prod() for held in found]
-            return [scores, [[cues[at].strip() for at in held] for held in found]]
+            return [scores, [sorted({cues[at][0].strip() for at in held}) for held in found]]
 
         return with_python_columns(docs, "toxicity double, toxic_cues array<string>", compute)
