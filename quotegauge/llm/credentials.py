@@ -25,7 +25,8 @@ class Rule:
     """One kind of part: the leftmost, non-overlapping matches of ``pattern``.
 
     A match is dropped if its last group, or all of it where there is no group, is shorter than
-    ``min_length``. The pattern must mean the same to Python and to RE2, which screens the texts.
+    ``min_length``. The span is the group named ``part``, or else the whole match. The pattern
+    must mean the same to Python and to RE2, which screens the texts.
     """
 
     kind: str
@@ -59,10 +60,11 @@ WEAK_RULES = (
         rf"{_SET_TO}[\w.@-]{{2,}}",
         is_secret=False,
     ),
+    Rule("identifier", r"://(?P<part>[^\s:/@]+):[^\s/@]+@", is_secret=False),
+    Rule("endpoint", r"://(?:[^\s/@]*@)?(?P<part>[\w.-]+(?::\d{2,5}\b)?)", is_secret=False),
     Rule(
         "endpoint",
-        r"(?i)\b[a-z][a-z0-9+]{1,15}://[\w.-]+(?::\d{2,5}\b)?"
-        rf"|(?:\b|_)(?:host(?:name)?|server|endpoint){_SET_TO}[\w.:/-]{{3,}}"
+        rf"(?i)(?:\b|_)(?:host(?:name)?|server|endpoint){_SET_TO}[\w.:/-]{{3,}}"
         r"|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b",
         is_secret=False,
     ),
@@ -72,8 +74,8 @@ WEAK_RULES = (
         rf"""{_SET_TO}[^\s"',;\[]{{3,}}""",
         is_secret=True,
     ),
-    Rule("url_password", r":[^\s:/@]{3,128}@[\w.-]+", is_secret=True),
-    Rule("opaque", r"[A-Za-z0-9+/]{40,}={0,2}", is_secret=True),
+    Rule("passphrase", r"://[^\s:/@]*:(?P<part>[^\s/@\[]{3,})@", is_secret=True),
+    Rule("opaque", r"""(?:^|[\s"'=,])(?P<part>[A-Za-z0-9+/]{40,}={0,2})""", is_secret=True),
 )
 
 RULES = STRONG_RULES + WEAK_RULES
@@ -87,10 +89,11 @@ Span = tuple[str, int, int]
 def _parts(text: str, rules: Sequence[Rule]) -> list[tuple[int, int, int]]:
     """(start, position of the rule, end) of every match, in that order."""
     return sorted(
-        (match.start(), position, match.end())
+        (start, position, end)
         for position, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[match.re.groups]) >= rule.min_length
+        for start, end in [match.span(match.re.groupindex.get("part", 0))]
     )
 
 
