@@ -54,7 +54,7 @@ def _dropped_positions(docs: DataFrame, min_documents: int, min_length: int) ->
         salted_lookup(lines, common, "line_hash", salt_by="document")
         .where(doc_id != F.col("keeper"))
         .groupBy("document")
-        .agg(F.collect_list("position"))
+        .agg(F.collect_set("position"))
     )
 
 
