@@ -48,7 +48,7 @@ class Fragmenter:
 
     def __post_init__(self):
         if not _GRAM_BYTES + 2 <= self.length <= _LONGEST_WINDOW:
-            raise ValueError(f"the length must be from {_GRAM_BYTES + 2} to {_LONGEST_WINDOW} bytes")
+            raise ValueError(f"the length must be from {_GRAM_BYTES + 2} to {_LONGEST_WINDOW}")
 
     @property
     def max_windows(self) -> int:
@@ -170,7 +170,8 @@ class Fragmenter:
         """The bytes that each run of repeated windows covers."""
         rows, columns = np.nonzero(np.diff(repeats, axis=1, prepend=False, append=False))
         rows, begin, n_repeated = rows[::2], columns[::2], columns[1::2] - columns[::2]
-        period, copies = (fragments[name][rows].astype(np.int64) for name in ("n_windows", "copies"))
+        period = fragments["n_windows"][rows].astype(np.int64)
+        copies = fragments["copies"][rows].astype(np.int64)
         start = fragments["start"][rows] + begin - fragments["first"][rows]
         unbroken = n_repeated == period
         n_repeated[unbroken] *= copies[unbroken]

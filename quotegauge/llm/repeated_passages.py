@@ -2,6 +2,8 @@
 
 No machine could hold a corpus's suffix array, so suffixes are sampled at anchors and dealt into
 buckets by them (see :mod:`fragments`), and each bucket is sorted alone (see :mod:`suffix_sort`).
+Fragments overlap, so they outweigh the text; the anchors are taken in several passes, and each
+pass frees its shuffle before the next.
 
 Skew is met twice. Each task first sorts its own fragments and sends on only those that may hold a
 window's first occurrence, so a passage that is everywhere leaves a task once per portion. And an
@@ -11,6 +13,7 @@ anchor that a sample shows in very many different contexts is dealt by whole win
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,6 @@ from quotegauge.session import overridden_settings, shuffle_partitions
 
 _SPAN_COLUMNS = "doc_id long, version int, start int, end int"
 _PORTION_FRAGMENTS = 2**18
-_BUCKETS_PER_TASK = 4
 _SAMPLE_SHARE = 1 / 64
 _MAX_HOT_ANCHORS = 2**17
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -38,7 +40,7 @@ def _joined(parts: Iterable[np.ndarray | bytes], dtype: np.dtype) -> np.ndarray:
 
 
 def _sifted_portions(
-    fragmenter: Fragmenter, batches: Iterable[pa.RecordBatch]
+    fragmenter: Fragmenter, batches: Iterable[pa.RecordBatch], turn: int = 0, passes: int = 1
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The result of sifting a task's own documents, a bounded number of fragments at a time."""
     held, n_held = [], 0
@@ -47,8 +49,10 @@ def _sifted_portions(
         _, once = np.unique(np.stack([doc_ids, versions]), axis=1, return_index=True)
         texts = flat_bytes(batch["text"].take(once))
         for fragments in fragmenter.cut(*texts, doc_ids[once], versions[once]):
-            held.append(fragments)
-            if (n_held := n_held + len(fragments)) >= _PORTION_FRAGMENTS:
+            # A key's high half chooses the pass, which leaves the pass's buckets evenly filled.
+            turns = (fragmenter.anchor_keys(fragments) >> 32) % passes
+            held.append(fragments.compress(turns == turn))
+            if (n_held := n_held + len(held[-1])) >= _PORTION_FRAGMENTS:
                 portion, held, n_held = _joined(held, fragmenter.record), [], 0
                 yield fragmenter.sift(portion)
     yield fragmenter.sift(_joined(held, fragmenter.record))
@@ -73,15 +77,28 @@ def _hot_anchors(texts: DataFrame, fragmenter: Fragmenter, hot_fragments: int) -
 
 
 @dataclass(frozen=True)
-class _Buckets:
-    """Both ends of the shuffle. Its rows are compressed parcels of fragments or of settled spans."""
+class _Pass:
+    """One shuffle, whose rows are compressed parcels of fragments or of settled spans."""
 
     fragmenter: Fragmenter
     n_buckets: int
     hot_anchors: np.ndarray
+    turn: int
+    passes: int
 
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans, fragments in _sifted_portions(self.fragmenter, batches):
+    def spans(self, texts: DataFrame) -> DataFrame:
+        """Run this pass and save the spans that it finds."""
+
+        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for spans in self._bucket_spans(batches):
+                yield pa.record_batch({name: spans[name].copy() for name in SPAN.names})
+
+        with overridden_settings(texts.sparkSession, _FREE_SHUFFLE_FILES):
+            parcels = texts.mapInArrow(self._deal, "bucket long, is_settled boolean, parcel binary")
+            return saved(parcels.groupBy("bucket").applyInArrow(settle, _SPAN_COLUMNS), "passages")
+
+    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans, fragments in _sifted_portions(self.fragmenter, batches, self.turn, self.passes):
             spans = merge_spans(spans)
             yield self._parcels(spans, spans["version"])
             keys = self.fragmenter.anchor_keys(fragments)
@@ -92,17 +109,14 @@ class _Buckets:
             for part in portions(n_windows, _PORTION_FRAGMENTS):
                 yield self._parcels(*self.fragmenter.single_windows(hot[part]))
 
-    def settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in self._bucket_spans(batches):
-            yield pa.record_batch({name: spans[name].copy() for name in SPAN.names})
-
     def _parcels(self, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         buckets = keys.astype(np.int64) % self.n_buckets
         # Keeping each document's records together makes them compress better.
         order = np.sort(buckets << 32 | np.arange(len(records))) & 0xFFFFFFFF
         starts, sizes = runs(changes(buckets[order]))
         compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [compress(records.take(order[at : at + n]).tobytes()) for at, n in zip(starts, sizes)]
+        dealt = records.take(order)
+        parcels = [compress(dealt[at : at + size].tobytes()) for at, size in zip(starts, sizes)]
         return pa.record_batch(
             {
                 "bucket": buckets[order[starts]],
@@ -128,26 +142,20 @@ class _Buckets:
 
 
 def _repeated_spans(
-    docs: DataFrame, fragmenter: Fragmenter, bucket_bytes: int, hot_fragments: int
+    docs: DataFrame, fragmenter: Fragmenter, passes: int, bucket_bytes: int, hot_fragments: int
 ) -> DataFrame:
     """Possibly overlapping rows (doc_id, version, start, end) that cover all bytes to remove."""
-    spark = docs.sparkSession
     texts = (
         docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= fragmenter.length))
         .select(identity().alias("document"), F.col("text").cast("binary"))
         .select("document.doc_id", "document.version", "text")
     )
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(math.ceil(n_bytes / bucket_bytes), _BUCKETS_PER_TASK * shuffle_partitions(spark))
-    buckets = _Buckets(fragmenter, n_buckets, _hot_anchors(texts, fragmenter, hot_fragments))
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return buckets.settle(batches)
-
-    # The parcels are several times the size of the text, and are not needed once spans are saved.
-    with overridden_settings(spark, _FREE_SHUFFLE_FILES):
-        parcels = texts.mapInArrow(buckets.deal, "bucket long, is_settled boolean, parcel binary")
-        return saved(parcels.groupBy("bucket").applyInArrow(settle, _SPAN_COLUMNS), "passages")
+    n_needed = math.ceil(n_bytes / passes / bucket_bytes)
+    n_buckets = max(n_needed, shuffle_partitions(docs.sparkSession))
+    hot = _hot_anchors(texts, fragmenter, hot_fragments)
+    found = [_Pass(fragmenter, n_buckets, hot, turn, passes).spans(texts) for turn in range(passes)]
+    return reduce(DataFrame.union, found)
 
 
 def _cut_out(texts: pa.Array, found: pa.Array) -> list:
@@ -162,27 +170,33 @@ def _cut_out(texts: pa.Array, found: pa.Array) -> list:
     for text, n_spans in zip(texts.to_pylist(), counts.tolist()):
         own = slice(done, done := done + n_spans)
         kept.append(b"".join(text[a:b] for a, b in zip([0, *ends[own]], [*starts[own], None])))
-    merged = pa.StructArray.from_arrays([pa.array(at, "int32") for at in (starts, ends)], ["start", "end"])
-    return [kept, split_lists(merged, counts)]
+    merged = pa.record_batch({name: spans[name].copy() for name in ("start", "end")})
+    return [kept, split_lists(merged.to_struct_array(), counts)]
 
 
 def drop_repeated_passages(
-    docs: DataFrame, length: int = 50, bucket_bytes: int = 4 * 2**20, hot_fragments: int = 50_000
+    docs: DataFrame,
+    length: int = 50,
+    passes: int = 3,
+    bucket_bytes: int = 4 * 2**20,
+    hot_fragments: int = 50_000,
 ) -> DataFrame:
     """Add ``kept``, the UTF-8 bytes that stay, and ``removed``, the maximal runs (start, end) lost.
 
     A byte goes if it lies in a string of ``length`` bytes that a document with a smaller id also
     holds. Strings are judged on the input and never cross documents. A cut can fall inside a
-    character, so ``kept`` is binary. The other two parameters size the work and never change the
-    result: a bucket takes the fragments of ``bucket_bytes`` of text, and an anchor with more than
-    about ``hot_fragments`` is spread over all buckets.
+    character, so ``kept`` is binary.
+
+    The other parameters size the work and never change the result. More ``passes`` need less disk
+    but read the texts more often. A bucket takes the fragments of ``bucket_bytes`` of text, and an
+    anchor with more than about ``hot_fragments`` is spread over all buckets.
 
     A null text is empty. Rows that share an id take nothing from each other, and each gets a
     result for its own text. A row with a null id neither loses bytes nor costs others any.
     """
     doc_id, version, found = (spare_name(docs, name) for name in ("doc_id", "version", "found"))
     losses = (
-        _repeated_spans(docs, Fragmenter(length), bucket_bytes, hot_fragments)
+        _repeated_spans(docs, Fragmenter(length), passes, bucket_bytes, hot_fragments)
         .groupBy(F.col("doc_id").alias(doc_id), F.col("version").alias(version))
         .agg(F.collect_list(F.struct("start", "end")).alias(found))
     )
@@ -190,4 +204,5 @@ def drop_repeated_passages(
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     outputs = "kept binary, removed array<struct<start: int, end: int>>"
     joined = keyed.join(losses, [doc_id, version], "left")
-    return with_python_columns(joined, outputs, _cut_out, text, F.col(found)).drop(doc_id, version, found)
+    cut = with_python_columns(joined, outputs, _cut_out, text, F.col(found))
+    return cut.drop(doc_id, version, found)

@@ -34,7 +34,8 @@ class _HashedSuffixes:
         common = np.zeros(len(unequal), np.int64)
         for bit in reversed(range((self._depth - 1).bit_length() if len(unequal) else 0)):
             last = np.minimum(common + (1 << bit), self._depth) - 1
-            common = np.where(self._prefixes[a + last] == self._prefixes[b + last], last + 1, common)
+            agree = self._prefixes[a + last] == self._prefixes[b + last]
+            common = np.where(agree, last + 1, common)
         signs[unequal] = self._bytes[a + common].astype(np.int16) - self._bytes[b + common]
         extensions[unequal] = common
         return signs, extensions
@@ -88,7 +89,8 @@ def sort_suffixes(suffixes: np.ndarray, group_sizes: np.ndarray) -> tuple[np.nda
         order = _mergesort(hashed, group_sizes)
         neighbours = order[followers - 1], order[followers]
         _, extensions = hashed.compare(*neighbours)
-        if np.bincount(order, minlength=len(order)).all() and _holds(suffixes, *neighbours, extensions):
+        is_permutation = np.bincount(order, minlength=len(order)).all()
+        if is_permutation and _holds(suffixes, *neighbours, extensions):
             common = np.full(len(order), -1)
             common[followers] = extensions
             return order, common
