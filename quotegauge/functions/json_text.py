@@ -4,15 +4,22 @@ On its own, ``from_json`` ignores whatever follows the first value and can't tel
 ``10`` unless a schema names the key. The expressions here close both gaps inside the JVM.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
 
 # Every string literal gets this first character before the members of an object are read as text.
 STRING_MARK = "s"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# Outside a string: the spellings of infinity that only Spark's parser takes for numbers.
+_BARE_ODD_INFINITY = r'(?s)\A(?:"(?:[^"\\]++|\\.)*+"|[^"I+]++|I(?!NF)|\+(?!I))*+[I+]'
+
+# The key of the envelope, and of the object that follows the text in it. No sender can know it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def utf8_text(payload: Column) -> Column:
@@ -20,26 +27,25 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_enclosed(text: Column, value_type: DataType) -> Column:
-    """Parse ``text`` inside an envelope whose end is reached only if nothing trails the value.
+def parse_enclosed(text: Column, value_type: StructType | MapType) -> Column:
+    """Parse ``text`` in an array, where a seal comes next only if nothing trails the value.
 
     Take the value out with :func:`enclosed_value`. The envelope's ``flaw`` is set when some part
     of the text could not be converted.
     """
-    envelope = (
-        StructType()
-        .add("values", ArrayType(value_type))
-        .add("closed", BooleanType())
-        .add("flaw", StringType())
-    )
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, envelope, _OPTIONS)
+    if isinstance(value_type, StructType):
+        value_type = StructType(list(value_type)).add(_SEAL, StringType())
+    envelope = StructType().add(_SEAL, ArrayType(value_type)).add("flaw", StringType())
+    is_odd = (text.contains("INF") | text.contains("+I")) & text.rlike(_BARE_ODD_INFINITY)
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"end"}}]}}'))
+    return F.from_json(F.when(~is_odd, enclosed), envelope, _OPTIONS)
 
 
 def enclosed_value(envelope: Column) -> Column:
     """The value in an envelope, or null unless the text was exactly one value."""
-    values = envelope["values"]
-    return F.when(envelope["closed"] & (F.size(values) == 1), F.get(values, 0))
+    values = envelope[_SEAL]
+    is_sealed = (F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull()
+    return F.when(is_sealed, F.get(values, 0))
 
 
 def parse_members(text: Column) -> Column:

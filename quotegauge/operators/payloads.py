@@ -1,5 +1,6 @@
 """Quotes to JSON payloads and back. No payload, however broken, raises an error."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from quotegauge.functions import json_text
 from quotegauge.operators.computed import with_computed
-from quotegauge.schemas import QUOTE, WIRE_QUOTE
+from quotegauge.schemas import PRICE_COLUMNS, QUOTE, WIRE_QUOTE
 
 _WIRE_FIELDS = dict(zip(QUOTE.names, WIRE_QUOTE.fields))
 
-# A price token is a number, or NaN or an infinity, quoted or bare.
-_PRICE_TOKEN = rf'\A(?:-?\d.*|["{json_text.STRING_MARK}](?:NaN|[+-]?Infinity|[+-]INF)"?)\z'
+# A price token is a number, or NaN or an infinity as the encoder spells them, quoted or bare.
+_PRICE_TOKEN = rf'\A(?:-?\d.*|["{json_text.STRING_MARK}](?:NaN|-?Infinity)"?)\z'
 
 
 def quote_json(*leading: str) -> Column:
@@ -55,8 +56,11 @@ def inspect_records(records: DataFrame, columns: Sequence[str] = QUOTE.names) ->
     fields = {name: _WIRE_FIELDS[name] for name in (*columns, "ts_ns")}
     text = json_text.utf8_text(F.col("msg_value"))
     parsed = json_text.parse_enclosed(text, StructType(list(fields.values())))
-    flawed = F.col("_parsed.flaw").isNotNull()
     quote = json_text.enclosed_value(F.col("_parsed"))
+    flawed = F.col("_parsed.flaw").isNotNull()
+    for name in fields.keys() & PRICE_COLUMNS:
+        # Spark reads more strings as an infinity than the encoder writes.
+        flawed |= F.abs(quote[name]).eqNullSafe(math.inf)
     members = F.col("_members")
     is_object = quote.isNotNull() & (~flawed | members.isNotNull())
     rows = (

@@ -26,6 +26,11 @@ CASES = [
     (b'{"timestamp": 5, "bid_price": NaN}', None, (NAN, None, None, 5)),
     (b'{"timestamp": 5, "bid_price": "NaN", "bid_size": 1.0}', None, (NAN, None, None, 5)),
     (b'{"timestamp": 5, "bid_price": -Infinity, "bid_size": ""}', None, (-INF, None, None, 5)),
+    (b'{"timestamp": 5, "bid_price": "Infinity", "symbol": "INFY"}', None, (INF, None, None, 5)),
+    (b'{"timestamp": 5, "bid_price": 1e999}', None, (INF, None, None, 5)),
+    (b'{"timestamp": 5, "bid_price": "+INF"}', None, (None, None, None, 5)),
+    (b'{"timestamp": 5, "bid_price": "-INF"}', None, (None, None, None, 5)),
+    (b'{"timestamp": 5, "bid_price": "+Infinity"}', None, (None, None, None, 5)),
     (b'{"bid_size": 3000000000, "bid_price": 1e2, "timestamp": 5}', None, (100.0, None, None, 5)),
     (b'{"conditions": "R", "bid_price": [1], "timestamp": 5}', None, (None, None, None, 5)),
     (b'{"conditions": ["R", null, "R"], "timestamp": 5}', None, (None, None, ("R", None, "R"), 5)),
@@ -46,6 +51,13 @@ CASES = [
     (b'{"timestamp": 5,}', "malformed", NOTHING),
     (b'{"timestamp": 5} x', "malformed", NOTHING),
     (b'{"timestamp": 5}]}', "malformed", NOTHING),
+    (b'{"timestamp": 5}],"x":[1', "malformed", NOTHING),
+    (b'{"timestamp": 5}],"closed":true} junk', "malformed", NOTHING),
+    (b'1],"values":[{"timestamp": 5}', "malformed", NOTHING),
+    (b'{"timestamp": 5},{}]}', "malformed", NOTHING),
+    (b'{"timestamp": 5, "bid_price": +INF}', "malformed", NOTHING),
+    (b'{"timestamp": 5, "note": "\\"", "other": -INF}', "malformed", NOTHING),
+    (b'{"timestamp": 5, "bid_price": +Infinity}', "malformed", NOTHING),
     (b'{"timestamp": 5}, {"timestamp": 6}', "malformed", NOTHING),
     (b'{"timestamp": 5, "note": "\\q"}', "malformed", NOTHING),
     (b'{"timestamp": 5, "note": "\xff"}', "malformed", NOTHING),
@@ -123,6 +135,7 @@ def test_the_field_profile_tells_quoted_values_from_bare_ones(spark):
         b"{}",
         b"{}",
         b"[]",
+        b'{"a": 1}],"x":[1',
     ]
     profile = field_profile(frame(spark, [record(value) for value in values], TOPIC_RECORD))
     kinds = [("a", "number"), ("e", "null"), ("f", "object"), *((key, "string") for key in "abcd")]
