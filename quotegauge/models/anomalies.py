@@ -3,8 +3,13 @@
 Six traits are measured on log scales. A symbol's profile holds each trait's median and its reach
 to the 5th and the 95th percentile, which the anomalies themselves can't distort. A quote's score
 is the length of its vector of deviations, each in robust standard deviations of its own side.
+
+Every symbol has a profile, however few its quotes. The profile of the whole market is mixed in
+with the weight of one quote, so it decides for a symbol's only quote and then fades.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +24,12 @@ TRAITS = ("spread", "price_move", "bid_size", "ask_size", "pause", "delay")
 # What a trait scores when the quote is too broken to measure it, as with a crossed price.
 BROKEN_DEVIATION = 10.0
 
-_SHARES = [0.05, 0.5, 0.95]
+_SHARES = [0.05, 0.25, 0.5, 0.75, 0.95]
+_SDS_TO_QUARTILE = 0.674
 _SDS_TO_95TH_PERCENTILE = 1.645
+# Among few quotes an outer percentile can be the anomaly itself, so the quartile limits it.
+_MAX_TAIL_RATIO = 3
+_FIGURES = ("median", "below", "above")
 _MIN_SD = 0.25
 _ACCURACY = 1_000
 _BPS = 10_000
@@ -44,32 +53,38 @@ def _traits(quotes: DataFrame) -> DataFrame:
     return rows.withColumns(traits).select("quote_id", "symbol", "ts_ns", *TRAITS)
 
 
-def _profiles(traits: DataFrame, min_quotes: int) -> DataFrame:
-    """Per symbol and trait: the median, and the robust deviation below and above it."""
+def _profile() -> list[Column]:
+    """Aggregates of each trait: the median, and the robust deviation below and above it."""
 
-    def deviation(reach: Column) -> Column:
-        return F.greatest(reach / _SDS_TO_95TH_PERCENTILE, F.lit(_MIN_SD))
+    def deviation(to_quartile: Column, to_tail: Column) -> Column:
+        inner = F.greatest(to_quartile / _SDS_TO_QUARTILE, F.lit(_MIN_SD))
+        outer = F.greatest(to_tail / _SDS_TO_95TH_PERCENTILE, F.lit(_MIN_SD))
+        return F.least(outer, _MAX_TAIL_RATIO * inner)
 
     figures = []
     for name in TRAITS:
         percentiles = F.percentile_approx(name, _SHARES, _ACCURACY)
-        low, median, high = (percentiles[at] for at in range(len(_SHARES)))
+        lowest, low, median, high, highest = (percentiles[at] for at in range(len(_SHARES)))
         figures += [
             median.alias(f"{name}_median"),
-            deviation(median - low).alias(f"{name}_below"),
-            deviation(high - median).alias(f"{name}_above"),
+            deviation(median - low, median - lowest).alias(f"{name}_below"),
+            deviation(high - median, highest - median).alias(f"{name}_above"),
         ]
-    symbols = traits.where(F.col("symbol").isNotNull()).groupBy("symbol")
-    profiles = symbols.agg(*figures, F.count("*").alias("n_quotes"))
-    return profiles.where(F.col("n_quotes") >= min_quotes).drop("n_quotes")
+    return figures
 
 
-def _with_profiles(traits: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each quote beside its symbol's profile, or else the median of all profiles."""
-    figures = [name for name in profiles.columns if name != "symbol"]
-    typical = profiles.agg(*[F.percentile_approx(name, 0.5) for name in figures]).first()
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in zip(figures, typical)}
-    return lookup_join(traits, profiles, "symbol", "left", salt_by="quote_id").withColumns(filled)
+def _with_profiles(traits: DataFrame) -> DataFrame:
+    """Each quote beside its symbol's profile mixed with the market's, or with that alone."""
+    market = traits.agg(*_profile()).first()
+    counts = [F.count(name).alias(f"{name}_count") for name in TRAITS]
+    named = traits.where(F.col("symbol").isNotNull())
+    symbols = cut_lineage(named.groupBy("symbol").agg(*_profile(), *counts))
+    mixed = {}
+    for name, kind in product(TRAITS, _FIGURES):
+        figure, n_quotes = f"{name}_{kind}", F.col(f"{name}_count")
+        pooled = F.lit(market[figure]).cast("double")
+        mixed[figure] = F.coalesce((n_quotes * F.col(figure) + pooled) / (n_quotes + 1), pooled)
+    return lookup_join(traits, symbols, "symbol", "left", salt_by="quote_id").withColumns(mixed)
 
 
 def _deviation(name: str) -> Column:
@@ -77,19 +92,13 @@ def _deviation(name: str) -> Column:
     measured = F.greatest(-offset / F.col(f"{name}_below"), offset / F.col(f"{name}_above"))
     # A symbol's first quote has no move and no pause, through no fault of its own.
     if_missing = 0.0 if name in ("price_move", "pause") else BROKEN_DEVIATION
-    return F.when(F.col(name).isNull(), if_missing).otherwise(F.coalesce(measured, F.lit(0.0)))
+    return F.when(F.col(name).isNull(), if_missing).otherwise(measured)
 
 
-def anomaly_scores(quotes: DataFrame, review_above: float = 6, min_quotes: int = 30) -> DataFrame:
-    """Every quote's ``anomaly_score``, the trait that contributes most, and a flag for review.
-
-    A symbol with fewer than ``min_quotes`` quotes is held against the typical symbol.
-    """
-    traits = cut_lineage(_traits(quotes))
-    profiles = cut_lineage(_profiles(traits, min_quotes))
-    deviations = _with_profiles(traits, profiles).withColumns(
-        {name: _deviation(name) for name in TRAITS}
-    )
+def anomaly_scores(quotes: DataFrame, review_above: float = 6) -> DataFrame:
+    """Every quote's ``anomaly_score``, the trait that contributes most, and a flag for review."""
+    profiled = _with_profiles(cut_lineage(_traits(quotes)))
+    deviations = profiled.withColumns({name: _deviation(name) for name in TRAITS})
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in TRAITS))
     largest = F.array_position(F.array(*TRAITS), F.greatest(*TRAITS)).cast("int")
     return deviations.select(

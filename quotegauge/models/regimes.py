@@ -1,9 +1,9 @@
 """Calm and stressed spread regimes, as a two-state hidden Markov model.
 
 The observation at a point is its log mean spread relative to the series' own average, which lets
-all series share one model. Each hour of a series is one run of the chain, so runs are short and
-independent. An expectation-maximisation step is then one pass over the runs in which every batch
-returns a dozen sums.
+all series share one model. A series is one unbroken chain, but is stored and worked on by the hour.
+Each hour reduces to a 2 x 2 transfer matrix, and a scan over a series' matrices tells each hour
+what comes before and after it. So where the hours are cut has no effect on the result.
 """
 
 from collections import defaultdict
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotegauge.functions.clock import HOUR, period_of
 from quotegauge.functions.numbers import finite
+from quotegauge.operators.lookup import lookup_join
 from quotegauge.session import cut_lineage
 
 REGIMES = ("calm", "stressed")
@@ -24,6 +25,7 @@ REGIMES = ("calm", "stressed")
 # Limits the say of a placeholder price.
 _MAX_LOG_RATIO = 2.5
 _MIN_DEVIATION = 0.05
+_RUN_KEY = ["measurement", "hour"]
 
 # Expected counts and totals by name. They add up over runs, and are all that a step needs.
 _Sums = dict[str, np.ndarray]
@@ -44,62 +46,129 @@ _FIRST_GUESS = RegimeModel(
 )
 
 
-def _running_products(steps: np.ndarray, reach: int) -> np.ndarray:
-    """For 2 x 2 matrices along the last axis, each one's scaled product with those before it.
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    """Each item's position in its own run."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
-    Doubling the span replaces a loop over points by log2(reach) array operations.
+
+def _running_products(steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For runs of 2 x 2 matrices along the last axis, the scaled product of each run so far.
+
+    Doubling the span replaces a loop over points by a logarithmic number of array operations.
     """
-    products, span = steps.copy(), 1
-    while span < reach:
+    products, position, span = steps.copy(), _positions(lengths), 1
+    while span < lengths.max():
         joined = np.einsum("ijt,jkt->ikt", products[..., :-span], products[..., span:])
-        products[..., span:] = joined / joined.sum(axis=(0, 1))
+        reaches = position[span:] >= span
+        np.divide(joined, joined.sum(axis=(0, 1)), out=products[..., span:], where=reaches)
         span *= 2
     return products
 
 
-def _expectations(model: RegimeModel, runs: pa.ListArray) -> tuple[np.ndarray, _Sums]:
-    """Forward-backward over a batch of runs: each point's regime probabilities, and their sums."""
-    lengths = runs.value_lengths().to_numpy()
-    levels = runs.flatten().to_numpy(zero_copy_only=False).clip(-_MAX_LOG_RATIO, _MAX_LOG_RATIO)
-    seen = np.isfinite(levels)
-    levels = np.nan_to_num(levels)
-    begins = np.zeros(len(levels), dtype=bool)
-    begins[np.cumsum(lengths) - lengths] = True
-
-    z = (levels - model.means[:, None]) / model.deviation
-    log_density = np.where(seen, -z * z / 2 - np.log(model.deviation), 0)
-    scale = log_density.max(axis=0)
-    # At a run's first point both rows are the starting odds, which cuts it off from the run before.
-    moves = np.where(begins, model.start[None, :, None], model.transitions[..., None])
-    steps = moves * np.exp(log_density - scale)
-
-    # ``before`` holds the odds of each regime at the previous point, given the points up to it.
-    # ``after`` holds the likelihood of the points to come, given each regime at this one.
-    forward = _running_products(steps, lengths.max()).sum(axis=0)
-    before = np.roll(forward / forward.sum(axis=0), 1, axis=1)
-    reverse = np.roll(steps, -1, axis=2).transpose(1, 0, 2)[..., ::-1]
-    after = _running_products(reverse, lengths.max()).sum(axis=0)[:, ::-1]
-    arrivals = before[:, None] * steps
-    pairs = arrivals * after
-    pairs /= pairs.sum(axis=(0, 1))
-    regimes = pairs.sum(axis=0)
-    return regimes, {
-        "log_likelihood": (np.log(arrivals.sum(axis=(0, 1))) + scale).sum(),
-        "points": regimes @ seen,
-        "levels": regimes @ levels,
-        "squares": regimes @ levels**2,
-        "starts": regimes @ begins,
-        "switches": pairs @ ~begins,
-    }
+def _passed_on(steps: np.ndarray, lengths: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The odds with which each step is entered, given those with which each run is."""
+    at_start = np.repeat(entering, lengths, axis=1)
+    onward = np.einsum("it,ijt->jt", at_start, _running_products(steps, lengths))
+    odds = np.where(_positions(lengths) == 0, at_start, np.roll(onward, 1, axis=1))
+    return odds / odds.sum(axis=0)
+
+
+def _messages(
+    steps: np.ndarray, lengths: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward: from the two messages of each run, those of each of its steps.
+
+    ``before`` holds the odds of each regime at the previous point, given the points up to it.
+    ``after`` holds the likelihood of the points to come, given each regime at the last one.
+    """
+    backward = _passed_on(steps.transpose(1, 0, 2)[..., ::-1], lengths[::-1], after[:, ::-1])
+    return _passed_on(steps, lengths, before), backward[:, ::-1]
+
+
+class _Hours:
+    """Hourly runs under a model, as one matrix per point: the move there, times its fit."""
+
+    def __init__(self, model: RegimeModel, batch: pa.RecordBatch):
+        self.batch = batch
+        self.lengths = batch["levels"].value_lengths().to_numpy()
+        levels = batch["levels"].flatten().to_numpy(zero_copy_only=False)
+        self.seen = np.isfinite(levels)
+        self.levels = np.nan_to_num(levels.clip(-_MAX_LOG_RATIO, _MAX_LOG_RATIO))
+        is_first = np.repeat(batch["is_first"].to_numpy(zero_copy_only=False), self.lengths)
+        self.begins = is_first & (_positions(self.lengths) == 0)
+
+        z = (self.levels - model.means[:, None]) / model.deviation
+        log_density = np.where(self.seen, -z * z / 2 - np.log(model.deviation), 0)
+        self.scale = log_density.max(axis=0)
+        moves = np.where(self.begins, model.start[None, :, None], model.transitions[..., None])
+        self.steps = moves * np.exp(log_density - self.scale)
+
+    def transfers(self) -> np.ndarray:
+        """The product of each hour's steps, as a row of four."""
+        ends = np.cumsum(self.lengths) - 1
+        return _running_products(self.steps, self.lengths)[..., ends].reshape(4, -1).T
+
+    def expectations(self) -> tuple[np.ndarray, _Sums]:
+        """Each point's regime probabilities and their sums, given the hours' messages."""
+        given = (self.batch[name].flatten().to_numpy() for name in ("before", "after"))
+        outer = [odds.reshape(-1, 2).T for odds in given]
+        before, after = _messages(self.steps, self.lengths, *outer)
+        arrivals = before[:, None] * self.steps
+        pairs = arrivals * after
+        pairs /= pairs.sum(axis=(0, 1))
+        regimes = pairs.sum(axis=0)
+        return regimes, {
+            "log_likelihood": (np.log(arrivals.sum(axis=(0, 1))) + self.scale).sum(),
+            "points": regimes @ self.seen,
+            "levels": regimes @ self.levels,
+            "squares": regimes @ self.levels**2,
+            "starts": regimes @ self.begins,
+            "switches": pairs @ ~self.begins,
+        }
+
+
+def _with_messages(model: RegimeModel, runs: DataFrame) -> DataFrame:
+    """Add each hour's ``before`` and ``after``. A series meets as four numbers an hour."""
+
+    def reduce_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            transfers = pa.array(list(_Hours(model, batch).transfers()))
+            yield batch.select(_RUN_KEY).append_column("transfer", transfers)
+
+    def scan_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series, hours = batch["hours"], batch["hours"].flatten()
+            steps = hours.field("transfer").flatten().to_numpy().reshape(-1, 4).T.reshape(2, 2, -1)
+            unknown = np.ones((2, len(batch)))
+            before, after = _messages(steps, series.value_lengths().to_numpy(), unknown, unknown)
+            yield pa.record_batch(
+                {
+                    "measurement": batch["measurement"].take(series.value_parent_indices()),
+                    "hour": hours.field("hour"),
+                    "before": list(before.T),
+                    "after": list(after.T),
+                }
+            )
+
+    key = "measurement string, hour bigint"
+    messages = (
+        runs.drop("points")
+        .mapInArrow(reduce_hours, f"{key}, transfer array<double>")
+        .groupBy("measurement")
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "transfer"))).alias("hours"))
+        .mapInArrow(scan_series, f"{key}, before array<double>, after array<double>")
+    )
+    return runs.join(messages, _RUN_KEY)
 
 
 def _total_sums(model: RegimeModel, runs: DataFrame) -> _Sums:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, sums = _expectations(model, batch["levels"])
+            _, sums = _Hours(model, batch).expectations()
             yield pa.record_batch({"name": list(sums), "sums": list(map(np.ravel, sums.values()))})
 
-    partials = runs.select("levels").mapInArrow(add_up, "name string, sums array<double>")
+    informed = _with_messages(model, runs).drop("points")
+    partials = informed.mapInArrow(add_up, "name string, sums array<double>")
     cells = partials.select("name", F.posexplode("sums")).groupBy("name", "pos").sum("col")
     totals = defaultdict(list)
     for name, _, total in sorted(cells.collect()):
@@ -133,24 +202,31 @@ def hourly_runs(points: DataFrame) -> DataFrame:
     hours = points.groupBy("measurement", period_of("point_time", HOUR).alias("hour")).agg(
         F.sort_array(F.collect_list(point)).alias("points")
     )
-    usual = points.groupBy("measurement").agg(F.avg(log_spread).alias("usual"))
+    series = points.groupBy("measurement").agg(
+        F.avg(log_spread).alias("usual"), period_of(F.min("point_time"), HOUR).alias("first_hour")
+    )
+    placed = lookup_join(hours, cut_lineage(series), "measurement", salt_by="hour")
     levels = F.transform("points", lambda one: one["log_spread"] - F.col("usual")).alias("levels")
-    return cut_lineage(hours.join(usual, "measurement").select("measurement", "points", levels))
+    is_first = (F.col("hour") == F.col("first_hour")).alias("is_first")
+    return cut_lineage(placed.select(*_RUN_KEY, is_first, "points", levels))
 
 
-def fit_regimes(runs: DataFrame, tolerance: float = 1e-4, max_steps: int = 50) -> RegimeModel:
-    """Learn from :func:`hourly_runs` until a step gains under ``tolerance`` per point."""
+def fit_regimes(runs: DataFrame, tolerance: float = 1e-4, max_steps: int = 500) -> RegimeModel:
+    """Learn from :func:`hourly_runs` until a step gains under ``tolerance`` per point.
+
+    Raises ``RuntimeError`` if that takes more than ``max_steps``.
+    """
     model, best = _FIRST_GUESS, -np.inf
     for _ in range(max_steps):
         sums = _total_sums(model, runs)
         n_points = np.sum(sums.get("points", 0))
         if n_points == 0:
-            break
+            return model
         model, fit = _likeliest_model(sums), sums["log_likelihood"].item() / n_points
         if fit - best < tolerance:
-            break
+            return model
         best = fit
-    return model
+    raise RuntimeError(f"the regimes did not converge in {max_steps} steps")
 
 
 def label_regimes(runs: DataFrame, model: RegimeModel) -> DataFrame:
@@ -164,12 +240,13 @@ def label_regimes(runs: DataFrame, model: RegimeModel) -> DataFrame:
                     "measurement": batch["measurement"].take(run),
                     "point_time": points.field("point_time"),
                     "avg_spread": points.field("avg_spread"),
-                    "stressed_probability": _expectations(model, batch["levels"])[0][1].clip(0, 1),
+                    "stressed_probability": _Hours(model, batch).expectations()[0][1].clip(0, 1),
                 }
             )
 
     columns = "measurement string, point_time timestamp, avg_spread double"
-    judged = runs.mapInArrow(judge, f"{columns}, stressed_probability double")
+    informed = _with_messages(model, runs)
+    judged = informed.mapInArrow(judge, f"{columns}, stressed_probability double")
     state = (F.col("stressed_probability") > 0.5).cast("int")
     leaving = (1 - model.transitions.diagonal()).tolist()
     return judged.withColumns(

@@ -159,24 +159,28 @@ def test_regimes_and_their_switching_chances_are_recovered(spark):
     assert (labels["regime"] == truth).mean() > 0.97
 
 
-def test_regime_probabilities_equal_a_sum_over_all_paths(spark):
+@pytest.mark.parametrize("shift", [0, 1_800, 3_596])
+def test_regime_probabilities_equal_a_sum_over_all_paths_wherever_hours_end(spark, shift):
     model = regimes.RegimeModel(
         np.array([0.6, 0.4]), np.array([[0.9, 0.1], [0.3, 0.7]]), np.array([-0.2, 0.5]), 0.5
     )
-    hours = [[1.0, 2.0, NAN, 0.7, 3.0, 1.1, 0.9], [2.5], [0.8, 1.9]]
-    usual = np.nanmean(np.log(np.concatenate(hours)))
-    rows, expected = [], []
-    for hour, spreads in enumerate(hours):
-        z = (np.log(spreads)[:, None] - usual - model.means) / model.deviation
-        density = np.nan_to_num(np.exp(-z * z / 2), nan=1)
-        paths = np.array(list(product((0, 1), repeat=len(spreads))))
-        moves = model.transitions[paths[:, :-1], paths[:, 1:]].prod(axis=1)
-        odds = model.start[paths[:, 0]] * moves * density[range(len(spreads)), paths].prod(axis=1)
-        times = 3_600 * hour + np.arange(len(spreads), dtype=float)
-        rows += map(point, times, spreads)
-        expected += zip(map(at, times), odds @ paths / odds.sum())
+    spreads = [1.0, 2.0, NAN, 0.7, 3.0, 1.1, 0.9, 2.5, 0.8, 1.9]
+    times = [shift + second for second in (0, 1, 2, 3, 4, 5, 6, 3_600, 7_200, 7_201)]
+    z = (np.log(spreads)[:, None] - np.nanmean(np.log(spreads)) - model.means) / model.deviation
+    density = np.nan_to_num(np.exp(-z * z / 2), nan=1)
+    paths = np.array(list(product((0, 1), repeat=len(spreads))))
+    moves = model.transitions[paths[:, :-1], paths[:, 1:]].prod(axis=1)
+    odds = model.start[paths[:, 0]] * moves * density[range(len(spreads)), paths].prod(axis=1)
+    expected = list(zip(map(at, times), odds @ paths / odds.sum()))
+    rows = [point(*pair, measurement=name) for pair in zip(times, spreads) for name in "ab"]
     labels = regimes.label_regimes(regimes.hourly_runs(frame(spark, rows, POINT_WRITE)), model)
-    assert_same_rows(labels.select("point_time", "stressed_probability"), expected)
+    assert_same_rows(labels.select("point_time", "stressed_probability"), expected * 2)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    runs = regimes.hourly_runs(frame(spark, [point(0, 1.0), point(1, 9.0)], POINT_WRITE))
+    with pytest.raises(RuntimeError, match="converge"):
+        regimes.fit_regimes(runs, max_steps=1)
 
 
 @both_recordings
@@ -208,6 +212,13 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert_same_rows(flagged.select("quote_id", "main_trait"), expected)
 
 
+@pytest.mark.parametrize("n_quotes", [10, 29, 30])
+def test_a_placeholder_is_flagged_however_few_quotes_its_symbol_has(spark, n_quotes):
+    rows = [*map(quote, range(n_quotes - 1)), quote(n_quotes - 1, 0.01, 99_999.99)]
+    flagged = anomalies.anomaly_scores(frame(spark, rows)).where("needs_review")
+    assert rows_of(flagged.select("quote_id")) == [(n_quotes - 1,)]
+
+
 @both_recordings
 def test_every_quote_gets_a_finite_score(spark, folder):
     scores = research.quote_anomaly_scores(spark, folder)
