@@ -20,8 +20,9 @@ from quotegauge.functions.clock import (
 from quotegauge.functions.numbers import is_finite
 from quotegauge.functions.prices import depth, spread
 from quotegauge.operators.ordering import Ordering, greatest_before
-from quotegauge.operators.quantiles import group_size, nearest_rank_percentile, value_ranks
+from quotegauge.operators.quantiles import magnitude, nearest_rank_percentiles
 from quotegauge.operators.quotes import identified, with_event_time
+from quotegauge.session import cut_lineage
 
 CANDIDATE_DELAYS = (0, 1, 5, 15, MINUTE, 5 * MINUTE)
 PRICE_CLASSES = ("missing", "not_finite", "non_positive", "crossed", "locked", "normal")
@@ -54,26 +55,30 @@ def latency_by_minute(
 ) -> DataFrame:
     """Per tape and minute of arrival, exact figures of the delay since event time."""
     latencies = with_event_time(quotes).select(
-        "tape",
-        truncate("received_at", MINUTE).alias("minute_start"),
+        F.struct("tape", truncate("received_at", MINUTE).alias("minute_start")).alias("group"),
         micros_between("event_time", "received_at").alias("latency"),
     )
-    latency, n_equal = F.col("latency"), F.col("n_equal")
-    is_late = latency > lateness_seconds * MICROS_PER_SECOND
-    keys = ["tape", "minute_start"]
-    return (
-        value_ranks(latencies, keys, "latency")
-        .groupBy(*keys)
-        .agg(
-            group_size().alias("n_quotes"),
-            F.sum(F.when(latency < 0, n_equal).otherwise(0)).alias("n_early"),
-            F.sum(F.when(is_late, n_equal).otherwise(0)).alias("n_late"),
+    latency = F.col("latency")
+    histogram = cut_lineage(
+        latencies.groupBy("group", magnitude("latency").alias("bucket")).agg(
+            F.count("*").alias("n"),
+            F.count_if(latency < 0).alias("n_early"),
+            F.count_if(latency > lateness_seconds * MICROS_PER_SECOND).alias("n_late"),
             F.min(latency).alias("min_us"),
-            nearest_rank_percentile("latency", 50).alias("p50_us"),
-            nearest_rank_percentile("latency", 99).alias("p99_us"),
             F.max(latency).alias("max_us"),
         )
     )
+    totals = histogram.groupBy("group").agg(
+        F.sum("n").alias("n_quotes"),
+        F.sum("n_early").alias("n_early"),
+        F.sum("n_late").alias("n_late"),
+        F.min("min_us").alias("min_us"),
+        F.max("max_us").alias("max_us"),
+    )
+    percents = {"p50_us": 50, "p99_us": 99}
+    percentiles = nearest_rank_percentiles(latencies, histogram, "latency", percents)
+    figures = totals.join(percentiles, "group", "left")
+    return figures.select("group.*", "n_quotes", "n_early", "n_late", "min_us", *percents, "max_us")
 
 
 def watermark_losses(quotes: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotegauge.functions.numbers import as_column
 from quotegauge.operators.computed import with_computed
+from quotegauge.operators.lookup import fits_broadcast
 from quotegauge.session import SLICE_ROWS, cut_lineage, shuffle_partitions
 
 _SLICE = "_slice"
@@ -119,6 +120,7 @@ class Ordering:
     keys: tuple[str, ...]
     by: tuple[str, ...]
     cuts: _Cuts | None
+    is_divided: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> "Ordering":
@@ -131,7 +133,7 @@ class Ordering:
 
     def within(self, key: str) -> "Ordering":
         """Divide each sequence by a further key that has few values, without another shuffle."""
-        return replace(self, keys=(*self.keys, key))
+        return replace(self, keys=(*self.keys, key), is_divided=True)
 
     def annotate_slices(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold over the row's own slice only: null where that has no value.
@@ -155,9 +157,11 @@ class Ordering:
         annotated = self.annotate_slices(rows, **folds)
         carried = dict.fromkeys(folds, F.lit(None))
         if self.cuts is not None:
-            # Only a sequence that a cut divides has carries. That bounds them at two rows per
-            # slice (and per value of a key added by ``within``), whatever the size of the input.
-            carries = F.broadcast(self._carries(rows, folds))
+            # Only a sequence that a cut divides has carries, which bounds them at two rows per
+            # slice. A key added by ``within`` multiplies that, so then they are measured.
+            carries = self._carries(rows, folds)
+            if not self.is_divided or fits_broadcast(carries := cut_lineage(carries)):
+                carries = F.broadcast(carries)
             same_group = F.struct(*self.keys, _SLICE) == F.col("_group")
             annotated = annotated.join(carries, same_group, "left")
             carried = {name: F.col("_carry")[name] for name in folds}

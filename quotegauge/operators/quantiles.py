@@ -4,14 +4,20 @@ Spark's ``percentile`` holds a group's distinct values in the memory of one task
 counted, then ranked along an :class:`Ordering`, and a quantile is an ordinary aggregate.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotegauge.functions.numbers import floor_div
+from quotegauge.operators.lookup import lookup_join
 from quotegauge.operators.ordering import Ordering, total_after, total_before
 from quotegauge.session import cut_lineage
 
+_BUCKETS_PER_E = 16
+
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value``, which must not be null.
@@ -43,9 +49,43 @@ def interpolated_quantile(value: str, share: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
-def nearest_rank_percentile(value: str, percent: int) -> Column:
-    """Aggregate over :func:`value_ranks`: the value at position ``ceil(n * percent / 100)``."""
-    return F.max(F.when(F.col("n_below") * 100 < F.col("n_group") * percent, F.col(value)))
+def magnitude(value: str) -> Column:
+    """The number of a bucket some 6% wide. It never falls as the value rises."""
+    return (F.signum(value) * F.floor(_BUCKETS_PER_E * F.log1p(F.abs(value)))).cast("int")
+
+
+def nearest_rank_percentiles(
+    rows: DataFrame, histogram: DataFrame, value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per ``group``, for each named percent, the value at position ``ceil(n * percent / 100)``.
+
+    ``histogram`` gives the number ``n`` of rows per ``group`` and ``bucket`` of :func:`magnitude`.
+    It shows which buckets hold those positions, and only the rows in them are ranked. That suits
+    values which are nearly all different, where counting equal ones would save nothing.
+    """
+
+    def holds(percent: int, n_before: Column, n_rows: str) -> Column:
+        position = floor_div(F.col("n_total") * percent + 99, 100)
+        return position.between(n_before + 1, n_before + F.col(n_rows))
+
+    group = Window.partitionBy("group")
+    placed = histogram.select(
+        F.struct("group", "bucket").alias("cell"),
+        "n",
+        (F.sum("n").over(group.orderBy("bucket")) - F.col("n")).alias("n_lower"),
+        F.sum("n").over(group).alias("n_total"),
+    )
+    is_needed = [holds(percent, F.col("n_lower"), "n") for percent in percents.values()]
+    needed = cut_lineage(placed.where(reduce(operator.or_, is_needed)))
+    cells = rows.select(F.struct("group", magnitude(value).alias("bucket")).alias("cell"), value)
+    chosen = lookup_join(cells, needed, "cell", salt_by=value)
+    n_before = F.col("n_lower") + F.col("n_below")
+    found = [
+        F.max(F.when(holds(percent, n_before, "n_equal"), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    ranks = value_ranks(chosen, ["cell", "n_lower", "n_total"], value)
+    return ranks.groupBy("cell.group").agg(*found)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

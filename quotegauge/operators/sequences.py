@@ -14,6 +14,7 @@ from quotegauge.functions.numbers import floor_div, rounded
 from quotegauge.functions.prices import TICKS_PER_DOLLAR, is_price, mid_price, spread, spread_ticks
 from quotegauge.operators.ordering import event_order, following, previous, total_before
 from quotegauge.operators.quotes import identified, tradable
+from quotegauge.session import cut_lineage
 
 # A shock at least triples the spread, and is over when at most 1.5 times the old spread is left.
 SHOCK_FACTOR = 3
@@ -135,9 +136,10 @@ def shock_recoveries(quotes: DataFrame, horizon_seconds: int = MINUTE) -> DataFr
     order = event_order(quotes)
     width, base = F.col("width"), F.col("base")
     widths = tradable(quotes).select(*_POSITION, spread_ticks().alias("width"))
-    moves = order.annotate(widths, base=previous(width))
-
     is_shock = (base > 0) & (width >= SHOCK_FACTOR * base)
+    steps = order.annotate(widths, base=previous(width))
+    moves = cut_lineage(steps.where(is_shock | (width < base)))
+
     bands = F.when(is_shock, F.array(_band(RECOVERY_FACTOR * base))).when(
         width < base, F.sequence(_band(width), _band(base))
     )

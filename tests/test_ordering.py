@@ -71,10 +71,15 @@ def test_quantiles_are_exact_across_slices(spark, as_if_large):
         "spread out": [rng.random() for _ in range(301)],
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
-    ranks = quantiles.value_ranks(spark.createDataFrame(rows, "key string, x double"), ["key"], "x")
-    found = ranks.groupBy("key").agg(
-        *[quantiles.interpolated_quantile("x", share) for share in (0, 0.5, 0.999, 1)],
-        quantiles.nearest_rank_percentile("x", 99),
+    table = spark.createDataFrame(rows, "group string, x double")
+    shares = [quantiles.interpolated_quantile("x", share) for share in (0, 0.5, 0.999, 1)]
+    buckets = table.groupBy("group", quantiles.magnitude("x"))
+    histogram = buckets.count().toDF("group", "bucket", "n")
+    found = (
+        quantiles.value_ranks(table, ["group"], "x")
+        .groupBy("group")
+        .agg(*shares)
+        .join(quantiles.nearest_rank_percentiles(table, histogram, "x", {"p99": 99}), "group")
     )
     expected = [
         (

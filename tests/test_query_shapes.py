@@ -55,9 +55,10 @@ def test_a_stream_reads_only_its_topic_and_the_payload(spark, awkward, tmp_path,
 
 
 def test_a_payload_is_parsed_once_and_for_three_fields_only(shape):
-    typed_parse = r"from_json\(StructField\(values,ArrayType\(StructType\((.*?)\),true\),true\)"
+    typed_parse = r"from_json\(StructField\(seal_\w+,ArrayType\(StructType\((.*?)\),true\),true\)"
     [fields] = re.findall(typed_parse, shape(delivery.spread_stats_1s))
-    assert re.findall(r"StructField\((\w+)", fields) == ["bid_price", "ask_price", "timestamp"]
+    *names, _seal = re.findall(r"StructField\((\w+)", fields)
+    assert names == ["bid_price", "ask_price", "timestamp"]
 
 
 def test_a_chart_reads_only_its_series_range_and_metrics(shape):
@@ -75,6 +76,12 @@ def test_smoothing_adds_one_shuffle_to_resolving_the_points(shape, plan):
     assert shuffles(shape(plan)) == 2
 
 
+def test_recoveries_are_found_from_the_saved_moves_alone(shape):
+    text = shape(market.spread_recovery_times)
+    assert "FileScan" not in text
+    assert "BroadcastExchange" not in text
+
+
 def test_exponential_smoothing_reads_the_points_once(shape):
     assert shape(charts.spread_ewma).count("FileScan") == 1
 
