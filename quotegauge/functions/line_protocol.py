@@ -29,6 +29,7 @@ def point_line(decimals: int | None = None) -> Column:
     """A point's line, without its null and non-finite spreads, or null if its time won't fit.
 
     Spreads keep every digit, or are written with exactly ``decimals`` (at most six) places.
+    A line break in the measurement is written as a backslash and a letter, and read back as those.
     """
     spreads = [
         F.when(is_finite(name), F.concat(F.lit(f"{name}="), _number_text(F.col(name), decimals)))
@@ -36,6 +37,8 @@ def point_line(decimals: int | None = None) -> Column:
     ]
     count = F.concat(F.lit("sample_size="), F.col("sample_size").cast("string"), F.lit("i"))
     name = F.regexp_replace("measurement", _NEEDS_ESCAPE, r"\\$1")
+    for line_break, written in {"\n": r"\n", "\r": r"\r"}.items():
+        name = F.replace(name, F.lit(line_break), F.lit(written))
     time = nanos_of("point_time").cast("string")
     return F.concat(name, F.lit(" "), F.concat_ws(",", *spreads, count), F.lit(" "), time)
 

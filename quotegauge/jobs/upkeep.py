@@ -30,10 +30,11 @@ HOURLY_ROLLUP = Layout(
 def compact_and_expire(
     store: Store, as_of: datetime, retention: timedelta = defaults.RETENTION
 ) -> list[str]:
-    """Rewrite a store with the last write of each point, and return the folders now out of use.
+    """Reduce a store to the last write of each point, and return the folders now out of use.
 
-    Points older than ``retention`` at ``as_of`` expire without being read. The old contents stay
-    current until the new ones are complete.
+    Points older than ``retention`` at ``as_of`` expire without being read, and dates that haven't
+    changed since the last time are left alone. The old contents stay current until the new ones
+    are complete. Nothing is removed; :func:`~quotegauge.jobs.retention.purge` does that too.
     """
     store.compact(since=as_utc(as_of) - retention)
     return store.generations.superseded()
@@ -92,9 +93,10 @@ def repair(store: Store, quotes: DataFrame, subscriptions: DataFrame) -> DataFra
     A stored point is never touched, even if it disagrees with the quotes.
     """
     expected = cut_lineage(subscription_points(quotes, subscriptions))
-    stored = store.versions_on(_dates_of(expected, "point_time")).select(*POINT_KEY).distinct()
+    dates = _dates_of(expected, "point_time")
+    stored = store.versions_on(dates).select(*POINT_KEY).distinct()
     batch_id = store.upsert(expected.join(stored, list(POINT_KEY), "left_anti"))
-    return store.versions().where(F.col("batch_id") == batch_id).drop("batch_id")
+    return store.versions_on(dates).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def refresh_rollup(

@@ -6,6 +6,8 @@ SYMBOL = "ZQVX"
 
 # The present, for retention.
 AS_OF = datetime(2024, 2, 7, 17, 45, tzinfo=timezone.utc)
+# The purge before the present one.
+FIRST_UPKEEP = datetime(2024, 2, 1, 17, 45, tzinfo=timezone.utc)
 # Stored points before this are history; the feed is recorded from here on.
 RECORDING_START = datetime(2024, 1, 29, tzinfo=timezone.utc)
 # The moment under investigation: charts end here and replays begin here.

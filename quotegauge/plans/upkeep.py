@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from quotegauge import defaults
 from quotegauge.functions.clock import utc_date
-from quotegauge.jobs import transfer, upkeep
+from quotegauge.jobs import retention, transfer, upkeep
+from quotegauge.operators.versions import in_time_range
 from quotegauge.plans import shared_sql as sql
-from quotegauge.plans.parameters import AS_OF, DELIVERIES, SYMBOL
-from quotegauge.session import work_folder
+from quotegauge.plans.parameters import AS_OF, DELIVERIES, FIRST_UPKEEP, SYMBOL
+from quotegauge.session import cut_lineage, work_folder
 from quotegauge.sources.playback import instalments, play_back
 from quotegauge.sources.store import Store
 from quotegauge.sources.tables import (
@@ -43,6 +44,33 @@ def store_compact_and_expire(spark: SparkSession, folder: str) -> DataFrame:
     return store.versions().withColumn("point_date", utc_date("point_time"))
 
 
+PURGED_DATES_SQL = f"""
+WITH runs (run_number, held_from, written_from, written_until, horizon) AS (VALUES
+    (1, '-infinity'::TIMESTAMP, '-infinity'::TIMESTAMP, {sql.moment(FIRST_UPKEEP)},
+        {sql.moment(FIRST_UPKEEP - defaults.RETENTION)}),
+    (2, {sql.moment(FIRST_UPKEEP - defaults.RETENTION)}, {sql.moment(FIRST_UPKEEP)},
+        'infinity'::TIMESTAMP, {sql.moment(AS_OF - defaults.RETENTION)}))
+SELECT run_number, point_time::DATE AS point_date,
+       CASE WHEN bool_and(point_time < horizon) THEN 'dropped'
+            WHEN bool_or(point_time < horizon OR point_time >= written_from) THEN 'compacted'
+            ELSE 'untouched' END AS action,
+       count(*) AS n_points, count(*) FILTER (point_time < horizon) AS n_expired,
+       n_points - n_expired AS rows_left,
+       coalesce(sum(sample_size) FILTER (point_time >= horizon), 0)::BIGINT AS quotes_left
+FROM {sql.POINTS} JOIN runs ON point_time >= held_from AND point_time < written_until
+GROUP BY 1, 2
+"""
+
+
+def store_retention_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Purge a growing store twice, and show what each run did to each date and left on disk."""
+    store, writes = Store(spark, work_folder(spark, "purge")), POINT_WRITES.read(spark, folder)
+    store.append(in_time_range(writes, None, FIRST_UPKEEP))
+    first = retention.audited_purge(store, FIRST_UPKEEP).select(F.lit(1).alias("run_number"), "*")
+    store.append(in_time_range(writes, FIRST_UPKEEP, None))
+    return first.union(retention.audited_purge(store, AS_OF).select(F.lit(2), "*"))
+
+
 BACKFILLED_POINTS_SQL = f"""
 SELECT symbol, window_start AS point_time, {sql.FOUR_METRICS}, quote_date AS point_date
 FROM {sql.IDENTIFIED} GROUP BY symbol, window_start, quote_date
@@ -109,7 +137,8 @@ def _field_sql(name: str) -> str:
 
 EXPORTED_LINES_SQL = rf"""
 SELECT measurement, epoch_ns(point_time) AS time_ns,
-       concat_ws(' ', replace(replace(measurement, ',', '\,'), ' ', '\ '),
+       concat_ws(' ', replace(replace(replace(replace(measurement, ',', '\,'), ' ', '\ '),
+                                      chr(10), '\n'), chr(13), '\r'),
                  concat_ws(',', {_field_sql("min_spread")}, {_field_sql("max_spread")},
                            {_field_sql("avg_spread")}, 'sample_size=' || sample_size || 'i'),
                  epoch_ns(point_time)) AS line_text
@@ -119,7 +148,7 @@ FROM {sql.POINTS}
 
 def point_line_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export every point as a line of text for bulk loading elsewhere, and show the lines."""
-    points = recorded_points(spark, folder)
+    points = cut_lineage(recorded_points(spark, folder))
     transfer.export_lines(points, work_folder(spark, "export"))
     return transfer.point_lines(points)
 

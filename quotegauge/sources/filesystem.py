@@ -1,12 +1,18 @@
-"""A few operations on any file system that the Spark session can reach."""
+"""A few operations on any file system that the Spark session can reach.
+
+Nothing can be removed through this module unless this process created it through this module.
+"""
 
 from contextlib import closing
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -28,6 +34,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    filesystem, location = _resolve(spark, path)
+    millis = filesystem.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(millis / 1_000, timezone.utc)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path, or zero if there is no such path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.open(location)) as stream:
@@ -39,3 +57,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.create(location, False)) as stream:
         stream.write(text.encode())
+    _remember(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists. Only one that this call created counts as made here."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location) and filesystem.mkdirs(location):
+        _remember(path)
+
+
+def _is_own(path: str) -> bool:
+    parts = path.split("/")
+    for length in range(len(parts), 0, -1):
+        if "/".join(parts[:length]) in _made_in_this_run:
+            return ".." not in parts[length:]
+    return False
+
+
+def _remember(path: str) -> None:
+    if not _is_own(path):
+        _made_in_this_run.add(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a path if this process made it or a folder around it, and say whether it did."""
+    if not _is_own(path):
+        return False
+    filesystem, location = _resolve(spark, path)
+    _made_in_this_run.discard(path)
+    return filesystem.delete(location, True)

@@ -1,8 +1,9 @@
 """Replace the contents of a folder without ever exposing a half-written or missing version."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,10 @@ from quotegauge.sources import filesystem
 
 _NAME = re.compile(r"generation-(\d+)")
 
-# Marker files. A published generation replaces all earlier ones; an opened one adds to them.
+# Marker files. A published generation replaces all earlier ones, but for those of their
+# subfolders that it lists as kept. An opened one adds to them.
 _PUBLISHED = "_PUBLISHED"
+_KEPT = "_KEPT"
 _OPENED = "_OPENED"
 
 
@@ -21,7 +24,7 @@ class Generations:
 
     Spark's overwrite mode deletes first and writes second, so an interrupted run would lose the
     data. Here a rewrite goes to a new subfolder and takes effect when its marker file appears.
-    Nothing is deleted, because readers may still be at work in an older generation.
+    The old one stays, because readers may still be at work in it.
     """
 
     spark: SparkSession
@@ -34,17 +37,30 @@ class Generations:
         matches = map(_NAME.fullmatch, filesystem.child_names(self.spark, self.root))
         return sorted(int(match.group(1)) for match in matches if match)
 
+    def _was_published(self, folder: str, by: datetime | None = None) -> bool:
+        marker = f"{folder}/{_PUBLISHED}"
+        if not filesystem.exists(self.spark, marker):
+            return False
+        return by is None or filesystem.modified_at(self.spark, marker) <= by
+
     def live(self) -> list[str]:
-        """The folders to read, oldest first. Generation 0 needs no marker."""
+        """The generations to read, oldest first. Generation 0 needs no marker."""
         folders = []
         for number in reversed(self._numbers()):
             folder = self._folder(number)
-            if number == 0 or filesystem.exists(self.spark, f"{folder}/{_PUBLISHED}"):
+            if number == 0 or self._was_published(folder):
                 return [folder, *folders]
             if filesystem.exists(self.spark, f"{folder}/{_OPENED}"):
                 folders.insert(0, folder)
         return folders
 
+    def kept_by(self, folder: str) -> list[str]:
+        """The subfolders of earlier generations that count as part of this one."""
+        if not filesystem.exists(self.spark, f"{folder}/{_KEPT}"):
+            return []
+        names = filesystem.read_text(self.spark, f"{folder}/{_KEPT}").split()
+        return [f"{self.root}/{name}" for name in names]
+
     def exist(self) -> bool:
         """Whether anything can be read yet."""
         return bool(self.live())
@@ -53,22 +69,34 @@ class Generations:
         """The newest live folder, which is the one to append to."""
         return (self.live() or [self._folder(0)])[-1]
 
-    def publish(self, write: Callable[[str], None], divert_appends: bool = False) -> str:
+    def publish(
+        self, write: Callable[[str], Iterable[str] | None], divert_appends: bool = False
+    ) -> str:
         """Have ``write`` fill a new folder that then replaces all earlier ones, and return it.
 
-        With ``divert_appends``, a later folder is opened first, so that whatever is appended
-        in the meantime outlives the replacement.
+        ``write`` may return subfolders of earlier generations to keep. With ``divert_appends``,
+        a later folder is opened first, so that whatever is appended in the meantime outlives the
+        replacement.
         """
         number = max(self._numbers(), default=0) + 1
         if divert_appends:
+            filesystem.make_folder(self.spark, self._folder(number + 1))
             filesystem.write_text(self.spark, f"{self._folder(number + 1)}/{_OPENED}", "")
         folder = self._folder(number)
-        write(folder)
+        if kept := [path.removeprefix(f"{self.root}/") for path in write(folder) or ()]:
+            filesystem.write_text(self.spark, f"{folder}/{_KEPT}", "\n".join(kept))
         filesystem.write_text(self.spark, f"{folder}/{_PUBLISHED}", "")
         return folder
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, which their owner may remove."""
-        live = self.live()
-        folders = [self._folder(number) for number in self._numbers()]
-        return folders[: folders.index(live[0])] if live else []
+    def superseded(self, by: datetime | None = None) -> list[str]:
+        """The folders that new readers no longer use, or had ceased to use ``by`` some moment."""
+        earlier = [self._folder(number) for number in self._numbers()]
+        while earlier and not self._was_published(earlier[-1], by):
+            earlier.pop()
+        kept = set(self.kept_by(earlier.pop())) if earlier else set()
+        unused = []
+        for folder in earlier:
+            names = filesystem.child_names(self.spark, folder)
+            parts = {f"{folder}/{name}" for name in names if not name.startswith("_")}
+            unused += sorted(parts - kept) if parts & kept else [folder]
+        return unused

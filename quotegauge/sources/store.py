@@ -1,11 +1,10 @@
 """Upserts on plain Parquet: append every version of a row, and let the last one win on reading."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
-from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from quotegauge.operators.versions import in_time_range, latest_versions
 from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, POINT_WRITE, SchemaMismatch, conform
 from quotegauge.session import PARQUET_SETTINGS, default_settings
 from quotegauge.sources import filesystem
+from quotegauge.sources.batch_ids import BatchIds
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.tables import no_rows
 
@@ -23,6 +23,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 _DATE = "date"
 _LAYOUT_FILE = "_layout.json"
+# Marks a generation that holds each key once, as do the folders that it keeps.
+_COMPACTED = "_COMPACTED"
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,24 @@ def _recorded_layout(spark: SparkSession, path: str) -> Layout | None:
     return Layout(fields["columns"], tuple(fields["key"]), fields["time"])
 
 
+def _date_of(folder: str) -> date | None:
+    try:
+        return date.fromisoformat(folder.rpartition(f"/{_DATE}=")[2])
+    except ValueError:
+        return None
+
+
+def _may_hold(day: date | None, since: datetime | None, until: datetime | None = None) -> bool:
+    first, last = as_utc(since or datetime.min).date(), as_utc(until or datetime.max).date()
+    return day is None or first <= day <= last
+
+
 class Store:
     """A keyed table in which the row with the greatest ``batch_id`` replaces the others whole.
 
     A write costs as much as its own rows, however large the store is, and writing a batch twice
-    changes nothing that :meth:`read` shows. A store takes one writer and one compaction at a time.
+    changes nothing that :meth:`read` shows. Several writers may take turns, and the last one to
+    begin wins. A store takes one write and one compaction at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = POINTS):
@@ -63,6 +78,7 @@ class Store:
         self.layout = layout
         self.generations = Generations(spark, path)
         self.schema = StructType.fromDDL(f"{layout.columns}, batch_id bigint")
+        self._batch_ids = BatchIds(spark, f"{path}/_batch_ids")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Store":
@@ -72,25 +88,49 @@ class Store:
             raise FileNotFoundError(f"there is no store at {path}")
         return cls(spark, path, layout)
 
-    def _scan(self) -> DataFrame:
-        columns = self.schema.toDDL() + (f", {_DATE} date" if self.layout.time else "")
-        parts = [self.spark.read.schema(columns).parquet(path) for path in self.generations.live()]
-        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, columns)
+    def _data_folders(self, generation: str) -> list[str]:
+        if self.layout.time is None:
+            return [generation]
+        names = filesystem.child_names(self.spark, generation)
+        own = [f"{generation}/{name}" for name in names if name.startswith(f"{_DATE}=")]
+        return own + self.generations.kept_by(generation)
+
+    def _folders_by_date(self, generations: Iterable[str]) -> dict[date | None, list[str]]:
+        folders = defaultdict(list)
+        for generation in generations:
+            for folder in self._data_folders(generation):
+                folders[_date_of(folder)].append(folder)
+        return dict(folders)
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema.toDDL())
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _scan(self, is_wanted: Callable[[date | None], bool]) -> DataFrame:
+        by_date = self._folders_by_date(self.generations.live())
+        wanted = filter(is_wanted, by_date)
+        return self._read_folders([path for day in wanted for path in by_date[day]])
+
+    def _require_time(self, *bounds: datetime | None) -> None:
+        if self.layout.time is None and any(bounds):
+            raise ValueError(f"the rows of the store at {self.path} have no time")
 
     def versions(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """Every write with a time in ``[since, until)``. Other dates' files are not opened."""
-        if self.layout.time is None and (since or until):
-            raise ValueError(f"the rows of the store at {self.path} have no time")
-        rows = self._scan()
-        if since is not None:
-            rows = rows.where(F.col(_DATE) >= as_utc(since).date())
-        if until is not None:
-            rows = rows.where(F.col(_DATE) <= as_utc(until).date())
-        return in_time_range(rows, since, until, self.layout.time).drop(_DATE)
+        self._require_time(since, until)
+        rows = self._scan(lambda day: _may_hold(day, since, until))
+        return in_time_range(rows, since, until, self.layout.time)
 
     def versions_on(self, dates: Iterable[date]) -> DataFrame:
         """Every write filed under the given UTC dates."""
-        return self._scan().where(F.col(_DATE).isin(list(dates))).drop(_DATE)
+        return self._scan(set(dates).__contains__)
+
+    def rows_on_disk(self) -> DataFrame:
+        """The rows of every file that takes up space, superseded ones included."""
+        if not self.generations.exist():
+            return self._read_folders([])
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The winner of each key among ``versions``."""
@@ -100,17 +140,23 @@ class Store:
         """The current row of each key with a time in ``[since, until)``."""
         return self.resolve(self.versions(since, until))
 
-    def next_batch_id(self) -> int:
-        """An id that wins over everything stored."""
-        if not self.generations.exist():
-            return 0
-        return self._scan().agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+    def _note_ids(self, versions: DataFrame) -> None:
+        self._batch_ids.note(versions.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
+
+    def _greatest_id(self) -> int:
+        greatest = self._batch_ids.greatest()
+        if greatest is None and self.generations.exist():
+            # A store that was copied without its record of ids is scanned once.
+            self._note_ids(self.versions())
+            greatest = self._batch_ids.greatest()
+        return -1 if greatest is None else greatest
 
     def _write(self, versions: DataFrame, folder: str) -> None:
         rows, partitions = conform(versions, self.schema), []
         layout_file = f"{self.path}/{_LAYOUT_FILE}"
         if not filesystem.exists(self.spark, layout_file):
             filesystem.write_text(self.spark, layout_file, json.dumps(asdict(self.layout)))
+        filesystem.make_folder(self.spark, folder)
         if self.layout.time:
             rows, partitions = rows.withColumn(_DATE, utc_date(self.layout.time)), [_DATE]
         # Rebalancing merges small dates into few files and splits a busy date over many tasks.
@@ -119,42 +165,84 @@ class Store:
         with default_settings(versions.sparkSession, PARQUET_SETTINGS):
             arranged.write.parquet(folder, mode="append", partitionBy=partitions)
 
-    def append(self, versions: DataFrame) -> None:
-        """Add rows that carry their own ``batch_id``, in any order."""
+    def _append(self, versions: DataFrame) -> None:
         written = None
         # A compaction that began during the write may have missed it, so then it is repeated.
         while (folder := self.generations.current()) != written:
             self._write(versions, folder)
             written = folder
 
+    def append(self, versions: DataFrame) -> None:
+        """Add rows that carry their own ``batch_id``, in any order."""
+        greatest = self._greatest_id()
+        self._note_ids(conform(versions, self.schema).where(F.col("batch_id") > greatest))
+        self._append(versions)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Write one row per key as a batch, by default the next one, and return its id."""
+        """Write one row per key as a batch, by default one above all others, and return its id."""
+        greatest = self._greatest_id()
         if batch_id is None:
-            batch_id = self.next_batch_id()
-        self.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            batch_id = self._batch_ids.claim_after(greatest)
+        elif batch_id > greatest:
+            self._batch_ids.note(batch_id)
+        self._append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
         return batch_id
 
     def replace(self, versions: DataFrame) -> None:
         """Make ``versions`` the whole store. Until they are all written, readers see the old."""
-        self.generations.publish(partial(self._write, versions))
-
-    def compact(self, since: datetime | None = None) -> None:
-        """Keep only the current row of each key from ``since`` on. The writer may keep running."""
 
-        def rewrite(folder: str) -> None:
-            self._write(self.read(since), folder)
+        def write(folder: str) -> None:
+            self._write(versions, folder)
+            self._note_ids(self._read_folders(self._data_folders(folder)))
+
+        self.generations.publish(write)
+
+    def _settled_dates(self, generations: list[str], since: datetime | None) -> set[date]:
+        """The dates that were compacted, have had no write since, and lose nothing now."""
+        if not generations or not filesystem.exists(self.spark, f"{generations[0]}/{_COMPACTED}"):
+            return set()
+        compacted, written = map(self._folders_by_date, (generations[:1], generations[1:]))
+        settled = {day for day in compacted if day and _may_hold(day, since)} - written.keys()
+        edge = since and as_utc(since).date()
+        if edge in settled:
+            on_edge = self._read_folders(compacted[edge])
+            if not in_time_range(on_edge, None, since, self.layout.time).isEmpty():
+                settled.remove(edge)
+        return settled
+
+    def compact(self, since: datetime | None = None) -> dict[date | None, str]:
+        """Keep only the current row of each key from ``since`` on. Writers may keep running.
+
+        Only dates with new writes, and the one that ``since`` cuts, are rewritten. Each date is
+        returned as ``compacted``, ``untouched`` or ``dropped``.
+        """
+        self._require_time(since)
+        actions = {}
+
+        def rewrite(folder: str) -> list[str]:
+            # The last generation was opened a moment ago, and stays open for appends.
+            closed = self.generations.live()[:-1]
+            folders, settled = self._folders_by_date(closed), self._settled_dates(closed, since)
+            changed = [day for day in folders.keys() - settled if _may_hold(day, since)]
+            rows = self._read_folders([path for day in changed for path in folders[day]])
+            self._write(self.resolve(in_time_range(rows, since, None, self.layout.time)), folder)
+            filesystem.write_text(self.spark, f"{folder}/{_COMPACTED}", "")
+            actions.update(dict.fromkeys(folders, "dropped"))
+            actions.update(dict.fromkeys(settled, "untouched"))
+            actions.update(dict.fromkeys(self._folders_by_date([folder]), "compacted"))
+            return sorted(path for day in settled for path in folders[day])
 
         self.generations.publish(rewrite, divert_appends=True)
+        return actions
 
     def batch_writer(self) -> BatchWriter:
-        """A ``foreachBatch`` function whose writes win over all that is stored so far.
+        """A ``foreachBatch`` function whose every write wins over all that is stored by then.
 
-        It continues the store's numbering, since a stream's own starts at zero and would lose.
+        It takes the store's numbering, since a stream's own starts at zero and would lose.
         """
-        batch_ids = count(self.next_batch_id())
 
         def write(rows: DataFrame, _: int) -> None:
-            self.upsert(rows, next(batch_ids))
+            self.upsert(rows)
 
         return write
 

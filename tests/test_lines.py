@@ -46,6 +46,13 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert text_in(current) == ["é\\ 2\\,x sample_size=1i 1704067202000000000"]
 
 
+def test_a_line_break_in_a_name_does_not_break_its_line(spark, tmp_path):
+    points = frame(spark, [point(0, None, measurement="#a\r\nb\\")], POINT_WRITE)
+    assert text_in(export_lines(points, str(tmp_path))) == [
+        "#a\\r\\nb\\ sample_size=1i 1704067200000000000"
+    ]
+
+
 def test_full_precision_lines_restore_the_very_same_points(spark):
     spreads = [100.02 - 100.0, 1e-300, -1.5e300, 0.0, None]
     names = ["desk", "a b,c", "a\\ b", "価格=1", "x#"]

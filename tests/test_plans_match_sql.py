@@ -15,6 +15,7 @@ STATED = [
     (delivery.topic_to_quote_archive, delivery.ARCHIVED_QUOTES_SQL),
     (delivery.topic_replay_from_time, delivery.REPLAYED_POINTS_SQL),
     (upkeep.store_compact_and_expire, upkeep.SURVIVING_POINTS_SQL),
+    (upkeep.store_retention_purge, upkeep.PURGED_DATES_SQL),
     (upkeep.backfill_spread_store, upkeep.BACKFILLED_POINTS_SQL),
     (upkeep.merge_topic_into_store, upkeep.MERGED_POINTS_SQL),
     (upkeep.store_repair_missing_points, upkeep.MISSING_POINTS_SQL),

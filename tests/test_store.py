@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotegauge.jobs import dashboard, upkeep
 from quotegauge.schemas import POINT_WRITE, SUBSCRIPTION, TOPIC_RECORD, SchemaMismatch
+from quotegauge.sources.batch_ids import BatchIds
 from quotegauge.sources.file_streams import stream_files
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.store import Store
@@ -60,6 +61,29 @@ def test_the_greatest_batch_replaces_a_point_whole(store):
     assert_holds(store.read(), point(0, None, size=1, batch=3), point(1))
 
 
+def test_the_last_write_wins_whichever_writer_makes_it(spark, store):
+    def spread(value):
+        return frame(spark, [point(0, value)], POINT_WRITE)
+
+    stream, other = store.batch_writer(), Store(spark, store.path)
+    stream(spread(1.0), 0)
+    other.upsert(spread(2.0))
+    other.upsert(spread(3.0))
+    stream(spread(4.0), 1)
+    assert_holds(store.read(), point(0, 4.0, batch=3))
+
+
+def test_an_id_is_not_given_twice_to_a_writer_that_fell_behind(spark, tmp_path):
+    ids = BatchIds(spark, str(tmp_path))
+    assert [ids.claim_after(seen) for seen in (-1, -1, 1, 0)] == [0, 1, 2, 3]
+
+
+def test_a_store_without_its_record_of_ids_continues_its_numbering(spark, store, tmp_path):
+    writes = write(store, point(0, batch=41))
+    shutil.copytree(store.path, tmp_path / "copy", ignore=shutil.ignore_patterns("_batch_ids"))
+    assert Store.open(spark, str(tmp_path / "copy")).upsert(writes) == 42
+
+
 def test_the_write_path_shows_one_version_after_every_batch(spark, store, tmp_path):
     def run():
         writes = stream_files(spark, str(tmp_path / "in"), POINT_WRITE)
@@ -103,16 +127,15 @@ def test_superseded_folders_are_not_needed(store):
 
 def test_a_write_during_a_compaction_survives_it(store, monkeypatch):
     write(store, point(0), point(1))
-    read = store.read
 
-    def read_then_write(since=None):
-        snapshot = read(since)
+    def write_then_resolve(snapshot):
+        monkeypatch.undo()
         write(store, point(1, 0.9, batch=1))
-        return snapshot
+        return store.resolve(snapshot)
 
-    monkeypatch.setattr(store, "read", read_then_write)
+    monkeypatch.setattr(store, "resolve", write_then_resolve)
     store.compact()
-    assert_holds(read(), point(0), point(1, 0.9, batch=1))
+    assert_holds(store.read(), point(0), point(1, 0.9, batch=1))
 
 
 def test_a_write_that_a_compaction_overtakes_survives_it(store, monkeypatch):
@@ -181,6 +204,17 @@ def test_repair_adds_only_what_is_missing_and_then_finds_nothing(spark, store):
     assert_holds(store.read(), point(0, None), point(1, 0.25, batch=1))
 
 
+def test_a_repair_opens_no_file_of_another_date(spark, store, tmp_path):
+    write(store, point(-1, batch=7))
+    [file] = tmp_path.glob("store/*/date=*/*.parquet")
+    # Damaged on purpose, so that opening the file would fail the test.
+    file.write_bytes(b"not parquet")
+    subscription = {"measurement": "desk", "symbol": "AAA", "started_at": T0}
+    followed = frame(spark, [subscription], SUBSCRIPTION)
+    assert upkeep.repair(store, frame(spark, [quote(0)]), followed).count() == 1
+    assert_holds(store.read(T0), point(0, 0.25, batch=8))
+
+
 def test_the_rollup_rewrites_touched_hours_and_outlives_retention(spark, store, tmp_path):
     rollup = Store(spark, str(tmp_path / "hourly"), upkeep.HOURLY_ROLLUP)
     first = [point(0, 1.0), point(1, 2.0), point(DAY, 9.0), point(DAY + 1, 3.0), point(DAY + 3_600)]
