@@ -7,12 +7,14 @@ import signal
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotegauge import defaults
 from quotegauge.jobs import dashboard, transfer, upkeep
+from quotegauge.operators.quotes import is_future_dated
 from quotegauge.plans.catalog import all_plans
 from quotegauge.schemas import METRICS, POINT_LINE, POINT_WRITE, QUOTE, SUBSCRIPTION, conform
 from quotegauge.session import build_session
@@ -48,7 +50,9 @@ _ARGUMENTS = {
     "folder": {"help": "folder of the recorded tables"},
     "hourly": {"help": "folder of the hourly table"},
     "kind": {"choices": list(_MONITORS)},
+    "lateness_seconds": {"type": int, "help": "drop later quotes, which bounds the state"},
     "lines": {"help": "Parquet table of line_id and line_text"},
+    "max_lead_seconds": {"type": int, "help": "skip quotes timed this long after their arrival"},
     "measurement": {"help": "name of the series"},
     "metrics": {"nargs": "+", "choices": METRICS},
     "name": {"help": "name of a plan, as listed by the plans command"},
@@ -62,6 +66,7 @@ _ARGUMENTS = {
     "since": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has an offset"},
     "store": {"help": "folder of the store"},
     "subscriptions": {"help": "Parquet table of subscriptions"},
+    "until": {"type": datetime.fromisoformat, "help": "ISO time at which the range ends"},
     "window_seconds": {"type": int, "help": "length of a window"},
 }
 
@@ -73,6 +78,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
 
 
+def _feed(spark: SparkSession, quotes: str, max_lead_seconds: int | None) -> DataFrame:
+    feed = Feed(quotes).stream(spark)
+    if max_lead_seconds is None:
+        return feed
+    return feed.where(~is_future_dated("received_at", max_lead_seconds))
+
+
 def run(spark: SparkSession, settings: str, every: str | None = None) -> None:
     """Run ingestion and the spread job together."""
     load_deployment(spark, settings).run(spark, every)
@@ -85,11 +97,14 @@ def follow(
     store: str,
     progress: str,
     every: str | None = None,
+    lateness_seconds: int | None = None,
+    max_lead_seconds: int | None = None,
 ) -> None:
     """Keep the points of many subscriptions from one growing Parquet folder of feed quotes."""
     followed = conform(spark.read.parquet(subscriptions), SUBSCRIPTION)
-    feed, points = Feed(quotes).stream(spark), Store(spark, store, SUBSCRIPTION_POINTS)
-    start_subscription_job(feed, followed, points, progress, every=every).awaitTermination()
+    feed, points = _feed(spark, quotes, max_lead_seconds), Store(spark, store, SUBSCRIPTION_POINTS)
+    query = start_subscription_job(feed, followed, points, progress, lateness_seconds, every)
+    query.awaitTermination()
 
 
 def replay(
@@ -129,10 +144,16 @@ def monitor(
     store: str,
     progress: str,
     every: str | None = None,
+    lateness_seconds: int | None = None,
+    max_lead_seconds: int | None = None,
 ) -> None:
     """Keep a live table over a growing Parquet folder of feed quotes."""
     start, layout = _MONITORS[kind]
-    feed = Feed(quotes).stream(spark)
+    if lateness_seconds is not None:
+        if "lateness_seconds" not in inspect.signature(start).parameters:
+            raise ValueError(f"{kind} keeps one row of state per symbol, and takes no lateness")
+        start = partial(start, lateness_seconds=lateness_seconds)
+    feed = _feed(spark, quotes, max_lead_seconds)
     start(feed, Store(spark, store, layout), progress, every=every).awaitTermination()
 
 
@@ -156,7 +177,7 @@ def compact(
     as_of: datetime | None = None,
     retention_days: int = defaults.RETENTION.days,
 ) -> None:
-    """Rewrite a store without old versions and expired points."""
+    """Rewrite a store's changed dates without old versions, and expire old points."""
     now, retention = as_of or datetime.now(timezone.utc), timedelta(days=retention_days)
     for folder in upkeep.compact_and_expire(Store.open(spark, store), now, retention):
         print(f"no longer read: {folder}")
@@ -188,6 +209,20 @@ def import_lines(spark: SparkSession, lines: str, store: str, quarantine: str) -
     print(f"rejected lines: {transfer.import_lines(dump, Store(spark, store), quarantine)}")
 
 
+def values(
+    spark: SparkSession,
+    store: str,
+    measurement: str = defaults.MEASUREMENT,
+    metrics: Sequence[str] = METRICS,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    output: str | None = None,
+) -> None:
+    """Show a measurement's metrics as they are stored, over a range of time."""
+    view = dashboard.raw_view(spark, store, measurement, metrics, since, until)
+    _deliver(view.orderBy("point_time", "metric"), output)
+
+
 def chart(
     spark: SparkSession,
     store: str,
@@ -222,6 +257,7 @@ _COMMANDS = (
     show,
     export_lines,
     import_lines,
+    values,
     chart,
     plan,
 )

@@ -69,6 +69,13 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_of(time, DAY).cast("int"))
 
 
+def shifted(time: Column | str, seconds: int) -> Column:
+    """A timestamp moved by elapsed seconds; adding an interval would follow the local clock."""
+    if seconds == 0:
+        return as_column(time)
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """The signed distance between two timestamps."""
     return F.unix_micros(later) - F.unix_micros(earlier)

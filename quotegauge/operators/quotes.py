@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotegauge.functions.clock import timestamp_of_nanos
+from quotegauge.functions.clock import shifted, timestamp_of_nanos
 from quotegauge.functions.prices import is_tradable
 from quotegauge.operators.lookup import lookup_join
 from quotegauge.schemas import FEED_QUOTE, QUOTE
@@ -30,19 +30,30 @@ def tradable(quotes: DataFrame) -> DataFrame:
     return identified(quotes).where(is_tradable())
 
 
-def with_event_time(quotes: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
-    """Quotes that have a time, with that time as the timestamp ``event_time``.
+def with_event_time(
+    quotes: DataFrame, lateness_seconds: int | None = None, shift_seconds: int = 0
+) -> DataFrame:
+    """Quotes that have a time, with that time plus the shift as the timestamp ``event_time``.
 
     On a stream, ``lateness_seconds`` sets a watermark: windows further behind the newest quote
     are closed and their state is freed. Without it, a quote of any age counts.
     """
     timed = quotes.where(F.col("ts_ns").isNotNull())
-    timed = timed.withColumn("event_time", timestamp_of_nanos("ts_ns"))
+    timed = timed.withColumn("event_time", shifted(timestamp_of_nanos("ts_ns"), shift_seconds))
     if lateness_seconds is None:
         return timed
     return timed.withWatermark("event_time", f"{lateness_seconds} seconds")
 
 
+def is_future_dated(arrival: str, max_lead_seconds: int) -> Column:
+    """Whether a quote is timed more than ``max_lead_seconds`` after the timestamp ``arrival``.
+
+    One such quote would move a watermark past all that follow. Unknown times are not suspect.
+    """
+    is_ahead = timestamp_of_nanos("ts_ns") > shifted(arrival, max_lead_seconds)
+    return F.coalesce(is_ahead, F.lit(False))
+
+
 def route_to_subscriptions(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each quote once per subscription that followed its symbol then, with the ``measurement``."""
     time = timestamp_of_nanos("ts_ns")

@@ -13,6 +13,7 @@ from quotegauge.functions.clock import (
     MINUTE,
     period_of_nanos,
     period_start,
+    shifted,
     truncate,
     truncate_nanos,
 )
@@ -22,6 +23,10 @@ from quotegauge.schemas import METRICS, PRICE_COLUMNS
 
 TIMEFRAMES = (15, MINUTE, 15 * MINUTE, HOUR, DAY)
 
+# Spark's watermark starts at the epoch, where every earlier quote would be late at once. So it
+# runs on times that are 400 calendar years ahead, which is also what a query's progress shows.
+_WATERMARK_LEAD_SECONDS = 146_097 * DAY
+
 
 def spread_series(quotes: DataFrame, window_seconds: int = defaults.WINDOW_SECONDS) -> DataFrame:
     """Each timed quote's spread, with the bounds of the window that it falls in."""
@@ -41,25 +46,32 @@ def spread_stats(
     by: Sequence[str] = (),
     window_seconds: int = defaults.WINDOW_SECONDS,
     lateness_seconds: int | None = None,
+    changed_only: bool = False,
 ) -> DataFrame:
     """The four metrics per ``by`` and ``window_start``, on a table or a stream.
 
     Windows are epoch-aligned and empty ones give no row. Only quotes without a time are dropped:
     repeats, zero prices and crossed quotes all count. A null spread counts toward ``sample_size``
     alone, and NaN ranks highest and makes the mean NaN. Without ``by``, symbols blend.
+    ``changed_only`` keeps a stream in complete mode from repeating windows that a batch left alone.
     """
-    window = F.window("event_time", f"{window_seconds} seconds")
-    stats = (
-        with_event_time(quotes, lateness_seconds)
-        .groupBy(*by, window)
-        .agg(
-            F.min(spread()).alias("min_spread"),
-            F.max(spread()).alias("max_spread"),
-            F.avg(spread()).alias("avg_spread"),
-            F.count("*").alias("sample_size"),
-        )
-    )
-    return stats.select(*by, F.col("window.start").alias("window_start"), *METRICS)
+    lead = math.ceil(_WATERMARK_LEAD_SECONDS / window_seconds) * window_seconds
+    shift = 0 if lateness_seconds is None else lead
+    figures = [
+        F.min(spread()).alias("min_spread"),
+        F.max(spread()).alias("max_spread"),
+        F.avg(spread()).alias("avg_spread"),
+        F.count("*").alias("sample_size"),
+    ]
+    timed = with_event_time(quotes, lateness_seconds, shift)
+    if changed_only:
+        # On a stream the current timestamp names the batch, and is the same when it is replayed.
+        timed = timed.withColumn("batch_time", F.current_timestamp())
+        figures.append(F.max("batch_time").alias("changed_at"))
+    stats = timed.groupBy(*by, F.window("event_time", f"{window_seconds} seconds")).agg(*figures)
+    if changed_only:
+        stats = stats.where(F.col("changed_at") >= F.current_timestamp())
+    return stats.select(*by, shifted("window.start", -shift).alias("window_start"), *METRICS)
 
 
 def to_points(stats: DataFrame, measurement: str | None = None) -> DataFrame:

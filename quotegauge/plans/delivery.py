@@ -13,7 +13,7 @@ from quotegauge.schemas import PRICE_COLUMNS
 from quotegauge.session import work_folder
 from quotegauge.sources.feeds import Feed
 from quotegauge.sources.playback import instalments, play_back
-from quotegauge.sources.remote import Outbox
+from quotegauge.sources.remote import DryRun, RemoteStore
 from quotegauge.sources.store import Store
 from quotegauge.sources.tables import FEED_QUOTES, SUBSCRIPTIONS, TOPIC_RECORDS
 from quotegauge.sources.topics import FolderTopic
@@ -90,25 +90,34 @@ def feed_to_store_with_restart(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().drop("batch_id")
 
 
+_BACKLOG = "recorded_topic"
+
 # A line has no way to say NaN, infinity or a time beyond 64-bit nanoseconds.
 DELIVERED_POINTS_SQL = f"""
 SELECT measurement, point_time, {sql.finite("min_spread")} AS min_spread,
        {sql.finite("max_spread")} AS max_spread, {sql.finite("avg_spread")} AS avg_spread,
        sample_size
-FROM ({SYMBOL_POINTS_SQL}) WHERE try(epoch_us(point_time) * 1000) IS NOT NULL
+FROM ({SYMBOL_POINTS_SQL}
+      UNION ALL SELECT * REPLACE ('{_BACKLOG}' AS measurement) FROM ({TOPIC_POINTS_SQL}))
+WHERE try(epoch_us(point_time) * 1000) IS NOT NULL
 """
 
 
 def rehearse_remote_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Run a deployment without its network, and show the points that a remote store would hold.
 
-    A folder stands in for the broker and an outbox takes the lines that would be posted. To go
-    live, give the same ``Deployment`` a ``KafkaTopic`` and a ``RemoteStore``.
+    The feed gives one series and the recorded topic another. Executors build the real requests,
+    whose bodies are saved instead of sent. To go live, give the same ``Deployment`` a
+    ``KafkaTopic``, and a ``RemoteStore`` with a real address and its default ``send``.
     """
     work = work_folder(spark, "rehearsal")
-    feed, outbox = Feed(FEED_QUOTES.path(folder)), Outbox(f"{work}/outbox")
-    Deployment(SYMBOL, feed, FolderTopic(f"{work}/topic"), outbox, f"{work}/progress").run(spark)
-    return accepted_points(parse_lines(outbox.lines(spark))).drop("line_id")
+    saved, lost = DryRun(f"{work}/requests"), f"{work}/quarantine"
+    store = RemoteStore("https://store.invalid", "desk", "spreads", "", quarantine=lost, send=saved)
+    feed, recorded = Feed(FEED_QUOTES.path(folder)), FolderTopic(TOPIC_RECORDS.path(folder))
+    Deployment(SYMBOL, feed, FolderTopic(f"{work}/topic"), store, f"{work}/progress").run(spark)
+    backlog = start_spread_job(spark, recorded, store, f"{work}/backlog", SpreadJob(_BACKLOG))
+    backlog.awaitTermination()
+    return accepted_points(parse_lines(saved.lines(spark))).drop("line_id")
 
 
 SUBSCRIPTION_POINTS_SQL = f"""

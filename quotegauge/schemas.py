@@ -37,7 +37,9 @@ WIRE_QUOTE = _struct(**_QUOTE_BODY, timestamp=LongType())
 QUOTE = _struct(**_QUOTE_BODY, ts_ns=LongType())
 QUOTE_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in QUOTE)
 PRICE_COLUMNS = ("bid_price", "ask_price")
-CAPTURED_QUOTE = _struct(quote_id=LongType(), **_QUOTE_BODY, timestamp=LongType())
+CAPTURED_QUOTE = _struct(
+    quote_id=LongType(), **_QUOTE_BODY, timestamp=LongType(), received_at=TimestampType()
+)
 FEED_QUOTE = _struct(
     quote_id=LongType(), **_QUOTE_BODY, ts_ns=LongType(), received_at=TimestampType()
 )

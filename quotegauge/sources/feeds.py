@@ -15,7 +15,8 @@ class Feed:
     """A folder of quotes in one of two formats. ``options`` go to Spark's file source.
 
     ``parquet`` files have the columns of ``FEED_QUOTE``. ``json`` capture files hold one quote per
-    line, in one ``capture_date=YYYY-MM-DD`` folder per day; an unreadable line gives nulls.
+    line, in one ``capture_date=YYYY-MM-DD`` folder per day; an unreadable line gives nulls. A line
+    may give its arrival as ``received_at``, in ISO form, which the alert and silence monitors need.
     """
 
     path: str

@@ -6,13 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quotegauge.session import shuffle_partitions
 from quotegauge.sources import filesystem
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
-# A backlog is worked off in steps that grow with the cluster, so that a failure repeats only one.
-_BATCH_BYTES_PER_PARTITION = 512 * 2**20
 # By default Spark skips a new file that is dated a week before the newest, as a late copy may be.
 _ANY_AGE = "36500d"
 
@@ -24,15 +21,17 @@ def stream_files(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream a folder's files, oldest first, or a single file. ``options`` go to Spark's source."""
+    """Stream a folder's files, or a single file. ``options`` go to Spark's source.
+
+    A batch takes every file that has landed. Capping batches with ``maxBytesPerTrigger`` splits a
+    backlog by the files' dates, which needn't be the order of their rows; do that only for jobs
+    that have no watermark and don't depend on order.
+    """
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = folder + slash + "{" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) + "}"
     chosen = {"maxFileAge": _ANY_AGE, **(options or {})}
-    if "maxFilesPerTrigger" not in chosen:
-        batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
-        chosen.setdefault("maxBytesPerTrigger", str(batch_bytes))
     return spark.readStream.format(file_format).schema(schema).options(**chosen).load(path)
 
 

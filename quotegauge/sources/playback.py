@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotegauge.functions.numbers import as_column
+from quotegauge.sources.file_streams import stream_files
 
 _CUT_ACCURACY = 100
 
@@ -41,5 +42,4 @@ def play_back(
     """
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        arrivals = delivery.sparkSession.readStream.schema(delivery.schema).parquet(inbox)
-        start(arrivals).awaitTermination()
+        start(stream_files(delivery.sparkSession, inbox, delivery.schema)).awaitTermination()

@@ -1,8 +1,11 @@
 """Deliver points to an outside time-series store as lines of text."""
 
+import base64
 import gzip
 import logging
 import time
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
@@ -11,16 +14,28 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotegauge.functions.clock import nanos_of
 from quotegauge.functions.line_protocol import point_line
+from quotegauge.schemas import POINT_LINE
+from quotegauge.session import cached
+from quotegauge.sources import filesystem
 from quotegauge.sources.store import BatchWriter
+from quotegauge.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 _TIMEOUT_SECONDS = 30
+_RESPONSE_BYTES = 2_000
+_OUTCOMES = pa.schema(
+    {"outcome": pa.string(), "points": pa.list_(pa.string()), "response": pa.string()}
+)
+
+
+class UndeliveredPoints(RuntimeError):
+    """Some points did not reach the store, and going on would lose them."""
 
 
 def _send(request: Request) -> None:
@@ -34,8 +49,9 @@ def _may_pass(status: int | None) -> bool:
 
 
 def _lines(points: DataFrame) -> DataFrame:
-    """The points that a line can express, with every digit of their spreads."""
-    return points.where(nanos_of("point_time").isNotNull()).select(point_line().alias("line"))
+    """Each point as a ``line`` with every digit, or else as ``unencodable`` JSON."""
+    as_json = F.when(F.col("line").isNull(), F.to_json(F.struct(*points.columns)))
+    return points.withColumn("line", point_line()).select("line", as_json.alias("unencodable"))
 
 
 @dataclass(frozen=True)
@@ -43,19 +59,36 @@ class RemoteStore:
     """A bucket behind an ``/api/v2/write`` endpoint, which executors post to in parallel.
 
     Such a store keeps the last write of each measurement and time, so retried requests, tasks
-    and batches do no harm. ``send`` performs a request; replace it to add a proxy or a
-    certificate.
+    and batches do no harm. Give either a ``token``, or a ``username`` and ``password``. ``send``
+    performs a request; replace it to add a proxy or a certificate.
+
+    Points that aren't delivered are added to the Parquet table ``quarantine``, with the store's
+    response. A wrong clock can put a point outside the store's retention or outside the times
+    that a line can express, and such points must not block a stream for good. Any other refusal
+    is an error, and so is any loss at all if there is no quarantine.
     """
 
     url: str
     org: str
     bucket: str
-    token: str = field(repr=False)
+    token: str | None = field(default=None, repr=False)
+    username: str | None = None
+    password: str = field(default="", repr=False)
+    quarantine: str | None = None
     lines_per_request: int = 5_000
     attempts: int = 5
     backoff_seconds: float = 1.0
     send: Callable[[Request], None] = field(default=_send, repr=False)
 
+    def __post_init__(self) -> None:
+        if (self.token is None) == (self.username is None):
+            raise ValueError("a remote store needs either a token or a username")
+
+    def _authorization(self) -> str:
+        if self.token is not None:
+            return f"Token {self.token}"
+        return "Basic " + base64.b64encode(f"{self.username}:{self.password}".encode()).decode()
+
     def _request(self, lines: list[str]) -> Request:
         query = urlencode({"org": self.org, "bucket": self.bucket, "precision": "ns"})
         request = Request(
@@ -63,7 +96,7 @@ class RemoteStore:
             data=gzip.compress("\n".join(lines).encode(), compresslevel=1),
             headers={"Content-Type": "text/plain; charset=utf-8", "Content-Encoding": "gzip"},
         )
-        request.add_unredirected_header("Authorization", f"Token {self.token}")
+        request.add_unredirected_header("Authorization", self._authorization())
         return request
 
     def post(self, lines: list[str]) -> None:
@@ -75,47 +108,90 @@ class RemoteStore:
                 return
             except OSError as error:
                 status = error.code if isinstance(error, HTTPError) else None
-                if status == HTTPStatus.UNPROCESSABLE_ENTITY:
-                    # The store kept what it could. A wrong clock puts points outside retention,
-                    # and failing on those would block the stream for good.
-                    log.warning("%s turned down some of %d points", self.bucket, len(lines))
-                    return
                 if attempt == self.attempts or not _may_pass(status):
                     raise
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
 
+    def _outcome(self, lines: list[str]) -> dict:
+        try:
+            self.post(lines)
+        except HTTPError as error:
+            if error.code != HTTPStatus.UNPROCESSABLE_ENTITY:
+                raise
+            # The store may have kept some of the lines, but doesn't say which.
+            response = error.read(_RESPONSE_BYTES).decode(errors="replace")
+            outcome = "outside_retention" if "retention" in response.lower() else "refused"
+            return {"outcome": outcome, "points": lines, "response": response}
+        return {"outcome": "delivered", "points": lines}
+
     def _post_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), self.lines_per_request):
-                self.post(batch["line"].slice(start, self.lines_per_request).to_pylist())
-            yield pa.record_batch({"n_lines": [len(batch)]})
-
-    def write(self, points: DataFrame) -> int:
-        """Deliver the points, and return how many were sent."""
-        posted = _lines(points).mapInArrow(self._post_batches, "n_lines bigint")
-        return posted.agg(F.sum("n_lines")).first()[0] or 0
+            lines, unencodable = (column.drop_null().to_pylist() for column in batch.columns)
+            starts = range(0, len(lines), self.lines_per_request)
+            outcomes = [self._outcome(lines[at : at + self.lines_per_request]) for at in starts]
+            if unencodable:
+                outcomes.append({"outcome": "unencodable", "points": unencodable})
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
+
+    def write(self, points: DataFrame) -> Counter:
+        """Deliver the points, and count them as delivered, outside_retention or unencodable."""
+        columns = "outcome string, points array<string>, response string"
+        with cached(_lines(points).mapInArrow(self._post_batches, columns)) as posted:
+            counts = Counter(dict(posted.groupBy("outcome").agg(F.sum(F.size("points"))).collect()))
+            has_losses = counts.total() > counts["delivered"]
+            if has_losses and self.quarantine:
+                lost = posted.where(F.col("outcome") != "delivered")
+                rows = lost.select(F.explode("points").alias("point"), "outcome", "response")
+                rows.write.parquet(self.quarantine, mode="append")
+        if counts["refused"] or (has_losses and not self.quarantine):
+            advice = f"see {self.quarantine}" if self.quarantine else "no quarantine is set"
+            raise UndeliveredPoints(f"points missed {self.bucket}: {dict(counts)}; {advice}")
+        return counts
 
     def batch_writer(self) -> BatchWriter:
         def write(points: DataFrame, batch_id: int) -> None:
-            n_points = self.write(points)
-            log.info("batch %d: delivered %d points to %s", batch_id, n_points, self.bucket)
+            counts = self.write(points)
+            level = logging.INFO if counts.total() == counts["delivered"] else logging.WARNING
+            log.log(level, "batch %d to %s: %s", batch_id, self.bucket, dict(counts))
 
         return write
 
 
+@dataclass(frozen=True)
+class DryRun:
+    """A ``send`` for :class:`RemoteStore` that saves each request's body in a shared folder."""
+
+    path: str
+
+    def __call__(self, request: Request) -> None:
+        files, folder = FileSystem.from_uri(f"{self.path}/line_id={time.time_ns()}")
+        files.create_dir(folder)
+        with files.open_output_stream(f"{folder}/{uuid.uuid4().hex}.gz", compression=None) as body:
+            body.write(request.data)
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The lines so far in the shape of ``POINT_LINE``, numbered by their request's time."""
+        if not filesystem.exists(spark, self.path):
+            return no_rows(spark, POINT_LINE.toDDL())
+        lines = spark.read.schema("value string, line_id bigint").text(self.path)
+        return lines.select("line_id", F.col("value").alias("line_text"))
+
+
 @dataclass(frozen=True)
 class Outbox:
     """A folder that takes the lines meant for a remote store, one subfolder per batch.
 
-    It serves a cluster that can't reach the store, and shows what a deployment would send.
-    Batches are numbered by the stream, so an outbox belongs to one progress location.
+    It serves a cluster that can't reach the store. A point that no line can express is kept as a
+    comment. Batches are numbered by the stream, so an outbox belongs to one progress location.
     """
 
     path: str
 
     def batch_writer(self) -> BatchWriter:
         def write(points: DataFrame, batch_id: int) -> None:
-            _lines(points).write.mode("append").text(f"{self.path}/batch_id={batch_id}")
+            text = F.coalesce("line", F.concat(F.lit("# unencodable: "), "unencodable"))
+            lines = _lines(points).select(text)
+            lines.write.mode("append").text(f"{self.path}/batch_id={batch_id}")
 
         return write
 

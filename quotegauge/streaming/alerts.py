@@ -11,6 +11,7 @@ from quotegauge.operators.ordering import Ordering, greatest_before, previous
 from quotegauge.operators.quotes import tradable
 from quotegauge.session import cached
 from quotegauge.sources.store import Layout, Store
+from quotegauge.streaming.arrival_order import require_order
 from quotegauge.streaming.carried_state import CarriedState
 from quotegauge.streaming.launch import launch_batches
 
@@ -20,7 +21,10 @@ ALERTS = Layout(
     "received_at",
 )
 
-_STATE = "symbol string, ts_ns bigint, is_wide boolean"
+_STATE = (
+    "symbol string, ts_ns bigint, is_wide boolean, "
+    "last_arrival struct<received_at: timestamp, quote_id: bigint>"
+)
 _ARRIVAL = ("received_at", "quote_id")
 
 
@@ -47,10 +51,11 @@ def _alerts(candidates: DataFrame, order: Ordering) -> DataFrame:
     return judged.where(F.col("quote_id").isNotNull() & changed).withColumn("alert", alert)
 
 
-def _state_after(quotes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each symbol's newest event time and last verdict."""
-    times = quotes.select("symbol", "ts_ns").union(candidates.select("symbol", "ts_ns"))
-    newest = times.groupBy("symbol").agg(F.max("ts_ns").alias("ts_ns"))
+def _state_after(quotes: DataFrame, state: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each symbol's newest event time, last arrival and last verdict."""
+    times = quotes.select("symbol", "ts_ns", F.struct(*_ARRIVAL).alias("last_arrival"))
+    greatest = [F.max(name).alias(name) for name in ("ts_ns", "last_arrival")]
+    newest = times.union(state.select(*times.columns)).groupBy("symbol").agg(*greatest)
     last_verdict = F.max_by("is_wide", F.struct(*_ARRIVAL)).alias("is_wide")
     return newest.join(candidates.groupBy("symbol").agg(last_verdict), "symbol", "left")
 
@@ -66,7 +71,8 @@ def start_wide_spread_alerts(
     """Log each symbol's changes between calm and wide in a store of ``ALERTS``.
 
     The gap between the two thresholds keeps alerts from flapping. Quotes are taken in order of
-    arrival, which batches must respect, and one older than a quote already seen is ignored.
+    arrival, and one timed before a quote already seen is ignored. The job fails, before it writes,
+    on a batch that lacks an arrival time or steps back behind a symbol's last arrival.
     """
     if clear_below_bps > raise_above_bps:
         raise ValueError("clear_below_bps must not exceed raise_above_bps")
@@ -79,9 +85,11 @@ def start_wide_spread_alerts(
     def process(batch: DataFrame, batch_id: int) -> None:
         state = carried.before(batch.sparkSession, batch_id)
         with cached(batch):
+            floors = state.select("symbol", F.col("last_arrival").alias("floor"))
+            require_order(batch, F.struct(*_ARRIVAL), floors)
             order = Ordering.of(batch, ["symbol"], _ARRIVAL)
             with cached(_candidates(batch, state, order, verdict)) as candidates:
                 write(_alerts(candidates, order), batch_id)
-                carried.save(_state_after(batch, candidates), batch_id)
+                carried.save(_state_after(batch, state, candidates), batch_id)
 
     return launch_batches(quotes, process, progress, every)

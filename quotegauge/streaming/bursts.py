@@ -1,35 +1,44 @@
 """Detect bursts of rapid quoting.
 
 Spark's session windows keep a symbol on one task and, unless late quotes are dropped, write every
-session again in every batch. Here each batch finds its own runs of quotes and logs them. Runs
-merge in any order, so those that a late quote bridges are joined when the log is read.
+session again in every batch. Here a store holds each symbol's finished runs of quotes. A batch
+merges its quotes with the stored runs of the hours that it touches, and writes what changed.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotegauge.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, period_of
+from quotegauge.functions.clock import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    period_of,
+    period_start,
+)
 from quotegauge.functions.numbers import finite
 from quotegauge.functions.prices import spread
 from quotegauge.operators.quotes import identified, with_event_time
+from quotegauge.session import cached
 from quotegauge.sources.file_streams import require_own_output
 from quotegauge.sources.store import Layout, Store
 from quotegauge.streaming.launch import launch_batches
 
-# The runs that each batch saw, of any length. None crosses a full hour.
+# Runs of any length, since a late quote can make a burst of them. One that became part of a run
+# that ends later is marked as absorbed.
 QUOTE_RUNS = Layout(
     "symbol string, burst_start timestamp, burst_end timestamp, n_quotes bigint, "
-    "min_spread double, max_spread double",
-    ("symbol", "burst_start", "batch_id"),
-    "burst_start",
+    "min_spread double, max_spread double, is_absorbed boolean",
+    ("symbol", "burst_end"),
+    "burst_end",
 )
 
-_MAX_GAP_SECONDS = 1
-_MAX_GAP_MICROS = _MAX_GAP_SECONDS * MICROS_PER_SECOND
+_MAX_GAP = timedelta(seconds=1)
+_MAX_GAP_MICROS = _MAX_GAP.seconds * MICROS_PER_SECOND
 
 
 def _united() -> list[Column]:
@@ -39,6 +48,8 @@ def _united() -> list[Column]:
         F.sum("n_quotes").alias("n_quotes"),
         F.min("min_spread").alias("min_spread"),
         F.max("max_spread").alias("max_spread"),
+        F.bool_or("is_new").alias("is_new"),
+        F.max("final_count").alias("final_count"),
     ]
 
 
@@ -51,19 +62,73 @@ def _merge(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return numbered.groupBy(*keys, "run").agg(*_united()).drop("run")
 
 
-def _merge_within_hours(runs: DataFrame) -> DataFrame:
-    # Runs that start in the same second are one, which leaves at most 3,600 rows to an hour.
-    second = period_of("burst_start", _MAX_GAP_SECONDS).alias("second")
-    seconds = runs.groupBy("symbol", second).agg(*_united())
-    hours = seconds.withColumn("hour", period_of("burst_start", HOUR))
-    return _merge(hours, ["symbol", "hour"]).drop("hour")
+def _by_second(runs: DataFrame) -> DataFrame:
+    """Runs that start in the same second are one, which leaves at most 3,600 rows to an hour."""
+    second = period_of("burst_start", _MAX_GAP.seconds).alias("second")
+    return runs.groupBy("symbol", second).agg(*_united()).drop("second")
+
+
+def _in_hours(runs: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Each run once for every ``hour`` that it comes within ``margin`` of."""
+    ends = F.col("burst_start") - margin, F.col("burst_end") + margin
+    return runs.withColumn("hour", F.explode(F.sequence(*[period_of(end, HOUR) for end in ends])))
+
+
+def _maximal(runs: DataFrame) -> DataFrame:
+    """Merge each hour of a symbol alone, and then only the runs at the hours' edges."""
+    opening, closing = period_start("hour", HOUR), period_start(F.col("hour") + 1, HOUR)
+    clipped = {
+        "burst_start": F.greatest("burst_start", opening),
+        "burst_end": F.least("burst_end", closing),
+        "n_quotes": F.when(F.col("burst_start") >= opening, F.col("n_quotes")),
+    }
+    hourly = _merge(_in_hours(runs).withColumns(clipped), ["symbol", "hour"])
+    start, end = F.col("burst_start"), F.col("burst_end")
+    is_inside = (start > opening + _MAX_GAP) & (end < closing - _MAX_GAP)
+    grouped = hourly.withColumn("alone", F.when(is_inside, start))
+    return _merge(grouped, ["symbol", "alone"]).drop("alone")
+
+
+def _stored_near(store: Store, fresh: DataFrame, batch_id: int) -> DataFrame:
+    """The stored runs that ``fresh`` ones may touch, as they were before this batch."""
+    bounds = F.min("burst_start") - _MAX_GAP, F.max("burst_end") + _MAX_GAP
+    days = fresh.groupBy(period_of("burst_start", DAY)).agg(*bounds).toArrow()
+    lows, highs = days[1].to_pylist(), days[2].to_pylist()
+    overlaps = [
+        f"burst_end >= TIMESTAMP '{low}' AND burst_start <= TIMESTAMP '{high}'"
+        for low, high in zip(lows, highs)
+    ]
+    # A key's later versions never start later, so filtering first can't revive an older one.
+    versions = store.versions(min(lows, default=None)).where(" OR ".join(overlaps) or "false")
+    hours = _in_hours(fresh, _MAX_GAP).select("symbol", "hour").distinct()
+    touched = _in_hours(versions).join(hours, ["symbol", "hour"], "left_semi")
+    near = store.resolve(touched.drop("hour"))
+    # An earlier attempt at this batch may have written some rows. Its totals are final already.
+    is_own = F.col("batch_id") == batch_id
+    final_count = F.when(is_own & ~F.col("is_absorbed"), F.col("n_quotes"))
+    return near.where(is_own | ~F.col("is_absorbed")).withColumn("final_count", final_count)
+
+
+def _changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The runs that hold fresh quotes, and the stored ones that those absorb."""
+    merged = _maximal(fresh.unionByName(stored, allowMissingColumns=True))
+    counted = merged.withColumn("n_quotes", F.coalesce("final_count", "n_quotes"))
+    rest = ("burst_start", "n_quotes", "min_spread", "max_spread")
+    now = counted.select(*QUOTE_RUNS.key, "is_new", F.struct(*rest).alias("now"))
+    before = stored.select(*QUOTE_RUNS.key, F.struct(*rest).alias("before"))
+    return (
+        now.join(before, list(QUOTE_RUNS.key), "full")
+        .withColumns({"is_absorbed": F.col("now").isNull(), "run": F.coalesce("now", "before")})
+        .where(F.col("is_new") | F.col("is_absorbed"))
+        .select(*QUOTE_RUNS.key, "run.*", "is_absorbed")
+    )
 
 
 def start_burst_detector(
-    feed: DataFrame, log: Store, progress: str, every: str | None = None
+    feed: DataFrame, store: Store, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Log each batch's runs in a store of ``QUOTE_RUNS`` that belongs to ``progress``."""
-    require_own_output(feed.sparkSession, log.path, progress)
+    """Keep a store of ``QUOTE_RUNS``, which belongs to ``progress``, current with the feed."""
+    require_own_output(feed.sparkSession, store.path, progress)
     singles = with_event_time(identified(feed)).select(
         "symbol",
         F.col("event_time").alias("burst_start"),
@@ -71,25 +136,21 @@ def start_burst_detector(
         F.lit(1).alias("n_quotes"),
         finite(spread()).alias("min_spread"),
         finite(spread()).alias("max_spread"),
+        F.lit(True).alias("is_new"),
+        F.lit(None).cast("long").alias("final_count"),
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        log.upsert(_merge_within_hours(batch), batch_id)
+        with cached(_by_second(batch)) as fresh:
+            store.upsert(_changes(fresh, _stored_near(store, fresh, batch_id)), batch_id)
 
     return launch_batches(singles, record, progress, every)
 
 
-def read_bursts(log: Store, min_quotes: int = 10, since: datetime | None = None) -> DataFrame:
+def read_bursts(store: Store, min_quotes: int = 10, since: datetime | None = None) -> DataFrame:
     """The runs of at least ``min_quotes`` quotes, each at most a second after the one before.
 
-    With ``since``, older files stay unread, and a burst already under way then may be missed.
+    With ``since``, those that end at or after it, whole. Shorter runs are skipped at the scan.
     """
-    runs = _merge_within_hours(log.read(since))
-    hour = HOUR * MICROS_PER_SECOND
-    may_cross = (F.pmod(F.unix_micros("burst_start"), F.lit(hour)) <= _MAX_GAP_MICROS) | (
-        F.pmod(F.unix_micros("burst_end"), F.lit(hour)) >= hour - _MAX_GAP_MICROS
-    )
-    # Only an hour's two outer runs meet the symbol's other hours; the rest are groups of one.
-    grouped = runs.withColumn("alone", F.when(~may_cross, F.col("burst_start")))
-    bursts = _merge(grouped, ["symbol", "alone"]).drop("alone")
-    return bursts.where(F.col("n_quotes") >= min_quotes)
+    runs = store.resolve(store.versions(since).where(F.col("n_quotes") >= min_quotes))
+    return runs.where(~F.col("is_absorbed")).drop("is_absorbed", "batch_id")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotegauge.sources import filesystem
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.tables import no_rows
 
@@ -33,4 +34,9 @@ class CarriedState:
         return spark.read.schema(self.columns).parquet(self._after(spark, batch_id - 1).current())
 
     def save(self, state: DataFrame, batch_id: int) -> None:
-        self._after(state.sparkSession, batch_id).publish(state.hint("rebalance").write.parquet)
+        """Save a batch's state, and remove the one that no replay can need if this run wrote it."""
+        spark = state.sparkSession
+        own = self._after(spark, batch_id)
+        filesystem.make_folder(spark, own.root)
+        own.publish(state.hint("rebalance").write.parquet)
+        filesystem.remove_own(spark, self._after(spark, batch_id - 2).root)

@@ -1,29 +1,64 @@
 """Run ingestion and the spread job together, from one set of settings."""
 
+import logging
 import os
+import time
 import tomllib
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from quotegauge import defaults
+from quotegauge.functions.clock import HOUR
+from quotegauge.jobs.retention import READER_GRACE, purge
 from quotegauge.sources.feeds import Feed
 from quotegauge.sources.remote import Outbox, RemoteStore
 from quotegauge.sources.store import Store
 from quotegauge.sources.topics import FolderTopic, KafkaTopic, Topic
 from quotegauge.streaming.ingestion import start_ingestion
 from quotegauge.streaming.launch import Sink
-from quotegauge.streaming.spread_job import SpreadJob, start_spread_job
+from quotegauge.streaming.spread_job import SpreadJob, start_clock_quarantine
 
-_WATCH_SECONDS = 1
+log = logging.getLogger(__name__)
+
+_WATCH_SECONDS = 5
+
+
+@dataclass(frozen=True)
+class Retention:
+    """How a running deployment purges its store; see :func:`~quotegauge.jobs.retention.purge`."""
+
+    days: float = defaults.RETENTION.days
+    every_seconds: float = HOUR
+    grace_seconds: float = READER_GRACE.total_seconds()
+
+    def apply(self, store: Store) -> None:
+        keep, grace = timedelta(days=self.days), timedelta(seconds=self.grace_seconds)
+        purge(store, datetime.now(timezone.utc), keep, grace)
+
+
+def _report_late_rows(query: StreamingQuery, reported_batch: int) -> int:
+    """Log what the watermark dropped in the batches after the given one, and return the last."""
+    for batch in query.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if dropped and batch.batchId > reported_batch:
+            log.warning("batch %d: dropped %d groups of late quotes", batch.batchId, dropped)
+            reported_batch = batch.batchId
+    return reported_batch
 
 
 @dataclass(frozen=True)
 class Deployment:
-    """Which quotes to follow, where they come from, and where their points go."""
+    """Which quotes to follow, where they come from, and where their points go.
+
+    ``quarantine`` is the table for the records that the job's ``max_lead_seconds`` sets aside.
+    """
 
     symbol: str
     feed: Feed
@@ -31,28 +66,53 @@ class Deployment:
     store: Sink
     progress: str
     job: SpreadJob = SpreadJob()
+    quarantine: str | None = None
+    retention: Retention | None = None
+
+    def __post_init__(self) -> None:
+        if (self.job.max_lead_seconds is None) != (self.quarantine is None):
+            raise ValueError("max_lead_seconds and quarantine must be set together")
+        if self.retention and not isinstance(self.store, Store):
+            raise ValueError("retention applies to a store of files; a remote one has its own")
 
     def run(self, spark: SparkSession, every: str | None = None) -> None:
-        """Drain the feed into the store, or with ``every`` keep both jobs running.
+        """Drain the feed into the store, or with ``every`` keep the jobs running.
 
-        When either job ends the other is stopped too. The next call resumes both where they left
+        When one job ends the others are stopped too. The next call resumes them where they left
         off, and takes up whatever arrived in between.
         """
         with ExitStack() as running:
-            ingestion = start_ingestion(
-                self.feed.stream(spark), self.symbol, self.topic, f"{self.progress}/ingest", every
-            )
-            running.callback(ingestion.stop)
-            if every is None:
-                ingestion.awaitTermination()
-            spreads = start_spread_job(
-                spark, self.topic, self.store, f"{self.progress}/spreads", self.job, every
-            )
-            running.callback(spreads.stop)
-            while not spreads.awaitTermination(_WATCH_SECONDS):
-                if every is not None and not ingestion.isActive:
-                    ingestion.awaitTermination()
-                    return
+            queries = []
+
+            def follow(query: StreamingQuery) -> None:
+                queries.append(query)
+                running.callback(query.stop)
+                if every is None:
+                    query.awaitTermination()
+
+            feed, topic, progress = self.feed.stream(spark), self.topic, self.progress
+            follow(start_ingestion(feed, self.symbol, topic, f"{progress}/ingest", every))
+            if self.quarantine:
+                table, own = self.quarantine, f"{progress}/quarantine"
+                follow(start_clock_quarantine(spark, topic, table, own, self.job, every))
+            follow(self.job.start(topic.subscribe(spark), self.store, f"{progress}/spreads", every))
+            self._watch(queries)
+
+    def _watch(self, queries: list[StreamingQuery]) -> None:
+        """Report losses and purge the store until a query ends; raise its error, if any."""
+        reported_batch, next_purge = -1, time.monotonic()
+        while True:
+            ended = [query for query in queries if not query.isActive]
+            for query in ended:
+                query.awaitTermination()
+            if self.job.lateness_seconds is not None:
+                reported_batch = _report_late_rows(queries[-1], reported_batch)
+            if self.retention and time.monotonic() >= next_purge and self.store.generations.exist():
+                self.retention.apply(self.store)
+                next_purge = time.monotonic() + self.retention.every_seconds
+            if ended:
+                return
+            queries[-1].awaitTermination(_WATCH_SECONDS)
 
 
 def _with_secrets(value: Any) -> Any:
@@ -84,6 +144,7 @@ def load_deployment(spark: SparkSession, settings_file: str) -> Deployment:
             "topic": KafkaTopic(**topic) if "servers" in topic else FolderTopic(**topic),
             "store": _sink(spark, settings["store"]),
             "job": SpreadJob(**settings.get("job", {})),
+            "retention": Retention(**settings["retention"]) if "retention" in settings else None,
         }
         return Deployment(**(settings | parts))
     except KeyError as error:

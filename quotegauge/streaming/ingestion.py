@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotegauge.operators.payloads import encode_quotes
 from quotegauge.operators.quotes import select_symbols
-from quotegauge.schemas import QUOTE, QUOTE_COLUMNS, conform
+from quotegauge.schemas import FEED_QUOTE, QUOTE, conform
 from quotegauge.sources.feeds import Feed
 from quotegauge.sources.topics import Topic
 from quotegauge.streaming.launch import launch, launch_appends
@@ -35,4 +35,4 @@ def start_capture_loader(
 
 def read_loaded_quotes(spark: SparkSession, table: str) -> DataFrame:
     """The quotes that :func:`start_capture_loader` has loaded."""
-    return spark.read.schema(f"quote_id bigint, {QUOTE_COLUMNS}, capture_date date").parquet(table)
+    return spark.read.schema(f"{FEED_QUOTE.toDDL()}, capture_date date").parquet(table)

@@ -1,5 +1,7 @@
 """Report when a symbol's quotes stop arriving, and when they resume."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from quotegauge.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between
 from quotegauge.operators.ordering import Ordering, following
 from quotegauge.session import cached
 from quotegauge.sources.store import Layout, Store
+from quotegauge.streaming.arrival_order import require_order
 from quotegauge.streaming.carried_state import CarriedState
 from quotegauge.streaming.launch import launch_batches
 
@@ -34,6 +37,13 @@ def _periods(arrivals: DataFrame, state: DataFrame, limit_seconds: int) -> DataF
     )
 
 
+def _floors(state: DataFrame, limit_seconds: int) -> DataFrame:
+    """The earliest arrival of each symbol that would contradict nothing already written."""
+    silence = timedelta(seconds=limit_seconds, microseconds=1)
+    earliest = F.col("received_at") + F.when(F.col("is_reported"), silence).otherwise(timedelta(0))
+    return state.select("symbol", F.struct(earliest.alias("received_at")).alias("floor"))
+
+
 def _step(periods: DataFrame, limit_seconds: int) -> tuple[DataFrame, DataFrame]:
     """The silences that a batch opens or ends, and the state after it."""
     now = periods.agg(F.max(F.unix_micros("silent_since"))).first()[0]
@@ -59,15 +69,17 @@ def start_silence_monitor(
 ) -> StreamingQuery:
     """Keep ``SILENCES``: each time that a symbol went without quotes for longer than the limit.
 
-    The clock is the latest arrival of any symbol, and batches must come in order of arrival. A
-    silence is written as soon as that clock passes the limit, with a null ``resumed_at`` that is
-    filled in when the symbol is quoted again.
+    The clock is the latest arrival of any symbol. A silence is written as soon as that clock
+    passes the limit, with a null ``resumed_at`` that is filled in when the symbol is quoted again.
+    The job fails, before it writes, on a batch that lacks an arrival time, steps back behind a
+    symbol's last arrival, or shows that a reported silence never was one.
     """
     arrivals = feed.where(F.col("symbol").isNotNull()).select("symbol", "received_at")
     carried, write = CarriedState(progress, _STATE), store.batch_writer()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = carried.before(batch.sparkSession, batch_id)
+        require_order(batch, F.struct("received_at"), _floors(state, limit_seconds))
         with cached(_periods(batch, state, limit_seconds)) as periods:
             found, new_state = _step(periods, limit_seconds)
             write(found, batch_id)

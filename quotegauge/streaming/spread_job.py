@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotegauge import defaults
 from quotegauge.functions.clock import as_utc, utc_date
 from quotegauge.operators.lookup import lookup_join
-from quotegauge.operators.payloads import decode_quotes
-from quotegauge.operators.quotes import identified
+from quotegauge.operators.payloads import inspect_records
+from quotegauge.operators.quotes import identified, is_future_dated
 from quotegauge.operators.spread_stats import spread_stats, subscription_points, to_points
 from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, PRICE_COLUMNS
+from quotegauge.session import cached
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.store import Layout, Store
 from quotegauge.sources.topics import Topic
@@ -33,14 +34,19 @@ class SpreadJob:
     Without ``lateness_seconds`` a quote of any age revises its window, and state grows by one row
     per window. With it, older windows are closed and forgotten.
 
-    ``output_mode`` says what a batch writes: ``update`` the windows that it changed, ``complete``
-    all of them (and then none is ever closed), ``append`` each window once, when it closes.
+    ``max_lead_seconds`` leaves out a quote that is timed so long after its record was stamped.
+    Set it with a lateness, or a single wrong clock can close all windows for years to come.
+
+    ``output_mode`` says what a batch writes: ``update`` the windows that it changed, ``append``
+    each window once, when it closes. In ``complete`` mode no window ever closes, whatever the
+    lateness, and of all that Spark goes through in a batch the changed ones are written.
     """
 
     measurement: str = defaults.MEASUREMENT
     window_seconds: int = defaults.WINDOW_SECONDS
     lateness_seconds: int | None = None
     output_mode: str = "update"
+    max_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if self.output_mode not in ("update", "complete", "append"):
@@ -48,10 +54,17 @@ class SpreadJob:
         if self.output_mode == "append" and self.lateness_seconds is None:
             raise ValueError("append mode needs lateness_seconds, or no window would ever close")
 
+    def is_set_aside(self) -> Column:
+        """Whether a decoded record is beyond ``max_lead_seconds``."""
+        if self.max_lead_seconds is None:
+            return F.lit(False)
+        return is_future_dated("msg_time", self.max_lead_seconds)
+
     def points(self, records: DataFrame) -> DataFrame:
         """The points for a table or a stream of topic records."""
-        quotes = decode_quotes(records, PRICE_COLUMNS)
-        stats = spread_stats(quotes, (), self.window_seconds, self.lateness_seconds)
+        quotes = inspect_records(records, PRICE_COLUMNS).where(~self.is_set_aside())
+        changed_only = records.isStreaming and self.output_mode == "complete"
+        stats = spread_stats(quotes, (), self.window_seconds, self.lateness_seconds, changed_only)
         return to_points(stats, self.measurement)
 
     def start(
@@ -73,6 +86,19 @@ def start_spread_job(
     return job.start(topic.subscribe(spark), store, progress, every)
 
 
+def start_clock_quarantine(
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    progress: str,
+    job: SpreadJob,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the future-dated records that ``job`` leaves out to a Parquet table, once each."""
+    records = inspect_records(topic.subscribe(spark), ()).where(job.is_set_aside())
+    return launch_appends(records.drop("reason"), table, [], progress, every)
+
+
 def starting_offsets(records: DataFrame, since: datetime) -> DataFrame:
     """Per partition, the first offset stamped at or after ``since``, or else the next to come."""
     first = F.min(F.when(F.col("msg_time") >= as_utc(since), F.col("msg_offset")))
@@ -135,7 +161,8 @@ def start_write_path(
     """Apply a stream of writes that carry their own ``batch_id``, whatever their order."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        store.append(store.resolve(batch))
+        with cached(store.resolve(batch)) as winners:
+            store.append(winners)
 
     return launch_batches(writes, apply, progress, every)
 

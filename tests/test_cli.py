@@ -1,5 +1,6 @@
 """The command line, from a feed folder to a chart and an export."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -30,6 +31,10 @@ def test_run_compact_chart_and_export(spark, tmp_path, capsys):
     smoothed = spark.read.parquet(chart).select("point_time", "moving_avg")
     assert_same_rows(smoothed, [(at(0), 0.25), (at(1), 0.5)])
 
+    raw, in_range = str(tmp_path / "raw"), ["--since=2024-01-01", "--until=2024-01-01T00:00:01"]
+    main(["values", store, "--metrics=max_spread", *in_range, "--output", raw], spark)
+    assert_same_rows(spark.read.parquet(raw), [(at(0), "max_spread", 0.25)])
+
     main(["export-lines", store, str(tmp_path / "export")], spark)
     assert spark.read.text(capsys.readouterr().out.split()[-1]).count() == 2
 
@@ -74,6 +79,30 @@ def test_a_monitor_fills_a_store_that_can_be_shown(spark, tmp_path, capsys):
     assert "raised" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("command", "rows_per_quote"), [("follow", 1), ("monitor", 3)])
+def test_late_and_future_dated_quotes_can_be_left_out(spark, tmp_path, command, rows_per_quote):
+    subscription = {"measurement": "desk", "symbol": "AAA", "started_at": T0}
+    subscriptions = drop_file(tmp_path / "subscriptions", [subscription], SUBSCRIPTION)
+    quotes, store, progress = (str(tmp_path / name) for name in ("quotes", "store", "progress"))
+    inputs = [quotes, subscriptions] if command == "follow" else ["sliding-average", quotes]
+    for rows in ([quote(100), quote(9_000, received_at=at(100))], [quote(0), quote(200)]):
+        drop_file(tmp_path / "quotes", rows)
+        bounds = ["--lateness-seconds=5", "--max-lead-seconds=60"]
+        main([command, *inputs, store, progress, *bounds], spark)
+    assert Store.open(spark, store).read().count() == 2 * rows_per_quote
+
+
+def test_loaded_captures_keep_their_arrival_for_the_monitors(spark, tmp_path):
+    day = tmp_path / "captures" / "capture_date=2024-01-01"
+    day.mkdir(parents=True)
+    arrivals = [{"symbol": "AAA", "received_at": at(second).isoformat()} for second in (1e-6, 99)]
+    (day / "feed.jsonl").write_text("\n".join(map(json.dumps, arrivals)))
+    quotes, store = str(tmp_path / "quotes"), str(tmp_path / "store")
+    main(["load-captures", str(day.parent), quotes, str(tmp_path / "loader")], spark)
+    main(["monitor", "silences", quotes, store, str(tmp_path / "monitor")], spark)
+    assert_same_rows(Store.open(spark, store).read(), [("AAA", at(1e-6), at(99), 0)])
+
+
 def test_a_mistyped_store_is_an_error(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["compact", str(tmp_path / "nowhere")], spark)

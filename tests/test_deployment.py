@@ -4,23 +4,28 @@ Hosts and tokens are made up for the tests. Requests are recorded and never sent
 """
 
 import gzip
+import io
 import json
 import time
+import tomllib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotegauge.schemas import POINT_WRITE
 from quotegauge.sources.feeds import Feed
-from quotegauge.sources.remote import RemoteStore
+from quotegauge.sources.remote import RemoteStore, UndeliveredPoints
 from quotegauge.sources.store import Store
 from quotegauge.sources.topics import FolderTopic, KafkaTopic
-from quotegauge.streaming.deployment import Deployment, load_deployment
-from tests.builders import drop_file, quote
-from tests.comparison import rows_of
+from quotegauge.streaming.deployment import Deployment, Retention, load_deployment
+from quotegauge.streaming.spread_job import SpreadJob
+from tests.builders import T0, at, drop_file, frame, nanos, point, quote
+from tests.comparison import assert_same_rows, rows_of
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 OFTEN = "200 milliseconds"
@@ -100,7 +105,7 @@ def status(code: int) -> HTTPError:
         ([URLError("down"), status(429)], 3, True),
         ([status(503)] * 3, 3, False),
         ([status(401)], 1, False),
-        ([status(422)], 1, True),
+        ([status(422)], 1, False),
     ],
 )
 def test_only_passing_failures_are_tried_again(errors, calls, succeeds):
@@ -120,6 +125,57 @@ def test_only_passing_failures_are_tried_again(errors, calls, succeeds):
     assert len(seen) == calls
 
 
+@pytest.mark.parametrize(
+    ("response", "has_quarantine", "outcome"),
+    [
+        ("partial write: points beyond retention policy", True, "outside_retention"),
+        ("partial write: points beyond retention policy", False, "outside_retention"),
+        ("partial write: field type conflict", True, "refused"),
+    ],
+)
+def test_no_point_is_lost_silently(spark, tmp_path, response, has_quarantine, outcome):
+    def refuse_old(request):
+        if gzip.decompress(request.data).startswith(b"old"):
+            raise HTTPError(request.full_url, 422, "", None, io.BytesIO(response.encode()))
+
+    rows = [point(0), point(1), point(0, measurement="old"), point(1e10)]
+    table = str(tmp_path / "quarantine") if has_quarantine else None
+    store = remote(send=refuse_old, lines_per_request=1, quarantine=table)
+    if has_quarantine and outcome == "outside_retention":
+        counts = store.write(frame(spark, rows, POINT_WRITE))
+        assert counts == {"delivered": 2, outcome: 1, "unencodable": 1}
+    else:
+        with pytest.raises(UndeliveredPoints, match=outcome):
+            store.write(frame(spark, rows, POINT_WRITE))
+    if has_quarantine:
+        kept = spark.read.parquet(table).select("outcome", "response")
+        assert_same_rows(kept, [(outcome, response), ("unencodable", None)])
+
+
+def test_a_username_and_password_can_stand_in_for_a_token():
+    sent = []
+    replace(remote(send=sent.append), token=None, username="made", password="up").post(["line"])
+    assert sent[0].get_header("Authorization") == "Basic bWFkZTp1cA=="
+
+
+def test_a_future_dated_quote_is_set_aside_and_late_ones_are_reported(spark, tmp_path, caplog):
+    store, table = Store(spark, str(tmp_path / "store")), str(tmp_path / "quarantine")
+    job = SpreadJob(**tomllib.loads((EXAMPLES / "live.toml").read_text())["job"])
+    for quotes in ([quote(0), quote(5e9)], [quote(1), quote(-7_200)]):
+        drop_file(tmp_path / "feed", quotes)
+        replace(deployment(tmp_path, store), job=job, quarantine=table).run(spark)
+    assert_same_rows(store.read().select("point_time"), [(at(0),), (at(1),)])
+    assert rows_of(spark.read.parquet(table).select("ts_ns")) == [(nanos(at(5e9)),)]
+    assert "dropped 1 groups of late quotes" in caplog.text
+
+
+def test_a_deployment_with_a_retention_frees_what_has_expired(spark, tmp_path):
+    store, now = Store(spark, str(tmp_path / "store")), time.time() - T0.timestamp()
+    drop_file(tmp_path / "feed", [quote(0), quote(now)])
+    replace(deployment(tmp_path, store), retention=Retention(grace_seconds=0)).run(spark)
+    assert rows_of(store.rows_on_disk().select("point_time")) == [(at(int(now)),)]
+
+
 def test_live_settings_take_secrets_from_the_environment_and_hide_them(spark, monkeypatch):
     monkeypatch.setenv("QUOTEGAUGE_BROKER_JAAS", "made-up login")
     monkeypatch.delenv("QUOTEGAUGE_STORE_TOKEN", raising=False)

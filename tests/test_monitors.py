@@ -1,8 +1,11 @@
 """Live monitors, batch by batch: what they show in between, and after restarts and replays."""
 
+import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quotegauge.operators.quotes import identified
 from quotegauge.operators.spread_stats import spread_stats
@@ -69,10 +72,12 @@ def test_a_closed_second_is_written_once_and_forgotten(spark, monitor):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_a_first_quote_with_a_zero_time_is_not_late(spark, monitor):
+@pytest.mark.parametrize("second", [0, -5, -9_000_000_000])
+def test_a_first_quote_is_not_late_however_early_its_time(spark, monitor, second):
     table, deliver = monitor(start_closed_windows)
-    deliver([quote(0, ts_ns=0), quote(1)])
-    assert rows_of(read_closed_windows(spark, table).select("window_start")) == [(EPOCH,)]
+    deliver([quote(0, ts_ns=second * 10**9), quote(1)])
+    starts = rows_of(read_closed_windows(spark, table).select("window_start"))
+    assert starts == [(EPOCH + timedelta(seconds=second),)]
 
 
 @pytest.mark.parametrize("tables", ["recording", "awkward"])
@@ -187,6 +192,65 @@ def test_a_late_quote_joins_two_runs_into_a_burst_across_the_hour(monitor):
     assert rows_of(bursts.read_bursts(log)) == [("AAA", at(-5), at(4), 10, 0.25, 0.25)]
 
 
+def test_bursts_are_stored_finished_whatever_the_batches(monitor):
+    store, deliver = monitor(bursts.start_burst_detector, bursts.QUOTE_RUNS)
+    runs = [range(-4_000, 4_000), range(4_001, 4_011), range(7_195, 7_204), range(90_000, 90_020)]
+    seconds = [second for run in runs for second in run]
+    random.Random(0).shuffle(seconds)
+    deliver(map(quote, seconds[:7_000]))
+    store.compact()
+    deliver(map(quote, seconds[7_000:]), replay=True)
+    deliver([quote(1_800.5, ask=101.0)])
+    assert store.versions().where("batch_id = 2").count() == 1
+    assert_same_rows(
+        bursts.read_bursts(store, since=at(3_000)).drop("symbol", "min_spread"),
+        [
+            (at(-4_000), at(3_999), 8_001, 1.0),
+            (at(4_001), at(4_010), 10, 0.25),
+            (at(90_000), at(90_019), 20, 0.25),
+        ],
+    )
+
+
+each_ordered_monitor = pytest.mark.parametrize(
+    ("start", "layout"),
+    [
+        (alerts.start_wide_spread_alerts, alerts.ALERTS),
+        (silences.start_silence_monitor, silences.SILENCES),
+    ],
+)
+
+
+@each_ordered_monitor
+def test_a_backlog_of_interleaved_files_is_one_batch_however_large(spark, tmp_path, start, layout):
+    for first, ask in enumerate([101.0, 100.1]):
+        quotes = [quote(40 * step, ask=ask, quote_id=step) for step in range(first, 6, 2)]
+        drop_file(tmp_path / "feed", quotes)
+    feed = Feed(str(tmp_path / "feed")).stream(spark)
+    source = feed._jdf.queryExecution().analyzed().dataSource()
+    assert "pertrigger" not in source.options().toString().lower()
+    store = Store(spark, str(tmp_path / "out"), layout)
+    start(feed, store, str(tmp_path / "progress")).awaitTermination()
+    assert store.read().count() == (6 if layout is alerts.ALERTS else 0)
+
+
+@each_ordered_monitor
+@pytest.mark.parametrize(("arrival", "complaint"), [(at(5), "after later"), (None, "has no")])
+def test_a_batch_out_of_order_is_refused_unwritten(monitor, start, layout, arrival, complaint):
+    store, deliver = monitor(start, layout)
+    deliver([quote(0), quote(10)])
+    with pytest.raises(StreamingQueryException, match=complaint):
+        deliver([quote(20, ask=101.0, received_at=arrival), quote(500)])
+    assert store.read().isEmpty()
+
+
+def test_an_arrival_that_disproves_a_reported_silence_is_refused(monitor):
+    _, deliver = monitor(silences.start_silence_monitor, silences.SILENCES)
+    deliver([quote(0), quote(100, symbol="BBB")])
+    with pytest.raises(StreamingQueryException, match="after later"):
+        deliver([quote(60)])
+
+
 def test_alerts_keep_their_state_across_batches_and_replays(monitor):
     log, deliver = monitor(alerts.start_wide_spread_alerts, alerts.ALERTS)
     narrow, middling, wide = 100.1, 100.4, 101.0
@@ -207,7 +271,7 @@ def test_a_spread_exactly_on_a_threshold_changes_nothing(monitor):
     assert_same_rows(log.read().select("bps", "alert"), [(52.0, "raised"), (24.0, "cleared")])
 
 
-def test_a_silence_is_reported_once_while_open_and_again_when_it_ends(monitor):
+def test_a_silence_is_reported_once_while_open_and_again_when_it_ends(monitor, tmp_path):
     store, deliver = monitor(silences.start_silence_monitor, silences.SILENCES)
     deliver([quote(0), quote(60, symbol="BBB")])
     assert store.read().isEmpty()
@@ -216,3 +280,4 @@ def test_a_silence_is_reported_once_while_open_and_again_when_it_ends(monitor):
     assert rows_of(store.versions().drop("batch_id")) == [("AAA", at(0), None)]
     deliver([quote(70)], replay=True)
     assert rows_of(store.read().drop("batch_id")) == [("AAA", at(0), at(70))]
+    assert {folder.name for folder in tmp_path.glob("progress/carried/*")} == {"2", "3"}

@@ -118,20 +118,23 @@ def test_what_becomes_of_a_late_quote(spark, tmp_path, mode, lateness, expected,
     assert query.lastProgress.stateOperators[0].numRowsTotal == state_rows
 
 
-def test_a_batch_writes_only_the_seconds_that_it_changed(spark, tmp_path):
-    rig = Rig(spark, tmp_path)
+@pytest.mark.parametrize("mode", ["update", "complete"])
+def test_a_batch_writes_only_the_seconds_that_it_changed(spark, tmp_path, mode):
+    rig = Rig(spark, tmp_path, SpreadJob(output_mode=mode))
     rig.deliver(map(quote, [0, 1, 2]))
     rig.deliver(map(quote, [1.5]))
     assert sizes(rig.store.versions().where("batch_id = 1")) == {1: 2}
 
 
-def test_a_replayed_batch_changes_nothing(spark, tmp_path):
-    rig = Rig(spark, tmp_path)
+@pytest.mark.parametrize("mode", ["update", "complete"])
+def test_a_replayed_batch_changes_nothing(spark, tmp_path, mode):
+    rig = Rig(spark, tmp_path, SpreadJob(output_mode=mode))
     rig.deliver(map(quote, [0, 1]))
     rig.deliver(map(quote, [1, 2]))
     forget_last_commit(rig.progress)
     assert rig.run().lastProgress.numInputRows == 2
     assert sizes(rig.store.read()) == {0: 1, 1: 2, 2: 1}
+    assert sizes(rig.store.versions().where("batch_id = 2")) == {1: 2, 2: 1}
 
 
 def test_a_new_job_wins_over_what_earlier_runs_stored(spark, tmp_path):
