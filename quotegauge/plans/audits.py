@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotegauge import defaults
 from quotegauge.operators import feed_audits, spread_stats, store_audits, topic_audits
+from quotegauge.operators.versions import latest_versions
 from quotegauge.plans import shared_sql as sql
 from quotegauge.schemas import WIRE_QUOTE
 from quotegauge.sources.tables import (
     FEED_QUOTES,
+    PAIRED_QUOTES,
+    PAIRED_WRITES,
     POINT_WRITES,
     SUBSCRIPTIONS,
     TOPIC_RECORDS,
-    recorded_points,
 )
 from quotegauge.sources.topics import FolderTopic
 
@@ -118,7 +120,8 @@ def _same_sql(metric: str) -> str:
 
 
 RECONCILIATION_SQL = f"""
-WITH expected AS (
+WITH feed_quotes AS (FROM paired_quotes), point_writes AS (FROM paired_writes),
+expected AS (
     SELECT measurement, window_start AS point_time, {sql.FOUR_METRICS}
     FROM {sql.ROUTED} GROUP BY 1, 2),
 compared AS (
@@ -138,9 +141,9 @@ FROM compared GROUP BY 1, 2 HAVING count(want) > 0
 
 def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each subscription's stored points agree with the recorded quotes, day by day."""
-    quotes, subscriptions = FEED_QUOTES.read(spark, folder), SUBSCRIPTIONS.read(spark, folder)
+    quotes, subscriptions = PAIRED_QUOTES.read(spark, folder), SUBSCRIPTIONS.read(spark, folder)
     expected = spread_stats.subscription_points(quotes, subscriptions)
-    return store_audits.reconciliation(expected, recorded_points(spark, folder))
+    return store_audits.reconciliation(expected, latest_versions(PAIRED_WRITES.read(spark, folder)))
 
 
 DAILY_QUALITY_SQL = f"""

@@ -40,8 +40,19 @@ TOPIC_RECORDS = Table("topic_records", schemas.TOPIC_RECORD)
 POINT_WRITES = Table("point_writes", schemas.POINT_WRITE)
 POINT_LINES = Table("point_lines", schemas.POINT_LINE)
 SUBSCRIPTIONS = Table("subscriptions", schemas.SUBSCRIPTION)
-
-ALL_TABLES = (FEED_QUOTES, TOPIC_RECORDS, POINT_WRITES, POINT_LINES, SUBSCRIPTIONS)
+# A second recording, in which the writes were computed from the quotes.
+PAIRED_QUOTES = Table("paired_quotes", schemas.FEED_QUOTE)
+PAIRED_WRITES = Table("paired_writes", schemas.POINT_WRITE)
+
+ALL_TABLES = (
+    FEED_QUOTES,
+    TOPIC_RECORDS,
+    POINT_WRITES,
+    POINT_LINES,
+    SUBSCRIPTIONS,
+    PAIRED_QUOTES,
+    PAIRED_WRITES,
+)
 
 
 def recorded_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,7 +164,7 @@ def _subscriptions() -> list[dict]:
 
 
 def write_recording(folder: Path, rows: dict[str, list[dict]]) -> str:
-    """Write all five tables, empty unless ``rows`` has some under the table's name."""
+    """Write all tables, empty unless ``rows`` has some under the table's name."""
     for table in tables.ALL_TABLES:
         pq.write_table(arrow_table(rows.get(table.name, []), table.schema), table.path(str(folder)))
     return str(folder)
@@ -179,4 +179,6 @@ def write_awkward_recording(folder: Path, seed: int = 7) -> str:
         tables.POINT_LINES.name: _point_lines(rng),
         tables.SUBSCRIPTIONS.name: _subscriptions(),
     }
+    rows[tables.PAIRED_QUOTES.name] = rows[tables.FEED_QUOTES.name]
+    rows[tables.PAIRED_WRITES.name] = rows[tables.POINT_WRITES.name]
     return write_recording(folder, rows)
