@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotegauge.llm.arrays import portions, ranges
+from quotegauge.llm.components import centres
 from quotegauge.llm.frames import salted_lookup
 from quotegauge.session import cut_lineage
 
@@ -32,7 +33,7 @@ def _segment_masks(max_distance: int) -> list[int]:
 
 
 def _blocks(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """The ``members`` that have each ``value`` under each segment's ``mask``, in numbered blocks."""
+    """The ``members`` that have each ``value`` under each segment's ``mask``, in blocks."""
     masks = F.array(*[F.lit(mask).cast("long") for mask in _segment_masks(max_distance)])
     value = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value")
     entries = fingerprints.withColumn("mask", F.explode(masks)).select(
@@ -82,20 +83,6 @@ def _candidates(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _stars(links: np.ndarray) -> np.ndarray:
-    """The fewest links, as two rows of ends, that connect the same nodes as ``links`` do."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    ends = ends.reshape(links.shape)
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
-
-
 def _close_pairs(candidates: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
     members, others = candidates.columns
     left, right = members.flatten().to_numpy(), others.values.to_numpy()
@@ -120,7 +107,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
         for batch in batches:
             forest = np.zeros((2, 0), np.int64)
             for pairs in _close_pairs(batch, max_distance):
-                forest = _stars(np.hstack([forest, pairs]))
+                forest = centres(np.hstack([forest, pairs]))
+                forest = forest[:, forest[0] != forest[1]]
             yield pa.record_batch({"a": forest[0], "b": forest[1]})
 
     blocks = cut_lineage(_blocks(fingerprints, max_distance, block_size))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quotegauge.llm.components import linked_components
 from quotegauge.llm.frames import columns_except, identity, salted_lookup, spare_name
 from quotegauge.llm.hamming import spanning_links
 from quotegauge.llm.tasks import with_python_columns
-from quotegauge.models.components import connected_components
 from quotegauge.session import cut_lineage
 
 HASH_SEED = 42
@@ -64,7 +64,9 @@ def _classes(documents: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct fingerprint with its ``first`` document and its ``component``."""
     distinct = cut_lineage(documents.groupBy("fingerprint").agg(F.min("document").alias("first")))
     links = spanning_links(distinct.select("fingerprint"), max_distance)
-    return connected_components(distinct, links, "fingerprint")
+    linked = linked_components(links).withColumnRenamed("node", "fingerprint")
+    classes = distinct.join(linked, "fingerprint", "left")
+    return classes.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicate_groups(
