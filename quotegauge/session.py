@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotegauge.sources import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Unlike Spark's default encoding of timestamps, this one lets time filters skip row groups.
@@ -90,8 +92,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/quotegauge/{label}-{uuid.uuid4().hex}"
+    """An unused path in a new folder within the shared one. It lasts until this process ends."""
+    own = f"{shared_folder(spark)}/quotegauge/{uuid.uuid4().hex}"
+    filesystem.make_folder(spark, own)
+    filesystem.remove_own_at_exit(spark, own)
+    return f"{own}/{label}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

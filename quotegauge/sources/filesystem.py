@@ -87,3 +87,10 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     _made_in_this_run.discard(path)
     return filesystem.delete(location, True)
+
+
+def remove_own_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a path that this process made removed when its JVM ends."""
+    if _is_own(path):
+        filesystem, location = _resolve(spark, path)
+        filesystem.deleteOnExit(location)
