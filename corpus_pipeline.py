@@ -5,16 +5,19 @@ last return the columns of the documents table, without any others that they wer
 table passes through every stage, and a null in any column but ``text`` costs no document.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotegauge.llm import parameters
 from quotegauge.llm.credentials import redact_secrets
 from quotegauge.llm.language import LanguageIdentifier
-from quotegauge.llm.packing import pack_documents
+from quotegauge.llm.packing import assemble_sequences, pack_documents
 from quotegauge.llm.repeated_lines import drop_repeated_lines
 from quotegauge.llm.simhash import drop_near_duplicates
 from quotegauge.llm.tables import DOCUMENT_COLUMNS, read_table, saved
+from quotegauge.session import build_session
 
 
 def _rewritten(docs: DataFrame) -> DataFrame:
@@ -48,8 +51,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the pieces of the training sequences with their token ids. Every row is packed."""
-    tokenizer = parameters.tokenizer_file(parameters.BYTE_PAIR_FILE)
-    return pack_documents(docs, tokenizer, parameters.END_OF_DOCUMENT_ID, parameters.SEQUENCE_LENGTH)
+    path = parameters.tokenizer_file(parameters.BYTE_PAIR_FILE)
+    return pack_documents(docs, path, parameters.END_OF_DOCUMENT_ID, parameters.SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -67,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the Parquet table of sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.folder)
+    padding, length = parameters.END_OF_DOCUMENT_ID, parameters.SEQUENCE_LENGTH
+    assemble_sequences(pieces, padding, length).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

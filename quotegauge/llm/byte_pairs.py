@@ -44,7 +44,8 @@ class BytePairEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         vocabulary = self._tokenizer.get_vocab()
-        added = {at: token.content for at, token in self._tokenizer.get_added_tokens_decoder().items()}
+        added_tokens = self._tokenizer.get_added_tokens_decoder()
+        added = {token_id: token.content for token_id, token in added_tokens.items()}
         # The vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))

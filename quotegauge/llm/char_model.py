@@ -65,7 +65,7 @@ class CharModel:
 
     @classmethod
     def fit(cls, counts: pd.DataFrame) -> "CharModel":
-        """A model from columns ``gram`` and ``n``. With no rows, all characters are equally likely."""
+        """A model from columns ``gram`` and ``n``. With no rows, it is uniform."""
         grams, same = np.unique(counts["gram"].to_numpy().astype(np.uint64), return_inverse=True)
         n = np.bincount(same, counts["n"].to_numpy(float))
         levels = []

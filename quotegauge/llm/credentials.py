@@ -113,7 +113,8 @@ def _linked_spans(text: str, rules: Sequence[Rule], reach: int) -> list[Span]:
 
     edges = np.array([0, *(found.end() for found in _SCOPE_BREAK.finditer(text)), len(text)])
     scope = np.searchsorted(edges, starts, side="right")
-    lows, highs = np.maximum(starts - reach, edges[scope - 1]), np.minimum(ends + reach, edges[scope])
+    lows = np.maximum(starts - reach, edges[scope - 1])
+    highs = np.minimum(ends + reach, edges[scope])
 
     def beside(others: np.ndarray) -> np.ndarray:
         return _any_between(ends[others], lows, starts) | _any_between(starts[others], ends, highs)

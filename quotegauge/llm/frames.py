@@ -59,7 +59,9 @@ def draw(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) / _DRAWS
 
 
-def sample_per_label(rows: DataFrame, by: str, size: int, max_labels: int) -> tuple[DataFrame, dict]:
+def sample_per_label(
+    rows: DataFrame, by: str, size: int, max_labels: int
+) -> tuple[DataFrame, dict]:
     """Up to about ``size`` distinct rows (label, ``by``) of each label, and each label's share.
 
     The sample depends on the values alone, not on how the table is ordered or partitioned.

@@ -4,7 +4,7 @@ import numpy as np
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
-    """The position of each row of ``bits``-bit coordinates. Consecutive positions are neighbours."""
+    """The position of each row of ``bits``-bit coordinates. Consecutive ones are neighbours."""
     axes = points.T.astype(np.int64)
     levels = [1 << level for level in reversed(range(bits))]
     for level in levels[:-1]:

@@ -10,6 +10,7 @@ import heapq
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -140,7 +141,7 @@ class _Router:
         return [reached[cell] for cell in cells]
 
 
-def _rerank(shard: pa.Table, probes: pa.Table, width: int, k: int) -> Iterator[Hits]:
+def _rerank(width: int, k: int, shard: pa.Table, probes: pa.Table) -> Iterator[Hits]:
     """Each probe's nearest entries in its ``cells`` of this shard."""
     shard = shard.sort_by("cell")
     ids, cell_of = shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
@@ -228,7 +229,8 @@ class MultiIndex:
         located = self.entries.join(F.broadcast(truth.select("query_id", "vec_id")), "vec_id")
         true_cells = located.select("query_id", "cell").toArrow().to_pandas()
         queries = trials.toArrow()
-        vector_of = dict(zip(queries["vec_id"].to_pylist(), as_matrix(queries["embedding"], self.width)))
+        vectors = as_matrix(queries["embedding"], self.width)
+        vector_of = dict(zip(queries["vec_id"].to_pylist(), vectors))
         depths = [
             depth
             for query_id, cells in true_cells.groupby("query_id")["cell"]
@@ -237,7 +239,7 @@ class MultiIndex:
         return replace(self, budget=int(np.quantile(depths or [1], recall, method="higher")))
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """Each query's ``k`` nearest found, or all entries if fewer: (query_id, rank, vec_id, score).
+        """Each query's ``k`` nearest found, or all if fewer: (query_id, rank, vec_id, score).
 
         ``score`` is the Euclidean distance in double precision, and ties go to the smaller id.
         The entry with the query's own ``vec_id`` is left out. An empty index gives no rows.
@@ -259,7 +261,8 @@ class MultiIndex:
 
         inputs = F.col("embedding"), F.col("cell"), draw("vec_id")
         entries = with_python_columns(self.entries, "shard long", place, *inputs)
-        probes = queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard long, cells array<int>")
+        columns = f"{queries.schema.toDDL()}, shard long, cells array<int>"
+        probes = queries.mapInArrow(route, columns)
         n_blocks = count_parts(n_queries, self.block_queries)
-        hits = search_tiles(entries, probes, n_blocks, lambda *tile: _rerank(*tile, width, k), "double")
+        hits = search_tiles(entries, probes, n_blocks, partial(_rerank, width, k), "double")
         return best_hits(hits, k, F.asc("score"))

@@ -40,7 +40,8 @@ def curve_positions(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     n_features = 2**_FEATURE_BITS
     features = ids.astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(32 - _FEATURE_BITS)
     cells = np.repeat(np.arange(len(counts)) * n_features, counts) + features
-    vectors = np.sqrt(np.bincount(cells, minlength=len(counts) * n_features).reshape(-1, n_features))
+    hashed_counts = np.bincount(cells, minlength=len(counts) * n_features)
+    vectors = np.sqrt(hashed_counts.reshape(-1, n_features))
     vectors -= vectors.mean(axis=1, keepdims=True)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     directions = np.random.default_rng(0).standard_normal((n_features, _DIMENSIONS))
@@ -57,7 +58,8 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
         ids, counts = encoder.get().encode(texts)
         ended = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
         offsets = np.cumsum([0, *(counts + 1)]) * id_type.itemsize
-        return [split_bytes(ended.view(np.uint8), offsets), counts + 1, curve_positions(ids, counts)]
+        packed = split_bytes(ended.view(np.uint8), offsets)
+        return [packed, counts + 1, curve_positions(ids, counts)]
 
     named = docs.select(identity().alias("document"), "text")
     rows = with_python_columns(named, "ids binary, doc_tokens long, curve_position long", compute)
@@ -86,9 +88,8 @@ def _laid_end_to_end(tokenized: DataFrame, range_tokens: int) -> DataFrame:
     starts = pa.table({"range": totals["range"], "range_start": np.cumsum(sizes) - sizes})
     in_range = Window.partitionBy("range").orderBy("sort_key", "document")
     through = F.sum("doc_tokens").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    return ranged.join(F.broadcast(tokenized.sparkSession.createDataFrame(starts)), "range").withColumn(
-        "before", F.col("range_start") + through - F.col("doc_tokens")
-    )
+    placed = ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(starts)), "range")
+    return placed.withColumn("before", F.col("range_start") + through - F.col("doc_tokens"))
 
 
 def _pieces(laid: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
@@ -145,7 +146,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2_048) -> DataFrame:
-    """Join pieces into rows (sequence_id, doc_ids, offsets, n_tokens, ids), padded with ``pad_id``."""
+    """Join pieces into padded sequences: rows (sequence_id, doc_ids, offsets, n_tokens, ids)."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a folder, with digests in place of long texts."""
+"""Each corpus operator applied to a whole table, with digests in place of long texts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,8 @@ FROM judged GROUP BY doc_id
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to smaller ids, and a digest of those that stay."""
     cleaned = drop_repeated_lines(read_table(spark, sf_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,14 +119,15 @@ WITH vectors AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.weights, v.weights)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 20
 """
 
 
 def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every twentieth embedding, exactly the twenty with the highest quantised inner product."""
+    """For every twentieth embedding, the twenty with the highest quantised inner product."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20, scale=64)
 
@@ -158,7 +160,7 @@ def sentence_piece_ids(
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, and a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, and its ids' checksum."""
     pieces = pack_documents(
         read_table(spark, sf_dir, "documents"),
         parameters.tokenizer_file(parameters.BYTE_PAIR_FILE, tokenizer_dir),
@@ -166,4 +168,5 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
         parameters.SEQUENCE_LENGTH,
     )
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)

@@ -52,7 +52,8 @@ class _Codec:
         self._words = WordCache(lambda words: list(map(self._encode_word, words)), self._can_cut())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        normal = [self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+        marked = map(self._model.normalize, texts.to_pylist())
+        normal = [text.replace(_SPACE_MARK, " ") for text in marked]
         ids, counts = self._words.encode(pa.array(normal, pa.large_string()))
         if not self._byte_ids:
             # Without pieces for bytes, a run of unknown characters is a single unknown piece.
@@ -114,7 +115,7 @@ class PieceTokenizer:
         longer piece wins.
         """
         codec = self._codec(docs)
-        return with_python_columns(docs, "ids array<int>", lambda texts: [codec.get().encode(texts)])
+        return with_python_columns(docs, "ids array<int>", lambda text: [codec.get().encode(text)])
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of each row's ``ids``.
@@ -124,7 +125,9 @@ class PieceTokenizer:
         """
         codec = self._codec(rows)
         ids = F.coalesce(F.col("ids"), F.array()).try_cast("array<int>")
-        return with_python_columns(rows, "decoded string", lambda ids: [codec.get().decode(ids)], ids)
+        return with_python_columns(
+            rows, "decoded string", lambda lists: [codec.get().decode(lists)], ids
+        )
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Add ``ids`` and ``decoded``, as :meth:`encode` and :meth:`decode` would, in one step."""

@@ -52,7 +52,7 @@ def with_python_columns(
     fields = list(to_arrow_schema(schema))
 
     def as_struct(results: Sequence) -> pa.Array:
-        typed = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
+        typed = [pa.array(result, field.type) for result, field in zip(results, fields)]
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     def in_portions(*arrays: pa.Array) -> pa.Array:

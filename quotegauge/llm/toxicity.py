@@ -97,8 +97,9 @@ def _learn_cues(
     def compute(texts: pa.Array) -> list:
         return [[finder.get().positions(words) for words in texts.to_pylist()]]
 
-    toxic = with_python_columns(originals.where("label"), "held array<long>", compute, F.col("words"))
-    held = toxic.select("held").toArrow()["held"].combine_chunks()
+    toxic = originals.where("label")
+    matched = with_python_columns(toxic, "held array<long>", compute, F.col("words"))
+    held = matched.select("held").toArrow()["held"].combine_chunks()
     evidence = Evidence(
         candidates=cues,
         n_tried=candidates["n_tried"].to_numpy(float),
@@ -152,12 +153,13 @@ class ToxicityModel:
         restorer = PerWorker(docs.sparkSession, partial(Restorer, self.characters))
 
         def compute(texts: pa.Array) -> list:
-            return [[" ".join(words.split()) for words in restorer.get().restore(texts.to_pylist())]]
+            restored = restorer.get().restore(texts.to_pylist())
+            return [[" ".join(words.split()) for words in restored]]
 
         return with_python_columns(docs, "restored string", compute)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``toxicity``, from 0 to 1, and the ``toxic_cues`` that were found; nothing is shuffled.
+        """Add ``toxicity``, from 0 to 1, and the ``toxic_cues`` found. Nothing is shuffled.
 
         Only ``text`` is read, so repeated rows score alike. A text without a cue, null and empty
         ones included, gets the base rate.

@@ -75,7 +75,7 @@ def without_repeated_passages(rows, length: int) -> list[tuple]:
 
 
 def ranked(vectors: dict, query_ids, k: int, measure, best_first: int) -> list[tuple]:
-    """(query_id, rank, vec_id, score), by ascending score if ``best_first`` is 1, else descending."""
+    """(query_id, rank, vec_id, score), in ascending order of ``best_first`` times the score."""
     rows = []
     for query_id in query_ids:
         scores = {other: measure(vectors[query_id], vectors[other]) for other in vectors}

@@ -51,7 +51,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(path, ids_of):
     scraps = [*"as'.<1é \n\t\x1c\x85  梦", " ", "'ll", " the", "<|endoftext|>"]
     texts = ["".join(rng.choices(scraps, k=rng.randint(0, 20))) for _ in range(3_000)]
     ids, counts = BytePairEncoder(path.read_text("utf-8")).encode(pa.array(texts))
-    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == list(map(ids_of, texts))
+    found = [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == list(map(ids_of, texts))
 
 
 def test_the_recorded_documents(spark, recording, ids_of):

@@ -34,7 +34,8 @@ def library(tokenizer):
 def test_the_recorded_documents(spark, recording, library):
     texts = dict(recorded(recording, "documents", "doc_id", "text"))
     found = queries.sentence_piece_ids(spark, recording).toArrow().to_pylist()
-    assert {row["doc_id"]: row["ids"] for row in found} == dict(zip(texts, library.encode([*texts.values()])))
+    expected = {doc_id: library.encode(text) for doc_id, text in texts.items()}
+    assert {row["doc_id"]: row["ids"] for row in found} == expected
     assert all(row["round_trip"] for row in found)
 
 
@@ -72,7 +73,8 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations():
 
     for text in ("".join(rng.choices("ab", k=10)) for _ in range(50)):
         found = PieceLattice(scores, is_bpe=False).segment(text)
-        assert ("".join(found), sum(map(scores.get, found))) == (text, pytest.approx(best_total(text)))
+        assert "".join(found) == text
+        assert sum(map(scores.get, found)) == pytest.approx(best_total(text))
 
 
 def test_an_empty_table(spark, tokenizer):

@@ -3,7 +3,6 @@
 from collections import Counter
 from itertools import product
 
-import numpy as np
 import pytest
 
 from quotegauge.llm import queries
@@ -50,7 +49,8 @@ def model(spark):
     toxic = [f"{prose(-seed, 30)} {INSULTS[seed % 4]} {prose(seed + 500)}" for seed in range(1, 61)]
     near_copies = [f"{prose(900)} bystander idiot {prose(seed, 1)}" for seed in range(40)]
     docs = [*enumerate(clean + toxic + near_copies), (None, "idiot"), (300, None), (301, "idiot")]
-    marks = [(doc_id, int(doc_id >= 200)) for doc_id in range(301)] + [(301, None), (None, 0), (0, 0)]
+    marks = [(doc_id, int(doc_id >= 200)) for doc_id in range(301)]
+    marks += [(301, None), (None, 0), (0, 0)]
     return ToxicityModel.fit(cluttered(documents(spark, docs)), cluttered(labels(spark, marks)))
 
 
@@ -62,7 +62,8 @@ def test_disguised_insults_are_restored_and_flagged(spark, model):
 
 
 def test_clean_texts_are_left_alone(spark, model):
-    texts = [prose(seed).replace(" ", joint) for seed, joint in enumerate([" ", "!! ", "$$$ ", " | "])]
+    joints = [" ", "!! ", "$$$ ", " | "]
+    texts = [prose(seed).replace(" ", joint) for seed, joint in enumerate(joints)]
     docs = documents(spark, enumerate([*texts, "call 555-0100 in 2024", "a bystander"]))
     assert model.score(docs).where("toxicity > 0.1").isEmpty()
 
