@@ -7,6 +7,7 @@ is left short.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quotegauge.llm.arrays import flat_bytes, split_bytes
+from quotegauge.llm.arrays import flat_bytes, portions, ranges, split_bytes
 from quotegauge.llm.byte_pairs import BytePairEncoder, check_byte_level
 from quotegauge.llm.frames import identity
 from quotegauge.llm.hilbert import hilbert_keys
 from quotegauge.llm.tables import saved
-from quotegauge.llm.tasks import PerWorker, with_python_columns
+from quotegauge.llm.tasks import PORTION_BYTES, PerWorker, with_python_columns
 from quotegauge.session import shuffle_partitions
 
 _FEATURE_BITS = 9
@@ -33,6 +34,10 @@ _TIE_BITS = 20
 _RANGES_PER_TASK = 8
 _MAX_RANGES = 2**18
 _PROBES_PER_RANGE = 16
+_PIECE_COLUMNS = (
+    "doc_id long, doc_tokens long, curve_position long, start long, length long, "
+    "sequence_id long, offset long, ids binary"
+)
 
 
 def curve_positions(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -76,8 +81,8 @@ def _in_ranges(tokenized: DataFrame, range_tokens: int) -> DataFrame:
     share = min(1.0, _PROBES_PER_RANGE * n_ranges / max(n_docs, 1))
     probes = tokenized.select("sort_key").sample(share, seed=0).toArrow()["sort_key"].to_numpy()
     cuts = np.union1d(np.sort(probes)[::_PROBES_PER_RANGE], [0.0]).tolist()
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="sort_key", outputCol="range")
-    return ranges.transform(tokenized).withColumn("range", F.col("range").cast("long"))
+    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="sort_key", outputCol="range")
+    return cutter.transform(tokenized).withColumn("range", F.col("range").cast("long"))
 
 
 def _laid_end_to_end(tokenized: DataFrame, range_tokens: int) -> DataFrame:
@@ -92,21 +97,26 @@ def _laid_end_to_end(tokenized: DataFrame, range_tokens: int) -> DataFrame:
     return placed.withColumn("before", F.col("range_start") + through - F.col("doc_tokens"))
 
 
-def _pieces(laid: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
-    before, after = F.col("before"), F.col("before") + F.col("doc_tokens")
-    first, last = (F.call_function("div", at, F.lit(sequence_length)) for at in (before, after - 1))
-    opening = F.col("sequence_id") * sequence_length
-    begin, end = F.greatest(before, opening), F.least(after, opening + sequence_length)
-    start, length = begin - before, end - begin
-    return laid.withColumn("sequence_id", F.explode(F.sequence(first, last))).select(
-        "document.doc_id",
-        "doc_tokens",
-        "curve_position",
-        start.alias("start"),
-        length.alias("length"),
-        "sequence_id",
-        (begin - opening).alias("offset"),
-        F.substring("ids", start * id_bytes + 1, length * id_bytes).alias("ids"),
+def _pieces(laid: pa.RecordBatch, sequence_length: int, id_type: np.dtype) -> pa.RecordBatch:
+    """Cut documents wherever a sequence ends."""
+    before = laid["before"].to_numpy()
+    after = before + laid["doc_tokens"].to_numpy()
+    n_pieces = (after - 1) // sequence_length - before // sequence_length + 1
+    doc = np.repeat(np.arange(len(laid)), n_pieces)
+    sequence = ranges(before // sequence_length, n_pieces)
+    opening = sequence * sequence_length
+    begin, end = np.maximum(before[doc], opening), np.minimum(after[doc], opening + sequence_length)
+    ids = flat_bytes(laid["ids"])[0].view(id_type).astype("<u4")
+    id_bounds = np.append(0, np.cumsum(end - begin))
+    return pa.record_batch(
+        {
+            **{name: laid[name].take(doc) for name in ("doc_id", "doc_tokens", "curve_position")},
+            "start": begin - before[doc],
+            "length": end - begin,
+            "sequence_id": sequence,
+            "offset": begin - opening,
+            "ids": split_bytes(ids.view(np.uint8), id_bounds * ids.itemsize).cast("binary"),
+        }
     )
 
 
@@ -135,14 +145,15 @@ def pack_documents(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
-    def widen(ids: pa.Array) -> list:
-        data, offsets = flat_bytes(ids)
-        wide = data.view(id_type).astype("<u4")
-        return [split_bytes(wide.view(np.uint8), offsets * (4 // id_type.itemsize))]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(4 * batch["doc_tokens"].to_numpy(), PORTION_BYTES):
+                yield _pieces(batch[part], sequence_length, id_type)
 
     tokenized = saved(_tokenized(docs, definition, end_id, id_type), "tokens")
-    pieces = _pieces(_laid_end_to_end(tokenized, range_tokens), sequence_length, id_type.itemsize)
-    return with_python_columns(pieces, "ids binary", widen, F.col("ids"))
+    laid = _laid_end_to_end(tokenized, range_tokens)
+    needed = laid.select("document.doc_id", "doc_tokens", "curve_position", "before", "ids")
+    return needed.mapInArrow(cut, _PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2_048) -> DataFrame:
