@@ -90,12 +90,16 @@ class _Quantiser:
         left, right = self._halves(vectors)
         return _nearest(left, self.first) * len(self.second) + _nearest(right, self.second)
 
+    def distances(self, query: np.ndarray) -> list[np.ndarray]:
+        """The squared distances from each half of the query to that half's centroids."""
+        halves = zip(self._halves(query[None]), (self.first, self.second))
+        return [_squared_distances(half, centroids)[0] for half, centroids in halves]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """Every cell, nearest first."""
-        left, right = self._halves(query[None])
-        down, across = _squared_distances(left, self.first), _squared_distances(right, self.second)
-        rows, columns = down[0].argsort().tolist(), across[0].argsort().tolist()
-        for i, j in ascending_pairs(down[0, rows].tolist(), across[0, columns].tolist()):
+        down, across = self.distances(query)
+        rows, columns = down.argsort().tolist(), across.argsort().tolist()
+        for i, j in ascending_pairs(down[rows].tolist(), across[columns].tolist()):
             yield rows[i] * len(columns) + columns[j]
 
     def _halves(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -131,14 +135,8 @@ class _Router:
 
     def depths(self, query: np.ndarray, cells: Sequence[int]) -> list[int]:
         """The least budget with which the query visits each of the cells."""
-        wanted, reached, passed = set(cells), {}, 0
-        for cell in self._quantiser.traverse(query):
-            if cell in wanted:
-                reached[cell] = passed + 1
-                if len(reached) == len(wanted):
-                    break
-            passed += self._size_of[cell]
-        return [reached[cell] for cell in cells]
+        summed = np.add.outer(*self._quantiser.distances(query)).ravel()
+        return [self._sizes[summed < summed[cell]].sum() + 1 for cell in cells]
 
 
 def _rerank(width: int, k: int, shard: pa.Table, probes: pa.Table) -> Iterator[Hits]:
@@ -219,7 +217,7 @@ class MultiIndex:
         router = PerWorker(spark, lambda: _Router(quantiser, sizes, shard_rows))
         return cls(entries, n_rows, width, router, n_rows, block_queries)
 
-    def tuned(self, k: int = 10, recall: float = 0.97, n_trials: int = 200) -> "MultiIndex":
+    def tuned(self, k: int = 10, recall: float = 0.98, n_trials: int = 200) -> "MultiIndex":
         """The index with the least budget that finds ``recall`` of the true ``k`` nearest.
 
         That is measured against an exhaustive search for about ``n_trials`` of its own entries.
