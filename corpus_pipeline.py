@@ -16,7 +16,7 @@ from quotegauge.llm.language import LanguageIdentifier
 from quotegauge.llm.packing import assemble_sequences, pack_documents
 from quotegauge.llm.repeated_lines import drop_repeated_lines
 from quotegauge.llm.simhash import drop_near_duplicates
-from quotegauge.llm.tables import DOCUMENT_COLUMNS, read_table, saved
+from quotegauge.llm.tables import DOCUMENT_COLUMNS, read_documents, saved
 from quotegauge.session import build_session
 
 
@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, writing each one's result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs

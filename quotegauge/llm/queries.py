@@ -13,7 +13,7 @@ from quotegauge.llm.repeated_lines import drop_repeated_lines
 from quotegauge.llm.repeated_passages import drop_repeated_passages
 from quotegauge.llm.sentence_pieces import PieceTokenizer
 from quotegauge.llm.simhash import near_duplicate_groups
-from quotegauge.llm.tables import read_table
+from quotegauge.llm.tables import read_documents, read_table
 from quotegauge.llm.toxicity import ToxicityModel
 
 
@@ -24,14 +24,14 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     groups = near_duplicate_groups(docs, parameters.SHINGLE_WORDS, parameters.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of a third of them."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     held_out = _in_fold(1, 3)
     labels = read_table(spark, sf_dir, "labels").where(~held_out)
     scored = ToxicityModel.fit(docs, labels).score(docs)
@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, from models that never saw a quarter of the documents."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     held_out = _in_fold(2, 4)
     identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
     return identified.select(
@@ -80,7 +80,7 @@ FROM judged GROUP BY doc_id
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to smaller ids, and a digest of those that stay."""
-    cleaned = drop_repeated_lines(read_table(spark, sf_dir, "documents"))
+    cleaned = drop_repeated_lines(read_documents(spark, sf_dir))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
@@ -96,7 +96,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(named, ",")
 
     strong = [rule.kind for rule in STRONG_RULES]
-    return find_secrets(read_table(spark, sf_dir, "documents")).select(
+    return find_secrets(read_documents(spark, sf_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong],
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
@@ -135,7 +135,7 @@ def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many bytes each document loses to passages of smaller ids, and a digest of the rest."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return drop_repeated_passages(read_table(spark, sf_dir, "documents"), length=50).select(
+    return drop_repeated_passages(read_documents(spark, sf_dir), length=50).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
@@ -149,7 +149,7 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     path = parameters.tokenizer_file(parameters.SENTENCE_PIECE_FILE, tokenizer_dir)
-    coded = PieceTokenizer.from_file(path).round_trip(read_table(spark, sf_dir, "documents"))
+    coded = PieceTokenizer.from_file(path).round_trip(read_documents(spark, sf_dir))
     return coded.select(
         "doc_id",
         "ids",
@@ -162,7 +162,7 @@ def sentence_piece_ids(
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of a document lies in the training sequences, and its ids' checksum."""
     pieces = pack_documents(
-        read_table(spark, sf_dir, "documents"),
+        read_documents(spark, sf_dir),
         parameters.tokenizer_file(parameters.BYTE_PAIR_FILE, tokenizer_dir),
         parameters.END_OF_DOCUMENT_ID,
         parameters.SEQUENCE_LENGTH,

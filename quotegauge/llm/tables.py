@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotegauge.session import work_folder
+from quotegauge.sources import filesystem
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# A Parquet file below this size usually is a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,6 +15,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, dealt out if they lie in so few small files that cores would stand idle."""
+    docs, n_cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    files = docs.inputFiles()
+    sizes = (filesystem.total_bytes(spark, file) for file in files)
+    if len(files) < n_cores and all(size < _ROW_GROUP_BYTES for size in sizes):
+        return docs.repartition(n_cores)
+    return docs
+
+
 def saved(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder and read them back.
 
