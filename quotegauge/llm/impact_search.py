@@ -1,12 +1,14 @@
 """Exact top-k by inner product, from an impact-ordered index read score at a time.
 
-A dimension's postings are grouped into segments of equal value. A query adds whole segments to
-its accumulators, those that contribute most first, across all dimensions (Anh and Moffat, SIGIR
-2006). What is unread bounds what any row can still gain, so the search stops once that bound
-proves all but a few rows out, and scores those few exactly. Negative contributions only lower a
-score: the bound holds without them, and they are never read.
+A dimension's postings are grouped into segments of equal value, and a segment's impact is the size
+of that value. Whole segments are added to the queries' accumulators, the greatest impacts first,
+across all dimensions (Anh and Moffat, SIGIR 2006). By the Cauchy-Schwarz inequality, a row's unread
+postings can change its score by at most their length times the query's. A query stops once that
+proves all but a few rows out, and those few are scored exactly.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +28,11 @@ from quotegauge.llm.vectors import (
 )
 from quotegauge.session import cut_lineage
 
-# Impacts are quantised to powers of this number, and a proof is tried after each level.
-_LEVEL_RATIO = 4
-_ROUNDING = 1e-12
+# Queries read a segment together; this many keep their accumulators within the processor's cache.
+_QUERIES_AT_ONCE = 256
+# A proof is not worth trying while more than this share of the squared impacts is unread.
+_UNREAD_AT_FIRST_PROOF = 0.1
+_ROUNDING = 1e-9
 
 
 def _quantised(vectors: pa.ChunkedArray, width: int, scale: float) -> np.ndarray:
@@ -39,63 +43,65 @@ def _quantised(vectors: pa.ChunkedArray, width: int, scale: float) -> np.ndarray
 
 
 class ImpactIndex:
-    """The postings of one shard's integer vectors, in segments of one dimension and value."""
+    """One shard's integer vectors as posting segments, with impacts quantised to powers of two."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
-        n_rows, width = vectors.shape
-        self._postings = np.argsort(vectors.T, axis=1, kind="stable").ravel()
-        dimensions = np.repeat(np.arange(width), n_rows)
-        values = vectors[self._postings, dimensions]
-        self._starts, self._lengths = runs(changes(dimensions, values))
-        self._dimensions, self._values = dimensions[self._starts], values[self._starts]
-
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` rows other than ``own_id``."""
-        rows, _ = self.possible_members(query, k + 1)
-        rows = rows[self._ids[rows] != own_id]
-        scores = self._rescore(rows, query)
-        if len(rows) > k:
-            contends = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contends], scores[contends]
-        best = np.lexsort((self._ids[rows], -scores))[:k]
-        return self._ids[rows[best]], scores[best]
-
-    def possible_members(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
-        """Rows that provably include the best ``k`` and their ties, and the postings it took."""
+        postings = np.argsort(vectors.T, axis=1).ravel()
+        dimensions = np.repeat(np.arange(vectors.shape[1]), len(vectors))
+        values = vectors[postings, dimensions]
+        segments = defaultdict(list)
+        for start, length in zip(*runs(changes(dimensions, values))):
+            if value := int(values[start]):
+                rows = postings[start : start + length]
+                segments[value.bit_length()].append((dimensions[start], value, rows))
+        self._levels = [segments[level] for level in sorted(segments, reverse=True)]
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[Hits]:
+        """Each query's id, with the ids and scores of the best ``k`` rows that have another."""
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            block = queries[start : start + _QUERIES_AT_ONCE]
+            for at, rows, _ in self.possible_members(block, k + 1):
+                rows = rows[self._ids[rows] != query_ids[start + at]]
+                scores = self._vectors[rows] @ block[at]
+                best = np.lexsort((self._ids[rows], -scores))[:k]
+                yield query_ids[start + at], self._ids[rows[best]], scores[best]
+
+    def possible_members(self, queries: np.ndarray, k: int) -> Iterator[tuple]:
+        """A query's position, rows that provably hold its best ``k`` and ties, and levels read."""
         n_rows, width = self._vectors.shape
-        impacts = (self._values * query[self._dimensions]).astype(float)
-        unread = np.flatnonzero(impacts > 0)
-        levels = (np.log2(impacts[unread]) / np.log2(_LEVEL_RATIO)).astype(int)
-        totals, possible = np.zeros(n_rows), np.ones(n_rows, bool)
-        threshold, n_read = -np.inf, 0
-        while len(unread) and n_rows > k:
-            is_next = levels == levels.max()
-            n_read += self._accumulate(totals, unread[is_next], impacts)
-            unread, levels = unread[~is_next], levels[~is_next]
-
-            still_to_gain = np.zeros(width)
-            np.maximum.at(still_to_gain, self._dimensions[unread], impacts[unread])
-            leaders = np.argpartition(totals, -k)[-k:]
-            threshold = max(threshold, self._rescore(leaders, query).min())
-            possible = (totals + still_to_gain.sum()) * (1 + _ROUNDING) >= threshold
-            # The others are proven out. Read on only if that is less work than rescoring these.
-            if np.count_nonzero(possible) * width < self._lengths[unread].sum():
-                break
-        return np.flatnonzero(possible), n_read
-
-    def _accumulate(self, totals: np.ndarray, segments: np.ndarray, impacts: np.ndarray) -> int:
-        # A level's segments of one dimension are neighbours, so they are read as one slice.
-        firsts, counts = runs(np.diff(segments, prepend=-2) > 1)
-        lasts = segments[firsts + counts - 1]
-        starts, ends = self._starts[segments[firsts]], self._starts[lasts] + self._lengths[lasts]
-        rows = np.concatenate([self._postings[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
-        gains = np.repeat(impacts[segments], self._lengths[segments])
-        np.add.at(totals, rows, gains)
-        return len(rows)
-
-    def _rescore(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        return self._vectors.take(rows, axis=0) @ query
+        squares, query_lengths = (self._vectors**2).sum(axis=1), np.linalg.norm(queries, axis=1)
+        largest = (math.sqrt(squares.max()) + 1) * (query_lengths.max() + 1)
+        weights = queries.T.astype(np.min_scalar_type(-min(int(largest) + 1, 2**63)), order="C")
+        totals = np.zeros((n_rows, len(queries)), weights.dtype)
+        unread_squares, n_unread = squares.copy(), np.count_nonzero(self._vectors)
+        waiting = np.arange(len(queries))
+        for n_levels, segments in enumerate(self._levels or [[]], 1):
+            for dimension, value, rows in segments:
+                totals[rows] += value * weights[dimension]
+                unread_squares[rows] -= value**2
+                n_unread -= len(rows)
+            if unread_squares.mean() > _UNREAD_AT_FIRST_PROOF * squares.mean():
+                continue
+            doubt = np.sqrt(unread_squares) + _ROUNDING * np.sqrt(squares)
+            reads_on = np.zeros(len(waiting), bool)
+            for column, (at, partial) in enumerate(zip(waiting, totals.T.copy())):
+                rows = self._not_ruled_out(queries[at], partial + query_lengths[at] * doubt, k)
+                # The others are proven out. Read on only if that is less work than rescoring.
+                reads_on[column] = 0 < n_unread < len(rows) * width
+                if not reads_on[column]:
+                    yield at, rows, n_levels
+            if not reads_on.any():
+                return
+            waiting = waiting[reads_on]
+            totals, weights = totals.compress(reads_on, axis=1), weights.compress(reads_on, axis=1)
+
+    def _not_ruled_out(self, query: np.ndarray, upper_bounds: np.ndarray, k: int) -> np.ndarray:
+        """The rows whose bound reaches a score that ``k`` rows are known to have."""
+        k = min(k, len(upper_bounds))
+        leaders = np.flatnonzero(upper_bounds >= np.partition(upper_bounds, -k)[-k])
+        reached = np.partition(self._vectors[leaders] @ query, -k)[-k]
+        return np.flatnonzero(upper_bounds >= reached)
 
 
 def top_inner_products(
@@ -103,8 +109,8 @@ def top_inner_products(
     queries: DataFrame,
     k: int = 20,
     scale: float = 64.0,
-    shard_rows: int = 32_768,
-    block_queries: int = 512,
+    shard_rows: int = 8_192,
+    block_queries: int = 4_096,
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if fewer, as (query_id, rank, vec_id, score).
 
@@ -122,10 +128,9 @@ def top_inner_products(
     n_shards, width = count_parts(n_rows, shard_rows), max(row_width, query_width)
 
     def search(shard: pa.Table, block: pa.Table) -> Iterator[Hits]:
-        index = ImpactIndex(shard["vec_id"].to_numpy(), _quantised(shard["embedding"], width, scale))
-        weights = _quantised(block["embedding"], width, scale)
-        for query_id, query in zip(block["vec_id"].to_pylist(), weights):
-            yield query_id, *index.search(query, k, query_id)
+        rows, weights = (_quantised(side["embedding"], width, scale) for side in (shard, block))
+        index = ImpactIndex(shard["vec_id"].to_numpy(), rows)
+        return index.search(block["vec_id"].to_numpy(), weights, k)
 
     entries = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
     probes = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))

@@ -34,7 +34,8 @@ NONZERO = {1: [1, 0, 0], 2: [0, -1, 0.5], 3: [0, -1, 0.5], 4: [-2, 0, 0]}
 def crowded_vectors(n_rows: int) -> dict:
     """Clustered vectors, of which a third are copies of one."""
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(20, 8))[rng.integers(20, size=n_rows)] + rng.normal(0, 0.3, (n_rows, 8))
+    vectors = rng.normal(size=(20, 8))[rng.integers(20, size=n_rows)]
+    vectors += rng.normal(0, 0.3, (n_rows, 8))
     vectors[::3] = vectors[0]
     return dict(enumerate(vectors.tolist()))
 
@@ -61,7 +62,8 @@ def test_neighbours_of_the_recorded_embeddings(spark, recording):
 
 def test_a_tuned_index_reads_little_and_an_untuned_one_is_exact(spark, as_if_large):
     vectors = crowded_vectors(1_500)
-    rows, truth = embeddings(spark, vectors.items()), plain.nearest(vectors, range(0, 1_500, 20), 10)
+    rows = embeddings(spark, vectors.items())
+    truth = plain.nearest(vectors, range(0, 1_500, 20), 10)
     index = MultiIndex.build(rows, sample_size=600, shard_rows=128, block_queries=40)
     assert_same_rows(index.search(rows.where("vec_id % 20 = 0")), truth)
     tuned = index.tuned()
@@ -71,7 +73,8 @@ def test_a_tuned_index_reads_little_and_an_untuned_one_is_exact(spark, as_if_lar
 
 def test_neighbours_of_odd_rows(spark):
     rows = cluttered(embeddings(spark, ODD_ROWS), "rank", "score", "cell", "block")
-    assert_same_rows(MultiIndex.build(rows).tuned().search(rows), plain.nearest(NONZERO, NONZERO, 10))
+    found = MultiIndex.build(rows).tuned().search(rows)
+    assert_same_rows(found, plain.nearest(NONZERO, NONZERO, 10))
 
 
 def test_an_empty_index(spark):
@@ -87,24 +90,27 @@ def test_products_of_the_recorded_embeddings(spark, recording):
 def test_shards_and_blocks_change_no_product_or_tie(spark):
     vectors = crowded_vectors(600)
     rows = embeddings(spark, vectors.items())
-    found = top_inner_products(rows, rows.where("vec_id % 20 = 0"), shard_rows=150, block_queries=10)
+    asked = rows.where("vec_id % 20 = 0")
+    found = top_inner_products(rows, asked, shard_rows=150, block_queries=10)
     assert_same_rows(found, plain.best_products(vectors, range(0, 600, 20), 20))
 
 
 @pytest.mark.parametrize("spread", [1, 3, 1_000, 2**29])
 def test_the_index_is_exact_for_any_signs_and_sizes(spread):
     vectors = np.random.default_rng(spread).integers(-spread, spread + 1, (300, 6))
-    index = ImpactIndex(np.arange(300), vectors)
-    for own, query in enumerate(vectors[:60]):
-        ranking = sorted(set(range(300)) - {own}, key=lambda row: (-(vectors[row] @ query), row))
-        assert index.search(query, 5, own)[0].tolist() == ranking[:5]
+    hits = ImpactIndex(np.arange(300), vectors).search(np.arange(300), vectors, 5)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -(2**62))
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5].tolist()
+    assert {own: found.tolist() for own, found, _ in hits} == dict(enumerate(expected))
 
 
 def test_the_search_stops_as_soon_as_it_has_a_proof():
     vectors = np.random.default_rng(0).integers(1, 4, (1_000, 8))
     vectors[:5] *= 100
-    members, n_read = ImpactIndex(np.arange(1_000), vectors).possible_members(np.ones(8, int), 5)
-    assert (members.tolist(), n_read) == ([0, 1, 2, 3, 4], 40)
+    index = ImpactIndex(np.arange(1_000), vectors)
+    [(_, members, n_levels)] = index.possible_members(np.ones((1, 8), int), 5)
+    assert (members.tolist(), n_levels) == ([0, 1, 2, 3, 4], 2)
 
 
 def test_products_of_odd_rows(spark):
