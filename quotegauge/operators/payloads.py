@@ -54,31 +54,29 @@ def inspect_records(records: DataFrame, columns: Sequence[str] = QUOTE.names) ->
     once, for the wanted fields only; the few that show a flaw get a second, closer look.
     """
     fields = {name: _WIRE_FIELDS[name] for name in (*columns, "ts_ns")}
-    text = json_text.utf8_text(F.col("msg_value"))
-    parsed = json_text.parse_enclosed(text, StructType(list(fields.values())))
-    quote = json_text.enclosed_value(F.col("_parsed"))
-    flawed = F.col("_parsed.flaw").isNotNull()
-    for name in fields.keys() & PRICE_COLUMNS:
+    # Each step is a column, because an expression is generated and run again wherever it is used.
+    text, parsed, quote, members = map(F.col, ("_text", "_parsed", "_quote", "_members"))
+    flawed = parsed["flaw"].isNotNull()
+    for name in filter(fields.__contains__, PRICE_COLUMNS):
         # Spark reads more strings as an infinity than the encoder writes.
         flawed |= F.abs(quote[name]).eqNullSafe(math.inf)
-    members = F.col("_members")
-    is_object = quote.isNotNull() & (~flawed | members.isNotNull())
     rows = (
-        records.withColumn("_parsed", parsed)
-        .withColumn("_closer", F.when(flawed, json_text.parse_members(text)))
+        records.withColumn("_text", json_text.utf8_text(F.col("msg_value")))
+        .withColumn("_parsed", json_text.parse_enclosed(text, StructType(list(fields.values()))))
+        .withColumn("_quote", json_text.enclosed_value(parsed))
+        .withColumn("_flawed", flawed)
+        .withColumn("_closer", F.when(F.col("_flawed"), json_text.parse_members(text)))
         .withColumn("_members", json_text.member_list(F.col("_closer")))
+        .withColumn("_quote", F.when(~F.col("_flawed") | members.isNotNull(), quote))
     )
-    values = {
-        name: F.when(is_object, _last_occurrence(quote, members, field))
-        for name, field in fields.items()
-    }
+    values = {name: _last_occurrence(quote, members, field) for name, field in fields.items()}
     reason = (
         F.when(F.col("ts_ns").isNotNull(), F.lit(None))
         .when(F.col("_is_object"), "no_time")
         .when(F.octet_length("msg_value") > 0, "malformed")
         .otherwise("empty")
     )
-    decoded = with_computed(rows, {**values, "_is_object": is_object})
+    decoded = with_computed(rows, {**values, "_is_object": quote.isNotNull()})
     return decoded.select(*records.columns, *fields, reason.alias("reason"))
 
 

@@ -21,6 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.isFile(location)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotegauge.session import PARQUET_SETTINGS, default_settings, overridden_settings
+from quotegauge.sources import filesystem
 from quotegauge.sources.file_streams import require_own_output
 from quotegauge.sources.store import BatchWriter
 
@@ -17,6 +18,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Spark's default way of renaming a progress file starts several processes.
+_LOCAL_PROGRESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class Sink(Protocol):
@@ -35,7 +43,8 @@ def launch(
     the input that is there now and ends.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with default_settings(spark, _STATE_SETTINGS | PARQUET_SETTINGS):
+    local = _LOCAL_PROGRESS_SETTINGS if filesystem.is_local(spark, progress) else {}
+    with default_settings(spark, _STATE_SETTINGS | PARQUET_SETTINGS | local):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

@@ -14,7 +14,7 @@ from quotegauge.operators.payloads import inspect_records
 from quotegauge.operators.quotes import identified, is_future_dated
 from quotegauge.operators.spread_stats import spread_stats, subscription_points, to_points
 from quotegauge.schemas import METRIC_COLUMNS, POINT_KEY, PRICE_COLUMNS
-from quotegauge.session import cached
+from quotegauge.session import cached, overridden_settings
 from quotegauge.sources.generations import Generations
 from quotegauge.sources.store import Layout, Store
 from quotegauge.sources.topics import Topic
@@ -40,6 +40,9 @@ class SpreadJob:
     ``output_mode`` says what a batch writes: ``update`` the windows that it changed, ``append``
     each window once, when it closes. In ``complete`` mode no window ever closes, whatever the
     lateness, and of all that Spark goes through in a batch the changed ones are written.
+
+    Quotes are summed in the tasks that read them, and one series has only a row per window. So its
+    state is kept in a few ``state_partitions``, each of which costs a commit in every batch.
     """
 
     measurement: str = defaults.MEASUREMENT
@@ -47,6 +50,7 @@ class SpreadJob:
     lateness_seconds: int | None = None
     output_mode: str = "update"
     max_lead_seconds: int | None = None
+    state_partitions: int = 2
 
     def __post_init__(self) -> None:
         if self.output_mode not in ("update", "complete", "append"):
@@ -71,7 +75,9 @@ class SpreadJob:
         self, records: DataFrame, store: Sink, progress: str, every: str | None = None
     ) -> StreamingQuery:
         """Upsert the points of each batch of a stream of records into the store."""
-        return launch_upserts(self.points(records), store, progress, every, self.output_mode)
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with overridden_settings(records.sparkSession, partitions):
+            return launch_upserts(self.points(records), store, progress, every, self.output_mode)
 
 
 def start_spread_job(
