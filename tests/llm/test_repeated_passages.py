@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotegauge.llm import queries, suffix_sort
+from quotegauge.llm import queries, repeated_passages, suffix_sort
 from quotegauge.llm.arrays import flat_bytes
 from quotegauge.llm.fragments import Fragmenter, merge_spans
 from quotegauge.llm.repeated_passages import drop_repeated_passages
@@ -93,7 +93,8 @@ def test_the_recorded_documents(spark, recording):
     assert bag(queries.passage_dedup(spark, recording)) == expected
 
 
-def test_spreading_hot_anchors_changes_nothing(spark, as_if_large):
+def test_hot_anchors_and_small_portions_change_nothing(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_PORTION_FRAGMENTS", 40)
     rng, phrase = random.Random(0), prose(0)[:44]
     rows = [(at, prose(at, 3) + phrase + prose(rng.randrange(40), 9)) for at in range(600)]
     docs = documents(spark, rows).repartition(4)
