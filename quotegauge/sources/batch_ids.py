@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from quotegauge.sources import filesystem
@@ -19,13 +18,7 @@ class BatchIds:
         return sorted(map(int, filesystem.child_names(self.spark, self.folder)))
 
     def _create(self, batch_id: int) -> bool:
-        try:
-            filesystem.write_text(self.spark, f"{self.folder}/{batch_id}", "")
-        except Py4JJavaError:
-            if batch_id > max(self._taken(), default=batch_id - 1):
-                raise
-            return False
-        return True
+        return filesystem.create_once(self.spark, f"{self.folder}/{batch_id}")
 
     def _tidy(self) -> int:
         """Remove this run's files but for the greatest, which is returned."""

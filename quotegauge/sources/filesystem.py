@@ -6,6 +6,7 @@ Nothing can be removed through this module unless this process created it throug
 from contextlib import closing
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _made_in_this_run: set[str] = set()
@@ -64,6 +65,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     _remember(path)
 
 
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and say whether this caller of all who try at once was the one to."""
+    filesystem, location = _resolve(spark, path)
+    if is_local(spark, path):
+        # On a local disk Hadoop looks first and creates second, so two callers could both succeed.
+        filesystem.mkdirs(location.getParent())
+        is_new = filesystem.pathToFile(location).createNewFile()
+    else:
+        try:
+            is_new = filesystem.createNewFile(location)
+        except Py4JJavaError:
+            if not filesystem.exists(location):
+                raise
+            is_new = False
+    if is_new:
+        _remember(path)
+    return is_new
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists. Only one that this call created counts as made here."""
     filesystem, location = _resolve(spark, path)

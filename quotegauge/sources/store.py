@@ -1,8 +1,10 @@
 """Upserts on plain Parquet: append every version of a row, and let the last one win on reading."""
 
 import json
+import secrets
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
@@ -60,12 +62,30 @@ def _may_hold(day: date | None, since: datetime | None, until: datetime | None =
     return day is None or first <= day <= last
 
 
+@contextmanager
+def _own_staging(spark: SparkSession, folder: str) -> Iterator[dict[str, str]]:
+    """Write options under which an append stages its files apart from any other.
+
+    By default all appends to a folder share one staging folder, and the first to end removes it.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    staging = f"{folder}/_temporary/{attempt}"
+    filesystem.make_folder(spark, staging)
+    try:
+        yield {
+            "mapreduce.job.application.attempt.id": str(attempt),
+            "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+        }
+    finally:
+        filesystem.remove_own(spark, staging)
+
+
 class Store:
     """A keyed table in which the row with the greatest ``batch_id`` replaces the others whole.
 
     A write costs as much as its own rows, however large the store is, and writing a batch twice
-    changes nothing that :meth:`read` shows. Several writers may take turns, and the last one to
-    begin wins. A store takes one write and one compaction at a time.
+    changes nothing that :meth:`read` shows. Several writers may work at once, and the last write
+    to begin wins. A store takes one compaction at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = POINTS):
@@ -162,8 +182,11 @@ class Store:
         # Rebalancing merges small dates into few files and splits a busy date over many tasks.
         arranged = rows.hint("rebalance", *partitions)
         arranged = arranged.sortWithinPartitions(*partitions, *self.layout.key)
-        with default_settings(versions.sparkSession, PARQUET_SETTINGS):
-            arranged.write.parquet(folder, mode="append", partitionBy=partitions)
+        with (
+            default_settings(versions.sparkSession, PARQUET_SETTINGS),
+            _own_staging(self.spark, folder) as options,
+        ):
+            arranged.write.options(**options).parquet(folder, mode="append", partitionBy=partitions)
 
     def _append(self, versions: DataFrame) -> None:
         written = None

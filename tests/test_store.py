@@ -1,6 +1,7 @@
 """Upserts, rewrites and upkeep of stores."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -73,6 +74,18 @@ def test_the_last_write_wins_whichever_writer_makes_it(spark, store):
     assert_holds(store.read(), point(0, 4.0, batch=3))
 
 
+def test_writers_at_the_same_time_lose_no_row(spark, store):
+    write(store, point(0))
+
+    def upsert(second):
+        return Store(spark, store.path).upsert(frame(spark, [point(second)], POINT_WRITE))
+
+    with ThreadPoolExecutor(4) as pool:
+        batch_ids = list(pool.map(upsert, range(1, 25)))
+    assert len(set(batch_ids)) == 24
+    assert_same_rows(store.read().select("point_time"), [(at(second),) for second in range(25)])
+
+
 def test_an_id_is_not_given_twice_to_a_writer_that_fell_behind(spark, tmp_path):
     ids = BatchIds(spark, str(tmp_path))
     assert [ids.claim_after(seen) for seen in (-1, -1, 1, 0)] == [0, 1, 2, 3]
