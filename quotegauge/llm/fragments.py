@@ -22,7 +22,7 @@ _BLOCK_WINDOWS = 60_000
 _LONGEST_WINDOW = 1_000
 _SORTED_AT_ONCE = 32_768
 
-SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("end", "<i4")])
+SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
 def _hash_rows(rows: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ class Fragmenter:
 
     @property
     def record(self) -> np.dtype:
-        place = [("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("copies", "<u2")]
+        place = [("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("copies", "<u2")]
         windows = [("first", "<u2"), ("n_windows", "<u2"), ("text", "u1", self.width)]
         return np.dtype(place + windows)
 

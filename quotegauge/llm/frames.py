@@ -12,14 +12,14 @@ _DRAWS = 2**52
 
 
 def identity() -> Column:
-    """What tells documents apart: the id, and a hash of the text in case an id is used twice.
+    """What tells documents apart: the id, and a 64-bit hash of the text in case ids repeat.
 
     Identities sort by id, with null ids last, and are equal for repeated rows.
     """
     return F.struct(
         F.col("doc_id").isNull().alias("anonymous"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.hash("text").alias("version"),
+        F.xxhash64("text").alias("version"),
     )
 
 

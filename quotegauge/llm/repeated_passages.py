@@ -28,7 +28,7 @@ from quotegauge.llm.tables import saved
 from quotegauge.llm.tasks import with_python_columns
 from quotegauge.session import overridden_settings, shuffle_partitions
 
-_SPAN_COLUMNS = "doc_id long, version int, start int, end int"
+_SPAN_COLUMNS = "doc_id long, version long, start int, end int"
 _PORTION_FRAGMENTS = 2**18
 _SAMPLE_SHARE = 1 / 64
 _MAX_HOT_ANCHORS = 2**17
