@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotegauge.session import shuffle_partitions
@@ -11,15 +11,16 @@ _SALTS_PER_TASK = 4
 _DRAWS = 2**52
 
 
-def identity() -> Column:
+def identity(version: Column | None = None) -> Column:
     """What tells documents apart: the id, and a 64-bit hash of the text in case ids repeat.
 
-    Identities sort by id, with null ids last, and are equal for repeated rows.
+    Identities sort by id, with null ids last, and are equal for repeated rows. Where the
+    text is no longer at hand, pass its hash as ``version``.
     """
     return F.struct(
         F.col("doc_id").isNull().alias("anonymous"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("version"),
+        (F.xxhash64("text") if version is None else version).alias("version"),
     )
 
 
@@ -38,12 +39,19 @@ def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in kept]
 
 
+def n_salts(spark: SparkSession) -> int:
+    """How many groups it takes to load all tasks evenly, given that groups are hashed to tasks."""
+    return _SALTS_PER_TASK * shuffle_partitions(spark)
+
+
 def salt(rows: DataFrame, by: Column | str) -> Column:
     """A number that spreads rows over all tasks, and is the same when a task is retried."""
-    return F.pmod(F.xxhash64(by), F.lit(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    return F.pmod(F.xxhash64(by), F.lit(n_salts(rows.sparkSession)))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *, salt_by: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, *, salt_by: Column | str
+) -> DataFrame:
     """Left-join ``rows`` to a large ``table`` with one row per key, dividing busy keys.
 
     A table row is repeated only under the salts that its key's rows have, so rare keys cost

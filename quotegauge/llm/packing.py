@@ -22,6 +22,7 @@ from quotegauge.llm.arrays import flat_bytes, portions, ranges, split_bytes
 from quotegauge.llm.byte_pairs import BytePairEncoder, check_byte_level
 from quotegauge.llm.frames import identity
 from quotegauge.llm.hilbert import hilbert_keys
+from quotegauge.llm.repeats import Repeats
 from quotegauge.llm.tables import saved
 from quotegauge.llm.tasks import PORTION_BYTES, PerWorker, with_python_columns
 from quotegauge.session import shuffle_partitions
@@ -67,10 +68,11 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
         return [packed, counts + 1, curve_positions(ids, counts)]
 
     named = docs.select(identity().alias("document"), "text")
-    rows = with_python_columns(named, "ids binary, doc_tokens long, curve_position long", compute)
-    tie = F.pmod(F.xxhash64("document"), F.lit(2**_TIE_BITS))
+    dealt = Repeats.of(docs).dealt(named, "document", "share")
+    rows = with_python_columns(dealt, "ids binary, doc_tokens long, curve_position long", compute)
+    tie = F.pmod(F.xxhash64("document", "share"), F.lit(2**_TIE_BITS))
     sort_key = (F.shiftleft("curve_position", _TIE_BITS) + tie).cast("double")
-    return rows.drop("text").withColumn("sort_key", sort_key)
+    return rows.withColumn("sort_key", sort_key).drop("text", "share")
 
 
 def _in_ranges(tokenized: DataFrame, range_tokens: int) -> DataFrame:
@@ -133,10 +135,11 @@ def pack_documents(
     are ``doc_id``, ``doc_tokens``, ``curve_position``, the piece's ``start`` in its document, its
     ``length``, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit
     integers. Texts are tokenized once and their ids shuffled once, in ranges of at most about
-    ``range_tokens``. The result does not depend on that or on how the input is partitioned.
+    ``range_tokens``, on which the result does not depend.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also one that is repeated or
-    has a null id. A hash of the id breaks ties on the curve. Other columns are ignored.
+    has a null id, and other columns are ignored. A hash of the id breaks ties on the curve. How
+    the input is partitioned matters only to the ties of a row repeated too often for one task.
     """
     if sequence_length < 1:
         raise ValueError("a sequence needs room for at least one token")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotegauge.llm.frames import columns_except, identity, salted_lookup, spare_name
+from quotegauge.llm.repeats import Repeats
 from quotegauge.session import cut_lineage
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -41,7 +42,8 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
-    lines = cut_lineage(_hashed_lines(docs, min_length))
+    hashed = _hashed_lines(docs, min_length)
+    lines = cut_lineage(hashed.withColumn("origin", F.spark_partition_id()))
     doc_id = F.col("document.doc_id")
     common = (
         lines.select("line_hash", doc_id)
@@ -51,7 +53,7 @@ def _dropped_positions(docs: DataFrame, min_documents: int, min_length: int) ->
         .where(F.col("n_documents") >= min_documents)
     )
     return (
-        salted_lookup(lines, common, "line_hash", salt_by="document")
+        salted_lookup(lines, common, "line_hash", salt_by=F.struct("document", "origin"))
         .where(doc_id != F.col("keeper"))
         .groupBy("document")
         .agg(F.collect_set("position"))
@@ -79,8 +81,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
         "n_dropped": F.size(gone).cast("long"),
     }
     return (
-        docs.withColumn(document, identity())
-        .join(losses, document, "left")
+        Repeats.of(docs)
+        .join(docs.withColumn(document, identity()), losses, document)
         .withColumn(lines, _lines())
         .select(*columns_except(docs, outputs), *[new.alias(name) for name, new in outputs.items()])
     )

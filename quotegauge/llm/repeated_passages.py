@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from quotegauge.llm.arrays import changes, flat_bytes, portions, runs, split_lists
 from quotegauge.llm.fragments import SPAN, Fragmenter, merge_spans
 from quotegauge.llm.frames import draw, identity, spare_name
+from quotegauge.llm.repeats import Repeats
 from quotegauge.llm.tables import saved
 from quotegauge.llm.tasks import with_python_columns
 from quotegauge.session import overridden_settings, shuffle_partitions
@@ -100,7 +101,8 @@ class _Pass:
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans, fragments in _sifted_portions(self.fragmenter, batches, self.turn, self.passes):
             spans = merge_spans(spans)
-            yield self._parcels(spans, spans["version"])
+            # Copies share their version, so alone it would put all their spans in one bucket.
+            yield self._parcels(spans, spans["doc_id"] ^ spans["version"])
             keys = self.fragmenter.anchor_keys(fragments)
             is_hot = np.isin(keys, self.hot_anchors)
             yield self._parcels(fragments.compress(~is_hot), keys[~is_hot])
@@ -194,15 +196,14 @@ def drop_repeated_passages(
     A null text is empty. Rows that share an id take nothing from each other, and each gets a
     result for its own text. A row with a null id neither loses bytes nor costs others any.
     """
-    doc_id, version, found = (spare_name(docs, name) for name in ("doc_id", "version", "found"))
+    document, found = spare_name(docs, "document"), spare_name(docs, "found")
     losses = (
         _repeated_spans(docs, Fragmenter(length), passes, bucket_bytes, hot_fragments)
-        .groupBy(F.col("doc_id").alias(doc_id), F.col("version").alias(version))
-        .agg(F.collect_list(F.struct("start", "end")).alias(found))
+        .groupBy(identity(F.col("version")).alias(document))
+        .agg(F.collect_set(F.struct("start", "end")).alias(found))
     )
-    keyed = docs.withColumns({doc_id: identity()["doc_id"], version: identity()["version"]})
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     outputs = "kept binary, removed array<struct<start: int, end: int>>"
-    joined = keyed.join(losses, [doc_id, version], "left")
+    joined = Repeats.of(docs).join(docs.withColumn(document, identity()), losses, document)
     cut = with_python_columns(joined, outputs, _cut_out, text, F.col(found))
-    return cut.drop(doc_id, version, found)
+    return cut.drop(document, found)

@@ -56,7 +56,9 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    named = docs.select(identity().alias("document"), "text")
+    """Each row's ``document`` and ``fingerprint``, and the partition that is its ``origin``."""
+    origin = F.spark_partition_id().alias("origin")
+    named = docs.select(identity().alias("document"), origin, "text")
     return cut_lineage(with_fingerprints(named, shingle_words).drop("text"))
 
 
@@ -87,7 +89,8 @@ def near_duplicate_groups(
     names = classes.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = salted_lookup(classes, names, "component", salt_by="fingerprint")
     labels = named.select("fingerprint", "component_id")
-    labelled = salted_lookup(documents, labels, "fingerprint", salt_by="document")
+    each_row = F.struct("document", "origin")
+    labelled = salted_lookup(documents, labels, "fingerprint", salt_by=each_row)
     return labelled.select("document.doc_id", "fingerprint", "component_id")
 
 

@@ -17,7 +17,7 @@ SYLLABLES = {
 # The names of working columns inside the operators.
 CLASHING_NAMES = (
     "document _document Copy dropped lines line position key version _doc_id found label component "
-    "_salt range before start shard a.b"
+    "_salt range before start shard share n_shares origin a.b"
 ).split()
 
 

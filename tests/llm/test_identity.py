@@ -2,15 +2,19 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from quotegauge.llm import parameters
+from quotegauge.llm.packing import pack_documents
 from quotegauge.llm.repeated_lines import drop_repeated_lines
 from quotegauge.llm.repeated_passages import drop_repeated_passages
-from quotegauge.llm.simhash import drop_near_duplicates
-from tests.llm.corpus import bag, documents
+from quotegauge.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tests.llm.corpus import assert_clutter_survives, bag, cluttered, documents
 
 # Different texts with the same 32-bit hash. A few hundred thousand texts hold several such pairs.
 FIRST, SECOND = "note 2112605294", "note ba62e87610"
+N_REPEATS = 1_600
 
 
 def test_unrelated_texts_without_ids_both_stay(spark):
@@ -25,3 +29,50 @@ def test_a_text_loses_nothing_for_sharing_its_id_with_a_copy(spark):
     assert bag(drop_repeated_lines(docs), "doc_id", "text") == expected
     cut = drop_repeated_passages(docs, length=10, passes=1)
     assert bag(cut.select("doc_id", F.col("kept").cast("string"))) == expected
+
+
+@pytest.fixture
+def crowd(spark, as_if_large, configure):
+    """A text under id 1, and the same text very often under id 2."""
+    configure("spark.sql.adaptive.enabled", False)
+    doc_id = F.least(F.col("id") + 1, F.lit(2)).alias("doc_id")
+    rows = spark.range(1 + N_REPEATS, numPartitions=16)
+    return cluttered(rows.select(doc_id, F.lit(FIRST).alias("text")))
+
+
+def spread_out(rows):
+    """The rows as a table, checked to come from tasks of which none has half of them."""
+    found = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(bag(found, "task").values()) < len(found) / 2
+    return found
+
+
+def test_a_crowd_loses_its_lines_in_many_tasks(crowd):
+    found = spread_out(drop_repeated_lines(crowd))
+    assert bag(found, "doc_id", "text", "n_dropped") == {(1, FIRST, 0): 1, (2, "", 1): N_REPEATS}
+    assert_clutter_survives(found)
+
+
+def test_a_crowd_without_ids_keeps_its_lines_in_many_tasks(crowd):
+    found = spread_out(drop_repeated_lines(crowd.replace(2, None, "doc_id")))
+    assert bag(found, "doc_id", "text") == {(1, FIRST): 1, (None, FIRST): N_REPEATS}
+
+
+def test_a_crowd_loses_its_passages_in_many_tasks(crowd):
+    found = spread_out(drop_repeated_passages(crowd, length=10, passes=1))
+    assert bag(found, "doc_id", "kept") == {(1, FIRST.encode()): 1, (2, b""): N_REPEATS}
+    assert_clutter_survives(found)
+
+
+def test_a_crowd_learns_its_group_in_many_tasks(crowd):
+    found = spread_out(near_duplicate_groups(crowd))
+    assert bag(found, "doc_id", "component_id") == {(1, 1): 1, (2, 1): N_REPEATS}
+
+
+def test_a_crowd_is_packed_in_many_tasks_without_a_gap(crowd):
+    path = parameters.tokenizer_file(parameters.BYTE_PAIR_FILE)
+    found, position = spread_out(pack_documents(crowd, path, 1, sequence_length=50)), 0
+    for *place, length in sorted(bag(found, "sequence_id", "offset", "length").elements()):
+        assert tuple(place) == divmod(position, 50)
+        position += length
+    assert position == (1 + N_REPEATS) * found["doc_tokens"][0].as_py()
