@@ -3,7 +3,8 @@
 A window partitioned by symbol sends all of a busy symbol to one task, and fixed time buckets
 fail the same way on a burst. An :class:`Ordering` instead cuts the whole sort order into slices
 of about equal size, wherever the rows happen to crowd. Windows run inside a slice, and a small
-table of carries tells each slice what came before and after it.
+table of carries tells each slice what came before and after it. A row's direct neighbour needs no
+carries: every cut falls on a row, which the slices on both sides of it get.
 """
 
 import operator
@@ -23,6 +24,8 @@ _SLICE = "_slice"
 _MAX_SLICES = 32_768
 _SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 16
+_ROW_NUMBER_BITS = 32
+_INSIDE, _CLOSES, _OPENS = range(3)
 
 
 @dataclass(frozen=True)
@@ -83,15 +86,14 @@ class _Cuts:
     depth: int
 
     @classmethod
-    def place(cls, positions: DataFrame) -> "_Cuts | None":
-        """Cuts that divide ``positions`` evenly, or None if one slice holds them all.
+    def place(cls, positions: DataFrame, n_rows: int) -> "_Cuts | None":
+        """Cuts that divide up to ``n_rows`` positions evenly, or None if one slice holds them all.
 
         A bounded number of random probes places them. They steer only the balance of the work,
         and results are the same wherever they fall. They are saved, so that every attempt of a
         task puts a row in the same slice.
         """
         spark = positions.sparkSession
-        n_rows = positions.count()
         useful = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
         n_slices = min(n_rows // SLICE_ROWS.of(spark), useful)
         if n_slices < 2:
@@ -99,9 +101,11 @@ class _Cuts:
         stride = min(_PROBES_PER_SLICE, n_rows // n_slices)
         position = F.struct(*positions.columns)
         probes = positions.sample(stride * n_slices / n_rows, seed=0)
-        ranked = F.sort_array(F.collect_list(position))
+        ranked = F.sort_array(F.collect_set(position))
         spaced = F.filter(ranked, lambda _, rank: rank % stride == stride - 1)
-        return cls(position, cut_lineage(probes.agg(spaced)).scalar(), (n_slices - 1).bit_length())
+        depth = (n_slices - 1).bit_length()
+        ends = cut_lineage(probes.agg(F.slice(spaced, 1, 2**depth - 1)))
+        return cls(position, ends.scalar(), depth)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Find each row's slice bit by bit: a binary search, unrolled to stay in generated code."""
@@ -112,38 +116,68 @@ class _Cuts:
             rows = rows.withColumn("_passed", passed.bitwiseOR(F.when(is_past, step).otherwise(0)))
         return with_computed(rows, {_SLICE: passed}).drop("_position", "_passed")
 
+    def overlap(self, rows: DataFrame) -> DataFrame:
+        """Assign slices, and repeat each one's last row in the next, under another ``_role``."""
+        is_end = F.get(self.ends, _SLICE) == self.position
+        roles = F.when(is_end, F.lit([_CLOSES, _OPENS])).otherwise(F.lit([_INSIDE]))
+        doubled = self.assign(rows).withColumn("_role", F.explode(roles))
+        return doubled.withColumn(_SLICE, F.col(_SLICE) + (F.col("_role") == _OPENS).cast("int"))
+
 
 @dataclass(frozen=True)
 class Ordering:
     """One sequence per value of ``keys``, in the order of ``by``, which must have no ties."""
 
+    rows: DataFrame
     keys: tuple[str, ...]
     by: tuple[str, ...]
     cuts: _Cuts | None
     is_divided: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> "Ordering":
-        """Place the cuts by looking at ``rows``, which runs two light jobs.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str], at_most: int | None = None
+    ) -> "Ordering":
+        """Place the cuts by sampling ``rows``, which are counted first unless ``at_most`` is known.
 
-        The ordering also serves any filtered or deduplicated form of ``rows``, so pass the form
-        that is cheapest to scan.
+        :meth:`annotate` also serves any filtered or deduplicated form of ``rows``, so for that,
+        pass the form that is cheapest to scan.
         """
-        return cls(tuple(keys), tuple(by), _Cuts.place(rows.select(*keys, *by)))
+        n_rows = rows.count() if at_most is None else at_most
+        return cls(rows, tuple(keys), tuple(by), _Cuts.place(rows.select(*keys, *by), n_rows))
 
     def within(self, key: str) -> "Ordering":
         """Divide each sequence by a further key that has few values, without another shuffle."""
         return replace(self, keys=(*self.keys, key), is_divided=True)
 
+    def with_adjacent(self, *, ahead: bool = False, **values: Column | str) -> DataFrame:
+        """The ordering's own rows, read once, with ``values`` of the row just before or ``ahead``.
+
+        They are null at the end of a sequence. Unlike a fold, this doesn't look past a null value.
+        """
+        rows = self.rows if self.cuts is None else self.cuts.overlap(self.rows)
+        shift, window = F.lead if ahead else F.lag, self._slice_window()
+        found = rows.withColumns({name: shift(own).over(window) for name, own in values.items()})
+        if self.cuts is None:
+            return found
+        # Of a row that two slices hold, the copy stays that has its neighbour beside it.
+        return found.where(F.col("_role") != (_CLOSES if ahead else _OPENS)).drop("_role")
+
+    def place(self) -> Column:
+        """For rows that this ordering gave, a number that rises along each sequence, with gaps."""
+        number = F.row_number().over(self._slice_window()).cast("long")
+        if self.cuts is None:
+            return number
+        return F.shiftleft(F.col(_SLICE).cast("long"), _ROW_NUMBER_BITS) + number
+
     def annotate_slices(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold over the row's own slice only: null where that has no value.
 
         It needs no carries, which makes it a cheap way to thin rows out before :meth:`annotate`.
         """
-        group = self.keys if self.cuts is None else (*self.keys, _SLICE)
         return self._sliced(rows).withColumns(
             {
-                name: fold.aggregate(fold.value).over(_one_side(fold, group, self.by))
+                name: fold.aggregate(fold.value).over(_one_side(fold, self._group(), self.by))
                 for name, fold in folds.items()
             }
         )
@@ -168,6 +202,12 @@ class Ordering:
         merged = {name: fold.merge(F.col(name), carried[name]) for name, fold in folds.items()}
         return annotated.withColumns(merged).drop("_group", "_carry")
 
+    def _group(self) -> tuple[str, ...]:
+        return self.keys if self.cuts is None else (*self.keys, _SLICE)
+
+    def _slice_window(self) -> WindowSpec:
+        return Window.partitionBy(*self._group()).orderBy(*self.by)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows if self.cuts is None or _SLICE in rows.columns else self.cuts.assign(rows)
 
@@ -191,6 +231,6 @@ class Ordering:
         return carries.where(needed).select("_group", F.struct(*folds).alias("_carry"))
 
 
-def event_order(quotes: DataFrame) -> Ordering:
+def event_order(quotes: DataFrame, at_most: int | None = None) -> Ordering:
     """Each symbol's quotes by event time, with ties in the order of ``quote_id``."""
-    return Ordering.of(quotes, ["symbol"], ["ts_ns", "quote_id"])
+    return Ordering.of(quotes, ["symbol"], ["ts_ns", "quote_id"], at_most)

@@ -12,7 +12,7 @@ from quotegauge.functions.clock import (
 )
 from quotegauge.functions.numbers import floor_div, rounded
 from quotegauge.functions.prices import TICKS_PER_DOLLAR, is_price, mid_price, spread, spread_ticks
-from quotegauge.operators.ordering import event_order, following, previous, total_before
+from quotegauge.operators.ordering import Ordering, event_order, following, previous
 from quotegauge.operators.quotes import identified, tradable
 from quotegauge.session import cut_lineage
 
@@ -28,13 +28,18 @@ _POSITION = ("symbol", "ts_ns", "quote_id")
 _MINUTE_NANOS = MINUTE * NANOS_PER_SECOND
 
 
+def _tradable_order(quotes: DataFrame, *columns: Column) -> Ordering:
+    # Counting before the filter reads only the footers of a Parquet table.
+    return event_order(tradable(quotes).select(*_POSITION, *columns), at_most=quotes.count())
+
+
 def time_weighted_spreads(quotes: DataFrame, max_standing_seconds: int = MINUTE) -> DataFrame:
     """Per symbol and minute, the mean spread weighted by how long each quote stood in it.
 
     A quote stands until the symbol's next one, but no longer than ``max_standing_seconds``.
     """
-    spreads = tradable(quotes).select(*_POSITION, spread().alias("spread"))
-    rows = event_order(quotes).annotate(spreads, next_ns=following("ts_ns"))
+    order = _tradable_order(quotes, spread().alias("spread"))
+    rows = order.with_adjacent(ahead=True, next_ns="ts_ns")
     longest = F.lit(max_standing_seconds * NANOS_PER_SECOND)
     standing = rows.select(
         "symbol",
@@ -63,15 +68,14 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
 
     ``realized_variance`` sums the squared log returns of the mid price within the minute.
     """
-    prices = tradable(quotes).select(
-        *_POSITION,
+    order = _tradable_order(
+        quotes,
         truncate_nanos("ts_ns", MINUTE).alias("minute_start"),
         spread().alias("spread"),
         rounded(mid_price(), 6).alias("mid"),
     )
-    rows = event_order(quotes).annotate(
-        prices, rank=total_before(F.lit(1)), before=previous(F.struct("minute_start", "mid"))
-    )
+    steps = order.with_adjacent(before=F.struct("minute_start", "mid"))
+    rows = steps.withColumn("rank", order.place())
     bars = []
     for name in ("spread", "mid"):
         bars += [
@@ -133,12 +137,10 @@ def shock_recoveries(quotes: DataFrame, horizon_seconds: int = MINUTE) -> DataFr
     at most one shock waiting, since a second shock with so similar a base would itself follow a
     recovery. So each narrowing needs only the latest shock of the band.
     """
-    order = event_order(quotes)
+    order = _tradable_order(quotes, spread_ticks().alias("width"))
     width, base = F.col("width"), F.col("base")
-    widths = tradable(quotes).select(*_POSITION, spread_ticks().alias("width"))
     is_shock = (base > 0) & (width >= SHOCK_FACTOR * base)
-    steps = order.annotate(widths, base=previous(width))
-    moves = cut_lineage(steps.where(is_shock | (width < base)))
+    moves = cut_lineage(order.with_adjacent(base=width).where(is_shock | (width < base)))
 
     bands = F.when(is_shock, F.array(_band(RECOVERY_FACTOR * base))).when(
         width < base, F.sequence(_band(width), _band(base))

@@ -43,6 +43,30 @@ def test_folds_equal_a_plain_loop(spark, configure, slice_rows):
     assert_same_rows(annotated.select("position", *folds), [expected(*row[:2]) for row in rows])
 
 
+@pytest.mark.parametrize("slice_rows", [1, 7, 18, 10_000])
+@pytest.mark.parametrize("ahead", [False, True])
+def test_adjacent_rows_equal_a_plain_loop(spark, configure, slice_rows, ahead):
+    configure(SLICE_ROWS.key, slice_rows)
+    rng, keys = random.Random(slice_rows), ["hot"] * 8 + ["cold", None]
+    rows = [(rng.choice(keys), position, rng.choice([None, position])) for position in range(600)]
+    table = spark.createDataFrame(rows, "key string, position int, value int")
+    order = Ordering.of(table.where("position % 9 > 0"), ["key"], ["position"], at_most=len(rows))
+    found = order.with_adjacent(ahead=ahead, other="value").withColumn("place", order.place())
+    placed = sorted(found.collect(), key=lambda row: row.place)
+    for key in set(keys):
+        positions, values = zip(*[row[1:] for row in rows if row[0] == key and row[1] % 9])
+        others = [*values[1:], None] if ahead else [None, *values[:-1]]
+        own = [(row.position, row.other) for row in placed if row.key == key]
+        assert own == list(zip(positions, others))
+
+
+def test_rows_that_tie_on_a_cut_still_find_their_neighbours(spark, as_if_large):
+    table = spark.range(300).select(F.floor(F.col("id") / 100).alias("position"))
+    found = Ordering.of(table, [], ["position"]).with_adjacent(ahead=True, other="position")
+    expected = [(0, 0, 99), (0, 1, 1), (1, 1, 99), (1, 2, 1), (2, 2, 99), (2, None, 1)]
+    assert_same_rows(found.groupBy("position", "other").count(), expected)
+
+
 def test_one_symbol_at_one_instant_is_still_spread_over_the_tasks(spark, configure):
     configure(SLICE_ROWS.key, 100)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

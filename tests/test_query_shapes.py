@@ -82,6 +82,12 @@ def test_recoveries_are_found_from_the_saved_moves_alone(shape):
     assert "BroadcastExchange" not in text
 
 
+@pytest.mark.parametrize("plan", [market.quote_bars_1m, market.time_weighted_spread])
+def test_reports_on_adjacent_quotes_scan_and_sort_them_once(shape, plan):
+    text = shape(plan)
+    assert (text.count("FileScan"), text.count(" Sort ["), shuffles(text)) == (1, 1, 2)
+
+
 def test_exponential_smoothing_reads_the_points_once(shape):
     assert shape(charts.spread_ewma).count("FileScan") == 1
 
