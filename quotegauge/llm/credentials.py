@@ -26,7 +26,8 @@ class Rule:
 
     A match is dropped if its last group, or all of it where there is no group, is shorter than
     ``min_length``. The span is the group named ``part``, or else the whole match. The pattern
-    must mean the same to Python and to RE2, which screens the texts.
+    must match under RE2, which screens the texts, wherever it does under Python. Mind that a
+    vertical tab is white space only to Python.
     """
 
     kind: str
@@ -75,7 +76,7 @@ WEAK_RULES = (
         is_secret=True,
     ),
     Rule("passphrase", r"://[^\s:/@]*:(?P<part>[^\s/@\[]{3,})@", is_secret=True),
-    Rule("opaque", r"""(?:^|[\s"'=,])(?P<part>[A-Za-z0-9+/]{40,}={0,2})""", is_secret=True),
+    Rule("opaque", r"""(?:^|[\s\v"'=,])(?P<part>[A-Za-z0-9+/]{40,}={0,2})""", is_secret=True),
 )
 
 RULES = STRONG_RULES + WEAK_RULES

@@ -27,6 +27,7 @@ CASES = {
     "token=short, toKen=notascii": [],
     OPAQUE: [],
     f"{ACCESS}\n{OPAQUE}": ["access", "opaque"],
+    f"{ACCESS}\v{OPAQUE}": ["access", "opaque"],
     f"{OPAQUE}{' ' * 200}{ACCESS}": ["opaque", "access"],
     f"{OPAQUE}{' ' * 201}{ACCESS}": ["access"],
     f"{ACCESS}\n\n{OPAQUE}": ["access"],
