@@ -135,13 +135,15 @@ class ToxicityModel:
         """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
         About ``sample_size`` documents of each class are used, and at most ``max_cues`` cues are
-        weighed. Null ids, labels and texts are ignored, and copies count once. With no toxic
-        example there are no cues, and every text scores low.
+        weighed. Null ids, labels and texts are ignored, copies count once, and an id with several
+        texts gives the one that sorts first. With no toxic example there are no cues, and every
+        text scores low.
         """
         marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
         chosen, shares = sample_per_label(marks, "doc_id", sample_size, max_labels=2)
         texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-        sample = cut_lineage(texts.select("label", "text").distinct())
+        one_each = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        sample = cut_lineage(one_each.select("label", "text").distinct())
         counts = count_grams(sample, ["label"])
         originals, sizes = _restored_originals(sample, CharModel.fit(counts))
         clean_weight = shares.get(True, 1.0) / shares.get(False, 1.0)

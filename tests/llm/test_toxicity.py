@@ -88,6 +88,13 @@ def test_a_word_with_innocent_uses_counts_only_where_it_is_dense(spark):
     assert bag(flagged, "doc_id") == Counter(zip(range(0, 120, 5)))
 
 
+def test_an_id_with_very_many_texts_is_one_example(spark):
+    crowd = [(0, f"{prose(-seed)} bystander") for seed in range(1, 200)]
+    docs = documents(spark, [*crowd, *((seed, prose(seed)) for seed in range(1, 100))])
+    marks = labels(spark, [(doc_id, int(doc_id == 0)) for doc_id in range(100)])
+    assert not ToxicityModel.fit(docs, marks).cues
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_documents(), (11, prose(8, 100_000) + " l0ser"), (12, "1" * 5_000 + "a" * 50_000)]
     result = model.score(cluttered(documents(spark, rows), "toxicity")).toArrow()
