@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from quotegauge.llm.fragments import SPAN, Fragmenter, merge_spans
 from quotegauge.llm.frames import draw, identity, spare_name
 from quotegauge.llm.repeats import Repeats
 from quotegauge.llm.tables import saved
-from quotegauge.llm.tasks import with_python_columns
+from quotegauge.llm.tasks import PORTION_BYTES, with_python_columns
 from quotegauge.session import overridden_settings, shuffle_partitions
 
 _SPAN_COLUMNS = "doc_id long, version long, start int, end int"
@@ -40,16 +41,23 @@ def _joined(parts: Iterable[np.ndarray | bytes], dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(parts), dtype)
 
 
+def _fragments(fragmenter: Fragmenter, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Cut a batch's distinct texts a few at a time, since cutting copies them twice."""
+    doc_ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+    _, once = np.unique(np.stack([doc_ids, versions]), axis=1, return_index=True)
+    for part in portions(pc.binary_length(batch["text"]).to_numpy()[once], PORTION_BYTES):
+        rows = once[part]
+        texts = flat_bytes(batch["text"].take(rows))
+        yield from fragmenter.cut(*texts, doc_ids[rows], versions[rows])
+
+
 def _sifted_portions(
     fragmenter: Fragmenter, batches: Iterable[pa.RecordBatch], turn: int = 0, passes: int = 1
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The result of sifting a task's own documents, a bounded number of fragments at a time."""
     held, n_held = [], 0
     for batch in batches:
-        doc_ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
-        _, once = np.unique(np.stack([doc_ids, versions]), axis=1, return_index=True)
-        texts = flat_bytes(batch["text"].take(once))
-        for fragments in fragmenter.cut(*texts, doc_ids[once], versions[once]):
+        for fragments in _fragments(fragmenter, batch):
             # A key's high half chooses the pass, which leaves the pass's buckets evenly filled.
             turns = (fragmenter.anchor_keys(fragments) >> 32) % passes
             held.append(fragments.compress(turns == turn))
