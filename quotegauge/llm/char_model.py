@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotegauge.llm.arrays import code_points, map_characters
 from quotegauge.llm.tasks import text_blocks, whole_text
@@ -111,18 +112,22 @@ def cross_entropies(
     return (totals[1:] / np.maximum(totals[0], 1)).T, totals[0]
 
 
-def count_grams(examples: DataFrame, keys: Sequence[str]) -> pd.DataFrame:
-    """Count the n-grams of a bounded sample on the cluster, and fetch rows (keys, gram, n)."""
+def count_grams(examples: DataFrame, keys: Sequence[str] = ()) -> pd.DataFrame:
+    """Count the n-grams of all texts on the cluster, and fetch rows (keys, gram, n).
+
+    What is fetched is as large as the models: it grows with the distinct n-grams, not the texts.
+    """
 
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for values, texts in frame.groupby(list(keys))["text"]:
+            groups = frame.groupby(list(keys))["text"] if keys else [((), frame["text"])]
+            for values, texts in groups:
                 for _, parts in text_blocks(texts, _BLOCK_CHARACTERS):
                     grams, places = _block_grams(parts)
                     found = {"gram": grams.view(np.int64), "n": np.bincount(places)}
                     yield pd.DataFrame({**dict(zip(keys, values)), **found})
 
-    schema = f"{examples.select(*keys).schema.toDDL()}, gram long, n long"
+    schema = StructType([examples.schema[key] for key in keys]).add("gram", "long").add("n", "long")
     partial = examples.select(*keys, whole_text().alias("text")).mapInPandas(count, schema)
     scored = partial.where(F.col("gram") != _BOUNDARY)
     return scored.groupBy(*keys, "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()

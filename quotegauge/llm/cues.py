@@ -11,6 +11,10 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quotegauge.llm.cue_sets import CueSets
 
 # A stem, which ends in a space if it is a whole word, and the least share of a text's words that
 # must begin with it. Any share above zero also takes at least two such words.
@@ -63,22 +67,25 @@ def _log_likelihood(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
     return x_log_x(positives) + x_log_x(negatives) - x_log_x(positives + negatives)
 
 
+def _held_among(chosen: np.ndarray) -> Column:
+    return F.filter("held", lambda cue: cue.isin(np.flatnonzero(chosen).tolist()))
+
+
 @dataclass(frozen=True)
 class Evidence:
-    """Where the ``candidates`` occur in a sample, each one of ``n_tried`` cues of its share.
+    """Where the ``candidates`` occur in the examples, each one of ``n_tried`` cues of its share.
 
-    ``texts`` and ``cues`` pair each positive text with the positions of its candidates. Negative
-    texts matter only by how many meet each candidate, and each stands for ``negative_weight``.
+    ``positives`` and ``negatives`` count the texts that meet each candidate. ``matches`` has a row
+    for each positive text, with the positions of its candidates as ``held``.
     """
 
     candidates: Sequence[Cue]
     n_tried: np.ndarray
-    texts: np.ndarray
-    cues: np.ndarray
+    matches: DataFrame
+    positives: np.ndarray
     negatives: np.ndarray
     n_positive: int
     n_negative: int
-    negative_weight: float
 
     def learn(self) -> tuple[dict[Cue, float], float]:
         """The chance that each cue gives, and that of a text with none.
@@ -86,10 +93,11 @@ class Evidence:
         A cue that turns out weak merely keeps company with better ones, and is left out.
         """
         chosen = self._select()
-        chosen[np.flatnonzero(chosen)] = self._strengths(chosen)[0] > 0.5
-        strengths, base = self._strengths(chosen)
+        sets = CueSets(self.matches.select(_held_among(chosen).alias("held")))
+        chosen = self._strengths(sets, chosen)[0] > 0.5
+        strengths, base = self._strengths(sets, chosen)
         names = [self.candidates[at] for at in np.flatnonzero(chosen)]
-        return dict(zip(names, strengths.tolist())), base
+        return dict(zip(names, strengths[chosen].tolist())), base
 
     def _select(self) -> np.ndarray:
         """A mask of the candidates to keep, of which the earlier one wins a tie.
@@ -99,8 +107,8 @@ class Evidence:
         most telling one is added.
         """
         chance = np.log1p(self.n_tried)
-        chosen, unexplained = np.zeros(len(chance), bool), np.ones(self.n_positive, bool)
-        gains, stems, beginnings = self._gains(unexplained), set(), set()
+        chosen, stems, beginnings = np.zeros(len(chance), bool), set(), set()
+        gains = self._gains(self.positives, self.n_positive)
         for at in sorted(np.flatnonzero(gains > 1.25 * chance), key=lambda at: -gains[at]):
             stem, _ = self.candidates[at]
             own = {stem[: length + 1] for length in range(len(stem))}
@@ -108,35 +116,35 @@ class Evidence:
                 chosen[at] = True
                 stems.add(stem)
                 beginnings |= own
+        unexplained = CueSets(self.matches.where(F.size(_held_among(chosen)) == 0))
         while len(chosen):
-            unexplained[self.texts[chosen[self.cues]]] = False
-            surplus = self._gains(unexplained) - 0.75 * chance
+            surplus = self._gains(*unexplained.totals(chosen, np.logical_not)) - 0.75 * chance
             if surplus.max() <= 0:
                 break
             chosen[surplus.argmax()] = True
         return chosen
 
-    def _strengths(self, chosen: np.ndarray) -> tuple[np.ndarray, float]:
+    def _strengths(self, sets: CueSets, chosen: np.ndarray) -> tuple[np.ndarray, float]:
         """By expectation maximisation, the chance that each chosen cue gives, and that of none."""
-        kept = chosen[self.cues]
-        texts, cues = self.texts[kept], (np.cumsum(chosen) - 1)[self.cues[kept]]
-        holders = np.bincount(cues) + self.negative_weight * self.negatives[chosen]
-        n_texts = self.n_positive + self.negative_weight * self.n_negative
-        base = (self.n_positive - len(np.unique(texts)) + _PRIOR_MISSES) / (n_texts + 2)
-        strengths, change = np.full(len(holders), 0.5), 1.0
+        _, n_unexplained = sets.totals(chosen, np.logical_not)
+        base = (n_unexplained + _PRIOR_MISSES) / (self.n_positive + self.n_negative + 2)
+        holders = self.positives + self.negatives
+
+        def inverse_chance(log_all_miss: np.ndarray) -> np.ndarray:
+            return 1 / (1 - (1 - base) * np.exp(log_all_miss))
+
+        strengths, change = 0.5 * chosen, 1.0
         while change > _TOLERANCE:
-            all_miss = np.exp(np.bincount(texts, np.log1p(-strengths)[cues]))
-            credit = np.bincount(cues, strengths[cues] / (1 - (1 - base) * all_miss)[texts])
-            updated = (credit + _PRIOR_HITS) / (holders + _PRIOR_HITS + _PRIOR_MISSES)
+            credit = strengths * sets.totals(np.log1p(-strengths), inverse_chance)[0]
+            updated = chosen * (credit + _PRIOR_HITS) / (holders + _PRIOR_HITS + _PRIOR_MISSES)
             strengths, change = updated, abs(updated - strengths).max(initial=0)
         return strengths, base
 
-    def _gains(self, counted: np.ndarray) -> np.ndarray:
-        """How much better each candidate tells the ``counted`` positives from the negatives."""
-        positives = np.bincount(self.cues[counted[self.texts]], minlength=len(self.negatives))
+    def _gains(self, positives: np.ndarray, n_counted: float) -> np.ndarray:
+        """How much better each candidate tells ``n_counted`` positive texts from the negatives."""
         gains = (
             _log_likelihood(positives, self.negatives)
-            + _log_likelihood(counted.sum() - positives, self.n_negative - self.negatives)
-            - _log_likelihood(counted.sum(), self.n_negative)
+            + _log_likelihood(n_counted - positives, self.n_negative - self.negatives)
+            - _log_likelihood(n_counted, self.n_negative)
         )
-        return np.where(positives > self.negative_weight * self.negatives, gains, 0.0)
+        return np.where(positives > self.negatives, gains, 0.0)

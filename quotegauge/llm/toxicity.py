@@ -16,9 +16,10 @@ from quotegauge.llm.arrays import portions
 from quotegauge.llm.char_model import CharModel, count_grams, gram_hashes
 from quotegauge.llm.cues import Cue, CueFinder, Evidence, cues_in
 from quotegauge.llm.deobfuscation import Restorer
-from quotegauge.llm.frames import sample_per_label
 from quotegauge.llm.simhash import shingle_hashes
+from quotegauge.llm.tables import saved
 from quotegauge.llm.tasks import PORTION_BYTES, PerWorker, with_python_columns
+from quotegauge.operators.lookup import fits_broadcast
 from quotegauge.session import cached, cut_lineage
 
 _SKETCH_WORDS = 5
@@ -26,6 +27,22 @@ _SKETCH_FACTORS = np.random.default_rng(0).integers(2**64, size=(8, 1), dtype=np
 # Writers disguise offensive words far more often than others, so the decoder expects them: they
 # make up this share of its language model's text.
 _CUE_SHARE = 0.05
+_BITMAP_WORDS = 2**18
+
+
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct (label, text) of all labelled documents.
+
+    A bitmap of the hashes of labelled ids keeps most other texts out of the join's shuffle.
+    """
+    marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).dropna()
+    word = F.pmod(F.hash(F.col("doc_id").cast("string")), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(string(doc_id)), 64)))")
+    bitmap = marks.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = docs.select("doc_id", "text", word).dropna().join(F.broadcast(bitmap), "word")
+    texts = probed.where(bit.bitwiseAND(F.col("bits")) != 0).join(marks.distinct(), "doc_id")
+    one_each = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return saved(one_each.select("label", "text").distinct(), "examples")
 
 
 def _sketch(words: str) -> list[int]:
@@ -36,27 +53,35 @@ def _sketch(words: str) -> list[int]:
     return least.view(np.int64).tolist()
 
 
-def _restored_originals(sample: DataFrame, model: CharModel) -> tuple[DataFrame, Counter]:
-    """The sample's (label, words) without near copies, and the number of texts of each label.
+def _near_copies(restored: DataFrame) -> DataFrame:
+    """The keys of texts that share half of their min-hashes with smaller keys of their label."""
+    hashes = restored.select("key", "label", F.explode("sketch").alias("hash"))
+    firsts = hashes.groupBy("label", "hash").agg(F.min("key").alias("key"))
+    new = firsts.groupBy("key").agg(F.count("*").alias("n_new"))
+    sized = restored.select("key", F.size(F.array_distinct("sketch")).alias("n_hashes"))
+    n_shared = F.col("n_hashes") - F.coalesce("n_new", F.lit(0))
+    return sized.join(new, "key", "left").where(2 * n_shared >= len(_SKETCH_FACTORS)).select("key")
+
+
+def _restored_originals(examples: DataFrame, model: CharModel) -> tuple[DataFrame, Counter]:
+    """The examples' (label, words) without near copies, and the number of texts of each label.
 
     Every rare word of a much-copied toxic text would otherwise look like a cue.
     """
-    restorer = PerWorker(sample.sparkSession, partial(Restorer, model))
+    restorer = PerWorker(examples.sparkSession, partial(Restorer, model))
 
     def compute(texts: pa.Array) -> list:
         restored = restorer.get().restore(texts.to_pylist())
         return [restored, [_sketch(words) for words in restored]]
 
-    keyed = sample.withColumn("key", F.xxhash64("label", "text"))
+    keyed = examples.withColumn("key", F.xxhash64("label", "text"))
     restored = with_python_columns(keyed, "words string, sketch array<long>", compute)
-    restored = cut_lineage(restored.drop("text"))
-    seen, originals = {False: set(), True: set()}, {}
-    for key, label, sketch in sorted(restored.select("key", "label", "sketch").collect()):
-        if 2 * len(seen[label].intersection(sketch)) < len(sketch):
-            originals[key] = label
-        seen[label].update(sketch)
-    keys = sample.sparkSession.createDataFrame(pa.table({"key": pa.array([*originals], "int64")}))
-    return restored.join(F.broadcast(keys), "key", "left_semi"), Counter(originals.values())
+    restored = saved(restored.drop("text"), "restored")
+    copies = cut_lineage(_near_copies(restored))
+    originals = restored.join(
+        F.broadcast(copies) if fits_broadcast(copies) else copies, "key", "left_anti"
+    )
+    return originals, Counter(dict(originals.groupBy("label").count().collect()))
 
 
 def _count_cues(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,7 +93,7 @@ def _count_cues(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield cues.assign(label=label, n=list(counts.values()))
 
 
-def _candidates(originals: DataFrame, clean_weight: float, limit: int) -> pd.DataFrame:
+def _candidates(originals: DataFrame, limit: int) -> pd.DataFrame:
     """The commonest cues that are mostly in toxic texts; of equals, the longer stem comes first."""
     toxic, clean, is_toxic = F.col("toxic"), F.col("clean"), F.col("label").cast("long")
     counts = (
@@ -80,7 +105,7 @@ def _candidates(originals: DataFrame, clean_weight: float, limit: int) -> pd.Dat
         .withColumn("clean", F.col("n") - toxic)
     )
     with cached(counts):
-        promising = counts.where((toxic > 1) & (toxic > clean_weight * clean))
+        promising = counts.where((toxic > 1) & (toxic > clean))
         ranked = promising.orderBy(toxic.desc(), F.length("stem").desc(), "stem", "share")
         candidates = ranked.limit(limit).toArrow().to_pandas()
         n_tried = dict(counts.groupBy("share").count().collect())
@@ -88,9 +113,9 @@ def _candidates(originals: DataFrame, clean_weight: float, limit: int) -> pd.Dat
 
 
 def _learn_cues(
-    originals: DataFrame, sizes: Counter, clean_weight: float, max_cues: int
+    originals: DataFrame, sizes: Counter, max_cues: int
 ) -> tuple[dict[Cue, float], float]:
-    candidates = _candidates(originals, clean_weight, max_cues)
+    candidates = _candidates(originals, max_cues)
     cues = list(zip(candidates["stem"], candidates["share"]))
     finder = PerWorker(originals.sparkSession, partial(CueFinder, cues))
 
@@ -99,16 +124,14 @@ def _learn_cues(
 
     toxic = originals.where("label")
     matched = with_python_columns(toxic, "held array<long>", compute, F.col("words"))
-    held = matched.select("held").toArrow()["held"].combine_chunks()
     evidence = Evidence(
         candidates=cues,
         n_tried=candidates["n_tried"].to_numpy(float),
-        texts=held.value_parent_indices().to_numpy(),
-        cues=held.flatten().to_numpy(),
+        matches=cut_lineage(matched.select("held")),
+        positives=candidates["toxic"].to_numpy(),
         negatives=candidates["clean"].to_numpy(),
         n_positive=sizes[True],
         n_negative=sizes[False],
-        negative_weight=clean_weight,
     )
     return evidence.learn()
 
@@ -129,25 +152,18 @@ class ToxicityModel:
     base_rate: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, sample_size: int = 5_000, max_cues: int = 50_000
-    ) -> "ToxicityModel":
-        """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
-
-        About ``sample_size`` documents of each class are used, and at most ``max_cues`` cues are
-        weighed. Null ids, labels and texts are ignored, copies count once, and an id with several
-        texts gives the one that sorts first. With no toxic example there are no cues, and every
-        text scores low.
+    def fit(cls, docs: DataFrame, labels: DataFrame, *, max_cues: int = 50_000) -> "ToxicityModel":
+        """Learn from all documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
+
+        Of the cues that are mostly in toxic texts, the ``max_cues`` commonest are weighed. Null
+        ids, labels and texts are ignored, copies count once, and an id with several texts gives
+        the one that sorts first. With no toxic example there are no cues, and every text scores
+        low.
         """
-        marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-        chosen, shares = sample_per_label(marks, "doc_id", sample_size, max_labels=2)
-        texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-        one_each = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-        sample = cut_lineage(one_each.select("label", "text").distinct())
-        counts = count_grams(sample, ["label"])
-        originals, sizes = _restored_originals(sample, CharModel.fit(counts))
-        clean_weight = shares.get(True, 1.0) / shares.get(False, 1.0)
-        cues, base_rate = _learn_cues(originals, sizes, clean_weight, max_cues)
+        examples = _examples(docs, labels)
+        counts = count_grams(examples)
+        originals, sizes = _restored_originals(examples, CharModel.fit(counts))
+        cues, base_rate = _learn_cues(originals, sizes, max_cues)
         return cls(_expecting(cues, counts), cues, base_rate)
 
     def restore(self, docs: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from itertools import product
 import pytest
 
 from quotegauge.llm import queries
-from quotegauge.llm.char_model import cross_entropies
+from quotegauge.llm.char_model import cross_entropies, gram_hashes
 from quotegauge.llm.deobfuscation import Restorer, readings
 from quotegauge.llm.toxicity import ToxicityModel
+from quotegauge.session import TASK_GROUP_ROWS
 from tests.llm.corpus import (
     assert_clutter_survives,
     bag,
@@ -95,6 +96,33 @@ def test_an_id_with_very_many_texts_is_one_example(spark):
     assert not ToxicityModel.fit(docs, marks).cues
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    rare = ["".join(letters) for letters in product("qxz", "jkv", "qxz")]
+    toxic = [f"{prose(-seed, 6)} idiot" for seed in range(1, 12_000)]
+    toxic += [f"{word} {prose(seed, 2)}" for seed, word in enumerate(rare * 2)]
+    clean = [prose(seed, 6) for seed in range(12_000)]
+    docs = documents(spark, enumerate(toxic + clean))
+    marks = labels(spark, [(at, int(at < len(toxic))) for at in range(len(toxic + clean))])
+    fitted = ToxicityModel.fit(docs, marks)
+    known, _ = fitted.characters.levels[-1]
+    assert all(known.get(gram_hashes(f"{word} "), 0.0).all() for word in rare)
+    flagged = fitted.score(documents(spark, enumerate(rare))).where("toxicity >= 0.7")
+    assert flagged.count() == len(rare)
+
+
+def test_sums_on_the_cluster_give_the_same_model(spark, as_if_large, configure):
+    toxic = [f"{prose(-seed, 20)} {INSULTS[seed % 3]}" for seed in range(1, 31)]
+    toxic += [f"{prose(-seed, 20)} idiot loser" for seed in range(31, 34)]
+    toxic += [f"{prose(-seed, 20)} worthless" for seed in range(34, 36)]
+    docs = documents(spark, enumerate([*toxic, *map(prose, range(200))]))
+    marks = labels(spark, [(at, int(at < len(toxic))) for at in range(len(toxic) + 200)])
+    fetched = ToxicityModel.fit(docs, marks)
+    configure(TASK_GROUP_ROWS.key, 0)
+    spread = ToxicityModel.fit(docs, marks)
+    assert {stem.strip() for stem, _ in spread.cues} == set(INSULTS)
+    assert (spread.cues, spread.base_rate) == (pytest.approx(fetched.cues), fetched.base_rate)
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_documents(), (11, prose(8, 100_000) + " l0ser"), (12, "1" * 5_000 + "a" * 50_000)]
     result = model.score(cluttered(documents(spark, rows), "toxicity")).toArrow()
