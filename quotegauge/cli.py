@@ -23,7 +23,7 @@ from quotegauge.sources.store import Store
 from quotegauge.streaming import alerts, live_tables, silences
 from quotegauge.streaming.archive import start_archive
 from quotegauge.streaming.deployment import load_deployment
-from quotegauge.streaming.ingestion import start_capture_loader
+from quotegauge.streaming.ingestion import run_capture_loader
 from quotegauge.streaming.spread_job import (
     SUBSCRIPTION_POINTS,
     start_replay,
@@ -134,7 +134,7 @@ def load_captures(
     spark: SparkSession, captures: str, quotes: str, progress: str, every: str | None = None
 ) -> None:
     """Append new capture files to a quote table."""
-    start_capture_loader(spark, captures, quotes, progress, every).awaitTermination()
+    run_capture_loader(spark, captures, quotes, progress, every)
 
 
 def monitor(

@@ -8,10 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from quotegauge.operators.payloads import encode_quotes
 from quotegauge.operators.quotes import select_symbols
 from quotegauge.schemas import FEED_QUOTE, QUOTE, conform
+from quotegauge.session import default_settings
 from quotegauge.sources.feeds import Feed
 from quotegauge.sources.topics import Topic
 from quotegauge.streaming.launch import launch, launch_appends
 
+# By default a task sorts all its quotes by date before it writes any, though a capture file has
+# only one date. With a file open per date it sorts only after meeting this many, which takes a
+# split of small files. The number is low because each open Parquet file has buffers of its own.
+_UNSORTED_LOADS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def start_ingestion(
     feed: DataFrame,
@@ -33,6 +39,18 @@ def start_capture_loader(
     return launch_appends(quotes, table, ["capture_date"], progress, every)
 
 
+def run_capture_loader(
+    spark: SparkSession, captures: str, table: str, progress: str, every: str | None = None
+) -> None:
+    """Run :func:`start_capture_loader` until it ends, writing the quotes as they are read.
+
+    So no task holds a large capture file, not even a compressed one that Spark can't split.
+    """
+    # The file sink consults the caller's session at every batch, not only when it starts.
+    with default_settings(spark, _UNSORTED_LOADS):
+        start_capture_loader(spark, captures, table, progress, every).awaitTermination()
+
+
 def read_loaded_quotes(spark: SparkSession, table: str) -> DataFrame:
     """The quotes that :func:`start_capture_loader` has loaded."""
     return spark.read.schema(f"{FEED_QUOTE.toDDL()}, capture_date date").parquet(table)

@@ -1,6 +1,9 @@
 """The command line, from a feed folder to a chart and an export."""
 
+import gzip
 import json
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
@@ -8,7 +11,9 @@ import pytest
 from quotegauge.cli import main
 from quotegauge.plans.catalog import all_plans
 from quotegauge.schemas import POINT_LINE, SUBSCRIPTION
+from quotegauge.session import build_session
 from quotegauge.sources.store import Store
+from quotegauge.streaming.ingestion import read_loaded_quotes
 from tests.builders import T0, at, drop_file, nanos, quote
 from tests.comparison import assert_same_rows
 
@@ -103,6 +108,38 @@ def test_loaded_captures_keep_their_arrival_for_the_monitors(spark, tmp_path):
     assert_same_rows(Store.open(spark, store).read(), [("AAA", at(1e-6), at(99), 0)])
 
 
+def run_with_event_log(argv: list[str], events: str) -> None:
+    spark = build_session(
+        {
+            "spark.master": "local[2]",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": events,
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+        }
+    )
+    main(argv, spark)
+    spark.stop()
+
+
+def test_a_compressed_capture_is_loaded_without_holding_its_quotes(spark, tmp_path):
+    day, quotes = tmp_path / "captures" / "capture_date=2024-01-01", str(tmp_path / "quotes")
+    day.mkdir(parents=True)
+    lines = "\n".join(json.dumps({"quote_id": number}) for number in range(50))
+    (day / "feed.jsonl.gz").write_bytes(gzip.compress(lines.encode()))
+    # The event log can only be turned on when a session starts, so this takes its own process.
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        argv = ["load-captures", str(day.parent), quotes, str(tmp_path / "loader")]
+        process.submit(run_with_event_log, argv, str(tmp_path)).result()
+    loaded = read_loaded_quotes(spark, quotes).select("quote_id", "capture_date")
+    assert_same_rows(loaded, [(number, T0.date()) for number in range(50)])
+
+    [log] = tmp_path.glob("local-*")
+    logged = map(json.loads, log.read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in logged if "Task Metrics" in event]
+    assert max(task["Peak On Heap Execution Memory"] for task in tasks) == 0
+
+
 def test_a_mistyped_store_is_an_error(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["compact", str(tmp_path / "nowhere")], spark)
